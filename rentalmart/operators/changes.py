@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentalmart.operators.numbering import top
+
 UPDATE, DELETE = "U", "D"
 
 
@@ -15,42 +17,31 @@ def is_delete() -> Column:
     return F.col("op") == DELETE
 
 
-def as_changes(rows: DataFrame, seq: Column, delete: Column | None = None) -> DataFrame:
-    """Rows as changes that store them, or that remove them where `delete` holds."""
-    op = F.lit(UPDATE) if delete is None else F.when(delete, DELETE).otherwise(UPDATE)
-    return rows.withColumns({"seq": seq.cast("long"), "op": op})
-
-
-def latest_changes(changes: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The change with the highest seq for each key, deletes included, and any further aggregates.
-
-    Changes with a null key are ignored. Every task reduces its own rows first, so hot keys are cheap.
-    """
-    rest = F.struct(*(column for column in changes.columns if column not in keys))
-    grouped = changes.dropna(subset=list(keys)).groupBy(*keys)
-    latest = grouped.agg(F.max_by(rest, "seq").alias("_latest"), *aggregates).select("*", "_latest.*")
-    extras = [column for column in latest.columns if column not in (*changes.columns, "_latest")]
-    return latest.select(*changes.columns, *extras)
+def latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The change with the highest seq for each key, deletes included. Changes with a null key are ignored."""
+    return top(changes.dropna(subset=list(keys)), keys, [F.desc("seq")], 1).select(*changes.columns)
 
 
 def newer_changes(changes: DataFrame, applied: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The last change of each key, unless it or a later one has been applied already."""
-    reached = applied.groupBy(*keys).agg(F.max("seq").alias("_reached"))
+    """The last change of each key, unless the one change `applied` to that key is as new."""
+    reached = applied.select(*keys, F.col("seq").alias("_reached"))
     compared = latest_changes(changes, keys).join(reached, list(keys), "left")
     return compared.where(F.col("_reached").isNull() | (F.col("seq") > F.col("_reached"))).drop("_reached")
 
 
-def merge_changes(
-    snapshot: DataFrame, changes: DataFrame, keys: Sequence[str], seq_column: str | None = None
-) -> DataFrame:
-    """The snapshot after the changes, in whatever order and however often they arrived.
+def merge_changes(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The snapshot after the changes, in whatever order and however often they arrived."""
+    return overlay(snapshot, latest_changes(changes, keys), keys)
+
+
+def overlay(snapshot: DataFrame, latest: DataFrame, keys: Sequence[str], seq_column: str | None = None) -> DataFrame:
+    """The snapshot after at most one change per key.
 
     With `seq_column`, each row also tells the seq of the change it comes from, null if it is unchanged.
     """
-    kept = snapshot.join(changes.select(*keys).distinct(), list(keys), "left_anti").select(*snapshot.columns)
+    kept = snapshot.join(latest, list(keys), "left_anti").select(*snapshot.columns)
     origin = [F.col("seq").alias(seq_column)] if seq_column else []
-    changed = latest_changes(changes, keys).where(~is_delete()).select(*snapshot.columns, *origin)
-    return kept.unionByName(changed, allowMissingColumns=True)
+    return kept.unionByName(latest.where(~is_delete()).select(*snapshot.columns, *origin), allowMissingColumns=True)
 
 
 def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentalmart.workspace import concurrently
+from rentalmart.functions.bits import single_bit
+from rentalmart.operators.frames import union_all
+from rentalmart.operators.skew import reshuffled
+
+_OWNED, _OFFERED, _NEEDED = range(3)
 
 
 def broken_rules(df: DataFrame, rules: Mapping[str, Column | str], row_id: str) -> DataFrame:
@@ -55,42 +58,70 @@ def missing_parents(
 
 
 @dataclass(frozen=True)
-class Constraints:
-    """All constraints of one table. `parents` maps a column to the table that must hold its values."""
+class ConstrainedTable:
+    """A table with its constraints.
+
+    `key` is its integer primary key. `parents` maps each integer foreign key to the table that must hold its values.
+    """
 
+    rows: DataFrame
+    key: str
     required: Sequence[str] = ()
     unique: Sequence[Sequence[str]] = ()
     rules: Sequence[str] = ()
     parents: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def violating_rows(self, df: DataFrame) -> DataFrame:
+    def violating_rows(self) -> DataFrame:
         """The rows that break at least one constraint, each once."""
-        offences = [duplicate_keys(df, key, key[0]).select(*key) for key in self.unique]
-        offences += [missing_parents(df, parent, [key]).select(key) for key, parent in self.parents.items()]
-        marked = df.withColumn("_broken", self._row_is_broken())
+        offences = [duplicate_keys(self.rows, key, self.key).select(*key) for key in ([self.key], *self.unique)]
+        offences += [missing_parents(self.rows, parent, [key]).select(key) for key, parent in self.parents.items()]
+        marked = self.rows.withColumn("_broken", self._row_is_broken())
         for values in offences:
-            joined = marked.join(values.withColumn("_offends", F.lit(True)), values.columns, "left")
+            flagged = reshuffled(values, values.columns).withColumn("_offends", F.lit(True))
+            joined = marked.join(flagged, values.columns, "left")
             marked = joined.withColumn("_broken", F.col("_broken") | F.col("_offends")).drop("_offends")
-        return marked.where("_broken").select(*df.columns)
+        return marked.where("_broken").select(*self.rows.columns)
 
-    def inspect(self, df: DataFrame, **figures: Column) -> dict[str, Any]:
-        """The given aggregates of a table, and `violations`, the number of its violating rows.
+    def claims(self) -> DataFrame:
+        """The constraints as rows (check, role, value), where the value is an integer.
 
-        Aggregates alone tell whether a table is clean. Only one that isn't is joined row by row.
+        They all hold if, within each check, no value is owned twice and every needed value is offered.
         """
-        signs = [F.bool_or(self._row_is_broken())]
-        for key in self.unique:
-            complete = ~reduce(or_, (F.col(column).isNull() for column in key))
-            signs.append(F.count_if(complete) > F.count_distinct(*key))
-        summary = df.agg(reduce(or_, signs), *(figure.alias(name) for name, figure in figures.items()))
-        orphans = [missing_parents(df, parent, [key]) for key, parent in self.parents.items()]
-
-        (row,), *orphaned = concurrently(
-            df.sparkSession, summary.collect, *(partial(keys.take, 1) for keys in orphans)
-        )
-        violations = self.violating_rows(df).count() if row[0] or any(orphaned) else 0
-        return {**{name: row[name] for name in figures}, "violations": violations}
+
+        def claim(check: int, role: int, value: Column) -> Column:
+            return F.struct(F.lit(check).alias("check"), F.lit(role).alias("role"), value.cast("long").alias("value"))
+
+        own = [(_NEEDED, F.col(key)) for key in self.parents]
+        own += [(_NEEDED, F.when(self._row_is_broken(), 0)), (_OWNED, F.col(self.key))]
+        own += [(_OWNED, F.when(~_any_null(key), F.xxhash64(*key))) for key in self.unique]
+        offers = [
+            parent.select(F.inline(F.array(claim(check, _OFFERED, F.col(key)))))
+            for check, (key, parent) in enumerate(self.parents.items())
+        ]
+        claims = self.rows.select(F.inline(F.array(*(claim(check, *rest) for check, rest in enumerate(own)))))
+        return union_all([claims, *offers]).dropna()
 
     def _row_is_broken(self) -> Column:
-        faults = [F.col(column).isNull() for column in self.required] + [~F.expr(rule) for rule in self.rules]
-        return reduce(or_, faults, F.lit(False))
+        return reduce(or_, (~F.expr(rule) for rule in self.rules), _any_null([self.key, *self.required]))
+
+
+def _any_null(columns: Sequence[str]) -> Column:
+    return reduce(or_, (F.col(column).isNull() for column in columns))
+
+
+def count_violations(tables: Sequence[ConstrainedTable]) -> list[int]:
+    """The number of violating rows of each table.
+
+    One scan and one shuffle screen all the tables, without a join. Values travel as bitmaps of 64, so dense
+    and hot keys shuffle very little. Only a table that fails the screen is then examined row by row.
+    """
+    claims = union_all(table.claims().withColumn("table", F.lit(index)) for index, table in enumerate(tables))
+
+    def bitmap(role: int) -> Column:
+        return F.zeroifnull(F.bit_or(F.when(F.col("role") == role, single_bit(F.col("value")))))
+
+    repeated = F.count_if(F.col("role") == _OWNED) > F.bit_count(bitmap(_OWNED))
+    unmet = bitmap(_NEEDED).bitwiseAND(F.bitwise_not(bitmap(_OFFERED))) != 0
+    blocks = claims.groupBy("table", "check", F.shiftright("value", 6)).agg((repeated | unmet).alias("fails"))
+    suspects = blocks.where("fails").agg(F.collect_set("table")).first()[0]
+    return [table.violating_rows().count() if index in suspects else 0 for index, table in enumerate(tables)]

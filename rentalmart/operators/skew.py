@@ -34,20 +34,32 @@ def split_crowded(
     return df.join(crowded, list(keys), "left_anti"), df.join(crowded, list(keys), "left_semi")
 
 
-def lookup_table(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key, meant to be joined to rows among which a key may be hot.
+def reshuffled(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows that were grouped by `keys`, ready to be joined to rows among which a key may be hot.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and Spark
-    doesn't shuffle an aggregate again for a join on its grouping keys. Passing the keys through an
-    expression makes it do so, at the price of shuffling one row per key.
+    doesn't shuffle rows again that it knows to be in place. Passing the keys through an expression hides that.
     """
-    grouped = df.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates)
-    return grouped.withColumns({key: F.when(F.col("_rows") > 0, F.col(key)) for key in keys}).drop("_rows")
+    return df.withColumns({key: F.coalesce(key, key) for key in keys})
+
+
+def lookup_table(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key, with any aggregates, `reshuffled` for a join."""
+    return reshuffled(df.groupBy(*keys).agg(*aggregates) if aggregates else df.select(*keys).distinct(), keys)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Use all shuffle partitions, ahead of work that is large although its input is small."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    # Spark would skip a shuffle on the bare keys if the rows were grouped by them, however few their partitions.
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*keys))
+
+
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Make the next join a sort-merge join, for rows that take far more memory than Spark estimates.
+
+    Its estimates count a table at its compressed size, and an exploded one at its size before.
+    """
+    return df.hint("merge")
 
 
 def explode_range(df: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
@@ -55,4 +67,4 @@ def explode_range(df: DataFrame, first: Column, last: Column, name: str) -> Data
     step = group_limit(df.sparkSession)
     pieces = df.where(first <= last).withColumn("_from", F.explode(F.sequence(first, last, F.lit(step))))
     numbers = F.sequence("_from", F.least(F.col("_from") + (step - 1), last))
-    return spread(pieces, *pieces.columns).withColumn(name, F.explode(numbers)).drop("_from")
+    return never_broadcast(spread(pieces, *pieces.columns).withColumn(name, F.explode(numbers)).drop("_from"))

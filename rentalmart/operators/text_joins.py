@@ -11,9 +11,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentalmart.functions.bits import single_bit
 from rentalmart.functions.patterns import literal_runs
 from rentalmart.functions.text import grams
-from rentalmart.operators.skew import lookup_table, spread
+from rentalmart.operators.frames import labelled_union
+from rentalmart.operators.skew import lookup_table, never_broadcast, spread
 from rentalmart.workspace import materialize
 
 # A pattern is looked up by a piece of the longest of these lengths that fits between its wildcards.
@@ -33,14 +35,12 @@ def like_join(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     postings = spread(texts, "text").withColumn("piece", F.explode_outer(every_piece))
     postings = materialize(postings.join(lookup_table(pieces, ["piece"]), "piece", "left_semi"))
 
-    frequencies = lookup_table(postings, ["piece"], F.count("*").alias("texts"))
-    rarest = pieces.join(frequencies, "piece").groupBy("pattern").agg(F.min(F.struct("texts", "piece")).alias("best"))
-    candidates = postings.join(rarest.select("pattern", "best.piece"), "piece").drop("piece")
-
     # LIKE compiles a regular expression for every row, and most patterns are a plain '%text%'.
-    inner = F.substring("pattern", 2, F.length("pattern") - 2)
-    is_plain = F.col("pattern").rlike(r"\A%[^%_\\]*%\z")
-    return candidates.where(F.when(is_plain, F.contains("text", inner)).otherwise(F.like("text", "pattern")))
+    plain = F.nullif(F.regexp_extract("pattern", r"\A%([^%_\\]+)%\z", 1), F.lit("")).alias("plain")
+    counted = pieces.join(lookup_table(postings, ["piece"], F.count("*").alias("texts")), "piece")
+    rarest = materialize(counted.groupBy("pattern").agg(F.min_by("piece", "texts").alias("piece"), plain))
+    fits = F.coalesce(F.contains("text", "plain"), F.like("text", "pattern"))
+    return postings.join(rarest, "piece").where(fits).select("pattern", *texts.columns)
 
 
 def _longest_pieces(runs: Column) -> Column:
@@ -56,40 +56,53 @@ def trigram_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
 
     Similarity is the trigrams shared divided by those in either. With each text's trigrams ordered from
     rare to common, two similar texts must share one of their first few, and early enough for the rest to
-    make up the overlap (prefix and position filters; Xiao, Wang, Lin and Yu, WWW 2008).
+    make up the overlap (Xiao, Wang, Lin and Yu, WWW 2008). Every bit in which their bitmaps differ stands for
+    a trigram that they don't share, which rules out nearly all other pairs within the join itself (Sandes,
+    Teodoro and Melo, Information Systems 2020).
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     # Comparing whole numbers keeps the pairs that lie exactly on the threshold.
-    part, whole = Fraction(str(threshold)).limit_denominator(1_000_000).as_integer_ratio()
+    part, whole = Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
+    sizes = F.col("left_size") + F.col("right_size")
 
     def is_enough(shared: Column) -> Column:
-        return shared.cast("long") * (part + whole) >= (F.col("left_size") + F.col("right_size")) * part
-
-    both = left.select("text", F.lit("left").alias("side")).union(right.select("text", F.lit("right")))
-    tokens = spread(both, "text").select("side", "text", F.explode(grams("text", 3)).alias("gram"))
-    frequencies = lookup_table(tokens, ["gram"], F.count("*").alias("texts"))
-    size = F.size("ordered").cast("long")
-    prefix = F.slice("ordered.gram", 1, (F.floor(size * (whole - part) / whole) + 1).cast("int"))
-    prefixes = materialize(
-        tokens.join(frequencies, "gram")
-        .groupBy("side", "text")
-        .agg(F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("ordered"))
-        .select("side", "text", size.alias("size"), F.posexplode(prefix).alias("skipped", "gram"))
-    )
+        return shared.cast("long") * (part + whole) >= sizes * part
+
+    texts = labelled_union("side", {"left": left.select("text"), "right": right.select("text")})
+    prefixes = materialize(_rarest_trigrams_first(texts).where(F.col("rest") * whole >= F.col("size") * part))
 
     def side(name: str) -> DataFrame:
-        rows = prefixes.where(F.col("side") == name)
-        rows = rows.select("gram", "text", "size", F.col("size") - F.col("skipped"))
-        return rows.toDF("gram", name, f"{name}_size", f"{name}_rest")
+        rows = prefixes.where(F.col("side") == name).select("gram", "text", "size", "rest", "bitmap")
+        return never_broadcast(rows.toDF("gram", name, f"{name}_size", f"{name}_rest", f"{name}_bitmap"))
 
-    candidates = side("left").join(side("right"), "gram").where(is_enough(F.least("left_rest", "right_rest")))
-    pairs = spread(candidates.select("left", "right", "left_size", "right_size"), "left", "right").distinct()
+    unshared = F.bit_count(F.col("left_bitmap").bitwiseXOR(F.col("right_bitmap")))
+    most_shared = F.least("left_rest", "right_rest", F.shiftright(sizes - unshared, 1))
     shared = F.size(F.array_intersect(grams("left", 3), grams("right", 3)))
-    # A generated column keeps the costly test from being pushed into the join, where pairs still repeat.
-    tested = pairs.withColumn("shared", F.explode(F.array(shared))).where(is_enough(F.col("shared")))
-    either = F.col("left_size") + F.col("right_size") - F.col("shared")
-    return tested.select("left", "right", (F.col("shared") / either).alias("similarity"))
+    return (
+        side("left")
+        .join(side("right"), "gram")
+        .where(F.when(is_enough(most_shared), is_enough(shared)))
+        .select("left", "right", (shared / (sizes - shared)).alias("similarity"))
+        .distinct()
+    )
+
+
+def _rarest_trigrams_first(texts: DataFrame) -> DataFrame:
+    """Each `gram` of each text, with the `size` and `bitmap` of its set and the `rest` from this one on."""
+    tokens = spread(texts, "text").withColumn("gram", F.explode_outer(grams("text", 3)))
+    frequencies = materialize(tokens.groupBy("gram").count())
+    sets = (
+        tokens.join(frequencies, "gram")
+        .groupBy(*texts.columns)
+        .agg(
+            F.count("*").alias("size"),
+            F.bit_or(single_bit(F.hash("gram"))).alias("bitmap"),
+            F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("ordered"),
+        )
+    )
+    placed = sets.select("*", F.posexplode("ordered.gram").alias("skipped", "gram"))
+    return placed.withColumn("rest", F.col("size") - F.col("skipped")).drop("ordered", "skipped")
 
 
 def edit_distance_join(left: DataFrame, right: DataFrame, limit: int) -> DataFrame:

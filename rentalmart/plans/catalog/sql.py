@@ -36,7 +36,8 @@ WITH term_gram AS (
     SELECT term, len({_trigrams("term")}) AS term_size, unnest({_trigrams("term")}) AS gram
     FROM (SELECT DISTINCT lower(fragment) AS term FROM desk_request WHERE kind = 'search')
 ), title_gram AS (
-    SELECT film_id, len({_trigrams("lower(title)")}) AS title_size, unnest({_trigrams("lower(title)")}) AS gram FROM film
+    SELECT film_id, len({_trigrams("lower(title)")}) AS title_size, unnest({_trigrams("lower(title)")}) AS gram
+    FROM film
 )
 SELECT term, film_id, count(*) / (term_size + title_size - count(*)) AS similarity
 FROM term_gram JOIN title_gram USING (gram)

@@ -45,7 +45,8 @@ ACCOUNT_GROUPS = """
 WITH RECURSIVE clue AS (
     SELECT customer_id, [lower(email)] AS parts FROM rental_customer WHERE email <> ''
     UNION ALL
-    SELECT customer_id, [lower(first_name), lower(last_name), phone] FROM rental_customer JOIN address USING (address_id)
+    SELECT customer_id, [lower(first_name), lower(last_name), phone]
+    FROM rental_customer JOIN address USING (address_id)
     WHERE first_name <> '' AND last_name <> '' AND phone <> ''
 ), link AS (
     SELECT a.customer_id AS one, b.customer_id AS other FROM clue AS a JOIN clue AS b USING (parts)

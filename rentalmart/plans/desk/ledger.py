@@ -84,7 +84,7 @@ class Batch:
     def commit(
         self, outcomes: DataFrame, added: dict[str, DataFrame], changed: dict[str, DataFrame] | None = None
     ) -> None:
-        """Write the outcomes, the rows added from `next_id` on and the changes, and publish them as one."""
+        """Write the outcomes, the rows added from `next_id` on and the rows changed, and publish them as one."""
 
         def count(name: str) -> None:
             self._rows_added[name] += added[name].count()
@@ -93,7 +93,7 @@ class Batch:
             self.spark,
             partial(self.draft.append, self._outcomes, outcomes),
             *(partial(self.draft.append, name, rows) for name, rows in added.items()),
-            *(partial(self.draft.merge, name, changes) for name, changes in (changed or {}).items()),
+            *(partial(self.draft.upsert, name, rows) for name, rows in (changed or {}).items()),
             *(partial(count, name) for name in added),
         )
         self.draft.publish()

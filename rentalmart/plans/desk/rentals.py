@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentalmart.operators.changes import as_changes
 from rentalmart.operators.frames import labelled_union, union_all
 from rentalmart.operators.numbering import number_rows
 from rentalmart.operators.skew import lookup_table
@@ -169,8 +168,8 @@ def _return_outcomes(returns: DataFrame, named: DataFrame, rents: DataFrame) ->
 
 
 def _message() -> Column:
-    texts = [F.when(F.col("status") == status, F.format_string(text, "rental_id")) for status, text in _MESSAGES.items()]
-    return F.coalesce(*texts).alias("message")
+    texts = {status: F.format_string(text, "rental_id") for status, text in _MESSAGES.items()}
+    return F.coalesce(*(F.when(F.col("status") == status, text) for status, text in texts.items())).alias("message")
 
 
 def _new_rows(rents: DataFrame, batch: Batch, returned_at: Column | None = None) -> dict[str, DataFrame]:
@@ -187,6 +186,6 @@ def _new_rows(rents: DataFrame, batch: Batch, returned_at: Column | None = None)
 
 
 def _closings(named: DataFrame) -> DataFrame:
-    """The changes that close the named rentals that were still open."""
+    """The named rentals that were still open, now closed."""
     stamps = {"return_date": F.col("returned_at"), "last_update": F.col("returned_at")}
-    return as_changes(named.where(F.col("return_date").isNull()).withColumns(stamps), F.col("return_seq"))
+    return named.where(F.col("return_date").isNull()).withColumns(stamps)

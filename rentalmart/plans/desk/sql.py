@@ -55,13 +55,16 @@ FROM accepted
 
 _RETURNS_BY_ID = """
     by_id AS (SELECT DISTINCT seq, ts, rental_id FROM desk_request WHERE kind = 'return' AND rent_seq IS NULL),
-    first_by_id AS (SELECT rental_id, min(seq) AS back_seq, arg_min(ts, seq) AS back_ts FROM by_id GROUP BY rental_id)"""
+    first_by_id AS (
+        SELECT rental_id, min(seq) AS back_seq, arg_min(ts, seq) AS back_ts FROM by_id GROUP BY rental_id
+    )"""
 
 RETURN_OUTCOMES = f"""
 WITH {_RETURNS_BY_ID}, decided AS (
     SELECT seq, rental_id,
            CASE WHEN back_seq IS NULL THEN 'NOT_FOUND'
-                WHEN stored.return_date IS NULL AND seq = back_seq THEN 'RETURNED' ELSE 'ALREADY_RETURNED' END AS status,
+                WHEN stored.return_date IS NULL AND seq = back_seq THEN 'RETURNED'
+                ELSE 'ALREADY_RETURNED' END AS status,
            coalesce(stored.return_date, back_ts) AS return_date
     FROM by_id LEFT JOIN (SELECT * FROM rental JOIN first_by_id USING (rental_id)) AS stored USING (rental_id)
 )

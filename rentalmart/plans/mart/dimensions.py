@@ -12,6 +12,9 @@ from rentalmart.functions.text import collated
 from rentalmart.functions.times import date_parts
 from rentalmart.sources.tables import Tables
 
+# What tells films apart in the mart. Namesakes in one category are the same member.
+FILM = ["category", "title"]
+
 
 def address_places(tables: Tables) -> DataFrame:
     """The country, city and street line of every address whose city is known."""
@@ -48,7 +51,7 @@ def film_members(tables: Tables, collation: str | None = None) -> DataFrame:
     order = [collated(column, collation).alias(column) for column in ("first_name", "last_name")]
     cast = F.sort_array(F.collect_list(F.struct(*order, "name")))["name"]
     actors = F.nullif(F.array_join(cast, ", "), F.lit(""))
-    members = film_credits(tables).groupBy("category", "title").agg(actors.alias("actors"))
+    members = film_credits(tables).groupBy(*FILM).agg(actors.alias("actors"))
     return members.select("category", "actors", "title")
 
 
@@ -69,6 +72,6 @@ class Dimension(NamedTuple):
 DIMENSIONS = {
     "dim_place": Dimension("place_key", ["country", "city", "address"], place_members),
     "dim_store": Dimension("store_key", ["store_id"], Tables.stores),
-    "dim_film": Dimension("film_key", ["category", "title"], film_members),
+    "dim_film": Dimension("film_key", FILM, film_members),
     "dim_date": Dimension("date_key", ["year", "month", "day"], date_members),
 }

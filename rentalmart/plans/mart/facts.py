@@ -10,13 +10,15 @@ so the rentals themselves are shuffled at most twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Collection, Iterable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalmart.functions.pricing import fee
 from rentalmart.functions.times import date_parts
-from rentalmart.operators.skew import lookup_table
-from rentalmart.plans.mart.dimensions import DIMENSIONS, address_places, film_listings
+from rentalmart.operators.skew import lookup_table, reshuffled
+from rentalmart.plans.mart.dimensions import DIMENSIONS, FILM, address_places, film_listings, film_members
 from rentalmart.sources.store import Version
 from rentalmart.sources.tables import Tables
 
@@ -30,14 +32,23 @@ def credited_listings(tables: Tables) -> DataFrame:
     """The listings that facts can have: those whose title and category have a cast in some film."""
     listings = film_listings(tables["film"])
     with_cast = listings.join(tables["film_actor"].select("film_id").distinct(), "film_id", "left_semi")
-    return listings.join(lookup_table(with_cast, ["category", "title"]), ["category", "title"], "left_semi")
+    return listings.join(lookup_table(with_cast, FILM), FILM, "left_semi")
+
 
+def described_facts(tables: Tables, attributes: Collection[str] = ()) -> DataFrame:
+    """The facts with their dimensions' natural keys, straight from the operational tables.
 
-def described_facts(tables: Tables) -> DataFrame:
-    """The facts with their dimensions' natural keys, straight from the operational tables."""
-    homes = _homes(tables, address_places(tables))
-    copies = _copies(tables, tables.stores(), credited_listings(tables))
-    return _resolve(_measures(tables["rental"]), copies, homes)
+    `attributes` are those that the caller will use. They decide the join order, and `actors` is there only on request.
+    """
+    if "actors" in attributes:
+        listings = film_listings(tables["film"]).join(reshuffled(film_members(tables), FILM), FILM)
+    else:
+        listings = credited_listings(tables)
+    lookups = [_homes(tables, address_places(tables)), _copies(tables, tables.stores(), listings)]
+    # The lookup that adds long texts comes last, so that the rentals are never shuffled with them.
+    if "title" not in attributes:
+        lookups.reverse()
+    return _resolve(_measures(tables["rental"]), lookups).select("*", *date_parts("rented_on")).drop("rented_on")
 
 
 def keyed_facts(tables: Tables, dimensions: Version) -> DataFrame:
@@ -47,10 +58,12 @@ def keyed_facts(tables: Tables, dimensions: Version) -> DataFrame:
         key, natural_key, _ = DIMENSIONS[name]
         return df.join(dimensions.read(name).select(key, *natural_key), natural_key).drop(*natural_key)
 
-    homes = _homes(tables, keyed(address_places(tables), "dim_place"))
-    copies = _copies(tables, dimensions.read("dim_store"), keyed(film_listings(tables["film"]), "dim_film"))
-    rentals = keyed(_measures(tables["rental"]), "dim_date")
-    return _resolve(rentals, copies, homes).select(*DIMENSION_KEYS, *FACT_VALUES)
+    lookups = [
+        dimensions.read("dim_date").select(F.make_date("year", "month", "day").alias("rented_on"), "date_key"),
+        _homes(tables, keyed(address_places(tables), "dim_place")),
+        _copies(tables, dimensions.read("dim_store"), keyed(film_listings(tables["film"]), "dim_film")),
+    ]
+    return _resolve(_measures(tables["rental"]), lookups).select(*DIMENSION_KEYS, *FACT_VALUES)
 
 
 def _measures(rental: DataFrame) -> DataFrame:
@@ -58,7 +71,7 @@ def _measures(rental: DataFrame) -> DataFrame:
         "rental_id",
         "inventory_id",
         "customer_id",
-        *date_parts("rental_date"),
+        F.col("rental_date").cast("date").alias("rented_on"),
         F.lit(1).alias("rental_count"),
         fee().alias("fee"),
         F.col("return_date").isNotNull().alias("returned"),
@@ -72,9 +85,13 @@ def _homes(tables: Tables, places: DataFrame) -> DataFrame:
 
 def _copies(tables: Tables, stores: DataFrame, listings: DataFrame) -> DataFrame:
     is_primary = F.row_number().over(Window.partitionBy("film_id").orderBy(*listings.columns)) == 1
-    stocked = tables["inventory"].join(stores, "store_id")
-    return stocked.join(listings.withColumn("is_primary", is_primary), "film_id").drop("film_id")
+    listings = reshuffled(listings.withColumn("is_primary", is_primary), ["film_id"])
+    return tables["inventory"].join(stores, "store_id").join(listings, "film_id").drop("film_id")
 
 
-def _resolve(rentals: DataFrame, copies: DataFrame, homes: DataFrame) -> DataFrame:
-    return rentals.join(copies, "inventory_id").join(homes, "customer_id").drop("inventory_id", "customer_id")
+def _resolve(rentals: DataFrame, lookups: Iterable[DataFrame]) -> DataFrame:
+    """Exchange a column of the rentals for what a lookup holds under the column of the same name."""
+    for lookup in lookups:
+        (key,) = set(rentals.columns) & set(lookup.columns)
+        rentals = rentals.join(lookup, key).drop(key)
+    return rentals

@@ -11,9 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentalmart.operators.changes import as_changes
-from rentalmart.operators.comparison import row_differences
 from rentalmart.operators.frames import union_all
+from rentalmart.operators.skew import lookup_table
 from rentalmart.plans.mart.dimensions import DIMENSIONS
 from rentalmart.plans.mart.facts import keyed_facts
 from rentalmart.plans.mart.loading import FOLLOWED_TABLES, Load, append_facts, new_members, publish_if_valid, rebuild
@@ -51,8 +50,7 @@ def follow_changes(source: Tables, log: DataFrame, store: TableStore) -> Load:
         *(partial(_update_dimension, draft, name, after) for name in _CHANGING_DIMENSIONS),
     )
     _update_facts(draft, after, affected)
-    unchecked = {*_CHANGING_DIMENSIONS, FACT_TABLE, *(c.table_name for c in load.checks if c.violations)}
-    return publish_if_valid(after, draft, sorted(unchecked))
+    return publish_if_valid(after, draft)
 
 
 def _replicated(source: Tables, version: Version) -> Tables:
@@ -60,25 +58,26 @@ def _replicated(source: Tables, version: Version) -> Tables:
 
 
 def _affected_rentals(before: Tables, after: Tables, moves: dict[str, Transition]) -> DataFrame:
-    """The ids of the rentals that changed, or whose customer, copy or store did, in a way facts show."""
+    """The ids of the rentals that changed, whose customer or copy moved, or whose store opened or closed."""
 
     def moved(table: str, key: str, *columns: str) -> DataFrame:
         old, new = moves[table].before.select(key, *columns), moves[table].after.select(key, *columns)
-        return row_differences(new, old, key).select(F.col("row_id").alias(key))
+        return _on_one_side(old, new).select(key)
 
-    opened_or_closed = before.stores().union(after.stores()).groupBy("store_id").count().where("count = 1")
-    copies = moved("inventory", "inventory_id", "film_id", "store_id").union(
-        after["inventory"].join(opened_or_closed, "store_id", "left_semi").select("inventory_id")
-    )
-    customers = moved("rental_customer", "customer_id", "address_id")
+    stranded = before["inventory"].join(_on_one_side(before.stores(), after.stores()), "store_id", "left_semi")
+    copies = moved("inventory", "inventory_id", "film_id", "store_id").union(stranded.select("inventory_id"))
     rentals = [
-        moved("rental", "rental_id", "rental_date", "return_date", "inventory_id", "customer_id"),
-        after["rental"].join(copies, "inventory_id", "left_semi"),
-        after["rental"].join(customers, "customer_id", "left_semi"),
+        moves["rental"].changes,
+        before["rental"].join(copies, "inventory_id", "left_semi"),
+        before["rental"].join(moved("rental_customer", "customer_id", "address_id"), "customer_id", "left_semi"),
     ]
     return union_all(df.select("rental_id") for df in rentals).distinct()
 
 
+def _on_one_side(old: DataFrame, new: DataFrame) -> DataFrame:
+    return lookup_table(old.union(new), old.columns, F.count("*").alias("sides")).where("sides = 1")
+
+
 def _update_dimension(draft: Draft, name: str, tables: Tables) -> None:
     members = materialize(DIMENSIONS[name].members(tables))
     kept = draft.read(name).join(members, DIMENSIONS[name].natural_key, "left_semi")
@@ -95,10 +94,10 @@ def _update_facts(draft: Draft, tables: Tables, affected: DataFrame) -> None:
     differing = materialize(paired.where(~F.col("old").eqNullSafe(F.col("new"))).drop("old"))
 
     is_stored = F.col("fact_key").isNotNull()
-    changes = as_changes(differing.where(is_stored), F.lit(draft.number + 1), delete=F.col("new").isNull())
+    revised = differing.where(is_stored).select("*", "new.*")
     inserted = differing.where(~is_stored).select(*grain, "new.*")
     concurrently(
         draft.spark,
-        lambda: draft.merge(FACT_TABLE, changes.select("*", "new.*")),
+        lambda: draft.upsert(FACT_TABLE, revised, delete=F.col("new").isNull()),
         lambda: append_facts(draft, inserted),
     )

@@ -103,9 +103,8 @@ def export_bi_extract(
     The property `folder` in the newest manifest of `location` names the extract. It replaces the earlier
     one only once it is complete, so a reporting tool never loads half of it.
     """
-    star = open_star(spark, data_dir, mart)
-    rows = star.facts().join(star.casts(), ["category", "title"])
-    rows = rows.select("rental_id", *ATTRIBUTES[:2], "actors", *ATTRIBUTES[2:], "fee")
+    attributes = ["category", "title", "actors", "country", "city", "address", "store_id", "year", "month", "day"]
+    rows = open_star(spark, data_dir, mart).facts(*attributes).select("rental_id", *attributes, "fee")
 
     draft = TableStore(spark, location).begin()
     folder = draft.properties["folder"] = draft.new_folder("extract")

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rentalmart.operators.constraints import Constraints
+from rentalmart.operators.constraints import ConstrainedTable, count_violations
 from rentalmart.operators.frames import small_table
 from rentalmart.operators.numbering import highest, number_rows
 from rentalmart.plans.mart.dimensions import DIMENSIONS
@@ -38,8 +37,8 @@ class TableCheck(NamedTuple):
     table_name: str
     row_count: int
     max_key: int | None
+    total_fee: int | None
     violations: int
-    total_fee: int | None = None
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ class Load:
         """One row per table checked."""
         return small_table(
             self.mart.version.spark,
-            [(c.table_name, c.row_count, c.max_key, c.total_fee, c.violations, self.published) for c in self.checks],
+            [(*check, self.published) for check in self.checks],
             "table_name string, row_count bigint, max_key bigint, total_fee bigint, violations bigint,"
             " published boolean",
         )
@@ -76,7 +75,7 @@ def rebuild(tables: Tables, draft: Draft) -> Load:
     """Write the dimensions and then the facts to a draft, and publish it if it is valid."""
     write_dimensions(tables, draft, DIMENSIONS)
     append_facts(draft, keyed_facts(tables, draft))
-    return publish_if_valid(tables, draft, MART_SCHEMAS)
+    return publish_if_valid(tables, draft)
 
 
 def reload_dimension(tables: Tables, store: TableStore, name: str, members: DataFrame | None = None) -> Load:
@@ -116,31 +115,30 @@ def append_facts(draft: Draft, facts: DataFrame) -> None:
     draft.properties[_FACT_KEYS_ISSUED] = issued + written.count()
 
 
-def constraints_of(name: str, mart: Mart, tables: Tables) -> Constraints:
-    """The constraints of one of the mart's tables."""
+def _constrained(name: str, mart: Mart, tables: Tables) -> ConstrainedTable:
     key, *attributes = MART_SCHEMAS[name].names
     if name == FACT_TABLE:
         parents = {dimension.key: mart.table(parent) for parent, dimension in DIMENSIONS.items()}
-        return Constraints(required=[key], unique=[[key]], rules=["rental_count = 1"], parents=parents)
-    return Constraints(
-        required=[key, *attributes],
-        unique=[[key], attributes],
+        return ConstrainedTable(mart.table(name), key, rules=["rental_count = 1"], parents=parents)
+    return ConstrainedTable(
+        mart.table(name),
+        key,
+        required=attributes,
+        unique=[attributes],
         rules=DATE_RULES if name == "dim_date" else (),
-        parents={"store_id": tables.stores()} if name == "dim_store" else {},
+        parents={"store_id": tables["staff"]} if name == "dim_store" else {},
     )
 
 
-def publish_if_valid(tables: Tables, draft: Draft, names: Iterable[str]) -> Load:
+def publish_if_valid(tables: Tables, draft: Draft, names: Sequence[str] = tuple(MART_SCHEMAS)) -> Load:
     """Check the named tables as they were written, and publish the draft unless one has violations."""
     mart = Mart(draft)
-
-    def check(name: str) -> TableCheck:
-        figures = {"row_count": F.count("*"), "max_key": F.max(MART_SCHEMAS[name].names[0])}
-        if name == FACT_TABLE:
-            figures["total_fee"] = F.zeroifnull(F.sum("fee"))
-        return TableCheck(name, **constraints_of(name, mart, tables).inspect(mart.table(name), **figures))
-
-    load = Load(mart, concurrently(draft.spark, *(partial(check, name) for name in names)))
+    sizes, violations = concurrently(
+        draft.spark,
+        lambda: {row.table_name: row for row in mart.sizes(names).collect()},
+        lambda: count_violations([_constrained(name, mart, tables) for name in names]),
+    )
+    load = Load(mart, [TableCheck(*sizes[name], count) for name, count in zip(names, violations, strict=True)])
     if load.published:
         draft.publish()
     else:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalmart.operators.frames import labelled_union
-from rentalmart.plans.mart.dimensions import DIMENSIONS, film_credits, film_members
+from rentalmart.plans.mart.dimensions import film_credits
 from rentalmart.plans.mart.facts import DIMENSION_KEYS, described_facts
 from rentalmart.sources.schemas import BIGINT, FLAG, INT, TEXT, columns
 from rentalmart.sources.store import TableStore, Version, empty_table
@@ -35,14 +36,11 @@ class Star(Protocol):
     """What reports need of a star schema."""
 
     def facts(self, *attributes: str) -> DataFrame:
-        """Every fact with its values and at least the named attributes; by default all `ATTRIBUTES`."""
+        """Every fact with its values and at least the named `ATTRIBUTES`, by default all, or its `actors`."""
 
     def stores(self) -> DataFrame:
         """Every store_id, with or without facts."""
 
-    def casts(self) -> DataFrame:
-        """One (category, title, actors) per film member."""
-
     def actors(self) -> DataFrame:
         """One (category, title, actor) for each name in each cast, repeats included."""
 
@@ -59,14 +57,11 @@ class LiveStar(Star):
         self.tables = tables
 
     def facts(self, *attributes: str) -> DataFrame:
-        return described_facts(self.tables)
+        return described_facts(self.tables, attributes or ATTRIBUTES)
 
     def stores(self) -> DataFrame:
         return self.tables.stores()
 
-    def casts(self) -> DataFrame:
-        return film_members(self.tables)
-
     def actors(self) -> DataFrame:
         return _split_names(film_credits(self.tables), "name").select("category", "title", "actor")
 
@@ -86,19 +81,16 @@ class Mart(Star):
     def facts(self, *attributes: str) -> DataFrame:
         facts = self.table(FACT_TABLE)
         for name in ("dim_date", "dim_store", "dim_film", "dim_place"):
-            key, natural_key, _ = DIMENSIONS[name]
-            if not attributes or set(attributes) & set(natural_key):
-                facts = facts.join(self.table(name).select(key, *natural_key), key)
+            key, *own = MART_SCHEMAS[name].names
+            if set(own) & set(attributes or ATTRIBUTES):
+                facts = facts.join(self.table(name), key)
         return facts
 
     def stores(self) -> DataFrame:
         return self.table("dim_store").select("store_id")
 
-    def casts(self) -> DataFrame:
-        return self.table("dim_film").drop("film_key")
-
     def actors(self) -> DataFrame:
-        return _split_names(self.casts(), "actors").select("category", "title", "actor")
+        return _split_names(self.table("dim_film"), "actors").select("category", "title", "actor")
 
     def facts_by_actor(self) -> DataFrame:
         """Each fact once for every name in its cast, with its whole fee, so never total across actors."""
@@ -109,11 +101,15 @@ class Mart(Star):
             .select("fact_key", *DIMENSION_KEYS, "rental_id", "category", "actor", "rental_count", "fee")
         )
 
-    def sizes(self) -> DataFrame:
-        """Each table's `row_count`, and the facts' `total_fee`."""
-        counts = {name: self.table(name).agg(F.count("*").alias("row_count")) for name in DIMENSIONS}
-        facts = self.table(FACT_TABLE).agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum("fee")).alias("total_fee"))
-        return labelled_union("table_name", {**counts, FACT_TABLE: facts})
+    def sizes(self, names: Iterable[str] = tuple(MART_SCHEMAS)) -> DataFrame:
+        """Each table's `row_count` and `max_key`, and the facts' `total_fee`."""
+
+        def size(name: str) -> DataFrame:
+            key = MART_SCHEMAS[name].names[0]
+            total_fee = F.zeroifnull(F.sum("fee")) if name == FACT_TABLE else F.lit(None).cast("long")
+            return self.table(name).agg(F.count("*"), F.max(key), total_fee).toDF("row_count", "max_key", "total_fee")
+
+        return labelled_union("table_name", {name: size(name) for name in names})
 
     def register_views(self) -> None:
         """Let the session's SQL query the five tables and the per-actor view by name."""

@@ -34,7 +34,9 @@ def long_rental_chances(tables: Tables, start: str) -> DataFrame:
     total, long = history.agg(*_record()).first()
     scored = rentals.where(is_scored)
     if not long or long == total:
-        return scored.select("rental_id", "kept_long", F.lit(((long or 0) + 1) / ((total or 0) + 2)).alias("probability"))
+        # With only one outcome to learn from, every rental gets the same cautious guess.
+        guess = ((long or 0) + 1) / ((total or 0) + 2)
+        return scored.select("rental_id", "kept_long", F.lit(guess).alias("probability"))
 
     # A training rental is taken out of its own records, as a scored one isn't in them either.
     features = [F.round(_log_odds(trait, long / total, without=F.col("label")), 1).alias(trait) for trait in _TRAITS]

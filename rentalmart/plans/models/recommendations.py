@@ -69,7 +69,7 @@ def _ranking(shelved: DataFrame) -> DataFrame:
     counts = materialize(shelved.groupBy("shelf", "film_id").count())
     sizes = lookup_table(counts, ["shelf"], F.sum("count").alias("total"))
     ranked = with_preceding(counts, ["shelf"], [F.desc("count"), "film_id"], rank=running_count())
-    return ranked.join(sizes, "shelf").select("shelf", "rank", "film_id", (F.col("count") / F.col("total")).alias("share"))
+    return ranked.join(sizes, "shelf").withColumn("share", F.col("count") / F.col("total"))
 
 
 def _tastes(shelved: DataFrame) -> DataFrame:

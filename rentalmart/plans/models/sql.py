@@ -23,7 +23,8 @@ WHERE rental_date >= DATE '2024-12-04' - 364 AND rental_date < '2024-12-04' GROU
 """
 
 RENTALS_KEPT_LONG = """
-SELECT rental_id, return_date >= rental_date + INTERVAL 168 HOUR AS kept_long FROM rental WHERE rental_date >= '2024-07-01'
+SELECT rental_id, return_date >= rental_date + INTERVAL 168 HOUR AS kept_long
+FROM rental WHERE rental_date >= '2024-07-01'
 """
 
 CUSTOMER_HABITS = f"""

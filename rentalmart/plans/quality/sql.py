@@ -71,7 +71,8 @@ WITH {STAR}, counted AS (
 )
 SELECT year, month, count(*) AS source_rentals, CAST(sum(fee) AS BIGINT) AS source_fee,
        count(*) FILTER (n = 0) AS dropped_rentals, CAST(sum(if(n = 0, fee, 0)) AS BIGINT) AS dropped_fee,
-       CAST(sum(if(n > 1, n - 1, 0)) AS BIGINT) AS extra_rows, CAST(sum(if(n > 1, n - 1, 0) * fee) AS BIGINT) AS extra_fee,
+       CAST(sum(if(n > 1, n - 1, 0)) AS BIGINT) AS extra_rows,
+       CAST(sum(if(n > 1, n - 1, 0) * fee) AS BIGINT) AS extra_fee,
        CAST(sum(n) AS BIGINT) AS fact_rows, CAST(sum(n * fee) AS BIGINT) AS fact_fee
 FROM counted GROUP BY year, month
 """

@@ -20,7 +20,10 @@ def changed_table(table: str, condition: str = "true") -> str:
     key, columns = key_of(table), ", ".join(SCHEMAS[table].names)
     return f"""
     SELECT {columns}, seq AS last_seq
-    FROM (SELECT {columns}, seq, op FROM {_changes(table, condition)} UNION ALL SELECT {columns}, NULL, 'I' FROM {table})
+    FROM (
+        SELECT {columns}, seq, op FROM {_changes(table, condition)}
+        UNION ALL SELECT {columns}, NULL, 'I' FROM {table}
+    )
     QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY seq DESC NULLS LAST) = 1 AND op <> 'D'
     """
 
@@ -59,7 +62,8 @@ def _drift(table: str) -> str:
     return f"""
     SELECT * FROM (
         SELECT '{table}' AS table_name, coalesce(s.{key}, r.{key}) AS row_id,
-               CASE WHEN r.{key} IS NULL THEN 'missing' WHEN s.{key} IS NULL THEN 'extra' ELSE 'changed' END AS difference,
+               CASE WHEN r.{key} IS NULL THEN 'missing' WHEN s.{key} IS NULL THEN 'extra'
+                    ELSE 'changed' END AS difference,
                CASE WHEN s.{key} = r.{key} THEN concat_ws(',', {names}) END AS changed_columns
         FROM ({changed_table(table)}) AS s FULL JOIN {table} AS r ON s.{key} = r.{key}
     ) WHERE changed_columns IS DISTINCT FROM ''

@@ -42,9 +42,11 @@ WHERE year = 2024 AND category IN ('Caper', 'Melodrama', 'Niños')
 GROUP BY country, month
 """
 
+_MONTHS = ", ".join(f"count(*) FILTER (month = {month}) AS m{month:02d}" for month in range(1, 13))
+
 CATEGORY_BY_MONTH = f"""
 WITH {STAR}
-SELECT year, category, {", ".join(f"count(*) FILTER (month = {m}) AS m{m:02d}" for m in range(1, 13))}, count(*) AS total
+SELECT year, category, {_MONTHS}, count(*) AS total
 FROM fact GROUP BY year, category
 """
 

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalmart.functions.text import fold_case
-from rentalmart.operators.skew import lookup_table
+from rentalmart.operators.skew import lookup_table, reshuffled
+from rentalmart.plans.mart.dimensions import FILM
 from rentalmart.plans.mart.star import Star
 from rentalmart.workspace import materialize
 
-_FILM = ["category", "title"]
-
 
 class Selection(Star):
     """The part of a star that a dashboard's filters leave.
@@ -33,7 +32,7 @@ class Selection(Star):
         facts = self.star.facts() if self.where is None else self.star.facts().where(self.where)
         if self.actor is not None:
             cast_in = self.actors().where(F.contains(fold_case("actor"), fold_case(F.lit(self.actor))))
-            facts = facts.join(lookup_table(cast_in, _FILM), _FILM, "left_semi")
+            facts = facts.join(lookup_table(cast_in, FILM), FILM, "left_semi")
         # A filter may have removed a rental's primary fact. Spark skips this window where it isn't used.
         first = F.row_number().over(Window.partitionBy("rental_id").orderBy("category")) == 1
         return facts.withColumn("is_primary", first)
@@ -41,9 +40,6 @@ class Selection(Star):
     def stores(self) -> DataFrame:
         return self.star.stores()
 
-    def casts(self) -> DataFrame:
-        return self.star.casts()
-
     def actors(self) -> DataFrame:
         return self.star.actors()
 
@@ -82,8 +78,8 @@ def cube(star: Star, *attributes: str) -> DataFrame:
 
 def actor_totals(star: Star, *by: str) -> DataFrame:
     """Totals per actor, crediting each name in a cast with the film's whole fees."""
-    films = totals(star.facts(*_FILM, *by), *_FILM, *by)
-    return films.join(star.actors(), _FILM).groupBy(*by, "actor").agg(*_summed())
+    films = reshuffled(totals(star.facts(*FILM, *by), *FILM, *by), FILM)
+    return films.join(star.actors(), FILM).groupBy(*by, "actor").agg(*_summed())
 
 
 def shares(star: Star, group: str, item: str) -> DataFrame:

@@ -34,7 +34,8 @@ LEFT JOIN out_at_midnight USING (store_id, stock_day)
 # Adds up the stretches between consecutive starts and ends during which at least one rental is running.
 COPY_UTILIZATION = """
 WITH held AS (
-    SELECT inventory_id, greatest(rental_date, TIMESTAMP '2024-01-01') AS a, least(return_date, TIMESTAMP '2025-01-01') AS b
+    SELECT inventory_id, greatest(rental_date, TIMESTAMP '2024-01-01') AS a,
+           least(return_date, TIMESTAMP '2025-01-01') AS b
     FROM rental WHERE rental_date IS NOT NULL AND a < b
 ), moment AS (
     SELECT inventory_id, epoch_us(t) AS t, sum(step) AS step
@@ -46,8 +47,10 @@ WITH held AS (
 SELECT *, out_us / (366 * 86400000000) AS utilization
 FROM (
     SELECT inventory_id,
-           (SELECT count(*) FROM rental AS r WHERE r.inventory_id = i.inventory_id AND year(rental_date) = 2024) AS rentals,
-           (SELECT CAST(coalesce(sum(us), 0) AS BIGINT) FROM stretch AS s WHERE s.inventory_id = i.inventory_id) AS out_us
+           (SELECT count(*) FROM rental AS r
+            WHERE r.inventory_id = i.inventory_id AND year(rental_date) = 2024) AS rentals,
+           (SELECT CAST(coalesce(sum(us), 0) AS BIGINT) FROM stretch AS s
+            WHERE s.inventory_id = i.inventory_id) AS out_us
     FROM inventory AS i
 )
 """

@@ -13,20 +13,21 @@ def java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
     resolved = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme, independent of the working directory."""
-    system, resolved = _resolve(spark, path)
+    system, resolved = resolve(spark, path)
     return system.makeQualified(resolved).toString()
 
 
 def modified_at(spark: SparkSession, path: str) -> int:
     """When a file or folder last changed, in milliseconds."""
-    system, resolved = _resolve(spark, path)
+    system, resolved = resolve(spark, path)
     if not system.exists(resolved):
         raise FileNotFoundError(path)
     return system.getFileStatus(resolved).getModificationTime()
@@ -34,14 +35,14 @@ def modified_at(spark: SparkSession, path: str) -> int:
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
-    system, resolved = _resolve(spark, pattern)
+    system, resolved = resolve(spark, pattern)
     matches = system.globStatus(resolved)
     return matches[-1].getPath().toString() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
-    system, resolved = _resolve(spark, path)
+    system, resolved = resolve(spark, path)
     stream = system.open(resolved)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -51,7 +52,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. Raises `FileExistsError` if it is there."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     pending = target.suffix(f".{uuid.uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:

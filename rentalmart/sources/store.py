@@ -18,10 +18,11 @@ import uuid
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rentalmart.operators.changes import latest_changes, merge_changes
+from rentalmart.operators.changes import DELETE, UPDATE, latest_changes, overlay
 from rentalmart.sources import files
 from rentalmart.sources.schemas import BIGINT, TEXT, columns
 from rentalmart.workspace import scratch_folder
@@ -42,6 +43,7 @@ class TableFolders:
     schema: dict[str, Any]
     rows: dict[str, int | None] = field(default_factory=dict)
     changes: dict[str, int | None] = field(default_factory=dict)
+    settled_seq: int | None = None
 
 
 class Version:
@@ -63,14 +65,17 @@ class Version:
         rows = self._scan(schema, *self.tables[name].rows)
         if not self.tables[name].changes and seq_column is None:
             return rows
-        return merge_changes(rows, self.changes(name), schema.names[:1], seq_column)
+        return overlay(rows, self.changes(name), schema.names[:1], seq_column)
 
     def changes(self, name: str) -> DataFrame:
-        """The changes merged into a table since it was last written whole, deletes included."""
-        schema = StructType([*columns(seq=BIGINT, op=TEXT), *self._schema(name)])
-        return self._scan(schema, *self.tables[name].changes)
+        """The last change of each key that changed since the table was written whole, deletes included."""
+        schema, folders = self._schema(name), self.tables[name].changes
+        changes = self._scan(StructType([*columns(seq=BIGINT, op=TEXT), *schema]), *folders)
+        return latest_changes(changes, schema.names[:1]) if len(folders) > 1 else changes
 
     def _schema(self, name: str) -> StructType:
+        if name not in self.tables:
+            raise KeyError(f"There is no table {name} at {self.store.location}")
         return StructType.fromJson(self.tables[name].schema)
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
@@ -113,14 +118,24 @@ class Draft(Version):
         `changes` has `seq`, `op` and the table's columns. The highest seq ever merged for a key wins, so
         a late or repeated change neither undoes a newer one nor revives a deleted row.
         """
-        table, names = self.tables[name], self._schema(name).names
-        changes = changes.select("seq", "op", *names)
-        folder = self._write(name, latest_changes(changes, names[:1]))
-        table.changes[folder] = 0
-        while full := _full_generation(table.changes):
-            merged = latest_changes(self._scan(changes.schema, *full), names[:1])
-            _supersede(table.changes, full, self._write(name, merged))
-        return self._scan(changes.schema, folder)
+        settled_seq = self.tables[name].settled_seq
+        return self._add_changes(name, changes if settled_seq is None else changes.where(F.col("seq") > settled_seq))
+
+    def upsert(self, name: str, rows: DataFrame, delete: Column | None = None) -> DataFrame:
+        """`merge` for a table without a change log: the rows overrule all earlier ones, or `delete` them."""
+        op = F.lit(UPDATE) if delete is None else F.when(delete, DELETE).otherwise(UPDATE)
+        return self._add_changes(name, rows.withColumns({"seq": F.lit(self.number + 1).cast("long"), "op": op}))
+
+    def settle(self, name: str, up_to_seq: int) -> None:
+        """Rewrite a table with its changes up to a seq built in, so that reading it needn't merge them any more.
+
+        All of those changes must have been merged already: any that arrive later are taken for repeats.
+        """
+        changes = self.changes(name)
+        settled_seq = self.tables[name].settled_seq
+        self.replace(name, self.read(name))
+        self.tables[name].settled_seq = up_to_seq if settled_seq is None else max(up_to_seq, settled_seq)
+        self.merge(name, changes)
 
     def withdraw(self, name: str) -> None:
         """Leave a table out of this version, if it is there."""
@@ -139,6 +154,15 @@ class Draft(Version):
             raise ConcurrentPublishError(f"{self.store.location} has changed; run the job again") from taken
         self.number += 1
 
+    def _add_changes(self, name: str, changes: DataFrame) -> DataFrame:
+        folders, names = self.tables[name].changes, self._schema(name).names
+        changes = changes.select("seq", "op", *names)
+        folder = self._write(name, latest_changes(changes, names[:1]))
+        folders[folder] = 0
+        while full := _full_generation(folders):
+            _supersede(folders, full, self._write(name, latest_changes(self._scan(changes.schema, *full), names[:1])))
+        return self._scan(changes.schema, folder)
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self.new_folder(name)
         rows.write.parquet(folder)

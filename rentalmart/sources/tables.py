@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentalmart.operators.skew import lookup_table
 from rentalmart.sources import files
 from rentalmart.sources.schemas import SCHEMAS, check_schema
 
@@ -49,7 +51,7 @@ class Tables:
 
     def stores(self) -> DataFrame:
         """One `store_id` per store. A store is known through its staff."""
-        return self["staff"].select("store_id").distinct()
+        return lookup_table(self["staff"], ["store_id"])
 
     def requests(self, kind: str) -> DataFrame:
         """The logged requests of one kind, repeated deliveries included."""
@@ -69,6 +71,12 @@ class Tables:
         if path is None or name not in SCHEMAS:
             raise KeyError(f"No stored table is named {name}")
         modified = files.modified_at(self.spark, path)
-        if _checked_at.get(path) != modified:
+        if _checked_at.get(path) == modified:
+            return
+        try:
             check_schema(name, self.spark.read.parquet(path).schema)
             _checked_at[path] = modified
+        except AnalysisException as error:
+            # A folder without files is an empty table, as a stream's is before its first delivery.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise

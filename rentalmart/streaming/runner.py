@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rentalmart.sources.store import TableStore
+from rentalmart.workspace import short_lived_tables
 
 
 def start(
@@ -22,6 +23,11 @@ def start(
 
     With `every`, such as "1 minute", the query keeps running. Without it, it takes in what has arrived and ends.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: step(batch))
+
+    def run_batch(batch: DataFrame, _batch_id: int) -> None:
+        with short_lived_tables(store.spark):
+            step(batch)
+
+    writer = stream.writeStream.foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.location}/_streams/{name}").start()

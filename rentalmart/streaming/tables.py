@@ -14,6 +14,7 @@ from rentalmart.plans.desk.rentals import submit_desk_log
 from rentalmart.plans.desk.signups import submit_signups
 from rentalmart.plans.mart.dimensions import date_members
 from rentalmart.plans.mart.facts import keyed_facts
+from rentalmart.plans.mart.incremental import follow_changes
 from rentalmart.plans.mart.loading import append_facts, new_members, write_dimensions
 from rentalmart.plans.mart.star import FACT_TABLE
 from rentalmart.plans.replication.replica import Replica
@@ -27,6 +28,16 @@ def follow_replica(changes: DataFrame, replica: Replica, every: str | None = Non
     return start("replica", changes, replica.store, replica.apply, every)
 
 
+def follow_mart(changes: DataFrame, source: Tables, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Keep a mart current from a stream of changes. The stream stops at a batch that would break a constraint."""
+
+    def step(batch: DataFrame) -> None:
+        if not follow_changes(source, batch, store).published:
+            raise RuntimeError(f"The mart at {store.location} would break its constraints")
+
+    return start("mart", changes, store, step, every)
+
+
 def serve_desk(requests: DataFrame, ledger: Ledger, every: str | None = None) -> StreamingQuery:
     """Decide rents and returns as they come. One that is overtaken by a later batch is served after it."""
     return start("desk", requests, ledger.store, partial(submit_desk_log, ledger), every)

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentalmart.functions.pricing import fee
 from rentalmart.functions.times import hour_start
-from rentalmart.operators.changes import as_changes, unseen
+from rentalmart.operators.changes import unseen
 from rentalmart.operators.frames import union_all
 from rentalmart.plans.access.grants import permissions, with_allowed
-from rentalmart.plans.replication.feed import Transition, advance
+from rentalmart.plans.replication.feed import advance
 from rentalmart.plans.stock.copies import open_rentals_per_copy
 from rentalmart.sources.store import Draft, TableStore
 from rentalmart.sources.tables import Tables
@@ -31,12 +31,11 @@ def _added_up(parts: Sequence[DataFrame], *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
-def _add_to(draft: Draft, name: str, amounts: DataFrame, drop_when: Column | None = None) -> Transition:
-    """Add amounts to a large table of counts, keyed by its first column, writing only the keys touched."""
+def _add_to(draft: Draft, name: str, amounts: DataFrame, drop_when: Column | None = None) -> DataFrame:
+    """Add amounts to a large table of counts, keyed by its first column. Writes and returns only the keys touched."""
     counts = draft.read(name)
     key = counts.columns[0]
-    summed = _added_up([counts.join(amounts.select(key).distinct(), key, "left_semi"), amounts], key)
-    return Transition.of(counts, draft.merge(name, as_changes(summed, F.lit(draft.number + 1), drop_when)))
+    return draft.upsert(name, _added_up([counts.join(amounts, key, "left_semi"), amounts], key), drop_when)
 
 
 def _revenue_of(rentals: DataFrame, sign: int = 1) -> DataFrame:
@@ -102,7 +101,7 @@ def track_store_stock(
         closed = open_rentals_per_copy(rentals.before).withColumn("open_rentals", -F.col("open_rentals"))
         net = materialize(closed.union(open_rentals_per_copy(rentals.after)))
         loans = _add_to(draft, _OPEN_RENTALS, net, drop_when=F.col("open_rentals") == 0)
-        touched = copies.changes.select("inventory_id").union(loans.changes.select("inventory_id"))
+        touched = copies.changes.select("inventory_id").union(loans.select("inventory_id"))
 
         def stock(inventory: DataFrame, open_rentals: DataFrame, sign: int) -> DataFrame:
             narrowed = (df.join(touched, "inventory_id", "left_semi") for df in (inventory, open_rentals))

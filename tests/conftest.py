@@ -16,7 +16,11 @@ def spark():
     # A zone with daylight saving shows up any calculation that depends on the session's zone.
     session = build_session(
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "6g"},
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.driver.memory": "6g",
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -85,8 +85,8 @@ _TITLES = [
 _CATEGORIES = [["Caper"], ["Niños", "Caper"], ["Melodrama", None, "Melodrama"], ["Noir"], [""], [], [None], None]
 _FRAGMENTS = [
     "matrix", "MATRIX", " matrix ", "m_trix", "m\\atrix", "100%", "100\\%", "\\_", "a\\\\b", "kiln\\", "\\", "%", "_",
-    "__%_____", "_" * 40, "", None, "жэл", "e%e%e", "the long winter evenings", "long_winter", "😀_t", "two_lines", "'s ",
-    "nowhere", "a", "ab", ".*",
+    "__%_____", "_" * 40, "", None, "жэл", "e%e%e", "the long winter evenings", "long_winter", "😀_t",
+    "two_lines", "'s ", "nowhere", "a", "ab", ".*",
 ]
 
 # Moments at the edges of days, years and daylight saving.
@@ -142,8 +142,11 @@ class _Mess:
             "city": _CITIES, "country": ["Perú", "Chile"], "country_id": [1, 2],
         }.get(column, _MOMENTS + [None]))
 
+    def values(self, *columns: str) -> dict:
+        return {column: self.value(column) for column in columns}
+
     def row(self, table: str, key: int | None) -> dict:
-        row = {column: self.value(column) for column in SCHEMAS[table].names} | {key_of(table): key}
+        row = self.values(*SCHEMAS[table].names) | {key_of(table): key}
         if table == "rental" and row["rental_date"] and row["return_date"]:
             row["return_date"] = row["rental_date"] + self.pick(_DURATIONS)
         return row
@@ -156,22 +159,22 @@ class _Mess:
         kind = self.pick(["rent"] * 3 + ["return"] * 5 + ["onboard"] * 2 + ["search", "audit"])
         call = {"seq": seq, "ts": self.pick(_MOMENTS), "kind": kind, "username": self.value("username") or "guest"}
         if kind == "rent":
-            return call | {column: self.value(column) for column in ("customer_id", "inventory_id", "staff_id", "amount")}
+            return call | self.values("customer_id", "inventory_id", "staff_id", "amount")
         if kind == "return":
             still_out = [row["rental_id"] for row in tables["rental"] if row["return_date"] is None]
-            rental_id = self.pick([self.pointer("rental_id"), self.pick(still_out), _BIG + 1])
-            return call | {"rental_id": rental_id, "rent_seq": self.pick([None, None, seq + 1, *range(seq - 6, seq + 1)])}
+            call["rental_id"] = self.pick([self.pointer("rental_id"), self.pick(still_out), _BIG + 1])
+            return call | {"rent_seq": self.pick([None, None, seq + 1, *range(seq - 6, seq + 1)])}
         if kind == "onboard":
             person = self.pick([self.pick(tables["rental_customer"]), self.row("rental_customer", None)])
-            person = self.pick([person, {"store_id": 2, "first_name": "Eva", "last_name": "Paz", "email": person["email"]}])
-            place = {column: self.value(column) for column in ("address2", "district", "phone", "postal_code")}
-            place["address"] = self.pick(_STREETS + ["new rd", "NEW RD", None])
-            place["city"] = self.pick(_CITIES * 2 + ["leon", "луги", "xyz", "", "sanjose", "far away", None])
-            return call | place | {column: person[column] for column in ("store_id", "first_name", "last_name", "email")}
+            person = self.pick([person, person | {"store_id": 2, "first_name": "Eva", "last_name": "Paz"}])
+            call |= self.values("address2", "district", "phone", "postal_code")
+            call["address"] = self.pick(_STREETS + ["new rd", "NEW RD", None])
+            call["city"] = self.pick(_CITIES * 2 + ["leon", "луги", "xyz", "", "sanjose", "far away", None])
+            return call | {column: person[column] for column in ("store_id", "first_name", "last_name", "email")}
         return call | {"fragment": self.pick(_FRAGMENTS)}
 
     def change(self, seq: int) -> dict:
-        table = self.pick(["rental"] * 4 + ["rental_customer"] * 3 + ["inventory", "inventory", "payment", "staff", "film"])
+        table = self.pick(["rental"] * 4 + ["rental_customer"] * 3 + ["inventory"] * 2 + ["payment", "staff", "film"])
         key, op = self.pointer(key_of(table)), self.pick("IUUUUD")
         values = {key_of(table): key} if op == "D" or table == "film" else self.row(table, key)
         ts = at("2025-01-13") + timedelta(minutes=20 * seq)
@@ -200,8 +203,8 @@ def messy(seed: int = 1) -> dict[str, list[dict]]:
     tables["address"][0]["city_id"] = 300
 
     tables["film_actor"] = [
-        {"film_id": film, "actor_id": actor, "first_name": mess.value("first_name"), "last_name": mess.value("last_name")}
-        if actor else {"film_id": film, "actor_id": actor, "first_name": "Zoe", "last_name": "Paz"}
+        {"film_id": film, "actor_id": actor}
+        | (mess.values("first_name", "last_name") if actor else {"first_name": "Zoe", "last_name": "Paz"})
         for film in [-7, *mess.ids["film_id"]]
         for actor in range(3 if film == 1 else mess.pick([0, 1, 3, 4]))
     ]

@@ -43,7 +43,8 @@ class Clerk:
             return "UNAVAILABLE", None
         if not all(self.find(t, key_of(t), call[key_of(t)]) for t in ("inventory", "rental_customer", "staff")):
             return "REJECTED", None
-        rental = self.opened_by[call["seq"]] = self.insert("rental", call, rental_date=call["ts"], last_update=call["ts"])
+        rental = self.insert("rental", call, rental_date=call["ts"], last_update=call["ts"])
+        self.opened_by[call["seq"]] = rental
         self.insert("payment", rental, payment_date=call["ts"])
         return "REGISTERED", rental["rental_id"]
 
@@ -74,8 +75,8 @@ class Clerk:
             return "REJECTED", None, None
         tidy = call | {c: capitalized(call[c]) for c in ("first_name", "last_name", "address", "address2", "district")}
         address = self.insert("address", tidy, city_id=self.city_id(call["city"]), last_update=call["ts"])
-        email = call["email"] and call["email"].lower()
-        customer = self.insert("rental_customer", address, email=email, activebool=True, active=1, create_date=call["ts"].date())
+        account = {"email": call["email"] and call["email"].lower(), "create_date": call["ts"].date()}
+        customer = self.insert("rental_customer", address | account, activebool=True, active=1)
         return "CREATED", customer["customer_id"], address["address_id"]
 
     def resolve_address(self, call: dict) -> tuple:

@@ -114,7 +114,8 @@ def test_the_desk_log_equals_a_clerk(spark, tmp_path, either_size, seed, batches
 def test_rents_equal_a_clerk(spark, tmp_path, seed, batches):
     clerk = Clerk(tables := datasets.messy(seed))
     ledger = submit_in_batches(spark, tmp_path, tables, rentals.submit_rents, ["rent"], batches)
-    assert bag(ledger.read(rentals.RENT_OUTCOMES).select("seq", "status", "rental_id")) == clerk.serve({"rent": clerk.rent})
+    expected = clerk.serve({"rent": clerk.rent})
+    assert bag(ledger.read(rentals.RENT_OUTCOMES).select("seq", "status", "rental_id")) == expected
     assert_same_tables(ledger, clerk, "rental", "payment")
 
 
@@ -163,7 +164,8 @@ def test_a_stop_before_publishing_and_a_rerun_apply_nothing_twice(spark, messy,
 def test_the_business_cycle_publishes_a_mart_with_the_new_rental_once(spark, tmp_path, location):
     data_dir = write_tables(tmp_path, {**datasets.shop(), "desk_request": datasets.requests(rent(2))})
     for _ in range(2):
-        assert sorted(rows(jobs.desk_to_mart(spark, data_dir, location))) == [(1, 3, 3, 1500, 1500), (2, 4, 6, 26_000, 27_000)]
+        effects = jobs.desk_to_mart(spark, data_dir, location)
+        assert sorted(rows(effects)) == [(1, 3, 3, 1500, 1500), (2, 4, 6, 26_000, 27_000)]
     assert open_mart(spark, f"{location}/mart").facts().count() == 9
 
 

@@ -18,7 +18,11 @@ from tests.datasets import at, change
 from tests.helpers import assert_matches_sql, bag, rows, write_tables
 
 SHOP_SIZES = Counter([
-    ("dim_place", 3, None), ("dim_store", 2, None), ("dim_film", 3, None), ("dim_date", 6, None), (FACT_TABLE, 7, 27_500)
+    ("dim_place", 3, 3, None),
+    ("dim_store", 2, 2, None),
+    ("dim_film", 3, 3, None),
+    ("dim_date", 6, 6, None),
+    (FACT_TABLE, 7, 7, 27_500),
 ])
 
 
@@ -49,7 +53,9 @@ def test_the_actor_view_repeats_each_fact_per_name(spark, request, data):
 
 
 def test_a_cast_can_be_ordered_as_in_spanish(spark, tmp_path):
-    cast = datasets.records("film_actor", (3, 1, "Zoe", "a"), (3, 2, "Ángel", "b"), (3, 3, "ana", "c"), (3, 4, None, "d"))
+    cast = datasets.records(
+        "film_actor", (3, 1, "Zoe", "a"), (3, 2, "Ángel", "b"), (3, 3, "ana", "c"), (3, 4, None, "d")
+    )
     data_dir = write_tables(tmp_path, {**datasets.shop(), "film_actor": cast})
     assert jobs.load_dim_film(spark, data_dir).first().actors == "Zoe a, ana c, Ángel b"
     assert jobs.load_dim_film(spark, data_dir, collation="es").first().actors == "ana c, Ángel b, Zoe a"
@@ -59,7 +65,7 @@ def test_a_cast_can_be_ordered_as_in_spanish(spark, tmp_path):
 def test_reloading_a_dimension_withdraws_the_facts_and_adds_no_rows(spark, shop, location, load):
     jobs.refresh_mart(spark, shop, location)
     load(spark, shop, location)
-    assert bag(open_mart(spark, location).sizes()) - SHOP_SIZES == {(FACT_TABLE, 0, 0): 1}
+    assert bag(open_mart(spark, location).sizes()) - SHOP_SIZES == {(FACT_TABLE, 0, None, 0): 1}
 
 
 def test_an_invalid_mart_is_reported_and_readers_keep_the_earlier_one(spark, shop, location, tmp_path):

@@ -20,7 +20,8 @@ def with_other_rentals(data_dir, folder, query):
     """A copy of the tables whose rentals are the result of a query on the original ones."""
     for table in SCHEMAS.keys() - {"rental"}:
         shutil.copyfile(f"{data_dir}/{table}.parquet", folder / f"{table}.parquet")
-    duckdb.read_parquet(f"{data_dir}/rental.parquet").query("rental", query).write_parquet(str(folder / "rental.parquet"))
+    rentals = duckdb.read_parquet(f"{data_dir}/rental.parquet").query("rental", query)
+    rentals.write_parquet(str(folder / "rental.parquet"))
     return str(folder)
 
 

@@ -14,7 +14,7 @@ from rentalmart.functions.patterns import search_pattern
 from rentalmart.operators.baskets import repeated_pairs
 from rentalmart.operators.changes import merge_changes
 from rentalmart.operators.comparison import compare_copies
-from rentalmart.operators.constraints import Constraints, missing_parents
+from rentalmart.operators.constraints import ConstrainedTable, count_violations, missing_parents
 from rentalmart.operators.frames import small_table
 from rentalmart.operators.graphs import connected_components, shortest_paths
 from rentalmart.operators.numbering import number_rows
@@ -161,7 +161,8 @@ def test_like_join(spark, either_size):
 @pytest.mark.parametrize("threshold", [0.25, 0.6, 1.0])
 def test_trigram_join(spark, threshold):
     rng = random.Random(8)
-    left = random_texts(rng, "ab😀", 150, 9) + random_texts(rng, "abcdefgh", 60, 60) + random_texts(rng, "abcdefghij", 5, 900)
+    left = random_texts(rng, "ab😀", 150, 9) + random_texts(rng, "abcdefgh", 60, 60)
+    left += random_texts(rng, "abcdefghij", 5, 900)
     cuts = [(text, rng.randint(0, len(text)), rng.randint(0, len(text) // 2)) for text in left * 3]
     right = sorted({text[:at] + rng.choice(["", "c", "hg"]) + text[at + gone:] for text, at, gone in cuts})
     trigrams = {text: set(re.findall("(?=(...))", text)) for text in left + right}
@@ -190,8 +191,11 @@ def test_edit_distance_join(spark, limit):
     assert bag(edit_distance_join(texts(spark, left), texts(spark, right), limit)) == expected
 
 
+any_change = st.tuples(st.sampled_from("IUD"), st.sampled_from([None, 1, 2, 3]), st.none() | st.text("ab"))
+
+
 @few_examples
-@given(st.lists(st.tuples(st.sampled_from("IUD"), st.sampled_from([None, 1, 2, 3]), st.none() | st.text("ab")), min_size=3))
+@given(st.lists(any_change, min_size=3))
 def test_changes_merge_alike_in_any_order_and_when_repeated(spark, log):
     state = {1: "stored", 4: None}
     snapshot = small_table(spark, state.items(), "id int, value string")
@@ -226,23 +230,30 @@ def test_copies_differ_in_nulls_and_repeats(spark, copy, differing):
     [
         ([], 0),
         ([(None, "c", 5, 1)], 1),
+        ([(4, None, 5, 1)], 1),
+        ([(65, "c", 5, 1), (-63, "d", 5, 1), (63, "e", 5, 1)], 0),
         ([(1, "c", 5, 1)], 2),
         ([(4, "a", 5, 1)], 2),
         ([(4, "c", 13, 1)], 1),
         ([(4, "c", 5, 9), (5, "d", 5, 9)], 2),
+        ([(4, "c", 5, 65)], 1),
         ([(1, "a", 5, 9)], 2),
     ],
 )
 def test_each_violating_row_counts_once(spark, extra, violations):
     clean = [(1, "a", 5, 1), (2, "b", None, None), (3, "b", None, 1)]
-    table = small_table(spark, clean + extra, "id int, name string, month int, shop int")
-    constraints = Constraints(
-        required=["id"],
-        unique=[["id"], ["name", "month"]],
-        rules=["month BETWEEN 1 AND 12"],
-        parents={"shop": small_table(spark, [(1,), (1,), (None,)], "shop int")},
-    )
-    assert constraints.inspect(table, rows=F.count("*")) == {"rows": 3 + len(extra), "violations": violations}
+    tables = [
+        ConstrainedTable(
+            small_table(spark, data, "id int, name string, month int, shop int"),
+            key="id",
+            required=["name"],
+            unique=[["name", "month"]],
+            rules=["month BETWEEN 1 AND 12"],
+            parents={"shop": small_table(spark, [(1,), (1,), (None,)], "shop int")},
+        )
+        for data in (clean, clean + extra)
+    ]
+    assert count_violations(tables) == [0, violations]
 
 
 def test_foreign_keys_can_span_columns_with_other_names(spark):

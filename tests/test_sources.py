@@ -10,11 +10,12 @@ import pytest
 
 from rentalmart import Tables, TableStore
 from rentalmart.operators.frames import small_table
+from rentalmart.sources import files
 from rentalmart.sources import store as store_module
 from rentalmart.sources.flat_files import read_csv, write_csv
 from rentalmart.sources.schemas import SCHEMAS, SchemaError
 from rentalmart.sources.store import ConcurrentPublishError
-from rentalmart.workspace import materialize, shared_folder
+from rentalmart.workspace import concurrently, materialize, shared_folder, short_lived_tables
 from tests.helpers import bag, rows
 
 
@@ -35,7 +36,8 @@ def test_an_unfit_column_is_named(spark, tmp_path, unfit):
 
 
 def test_narrower_reordered_and_extra_columns_fit(spark, tmp_path):
-    table = inventory_with(spark, tmp_path, store_id=pa.array([3], pa.int16()), note=["x"], film_id=[2], inventory_id=[1])
+    narrow = pa.array([3], pa.int16())
+    table = inventory_with(spark, tmp_path, store_id=narrow, note=["x"], film_id=[2], inventory_id=[1])
     assert (table.schema, rows(table)) == (SCHEMAS["inventory"], [(1, 2, 3)])
 
 
@@ -57,6 +59,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_the_tables_made_within_a_block_are_removed_after_it(spark):
+    kept = materialize(spark.range(3))
+    with short_lived_tables(spark):
+        made = concurrently(spark, lambda: materialize(kept), lambda: materialize(kept))
+    for table in made:
+        with pytest.raises(FileNotFoundError):
+            files.modified_at(spark, table.inputFiles()[0])
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -109,8 +121,21 @@ def test_late_changes_stay_overruled_when_folders_are_combined(spark, location,
     assert (len(version.tables["t"].rows), len(version.tables["t"].changes)) == (2, 1)
 
 
+def test_settling_keeps_the_rows_and_still_overrules_older_changes(spark, location):
+    draft = TableStore(spark, location).begin()
+    draft.replace("t", pairs(spark, (1, "stored"), (2, "stored"), (3, "stored")))
+    draft.merge("t", changes(spark, (4, "D", 1, None), (9, "D", 3, None)))
+    draft.merge("t", changes(spark, (5, "U", 2, "settled"), (8, "I", 4, "recent")))
+    draft.settle("t", up_to_seq=5)
+    assert sorted(rows(draft.changes("t").select("seq"))) == [(8,), (9,)]
+
+    draft.merge("t", changes(spark, (3, "U", 1, "repeat"), (7, "U", 3, "late"), (6, "I", 5, "late")))
+    assert sorted(rows(draft.read("t"))) == [(2, "settled"), (4, "recent"), (5, "late")]
+
+
 def test_csv_brings_back_awkward_text(spark, tmp_path):
-    values = [None, "", " ", " a ", '"', '""', 'a"b,c', "\\", '\\"', "a\tb\t", "a\nb", "a\r\nb\r", "#a", "null", "\\N", "ñЖ😀"]
+    values = [None, "", " ", " a ", '"', '""', 'a"b,c', "\\", '\\"', "a\tb\t", "a\nb", "a\r\nb\r"]
+    values += ["#a", "null", "\\N", "ñЖ😀"]
     table = small_table(spark, [(v, v, 2000 + n % 2) for n, v in enumerate(values)], "a string, b string, year int")
     folder = str(tmp_path / "extract")
     write_csv(table, folder, "year")

@@ -6,9 +6,11 @@ from pyspark.errors import StreamingQueryException
 from rentalmart import Tables, TableStore
 from rentalmart.plans.desk import sql as desk_sql
 from rentalmart.plans.mart.loading import publish_if_valid
-from rentalmart.plans.mart.star import MART_SCHEMAS, open_mart
+from rentalmart.plans.mart.sql import FACTS_AFTER_CHANGES
+from rentalmart.plans.mart.star import ATTRIBUTES, open_mart
 from rentalmart.sources.store import Draft
 from rentalmart.streaming import jobs, sql, totals
+from rentalmart.streaming.tables import follow_mart
 from tests import datasets
 from tests.datasets import at, change
 from tests.helpers import assert_matches_sql, rows, write_rows, write_tables
@@ -31,6 +33,7 @@ class Feed:
     def __init__(self, folder, tables, table):
         self.data_dir = write_tables(folder, tables, leave_out=table)
         self.folder, self.table, self.files = folder / f"{table}.parquet", table, 0
+        self.folder.mkdir()
 
     def deliver(self, records):
         self.files += 1
@@ -40,7 +43,9 @@ class Feed:
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_a_stream_survives_repeats_and_stops_on_either_side_of_publishing(spark, messy, tmp_path, location, monkeypatch, job):
+def test_a_stream_survives_repeats_and_stops_on_either_side_of_publishing(
+    spark, messy, tmp_path, location, monkeypatch, job
+):
     table, statement = STREAMS[job]
     tables = datasets.messy()
     log = sorted(tables[table], key=lambda row: row["seq"]) if job in IN_SEQ_ORDER else tables[table]
@@ -80,7 +85,7 @@ def test_a_late_day_gets_the_next_key_and_the_mart_stays_valid(spark, shop, tmp_
     feed.deliver(tables["rental"][:1])
     jobs.stream_fact_load(spark, feed.data_dir, location, files_per_batch=1)
     assert sorted(rows(open_mart(spark, location).table("dim_date"))) == [*sorted(earlier), (6, 2005, 5, 24)]
-    load = publish_if_valid(Tables(spark, shop), TableStore(spark, location).begin(), MART_SCHEMAS)
+    load = publish_if_valid(Tables(spark, shop), TableStore(spark, location).begin())
     assert load.published and all(check.max_key == check.row_count for check in load.checks)
 
 
@@ -92,15 +97,23 @@ def test_a_rental_that_arrives_before_its_copy_counts_once_the_copy_does(spark,
     assert sorted(rows(jobs.stream_store_stock(spark, feed.data_dir, location))) == [(1, 3, 1, 2), (2, 3, 2, 1)]
 
 
+def test_a_mart_follows_the_change_stream(spark, messy, location):
+    source = Tables(spark, messy)
+    follow_mart(source.stream("change_log"), source, TableStore(spark, location)).awaitTermination()
+    facts = open_mart(spark, location).facts().select("rental_id", *ATTRIBUTES, "fee")
+    assert_matches_sql(facts, messy, FACTS_AFTER_CHANGES)
+
+
 def test_a_running_stream_publishes_as_changes_arrive(spark, tmp_path, location):
     feed, store = Feed(tmp_path, {}, "change_log"), TableStore(spark, location)
-    feed.deliver([change(1, "rental", "I", rental_id=1, rental_date=at("2025-01-01"))])
     source = Tables(spark, feed.data_dir)
     query = totals.track_daily_revenue(source.stream("change_log"), source, store, every="100 milliseconds")
     try:
+        feed.deliver([change(1, "rental", "I", rental_id=1, rental_date=at("2025-01-01"))])
         query.processAllAvailable()
         assert rows(store.current().read(totals.DAILY_REVENUE)) == [(at("2025-01-01").date(), 1, 1, 500)]
-        feed.deliver([change(2, "rental", "U", rental_id=1, rental_date=at("2025-01-02"), return_date=at("2025-01-05"))])
+        redated = {"rental_date": at("2025-01-02"), "return_date": at("2025-01-05")}
+        feed.deliver([change(2, "rental", "U", rental_id=1, **redated)])
         query.processAllAvailable()
         assert rows(store.current().read(totals.DAILY_REVENUE)) == [(at("2025-01-02").date(), 1, 0, 1500)]
     finally:
