@@ -26,10 +26,15 @@ def overlapping_pairs(periods: DataFrame, key: str, row_id: str) -> DataFrame:
     """
     period = F.struct(row_id, "start", "end").alias("period")
     events = periods.select(key, period, F.posexplode(F.array("end", "start")).alias("starts", "at"))
-    counted = with_preceding(events, [key], ["at", "starts", f"period.{row_id}"], started=running_sum(F.col("starts")))
-    numbered = checkpoint(
-        counted.groupBy(key, "period").agg(F.min("started").alias("number"), F.max("started").alias("beyond"))
+    starts = F.col("starts")
+    counted = with_preceding(
+        events, [key], ["at", "starts", f"period.{row_id}"], started=running_sum(starts), ended=running_sum(1 - starts)
     )
+    numbered = counted.groupBy(key, "period").agg(
+        F.min("started").alias("number"), F.max("started").alias("beyond"), F.min("ended").alias("over")
+    )
+    # Of the periods that start before this one ends, all that aren't over when it starts overlap it.
+    numbered = checkpoint(numbered.where(F.col("beyond") - F.col("over") > 1))
     reaching = explode_range(numbered, F.col("number") + 1, F.col("beyond") - 1, "partner")
     earlier = reaching.select(key, F.col("partner").alias("number"), F.col("period").alias("earlier"))
     later = numbered.select(key, "number", F.col("period").alias("later"))

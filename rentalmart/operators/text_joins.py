@@ -21,6 +21,9 @@ from rentalmart.workspace import materialize
 # A pattern is looked up by a piece of the longest of these lengths that fits between its wildcards.
 _PIECE_LENGTHS = (16, 8, 4, 2, 1)
 
+# The 64-bit words of the bitmap into which a text's trigrams are hashed.
+_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
+
 
 def like_join(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     """Each row of `texts` with each `pattern` that its `text` fits.
@@ -64,7 +67,7 @@ def trigram_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
         raise ValueError("The threshold must be above 0 and at most 1")
     # Comparing whole numbers keeps the pairs that lie exactly on the threshold.
     part, whole = Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
-    sizes = F.col("left_size") + F.col("right_size")
+    sizes = F.col("sizes")
 
     def is_enough(shared: Column) -> Column:
         return shared.cast("long") * (part + whole) >= sizes * part
@@ -73,32 +76,35 @@ def trigram_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     prefixes = materialize(_rarest_trigrams_first(texts).where(F.col("rest") * whole >= F.col("size") * part))
 
     def side(name: str) -> DataFrame:
-        rows = prefixes.where(F.col("side") == name).select("gram", "text", "size", "rest", "bitmap")
-        return never_broadcast(rows.toDF("gram", name, f"{name}_size", f"{name}_rest", f"{name}_bitmap"))
+        own = [F.col(column).alias(f"{name}_{column}") for column in ("size", "rest", *_BITMAP)]
+        return never_broadcast(prefixes.where(F.col("side") == name).select("gram", F.col("text").alias(name), *own))
 
-    unshared = F.bit_count(F.col("left_bitmap").bitwiseXOR(F.col("right_bitmap")))
-    most_shared = F.least("left_rest", "right_rest", F.shiftright(sizes - unshared, 1))
+    unshared = sum(F.bit_count(F.col(f"left_{word}").bitwiseXOR(F.col(f"right_{word}"))) for word in _BITMAP)
     shared = F.size(F.array_intersect(grams("left", 3), grams("right", 3)))
     return (
         side("left")
         .join(side("right"), "gram")
-        .where(F.when(is_enough(most_shared), is_enough(shared)))
+        .withColumn("sizes", F.col("left_size") + F.col("right_size"))
+        .where(is_enough(F.least("left_rest", "right_rest", F.shiftright(sizes - unshared, 1))))
+        .groupBy("left", "right")
+        .agg(F.max(sizes).alias("sizes"))
+        .where(is_enough(shared))
         .select("left", "right", (shared / (sizes - shared)).alias("similarity"))
-        .distinct()
     )
 
 
 def _rarest_trigrams_first(texts: DataFrame) -> DataFrame:
-    """Each `gram` of each text, with the `size` and `bitmap` of its set and the `rest` from this one on."""
+    """Each `gram` of each text, with the `size` and bitmap of its set and the `rest` from this one on."""
     tokens = spread(texts, "text").withColumn("gram", F.explode_outer(grams("text", 3)))
     frequencies = materialize(tokens.groupBy("gram").count())
+    bit, word_number = single_bit(F.hash("gram")), F.pmod(F.shiftright(F.hash("gram"), 6), len(_BITMAP))
     sets = (
         tokens.join(frequencies, "gram")
         .groupBy(*texts.columns)
         .agg(
             F.count("*").alias("size"),
-            F.bit_or(single_bit(F.hash("gram"))).alias("bitmap"),
             F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("ordered"),
+            *(F.bit_or(F.when(word_number == n, bit).otherwise(0)).alias(word) for n, word in enumerate(_BITMAP)),
         )
     )
     placed = sets.select("*", F.posexplode("ordered.gram").alias("skipped", "gram"))

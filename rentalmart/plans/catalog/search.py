@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalmart.functions.patterns import ESCAPES, NEEDED_ESCAPES, search_pattern
 from rentalmart.functions.text import collated, fold_case, fold_case_sql
+from rentalmart.operators.numbering import number_rows
 from rentalmart.operators.skew import lookup_table
 from rentalmart.operators.text_joins import like_join
 from rentalmart.plans.mart.dimensions import distinct_categories
@@ -48,21 +49,24 @@ def answer_searches(requests: DataFrame, film: DataFrame) -> DataFrame:
     titles = film.groupBy(fold_case("title").alias("text")).agg(
         F.count("*").alias("films"), F.min(F.struct("title", "film_id")).alias("first")
     )
-    summary = [F.sum("films").alias("films"), F.min("first").alias("first")]
+    # With titles ranked beforehand, the many hits are reduced as numbers and need no sort.
+    titles = number_rows(titles, "rank", ["first.title"]).select("text", "films", "rank", "first.film_id")
     hits = like_join(patterns, titles).drop("text").unionByName(_wildcard_hits(patterns, titles))
     return (
         asked.distinct()
-        .join(lookup_table(hits, ["pattern"], *summary), "pattern", "left")
-        .select("seq", F.zeroifnull("films").alias("films"), F.col("first.film_id").alias("first_film_id"))
+        .join(lookup_table(hits, ["pattern"], *_found()), "pattern", "left")
+        .select("seq", F.zeroifnull("films").alias("films"), F.col("film_id").alias("first_film_id"))
     )
 
 
+def _found() -> list[Column]:
+    return [F.sum("films").alias("films"), F.min("rank").alias("rank"), F.min_by("film_id", "rank").alias("film_id")]
+
+
 def _wildcard_hits(patterns: DataFrame, titles: DataFrame) -> DataFrame:
     """A pattern of wildcards alone only asks for a least length, so titles are summed by length first."""
     blank = patterns.where(F.col("pattern").rlike(r"\A[%_]*\z"))
-    lengths = titles.groupBy(F.length("text").alias("length")).agg(
-        F.sum("films").alias("films"), F.min("first").alias("first")
-    )
-    long_enough = lengths.withColumn("least", F.explode(F.sequence(F.lit(0), "length")))
     wanted = blank.withColumn("least", F.length(F.replace("pattern", F.lit("%"))))
-    return wanted.join(long_enough, "least").select("pattern", "films", "first")
+    lengths = titles.groupBy(F.length("text").alias("length")).agg(*_found())
+    long_enough = lengths.withColumn("least", F.explode(F.sequence(F.lit(0), "length")))
+    return wanted.join(long_enough, "least").drop("least", "length")

@@ -53,7 +53,7 @@ def submit_signups(ledger: Ledger, requests: DataFrame) -> None:
     stores = lookup_table(batch.tables["staff"], ["store_id"], F.lit(True).alias("known_store"))
     located = _with_city_id(requests, batch.tables).join(stores, "store_id", "left")
     screened = located.withColumn("eligible", F.col("known_store").isNotNull() & F.col("city_id").isNotNull())
-    matched = materialize(with_matching_accounts(screened, batch.tables))
+    matched = materialize(with_matching_accounts(screened, batch.tables.replacing(rental_customer=_housed(batch))))
     outcomes, created = find_or_create(matched, _IDENTITY, batch.next_id("rental_customer"))
 
     address_offset = batch.next_id("address") - batch.next_id("rental_customer")
@@ -75,6 +75,13 @@ def submit_signups(ledger: Ledger, requests: DataFrame) -> None:
     )
 
 
+def _housed(batch: Batch) -> DataFrame:
+    """The customers, less those of the snapshot whose dangling address id could be issued to somebody else."""
+    is_new = F.col("customer_id") > batch.last_stored_id("rental_customer")
+    has_old_address = F.col("address_id") <= batch.last_stored_id("address")
+    return batch.tables["rental_customer"].where(is_new | has_old_address)
+
+
 def submit_addresses(ledger: Ledger, requests: DataFrame) -> None:
     """Give each request the address with its street line, ignoring case, in its city, adding it only once."""
     batch = Batch(ledger, ADDRESS_OUTCOMES, writes=["address"])

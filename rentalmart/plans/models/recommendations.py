@@ -1,44 +1,42 @@
 """Which films to offer each customer next.
 
 Customers mostly rent from one store and one category. A shelf is a set of rentals: those of one store and
-category, of one store, or of the whole chain. A film's score on a shelf is the chance that the customer
-goes to that shelf times the film's share of it, and its best score on the customer's three shelves counts.
+category, of one store, or of the whole chain. A film's score on a shelf is the chance that the customer goes
+to that shelf times the film's share of it. Offers come from the customer's favourite shelf of each kind.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalmart.functions.times import wall_clock
+from rentalmart.operators.frames import union_all
 from rentalmart.operators.numbering import top
 from rentalmart.operators.running import running_count, with_preceding
 from rentalmart.operators.skew import explode_range, lookup_table
 from rentalmart.plans.mart.dimensions import distinct_categories
 from rentalmart.sources.tables import Tables
-from rentalmart.workspace import concurrently, materialize
+from rentalmart.workspace import materialize
 
 _CHAIN, _STORE, _STORE_AND_CATEGORY = range(3)
 
 
 def recommend(tables: Tables, before: str, count: int) -> DataFrame:
-    """For each customer with rentals before `before`, the `count` best films rented by others but not by them."""
+    """For each customer with rentals before `before`, `count` films that others rented by then and they didn't."""
     history = materialize(_history(tables, before))
-    shelved = history.select("customer_id", "film_id", F.explode(_shelves()).alias("shelf"))
-    ranking, tastes = concurrently(tables.spark, lambda: _ranking(shelved), lambda: materialize(_tastes(shelved)))
+    shelved = history.select("customer_id", "film_id", F.inline(_shelves()))
+    popularity = materialize(shelved.groupBy("shelf", "film_id").count())
+    ranking = with_preceding(popularity, ["shelf"], [F.desc("count"), "film_id"], rank=running_count())
 
-    # A customer who has rented n films finds `count` new ones among a shelf's best n + count.
-    looks = explode_range(tastes, F.lit(0), F.col("rented") + (count - 1), "rank")
-    offers = looks.join(ranking, ["shelf", "rank"]).withColumn("score", F.col("affinity") * F.col("share"))
-    seen = history.select("customer_id", "film_id", F.lit(True).alias("seen"))
+    looks = explode_range(_favourite_shelves(shelved, popularity, count), F.lit(0), F.col("depth") - 1, "rank")
+    offers = looks.join(ranking, ["shelf", "rank"]).withColumn("score", F.col("weight") * F.col("count"))
     scored = (
-        offers.select("customer_id", "film_id", "score")
-        .unionByName(seen, allowMissingColumns=True)
+        union_all([offers, history.withColumn("seen", F.lit(True))])
         .groupBy("customer_id", "film_id")
         .agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
     )
-    fresh = scored.where(F.col("seen").isNull()).drop("seen")
-    return top(fresh, ["customer_id"], [F.desc("score"), "film_id"], count)
+    return top(scored.where(F.col("seen").isNull()).drop("seen"), ["customer_id"], [F.desc("score"), "film_id"], count)
 
 
 def _history(tables: Tables, before: str) -> DataFrame:
@@ -56,32 +54,31 @@ def _history(tables: Tables, before: str) -> DataFrame:
 
 
 def _shelves() -> Column:
-    def shelf(breadth: int, store: Column, category: Column) -> Column:
-        return F.struct(F.lit(breadth), store, category).cast("struct<kind: int, store_id: bigint, category: string>")
+    """The shelves of a rental, each with its `kind` and a number that stands for it."""
 
-    store, anything = F.col("store_id"), F.lit(None)
-    narrow = F.transform(F.coalesce("categories", F.array()), lambda name: shelf(_STORE_AND_CATEGORY, store, name))
-    return F.concat(F.array(shelf(_CHAIN, anything, anything), shelf(_STORE, store, anything)), narrow)
+    def shelf(kind: int, *names: Column | str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), *names).alias("shelf"))
 
+    narrow = F.transform(F.coalesce("categories", F.array()), lambda name: shelf(_STORE_AND_CATEGORY, "store_id", name))
+    return F.concat(F.array(shelf(_CHAIN), shelf(_STORE, "store_id")), narrow)
 
-def _ranking(shelved: DataFrame) -> DataFrame:
-    """Every shelf's films with their `rank` from 0 and their `share` of it."""
-    counts = materialize(shelved.groupBy("shelf", "film_id").count())
-    sizes = lookup_table(counts, ["shelf"], F.sum("count").alias("total"))
-    ranked = with_preceding(counts, ["shelf"], [F.desc("count"), "film_id"], rank=running_count())
-    return ranked.join(sizes, "shelf").withColumn("share", F.col("count") / F.col("total"))
 
+def _favourite_shelves(shelved: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """Each customer's shelves, with the `weight` of one rental in a score and the `depth` to look to.
 
-def _tastes(shelved: DataFrame) -> DataFrame:
-    """Each customer's favourite shelf of each kind, their `affinity` to it, and the films they `rented`."""
-    visits = shelved.groupBy("customer_id", "shelf").count()
-    favourites = [
-        F.max(F.when(F.col("shelf.kind") == kind, F.struct("count", "shelf")))
-        for kind in (_CHAIN, _STORE, _STORE_AND_CATEGORY)
-    ]
-    return (
-        visits.groupBy("customer_id")
-        .agg(F.max("count").alias("rented"), F.array_compact(F.array(*favourites)).alias("favourites"))
-        .select("customer_id", "rented", F.inline("favourites"))
-        .select("customer_id", "rented", "shelf", (F.col("count") / F.col("rented")).alias("affinity"))
+    A customer who rented n films finds `count` new ones among any n + `count`. So the narrowest shelf that has
+    that many, or else the chain's, is looked at that deep, and of the others only the very best films are.
+    """
+    sizes = lookup_table(popularity, ["shelf"], F.count("*").alias("films"), F.sum("count").alias("rentals"))
+    visits = shelved.groupBy("customer_id", "kind", "shelf").count()
+    favourites = top(visits, ["customer_id", "kind"], [F.desc("count"), "shelf"], 1).join(sizes, "shelf")
+
+    three_shelves = Window.partitionBy("customer_id")
+    kind, needed = F.col("kind"), F.col("rented") + count
+    deep_kind = F.max(F.when(F.col("films") >= needed, kind).otherwise(_CHAIN)).over(three_shelves)
+    return favourites.withColumn("rented", F.max("count").over(three_shelves)).select(
+        "customer_id",
+        "shelf",
+        (F.col("count") / F.col("rented") / F.col("rentals")).alias("weight"),
+        F.least(F.when(kind == deep_kind, needed).otherwise(count), "films").alias("depth"),
     )

@@ -92,6 +92,15 @@ def submit_in_batches(spark, tmp_path, tables, submit, kinds, batches):
     return ledger
 
 
+@pytest.mark.parametrize("batches", [1, 2])
+def test_a_customer_without_an_address_does_not_gain_somebody_elses(spark, tmp_path, batches):
+    tables = datasets.shop()
+    tables["rental_customer"][0]["address_id"] = 5
+    tables["desk_request"] = datasets.requests(sign_up("Eva", "Paz", ""), sign_up("Ana", "Mora", "ana@example.com"))
+    ledger = submit_in_batches(spark, tmp_path, tables, signups.submit_signups, ["onboard"], batches)
+    assert sorted(rows(ledger.read(signups.SIGNUP_OUTCOMES))) == [(1, "CREATED", 3, 5), (2, "CREATED", 4, 6)]
+
+
 def assert_same_tables(ledger, clerk, *names):
     for name in names:
         assert bag(ledger.tables()[name]) == clerk.table(name), name
