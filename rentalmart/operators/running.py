@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rentalmart.operators.skew import split_crowded
+from rentalmart.operators.skew import shuffle_partitions, split_crowded
 from rentalmart.workspace import checkpoint
 
 
@@ -77,6 +77,7 @@ def _by_ranges(
     ranged = checkpoint(ranged.withColumns({"_table": F.lit(0), "_range": F.spark_partition_id()}))
     groups = list(keys) or ["_table"]
     stretch = [*groups, "_range"]
+    windowed = _by_window(ranged.repartitionById(shuffle_partitions(df.sparkSession), "_range"), stretch, order, totals)
 
     earlier = _earlier_rows(groups, ["_range"])
     carried = (
@@ -92,7 +93,7 @@ def _by_ranges(
         .where(F.col("_ranges_before") > 0)
     )
     # Only one key can continue across the start of a range, so `carried` has at most a row per partition.
-    joined = _by_window(ranged, stretch, order, totals).join(F.broadcast(carried), stretch, "left")
+    joined = windowed.join(F.broadcast(carried), stretch, "left")
     return joined.select(
         *df.columns,
         *(total.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, total in totals.items()),

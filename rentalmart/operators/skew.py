@@ -18,6 +18,11 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def split_crowded(
     df: DataFrame, keys: Sequence[str], limit: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -51,7 +56,7 @@ def lookup_table(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Use all shuffle partitions, ahead of work that is large although its input is small."""
     # Spark would skip a shuffle on the bare keys if the rows were grouped by them, however few their partitions.
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*keys))
+    return df.repartition(shuffle_partitions(df.sparkSession), F.xxhash64(*keys))
 
 
 def never_broadcast(df: DataFrame) -> DataFrame:

@@ -56,21 +56,22 @@ def forecast_rentals(tables: Tables, start: date, days: int) -> DataFrame:
 
 def _chain_forecast(history: DataFrame, start: date, days: int) -> list[float]:
     """The whole chain's expected rentals on each day from `start`, from which offsets count."""
-    first, total = history.agg(F.min("offset"), F.sum("rentals")).first()
+    daily = history.groupBy("offset").agg(F.sum("rentals").alias("rentals"))
+    first, total, busy_day = daily.agg(F.min("offset"), F.sum("rentals"), F.percentile("rentals", 0.95)).first()
     if first is None:
         return [0.0] * days
 
-    day = F.date_add(F.lit(start), "offset")
     calendar = (
         history.sparkSession.range(first, days, numPartitions=1)
         .select(F.col("id").cast("int").alias("offset"))
-        .join(history.groupBy("offset").agg(F.sum("rentals").alias("rentals")), "offset", "left")
-        .fillna(0)
-        .withColumns({"weekday": F.weekday(day), "date_in_year": F.month(day) * 100 + F.dayofmonth(day)})
+        .join(daily, "offset", "left")
+        .withColumn("day", F.date_add(F.lit(start), "offset"))
+        # A freak day, such as one on which a backlog was keyed in, must not bend its weekday and season.
+        .withColumn("rentals", F.least(F.zeroifnull("rentals"), F.lit(2 * busy_day)))
     )
     is_past = F.col("offset") < 0
-    years_seen = F.count_if(is_past).over(Window.partitionBy("date_in_year"))
-    never_rented = F.max("rentals").over(Window.partitionBy("date_in_year")) == 0
+    same_date = Window.partitionBy(F.month("day"), F.dayofmonth("day"))
+    years_seen, never_rented = F.count_if(is_past).over(same_date), F.max("rentals").over(same_date) == 0
     closed = never_rented & (years_seen > 1) & (years_seen * (total / -first) >= _RENTALS_MISSED_WHEN_CLOSED)
     described = checkpoint(_with_features(calendar.withColumn("closed", closed), years=-first / _YEAR))
 
@@ -83,7 +84,7 @@ def _chain_forecast(history: DataFrame, start: date, days: int) -> list[float]:
 
 def _with_features(calendar: DataFrame, years: float) -> DataFrame:
     """A season shows only after one whole year, and a trend can be told from it only after two."""
-    features = {f"weekday_{n}": (F.col("weekday") == n).cast("double") for n in range(1, 7)}
+    features = {f"weekday_{n}": (F.weekday("day") == n).cast("double") for n in range(1, 7)}
     if years >= 1:
         for wave in range(1, _SEASONAL_WAVES + 1):
             angle = F.col("offset") * (2 * math.pi * wave / _YEAR)

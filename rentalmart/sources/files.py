@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -25,11 +26,16 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(resolved).toString()
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path. Spark takes paths as patterns when it reads, but not to write."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When a file or folder last changed, in milliseconds."""
     system, resolved = resolve(spark, path)
     if not system.exists(resolved):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"There is nothing at {path}")
     return system.getFileStatus(resolved).getModificationTime()
 
 

@@ -10,6 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rentalmart.sources import files
+
 # A file whose fields may span lines can't be split between tasks, so no file may grow large.
 ROWS_PER_FILE = 1_000_000
 
@@ -32,4 +34,4 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote, failing on a malformed record."""
     # An empty field is always null. With the default null marker, a quoted empty text would be too.
     reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex)
-    return reader.csv(folder, multiLine=True, mode="FAILFAST").select(*schema.names)
+    return reader.csv(files.literal(folder), multiLine=True, mode="FAILFAST").select(*schema.names)

@@ -81,7 +81,7 @@ class Version:
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*map(files.literal, folders))
 
 
 class Draft(Version):
@@ -211,7 +211,7 @@ class TableStore:
         return draft.read(name)
 
     def _newest_manifest(self) -> dict[str, Any]:
-        path = files.last_match(self.spark, f"{self.location}/_versions/*.json")
+        path = files.last_match(self.spark, f"{files.literal(self.location)}/_versions/*.json")
         return json.loads(files.read_text(self.spark, path)) if path else {}
 
 

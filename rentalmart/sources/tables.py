@@ -27,7 +27,7 @@ class Tables:
         self, spark: SparkSession, folder: str | None = None, frames: Mapping[str, DataFrame] | None = None
     ) -> None:
         self.spark = spark
-        self.folder = folder
+        self.folder = None if folder is None else str(folder)
         self._given = dict(frames or {})
         self._opened: dict[str, DataFrame] = {}
 
@@ -36,7 +36,7 @@ class Tables:
             return self._given[name]
         if name not in self._opened:
             self._check(name)
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(files.literal(self.path(name)))
         return self._opened[name]
 
     def path(self, name: str) -> str | None:
@@ -64,7 +64,7 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Written as a glob, the path may be a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{files.literal(self.folder)}/{{{name}.parquet}}")
 
     def _check(self, name: str) -> None:
         path = self.path(name)
@@ -74,7 +74,7 @@ class Tables:
         if _checked_at.get(path) == modified:
             return
         try:
-            check_schema(name, self.spark.read.parquet(path).schema)
+            check_schema(name, self.spark.read.parquet(files.literal(path)).schema)
             _checked_at[path] = modified
         except AnalysisException as error:
             # A folder without files is an empty table, as a stream's is before its first delivery.

@@ -66,7 +66,7 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = scratch_folder(df.sparkSession, "table")
     df.write.parquet(folder)
     _short_lived.get([]).append(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(files.literal(folder))
 
 
 @contextmanager

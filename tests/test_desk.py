@@ -1,4 +1,7 @@
-"""Bulk requests give the outcomes and tables of serving them one by one, however they are cut into batches."""
+"""Bulk requests give the outcomes and tables of serving them one by one, however they are cut into batches.
+
+The people and addresses here are made up.
+"""
 
 from collections import Counter
 
