@@ -31,7 +31,8 @@ def register_rentals(spark: SparkSession, data_dir: str, location: str | None =
     """Decide the rent requests: refuse busy copies, and record a rental and its payment for the rest."""
     ledger = _ledger(spark, data_dir, location)
     rentals.submit_rents(ledger, ledger.source.requests("rent"))
-    return ledger.read(rentals.RENT_OUTCOMES)
+    outcomes = ledger.read(rentals.DESK_OUTCOMES).where(F.col("kind") == "rent")
+    return outcomes.select("seq", "inventory_id", "status", "rental_id", rentals.message())
 
 
 def rental_payments(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -46,7 +47,8 @@ def register_returns(spark: SparkSession, data_dir: str, location: str | None =
     """Decide the returns that name a rental id: close open rentals, and report unknown or closed ones."""
     ledger = _ledger(spark, data_dir, location)
     rentals.submit_returns(ledger, _returns_by_id(ledger.source))
-    return ledger.read(rentals.RETURN_OUTCOMES)
+    outcomes = ledger.read(rentals.DESK_OUTCOMES).where(F.col("kind") == "return")
+    return outcomes.select("seq", F.col("named_id").alias("rental_id"), "status", "return_date", rentals.message())
 
 
 def rentals_after_returns(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -60,7 +62,7 @@ def process_desk_log(spark: SparkSession, data_dir: str, location: str | None =
     """Replay the rents and returns in call order, and return each one's status and rental."""
     ledger = _ledger(spark, data_dir, location)
     rentals.submit_desk_log(ledger, ledger.source["desk_request"])
-    return ledger.read(rentals.DESK_OUTCOMES)
+    return ledger.read(rentals.DESK_OUTCOMES).select("seq", "kind", "status", "rental_id")
 
 
 def unmet_demand(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -52,7 +52,7 @@ class Batch:
     def __init__(self, ledger: Ledger, outcomes: str, writes: Sequence[str]) -> None:
         self.spark = ledger.store.spark
         self.draft = ledger.store.begin()
-        self._outcomes = outcomes
+        self._outcomes, self._writes = outcomes, writes
         self._last_stored_id: dict[str, int] = self.draft.properties.setdefault("last_stored_id", {})
         self._rows_added: dict[str, int] = self.draft.properties.setdefault("rows_added", {})
 
@@ -82,18 +82,21 @@ class Batch:
         return self._last_stored_id[table] + self._rows_added[table] + 1
 
     def commit(
-        self, outcomes: DataFrame, added: dict[str, DataFrame], changed: dict[str, DataFrame] | None = None
+        self, outcomes: DataFrame, new_rows: DataFrame | None = None, changed: Mapping[str, DataFrame] | None = None
     ) -> None:
-        """Write the outcomes, the rows added from `next_id` on and the rows changed, and publish them as one."""
-
-        def count(name: str) -> None:
-            self._rows_added[name] += added[name].count()
-
-        concurrently(
-            self.spark,
-            partial(self.draft.append, self._outcomes, outcomes),
-            *(partial(self.draft.append, name, rows) for name, rows in added.items()),
-            *(partial(self.draft.upsert, name, rows) for name, rows in (changed or {}).items()),
-            *(partial(count, name) for name in added),
-        )
+        """Write the outcomes, the new rows and the changed rows, and publish them as one.
+
+        Each of `new_rows` adds a row to every table that the batch writes, with ids from `next_id` on.
+        """
+        steps = [partial(self.draft.append, self._outcomes, outcomes)]
+        steps += [partial(self.draft.upsert, name, rows) for name, rows in (changed or {}).items()]
+        if new_rows is not None:
+            steps += [partial(self.draft.append, name, new_rows) for name in self._writes]
+            steps += [partial(self._use_up_ids, new_rows)]
+        concurrently(self.spark, *steps)
         self.draft.publish()
+
+    def _use_up_ids(self, new_rows: DataFrame) -> None:
+        count = new_rows.count()
+        for name in self._writes:
+            self._rows_added[name] += count

@@ -3,6 +3,8 @@
 A rent is UNAVAILABLE while its copy has an open rental, else REJECTED if its copy, customer or staff member
 is unknown, else REGISTERED: it opens a rental and records its payment. A return is NOT_FOUND,
 ALREADY_RETURNED or RETURNED. Rows are timed by their request's `ts`, so a replay gives the same tables.
+
+All three ways to submit requests share one table of outcomes, so none serves a request that another has served.
 """
 
 from __future__ import annotations
@@ -15,13 +17,20 @@ from rentalmart.operators.numbering import number_rows
 from rentalmart.operators.skew import lookup_table
 from rentalmart.operators.turns import ALWAYS, NEVER, take_turns
 from rentalmart.plans.desk.ledger import Batch, Ledger
+from rentalmart.plans.stock.copies import open_rentals
+from rentalmart.sources.schemas import BIGINT, TEXT, TIME, columns
 from rentalmart.sources.tables import Tables
 from rentalmart.workspace import concurrently, materialize
 
 UNAVAILABLE, REJECTED, REGISTERED = "UNAVAILABLE", "REJECTED", "REGISTERED"
 NOT_FOUND, ALREADY_RETURNED, RETURNED = "NOT_FOUND", "ALREADY_RETURNED", "RETURNED"
 
-RENT_OUTCOMES, RETURN_OUTCOMES, DESK_OUTCOMES = "rent_outcome", "return_outcome", "desk_outcome"
+DESK_OUTCOMES = "desk_outcome"
+
+# `rental_id` is the rental opened or found, and `named_id` the id that a return gave, found or not.
+_OUTCOME_SCHEMA = columns(
+    seq=BIGINT, kind=TEXT, status=TEXT, rental_id=BIGINT, inventory_id=BIGINT, named_id=BIGINT, return_date=TIME
+)
 
 _MESSAGES = {
     UNAVAILABLE: "This copy is out at the moment.",
@@ -37,26 +46,25 @@ _RENT_COLUMNS = ["seq", "ts", "inventory_id", "customer_id", "staff_id", "amount
 
 def submit_rents(ledger: Ledger, requests: DataFrame) -> None:
     """Decide a batch of rents alone. No copy comes back, so a free copy goes to its first valid request."""
-    batch = Batch(ledger, RENT_OUTCOMES, writes=["rental", "payment"])
+    batch = Batch(ledger, DESK_OUTCOMES, writes=["rental", "payment"])
     rents = materialize(_screened(batch.pending(requests.select(*_RENT_COLUMNS)), batch.tables))
-    out = _open_rentals(batch.tables).select("inventory_id", F.lit(ALWAYS).alias("seq"))
+    out = open_rentals(batch.tables["rental"]).select("inventory_id", F.lit(ALWAYS).alias("seq"))
     takers = rents.where("eligible").select("inventory_id", "seq").union(out)
     taken = lookup_table(takers, ["inventory_id"], F.min("seq").alias("taken_at"))
     decided = rents.join(taken, "inventory_id", "left").withColumn("busy", F.col("seq") > F.col("taken_at"))
 
-    rents = _with_rental_ids(decided, batch)
-    batch.commit(rents.select("seq", "inventory_id", "status", "rental_id", _message()), _new_rows(rents, batch))
+    rents = _with_rental_ids(decided, batch).withColumn("returned_at", F.lit(None).cast(TIME))
+    batch.commit(_outcomes({"rent": rents}), _new_rows(rents, batch))
 
 
 def submit_returns(ledger: Ledger, requests: DataFrame) -> None:
-    """Decide a batch of returns that name their rental by `rental_id`."""
-    batch = Batch(ledger, RETURN_OUTCOMES, writes=["rental"])
+    """Decide a batch of returns alone, each of which names any existing rental by its `rental_id`."""
+    batch = Batch(ledger, DESK_OUTCOMES, writes=["rental"])
     returns = batch.pending(requests.select("seq", "ts", "rental_id"))
     named = materialize(_named_rentals(returns, batch.tables))
-    outcomes = returns.join(named, "rental_id", "left").select(
-        "seq", "rental_id", _return_status(), F.coalesce("return_date", "returned_at").alias("return_date")
-    )
-    batch.commit(outcomes.select("*", _message()), {}, {"rental": _closings(named)})
+    asked = returns.withColumnRenamed("rental_id", "named_id")
+    decided = _with_return_status(asked.join(named, F.col("named_id") == F.col("rental_id"), "left"))
+    batch.commit(_outcomes({"return": decided}), changed={"rental": _closed(named)})
 
 
 def submit_desk_log(ledger: Ledger, requests: DataFrame) -> None:
@@ -64,34 +72,34 @@ def submit_desk_log(ledger: Ledger, requests: DataFrame) -> None:
 
     A return names a rental of the snapshot by `rental_id`, and a later one by `rent_seq`, the seq of the
     earlier request that opened it. Requests of other kinds are ignored.
+
+    When a rental would come back doesn't depend on whether it is granted. So every rent is first given its
+    return, which leaves each copy a queue of claims with known ends.
     """
     batch = Batch(ledger, DESK_OUTCOMES, writes=["rental", "payment"])
     kind = F.col("kind")
     requests = requests.where(kind.isin("rent", "return")).select(*_RENT_COLUMNS, kind, "rental_id", "rent_seq")
     requests = materialize(batch.pending(requests))
+
     returns = _with_targets(requests.where(kind == "return"), batch)
-    own_returns = _first_returns(returns.where(F.col("rental_id").isNull()), "rent_seq")
-    rents = _screened(requests.where(kind == "rent").select(*_RENT_COLUMNS), batch.tables)
-    rents = rents.join(own_returns.withColumnRenamed("rent_seq", "seq"), "seq", "left")
+    screened = _screened(requests.where(kind == "rent").select(*_RENT_COLUMNS), batch.tables)
+    own_returns = _first_returns(returns, "rent_seq").withColumnRenamed("rent_seq", "seq")
     rents, named = concurrently(
-        batch.spark, lambda: materialize(rents), lambda: materialize(_named_rentals(returns, batch.tables))
+        batch.spark,
+        lambda: materialize(screened.join(own_returns, "seq", "left")),
+        lambda: materialize(_named_rentals(returns, batch.tables)),
     )
 
-    has_copy = F.col("inventory_id").isNotNull()
-    claims = rents.where(has_copy).withColumn("released", F.coalesce("return_seq", F.lit(NEVER)))
-    turns = take_turns(union_all([claims, _standing_claims(batch.tables, named)]), "inventory_id")
-    rents = _with_rental_ids(union_all([turns.where(F.col("seq") != ALWAYS), rents.where(~has_copy)]), batch)
-
-    outcomes = {"rent": rents, "return": _return_outcomes(returns, named, rents)}
-    batch.commit(
-        labelled_union("kind", outcomes).select("seq", "kind", "status", "rental_id"),
-        _new_rows(rents, batch, returned_at=F.col("returned_at")),
-        {"rental": _closings(named)},
-    )
+    rents = _with_rental_ids(_with_busy(rents, named, batch.tables), batch)
+    returns = _with_return_status(_with_rentals(returns, named, rents))
+    outcomes = _outcomes({"rent": rents, "return": returns})
+    batch.commit(outcomes, _new_rows(rents, batch), changed={"rental": _closed(named)})
 
 
-def _open_rentals(tables: Tables) -> DataFrame:
-    return tables["rental"].where(F.col("return_date").isNull() & F.col("inventory_id").isNotNull())
+def message() -> Column:
+    """An outcome in words."""
+    texts = {status: F.format_string(text, "rental_id") for status, text in _MESSAGES.items()}
+    return F.coalesce(*(F.when(F.col("status") == status, text) for status, text in texts.items())).alias("message")
 
 
 def _screened(rents: DataFrame, tables: Tables) -> DataFrame:
@@ -104,12 +112,39 @@ def _screened(rents: DataFrame, tables: Tables) -> DataFrame:
     return screened
 
 
+def _with_busy(rents: DataFrame, named: DataFrame, tables: Tables) -> DataFrame:
+    """Add `busy` to rents that know their `return_seq`.
+
+    A copy that is out when the batch begins has a claim before all others, until its last rental is back.
+    """
+    released = F.coalesce("return_seq", F.lit(NEVER))
+    standing = (
+        open_rentals(tables["rental"])
+        .join(named.select("rental_id", "return_seq"), "rental_id", "left")
+        .groupBy("inventory_id")
+        .agg(F.lit(ALWAYS).alias("seq"), F.lit(True).alias("eligible"), F.max(released).alias("released"))
+    )
+    has_copy = F.col("inventory_id").isNotNull()
+    turns = take_turns(union_all([rents.where(has_copy).withColumn("released", released), standing]), "inventory_id")
+    return union_all([turns.where(F.col("seq") != ALWAYS), rents.where(~has_copy)])
+
+
+def _with_rental_ids(decided: DataFrame, batch: Batch) -> DataFrame:
+    """Add each rent's status and, if it is registered, its rental_id."""
+    status = F.when(F.col("busy"), UNAVAILABLE).when(F.col("eligible"), REGISTERED).otherwise(REJECTED)
+    refused = F.col("status") != REGISTERED
+    # Sorting the refused rents last numbers the others without having to join them back.
+    numbered = number_rows(decided.withColumn("status", status), "rental_id", [refused, "seq"], batch.next_id("rental"))
+    return numbered.withColumn("rental_id", F.when(~refused, F.col("rental_id")))
+
+
 def _with_targets(returns: DataFrame, batch: Batch) -> DataFrame:
     """Leave each return the `rental_id` of a rental older than this batch, or else the `rent_seq` to look for."""
     rent_seq, rental_id = F.col("rent_seq"), F.col("rental_id")
     targets = returns.select(
         "seq",
         "ts",
+        rental_id.alias("named_id"),
         F.when(rent_seq < F.col("seq"), rent_seq).alias("rent_seq"),
         F.when(rent_seq.isNull() & (rental_id <= batch.last_stored_id("rental")), rental_id).alias("rental_id"),
     )
@@ -118,7 +153,7 @@ def _with_targets(returns: DataFrame, batch: Batch) -> DataFrame:
         return targets
     opened = earlier.where(F.col("status") == REGISTERED).select("seq", "rental_id").toDF("rent_seq", "opened")
     joined = targets.join(opened, "rent_seq", "left")
-    return joined.withColumn("rental_id", F.coalesce(rental_id, "opened")).drop("opened")
+    return materialize(joined.withColumn("rental_id", F.coalesce(rental_id, "opened")).drop("opened"))
 
 
 def _first_returns(returns: DataFrame, target: str) -> DataFrame:
@@ -131,61 +166,42 @@ def _named_rentals(returns: DataFrame, tables: Tables) -> DataFrame:
     return tables["rental"].join(_first_returns(returns, "rental_id"), "rental_id")
 
 
-def _standing_claims(tables: Tables, named: DataFrame) -> DataFrame:
-    """For each copy that is out when the batch begins, a claim that lasts until its last rental is back."""
-    rentals = _open_rentals(tables).join(named.select("rental_id", "return_seq"), "rental_id", "left")
-    held = rentals.groupBy("inventory_id").agg(F.max(F.coalesce("return_seq", F.lit(NEVER))).alias("released"))
-    return held.withColumns({"seq": F.lit(ALWAYS), "eligible": F.lit(True)})
+def _with_rentals(returns: DataFrame, named: DataFrame, rents: DataFrame) -> DataFrame:
+    """Join each return to its rental, whether that is older than the batch or was opened in it."""
 
+    def target(is_older: Column, number: Column | str) -> Column:
+        return F.struct(is_older, number).cast("struct<is_older: boolean, number: bigint>").alias("target")
 
-def _with_rental_ids(decided: DataFrame, batch: Batch) -> DataFrame:
-    """Add each rent's status and, if it is registered, its rental_id."""
-    status = F.when(F.col("busy"), UNAVAILABLE).when(F.col("eligible"), REGISTERED).otherwise(REJECTED)
-    refused = F.col("status") != REGISTERED
-    # Sorting the refused rents last numbers the others without having to join them back.
-    numbered = number_rows(decided.withColumn("status", status), "rental_id", [refused, "seq"], batch.next_id("rental"))
-    return numbered.withColumn("rental_id", F.when(~refused, F.col("rental_id")))
+    details = ["rental_id", "inventory_id", "return_seq", "returned_at"]
+    older = named.select(target(F.lit(True), "rental_id"), *details, "return_date")
+    opened = rents.where(F.col("status") == REGISTERED).select(target(F.lit(False), "seq"), *details)
+    wanted = target(F.col("rental_id").isNotNull(), F.coalesce("rental_id", "rent_seq"))
+    return returns.select("seq", "named_id", wanted).join(union_all([older, opened]), "target", "left")
 
 
-def _return_status() -> Column:
-    """The status of a return that is joined to its rental's `return_date` and first `return_seq`."""
+def _with_return_status(returns: DataFrame) -> DataFrame:
+    """Decide returns that are joined to their rental, and give them its `return_date` after the request."""
     is_repeat = F.col("return_date").isNotNull() | (F.col("seq") > F.col("return_seq"))
-    status = F.when(F.col("return_seq").isNull(), NOT_FOUND).when(is_repeat, ALREADY_RETURNED)
-    return status.otherwise(RETURNED).alias("status")
+    status = F.when(F.col("rental_id").isNull(), NOT_FOUND).when(is_repeat, ALREADY_RETURNED).otherwise(RETURNED)
+    return returns.withColumns({"status": status, "return_date": F.coalesce("return_date", "returned_at")})
 
 
-def _return_outcomes(returns: DataFrame, named: DataFrame, rents: DataFrame) -> DataFrame:
-    def target(is_older: Column, number: Column | str) -> Column:
-        return F.struct(is_older, number).cast("struct<is_older: boolean, number: bigint>").alias("target")
-
-    opened = rents.where(F.col("status") == REGISTERED)
-    rentals = union_all([
-        named.select(target(F.lit(True), "rental_id"), "rental_id", "return_seq", "return_date"),
-        opened.select(target(F.lit(False), "seq"), "rental_id", "return_seq"),
-    ])
-    wanted = returns.select("seq", target(F.col("rental_id").isNotNull(), F.coalesce("rental_id", "rent_seq")))
-    return wanted.join(rentals, "target", "left").select("seq", _return_status(), "rental_id")
+def _outcomes(by_kind: dict[str, DataFrame]) -> DataFrame:
+    return labelled_union("kind", by_kind).to(_OUTCOME_SCHEMA)
 
 
-def _message() -> Column:
-    texts = {status: F.format_string(text, "rental_id") for status, text in _MESSAGES.items()}
-    return F.coalesce(*(F.when(F.col("status") == status, text) for status, text in texts.items())).alias("message")
+def _new_rows(rents: DataFrame, batch: Batch) -> DataFrame:
+    """The rental and the payment of each registered rent. Both tables' ids advance in step."""
+    return rents.where(F.col("status") == REGISTERED).withColumns({
+        "rental_date": F.col("ts"),
+        "return_date": F.col("returned_at"),
+        "last_update": F.coalesce("returned_at", "ts"),
+        "payment_id": F.col("rental_id") + (batch.next_id("payment") - batch.next_id("rental")),
+        "payment_date": F.col("ts"),
+    })
 
 
-def _new_rows(rents: DataFrame, batch: Batch, returned_at: Column | None = None) -> dict[str, DataFrame]:
-    """The rental and the payment of each registered rent. Both tables' ids advance in step."""
-    registered = rents.where(F.col("status") == REGISTERED)
-    returned_at = F.lit(None).cast("timestamp_ntz") if returned_at is None else returned_at
-    payment_id = F.col("rental_id") + (batch.next_id("payment") - batch.next_id("rental"))
-    return {
-        "rental": registered.withColumns(
-            {"rental_date": F.col("ts"), "return_date": returned_at, "last_update": F.coalesce(returned_at, "ts")}
-        ),
-        "payment": registered.withColumns({"payment_id": payment_id, "payment_date": F.col("ts")}),
-    }
-
-
-def _closings(named: DataFrame) -> DataFrame:
+def _closed(named: DataFrame) -> DataFrame:
     """The named rentals that were still open, now closed."""
     stamps = {"return_date": F.col("returned_at"), "last_update": F.col("returned_at")}
     return named.where(F.col("return_date").isNull()).withColumns(stamps)

@@ -69,10 +69,8 @@ def submit_signups(ledger: Ledger, requests: DataFrame) -> None:
         "last_update": F.col("ts"),
     })
     new_address = F.when(F.col("status") == CREATED, F.col("resolved_id") + address_offset)
-    batch.commit(
-        outcomes.select("seq", "status", F.col("resolved_id").alias("customer_id"), new_address.alias("address_id")),
-        {"rental_customer": rows, "address": rows},
-    )
+    outcomes = outcomes.select("seq", "status", "resolved_id", new_address)
+    batch.commit(outcomes.toDF("seq", "status", "customer_id", "address_id"), rows)
 
 
 def _housed(batch: Batch) -> DataFrame:
@@ -100,11 +98,8 @@ def submit_addresses(ledger: Ledger, requests: DataFrame) -> None:
     rows = created.withColumns(
         {"address_id": F.col("new_id"), "address": capitalize_words("address"), "last_update": F.col("ts")}
     )
-    text = F.coalesce("found_text", capitalize_words("creator.address"))
-    batch.commit(
-        outcomes.select("seq", "status", "city_id", F.col("resolved_id").alias("address_id"), text.alias("address")),
-        {"address": rows},
-    )
+    text = F.coalesce("found_text", capitalize_words("creator.address")).alias("address")
+    batch.commit(outcomes.select("seq", "status", "city_id", F.col("resolved_id").alias("address_id"), text), rows)
 
 
 def nearest_cities(requests: DataFrame, city: DataFrame, max_distance: int) -> DataFrame:

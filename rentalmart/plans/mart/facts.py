@@ -10,7 +10,7 @@ so the rentals themselves are shuffled at most twice.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,8 @@ from rentalmart.sources.tables import Tables
 DIMENSION_KEYS = [dimension.key for dimension in DIMENSIONS.values()]
 
 # `is_primary` marks one fact of each rental, so that rentals can be counted once without a distinct count.
-FACT_VALUES = ["rental_count", "fee", "rental_id", "returned", "is_primary"]
+# `year` is repeated from the date dimension to partition the table, so that a report on one year reads no other.
+FACT_VALUES = ["rental_count", "fee", "rental_id", "returned", "is_primary", "year"]
 
 
 def credited_listings(tables: Tables) -> DataFrame:
@@ -44,11 +45,14 @@ def described_facts(tables: Tables, attributes: Collection[str] = ()) -> DataFra
         listings = film_listings(tables["film"]).join(reshuffled(film_members(tables), FILM), FILM)
     else:
         listings = credited_listings(tables)
-    lookups = [_homes(tables, address_places(tables)), _copies(tables, tables.stores(), listings)]
-    # The lookup that adds long texts comes last, so that the rentals are never shuffled with them.
-    if "title" not in attributes:
-        lookups.reverse()
-    return _resolve(_measures(tables["rental"]), lookups).select("*", *date_parts("rented_on")).drop("rented_on")
+    homes, copies = _homes(tables, address_places(tables)), _copies(tables, tables.stores(), listings)
+    rentals = _measures(tables["rental"])
+    # The side that adds long texts comes last, so that the rentals are never shuffled with them.
+    if "title" in attributes:
+        facts = rentals.join(homes, "customer_id").join(copies, "inventory_id")
+    else:
+        facts = rentals.join(copies, "inventory_id").join(homes, "customer_id")
+    return facts.select("*", *date_parts("rented_on")).drop("rented_on", "customer_id", "inventory_id")
 
 
 def keyed_facts(tables: Tables, dimensions: Version) -> DataFrame:
@@ -58,12 +62,11 @@ def keyed_facts(tables: Tables, dimensions: Version) -> DataFrame:
         key, natural_key, _ = DIMENSIONS[name]
         return df.join(dimensions.read(name).select(key, *natural_key), natural_key).drop(*natural_key)
 
-    lookups = [
-        dimensions.read("dim_date").select(F.make_date("year", "month", "day").alias("rented_on"), "date_key"),
-        _homes(tables, keyed(address_places(tables), "dim_place")),
-        _copies(tables, dimensions.read("dim_store"), keyed(film_listings(tables["film"]), "dim_film")),
-    ]
-    return _resolve(_measures(tables["rental"]), lookups).select(*DIMENSION_KEYS, *FACT_VALUES)
+    days = dimensions.read("dim_date").withColumn("rented_on", F.make_date("year", "month", "day"))
+    homes = _homes(tables, keyed(address_places(tables), "dim_place"))
+    copies = _copies(tables, dimensions.read("dim_store"), keyed(film_listings(tables["film"]), "dim_film"))
+    facts = _measures(tables["rental"]).join(days, "rented_on").join(homes, "customer_id").join(copies, "inventory_id")
+    return facts.select(*DIMENSION_KEYS, *FACT_VALUES)
 
 
 def _measures(rental: DataFrame) -> DataFrame:
@@ -87,11 +90,3 @@ def _copies(tables: Tables, stores: DataFrame, listings: DataFrame) -> DataFrame
     is_primary = F.row_number().over(Window.partitionBy("film_id").orderBy(*listings.columns)) == 1
     listings = reshuffled(listings.withColumn("is_primary", is_primary), ["film_id"])
     return tables["inventory"].join(stores, "store_id").join(listings, "film_id").drop("film_id")
-
-
-def _resolve(rentals: DataFrame, lookups: Iterable[DataFrame]) -> DataFrame:
-    """Exchange a column of the rentals for what a lookup holds under the column of the same name."""
-    for lookup in lookups:
-        (key,) = set(rentals.columns) & set(lookup.columns)
-        rentals = rentals.join(lookup, key).drop(key)
-    return rentals

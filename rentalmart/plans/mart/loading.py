@@ -111,7 +111,7 @@ def new_members(draft: Draft, name: str, members: DataFrame) -> DataFrame:
 def append_facts(draft: Draft, facts: DataFrame) -> None:
     """Write facts under the next keys. Keys start at 1 in a new fact table and are never given out twice."""
     issued = draft.properties[_FACT_KEYS_ISSUED] if FACT_TABLE in draft else 0
-    written = draft.append(FACT_TABLE, number_rows(facts, "fact_key", start=issued + 1))
+    written = draft.append(FACT_TABLE, number_rows(facts, "fact_key", start=issued + 1), partition_by="year")
     draft.properties[_FACT_KEYS_ISSUED] = issued + written.count()
 
 

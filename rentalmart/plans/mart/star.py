@@ -8,11 +8,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalmart.operators.frames import labelled_union
+from rentalmart.operators.frames import empty_table, labelled_union
 from rentalmart.plans.mart.dimensions import film_credits
 from rentalmart.plans.mart.facts import DIMENSION_KEYS, described_facts
 from rentalmart.sources.schemas import BIGINT, FLAG, INT, TEXT, columns
-from rentalmart.sources.store import TableStore, Version, empty_table
+from rentalmart.sources.store import TableStore, Version
 from rentalmart.sources.tables import Tables
 
 FACT_TABLE = "fact_rental"
@@ -25,7 +25,7 @@ MART_SCHEMAS = {
     "dim_date": columns(date_key=BIGINT, year=INT, month=INT, day=INT),
     FACT_TABLE: columns(
         fact_key=BIGINT, place_key=BIGINT, store_key=BIGINT, film_key=BIGINT, date_key=BIGINT,
-        rental_count=INT, fee=INT, rental_id=BIGINT, returned=FLAG, is_primary=FLAG,
+        rental_count=INT, fee=INT, rental_id=BIGINT, returned=FLAG, is_primary=FLAG, year=INT,
     ),
 }
 
@@ -81,9 +81,9 @@ class Mart(Star):
     def facts(self, *attributes: str) -> DataFrame:
         facts = self.table(FACT_TABLE)
         for name in ("dim_date", "dim_store", "dim_film", "dim_place"):
-            key, *own = MART_SCHEMAS[name].names
-            if set(own) & set(attributes or ATTRIBUTES):
-                facts = facts.join(self.table(name), key)
+            own = MART_SCHEMAS[name].names
+            if set(own) & (set(attributes or ATTRIBUTES) - set(facts.columns)):
+                facts = facts.join(self.table(name), [column for column in own if column in facts.columns])
         return facts
 
     def stores(self) -> DataFrame:

@@ -13,16 +13,14 @@ from rentalmart.workspace import materialize
 
 def monthly_crosstab(star: Star, attribute: str) -> DataFrame:
     """Rentals per year and attribute value, with a column for each month and their total."""
-    months = [
-        F.count_if(F.col("month") == month).alias(f"m{month:02d}") for month in range(1, 13)
-    ]
-    return star.facts("year", attribute).groupBy("year", attribute).agg(*months, F.count("*").alias("total"))
+    months = [F.count_if(F.col("month") == month).alias(f"m{month:02d}") for month in range(1, 13)]
+    return star.facts("year", "month", attribute).groupBy("year", attribute).agg(*months, F.count("*").alias("total"))
 
 
 def daily_trend(star: Star) -> DataFrame:
     """Revenue for every day from the first fact to the last, with moving and running totals."""
     calendar = Window.orderBy("rental_day")
-    busy_days = totals(star.facts("day"), F.make_date("year", "month", "day").alias("busy_day"))
+    busy_days = totals(star.facts("year", "month", "day"), F.make_date("year", "month", "day").alias("busy_day"))
     last_idle_day = F.coalesce(F.date_sub(F.lead("busy_day").over(Window.orderBy("busy_day")), 1), "busy_day")
     is_busy = F.col("rental_day") == F.col("busy_day")
     days = (
@@ -39,7 +37,7 @@ def daily_trend(star: Star) -> DataFrame:
 def store_growth(star: Star) -> DataFrame:
     """Each store's revenue in every month from the first fact to the last, against earlier months."""
     number = month_number(F.col("year"), F.col("month")).alias("number")
-    earned = materialize(totals(star.facts("store_id", "month"), "store_id", number))
+    earned = materialize(totals(star.facts("store_id", "year", "month"), "store_id", number))
     months = earned.agg(F.sequence(F.min("number"), F.max("number"))).scalar()
     grid = star.stores().withColumn("months", months).select("store_id", F.explode("months").alias("number"))
 

@@ -15,10 +15,14 @@ from rentalmart.sources.tables import Tables
 _FOR_EVER = datetime.max
 
 
+def open_rentals(rental: DataFrame) -> DataFrame:
+    """The rentals that hold a copy now."""
+    return rental.where(F.col("return_date").isNull() & F.col("inventory_id").isNotNull())
+
+
 def open_rentals_per_copy(rental: DataFrame) -> DataFrame:
     """One (inventory_id, open_rentals) for each copy that is out."""
-    is_open = F.col("return_date").isNull() & F.col("inventory_id").isNotNull()
-    return rental.where(is_open).groupBy("inventory_id").agg(F.count("*").alias("open_rentals"))
+    return open_rentals(rental).groupBy("inventory_id").agg(F.count("*").alias("open_rentals"))
 
 
 def availability(inventory: DataFrame, rental: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentalmart.operators.changes import DELETE, UPDATE, latest_changes, overlay
+from rentalmart.operators.frames import empty_table, union_all
 from rentalmart.sources import files
 from rentalmart.sources.schemas import BIGINT, TEXT, columns
 from rentalmart.workspace import scratch_folder
@@ -31,57 +33,69 @@ from rentalmart.workspace import scratch_folder
 # next, so both the folders to read and the rewrites of a row grow with the logarithm of the batches.
 FOLDERS_PER_GENERATION = 16
 
+# Folders with their generation. A table's first rows have none: they may be huge, and are never rewritten.
+Folders = dict[str, int | None]
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another job published to the location after this one began."""
 
 
 @dataclass
-class TableFolders:
-    """Where a table lies: folders of rows, and folders of changes to them, each with its generation."""
+class TableEntry:
+    """What a manifest says about one table. A table that takes changes is keyed by its first column."""
 
-    schema: dict[str, Any]
-    rows: dict[str, int | None] = field(default_factory=dict)
-    changes: dict[str, int | None] = field(default_factory=dict)
+    schema_json: dict[str, Any]
+    rows: Folders = field(default_factory=dict)
+    changes: Folders = field(default_factory=dict)
+    partition_by: str | None = None
     settled_seq: int | None = None
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.schema_json).toNullable()
+
+    @property
+    def key(self) -> list[str]:
+        return self.schema.names[:1]
+
 
 class Version:
-    """The tables of a location at one moment. Tables that take changes are keyed by their first column."""
+    """The tables of a location at one moment."""
 
     def __init__(self, store: TableStore, manifest: dict[str, Any]) -> None:
         self.store = store
         self.spark = store.spark
         self.number: int = manifest.get("number", 0)
         self.properties: dict[str, Any] = manifest.get("properties", {})
-        self.tables = {name: TableFolders(**table) for name, table in manifest.get("tables", {}).items()}
+        self.tables = {name: TableEntry(**entry) for name, entry in manifest.get("tables", {}).items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def read(self, name: str, seq_column: str | None = None) -> DataFrame:
         """A table's current rows; with `seq_column`, also the seq of the change each comes from."""
-        schema = self._schema(name)
-        rows = self._scan(schema, *self.tables[name].rows)
-        if not self.tables[name].changes and seq_column is None:
-            return rows
-        return overlay(rows, self.changes(name), schema.names[:1], seq_column)
+        if name not in self:
+            raise FileNotFoundError(f"There is no table {name} at {self.store.location}")
+        table = self.tables[name]
+        rows = self._rows_in(table, table.rows)
+        return overlay(rows, self.changes(name), table.key, seq_column) if table.changes or seq_column else rows
 
     def changes(self, name: str) -> DataFrame:
         """The last change of each key that changed since the table was written whole, deletes included."""
-        schema, folders = self._schema(name), self.tables[name].changes
-        changes = self._scan(StructType([*columns(seq=BIGINT, op=TEXT), *schema]), *folders)
-        return latest_changes(changes, schema.names[:1]) if len(folders) > 1 else changes
+        return self._changes_in(self.tables[name], self.tables[name].changes)
 
-    def _schema(self, name: str) -> StructType:
-        if name not in self.tables:
-            raise KeyError(f"There is no table {name} at {self.store.location}")
-        return StructType.fromJson(self.tables[name].schema)
+    def _rows_in(self, table: TableEntry, folders: Iterable[str]) -> DataFrame:
+        reader, paths = self.spark.read.schema(table.schema), map(files.literal, folders)
+        # Spark discovers partitions under only one folder at a time.
+        return union_all(map(reader.parquet, paths)) if table.partition_by else reader.parquet(*paths)
 
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        if not folders:
+    def _changes_in(self, table: TableEntry, folders: Iterable[str]) -> DataFrame:
+        schema, paths = StructType([*columns(seq=BIGINT, op=TEXT), *table.schema]), list(map(files.literal, folders))
+        if not paths:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(files.literal, folders))
+        changes = self.spark.read.schema(schema).parquet(*paths)
+        return latest_changes(changes, table.key) if len(paths) > 1 else changes
 
 
 class Draft(Version):
@@ -97,20 +111,19 @@ class Draft(Version):
         Rows that are already `stored_at` a Parquet path that will never change aren't copied.
         """
         folder = files.absolute(self.spark, stored_at) if stored_at else self._write(name, rows)
-        self.tables[name] = TableFolders(rows.schema.jsonValue(), {folder: None})
+        self.tables[name] = TableEntry(rows.schema.jsonValue(), {folder: None})
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows with keys never used before, creating the table if need be, and return them as written.
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add rows with keys never used before, and return them as written.
 
-        Columns are matched by name: those that the table lacks are dropped, and those that the rows lack are null.
+        Columns are matched by name: those that the table lacks are dropped, and those that the rows lack are
+        null. A table that doesn't exist yet is created, and may be partitioned by its last column.
         """
-        table = self.tables.setdefault(name, TableFolders(rows.schema.jsonValue()))
-        rows = rows.to(self._schema(name).toNullable())
-        folder = self._write(name, rows)
-        table.rows[folder] = 0
-        while full := _full_generation(table.rows):
-            _supersede(table.rows, full, self._write(name, self._scan(rows.schema, *full)))
-        return self._scan(rows.schema, folder)
+        table = self.tables.setdefault(name, TableEntry(rows.schema.jsonValue(), partition_by=partition_by))
+        folder = self._write(name, rows.to(table.schema), table.partition_by)
+        table.rows[folder] = 0 if table.rows else None
+        _combine(table.rows, lambda full: self._write(name, self._rows_in(table, full), table.partition_by))
+        return self._rows_in(table, [folder])
 
     def merge(self, name: str, changes: DataFrame) -> DataFrame:
         """Insert, replace and delete rows by key. Only the last change per key is written, and returned.
@@ -122,7 +135,7 @@ class Draft(Version):
         return self._add_changes(name, changes if settled_seq is None else changes.where(F.col("seq") > settled_seq))
 
     def upsert(self, name: str, rows: DataFrame, delete: Column | None = None) -> DataFrame:
-        """`merge` for a table without a change log: the rows overrule all earlier ones, or `delete` them."""
+        """`merge` for a table without a change log: the rows overrule those of earlier versions, or `delete` them."""
         op = F.lit(UPDATE) if delete is None else F.when(delete, DELETE).otherwise(UPDATE)
         return self._add_changes(name, rows.withColumns({"seq": F.lit(self.number + 1).cast("long"), "op": op}))
 
@@ -131,10 +144,9 @@ class Draft(Version):
 
         All of those changes must have been merged already: any that arrive later are taken for repeats.
         """
-        changes = self.changes(name)
-        settled_seq = self.tables[name].settled_seq
-        self.replace(name, self.read(name))
-        self.tables[name].settled_seq = up_to_seq if settled_seq is None else max(up_to_seq, settled_seq)
+        table, changes = self.tables[name], self.changes(name)
+        table.rows, table.changes = {self._write(name, self.read(name), table.partition_by): None}, {}
+        table.settled_seq = up_to_seq if table.settled_seq is None else max(up_to_seq, table.settled_seq)
         self.merge(name, changes)
 
     def withdraw(self, name: str) -> None:
@@ -155,30 +167,26 @@ class Draft(Version):
         self.number += 1
 
     def _add_changes(self, name: str, changes: DataFrame) -> DataFrame:
-        folders, names = self.tables[name].changes, self._schema(name).names
-        changes = changes.select("seq", "op", *names)
-        folder = self._write(name, latest_changes(changes, names[:1]))
-        folders[folder] = 0
-        while full := _full_generation(folders):
-            _supersede(folders, full, self._write(name, latest_changes(self._scan(changes.schema, *full), names[:1])))
-        return self._scan(changes.schema, folder)
-
-    def _write(self, name: str, rows: DataFrame) -> str:
+        table = self.tables[name]
+        folder = self._write(name, latest_changes(changes.select("seq", "op", *table.schema.names), table.key))
+        table.changes[folder] = 0
+        _combine(table.changes, lambda full: self._write(name, self._changes_in(table, full)))
+        return self._changes_in(table, [folder])
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = self.new_folder(name)
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=partition_by)
         return folder
 
 
-def _full_generation(folders: dict[str, int | None]) -> list[str]:
-    newest = folders[next(reversed(folders))]
-    peers = [folder for folder, generation in folders.items() if generation == newest]
-    return peers if len(peers) >= FOLDERS_PER_GENERATION else []
-
-
-def _supersede(folders: dict[str, int | None], old: list[str], new: str) -> None:
-    folders[new] = folders[old[0]] + 1
-    for folder in old:
-        del folders[folder]
+def _combine(folders: Folders, rewrite: Callable[[list[str]], str]) -> None:
+    """Exchange each full generation of folders for the single folder that `rewrite` makes of them."""
+    generation = 0
+    while len(full := [folder for folder in folders if folders[folder] == generation]) >= FOLDERS_PER_GENERATION:
+        generation += 1
+        folders[rewrite(full)] = generation
+        for folder in full:
+            del folders[folder]
 
 
 class TableStore:
@@ -189,7 +197,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, location: str | None = None) -> None:
         self.spark = spark
-        self.location = files.absolute(spark, location or scratch_folder(spark, "store"))
+        self.location = files.absolute(spark, str(location or scratch_folder(spark, "store")))
 
     def manifest_path(self, number: int) -> str:
         """Where the manifest of a version lies."""
@@ -213,8 +221,3 @@ class TableStore:
     def _newest_manifest(self) -> dict[str, Any]:
         path = files.last_match(self.spark, f"{files.literal(self.location)}/_versions/*.json")
         return json.loads(files.read_text(self.spark, path)) if path else {}
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows that Spark's optimizer knows to be empty."""
-    return spark.range(1).limit(0).drop("id").to(schema.toNullable())

@@ -46,7 +46,7 @@ def stream_rental_desk(
     """Run the rental desk on the request stream, keeping rentals and payments in step."""
     ledger = Ledger(Tables(spark, data_dir), TableStore(spark, location))
     serve_desk(ledger.source.stream("desk_request", files_per_batch), ledger).awaitTermination()
-    return ledger.read(DESK_OUTCOMES)
+    return ledger.read(DESK_OUTCOMES).select("seq", "kind", "status", "rental_id")
 
 
 def stream_onboard_customers(

@@ -118,7 +118,7 @@ def test_the_desk_log_equals_a_clerk(spark, tmp_path, either_size, seed, batches
     expected = clerk.serve({"rent": clerk.rent, "return": clerk.take_back})
     ledger = submit_in_batches(spark, tmp_path, tables, rentals.submit_desk_log, ["rent", "return"], batches)
     assert len({status for _, status, _ in expected}) == 6
-    assert bag(ledger.read(rentals.DESK_OUTCOMES).drop("kind")) == expected
+    assert bag(ledger.read(rentals.DESK_OUTCOMES).select("seq", "status", "rental_id")) == expected
     assert_same_tables(ledger, clerk, "rental", "payment")
 
 
@@ -127,7 +127,7 @@ def test_rents_equal_a_clerk(spark, tmp_path, seed, batches):
     clerk = Clerk(tables := datasets.messy(seed))
     ledger = submit_in_batches(spark, tmp_path, tables, rentals.submit_rents, ["rent"], batches)
     expected = clerk.serve({"rent": clerk.rent})
-    assert bag(ledger.read(rentals.RENT_OUTCOMES).select("seq", "status", "rental_id")) == expected
+    assert bag(ledger.read(rentals.DESK_OUTCOMES).select("seq", "status", "rental_id")) == expected
     assert_same_tables(ledger, clerk, "rental", "payment")
 
 
@@ -138,7 +138,7 @@ def test_returns_equal_a_clerk(spark, tmp_path, seed, batches):
     clerk = Clerk(tables)
     expected = Counter(outcome[:2] for outcome in clerk.serve({"return": clerk.take_back}))
     ledger = submit_in_batches(spark, tmp_path, tables, rentals.submit_returns, ["return"], batches)
-    assert bag(ledger.read(rentals.RETURN_OUTCOMES).select("seq", "status")) == expected
+    assert bag(ledger.read(rentals.DESK_OUTCOMES).select("seq", "status")) == expected
     assert_same_tables(ledger, clerk, "rental", "payment")
 
 
@@ -173,6 +173,17 @@ def test_a_stop_before_publishing_and_a_rerun_apply_nothing_twice(spark, messy,
     assert bag(job(spark, messy, location)) == bag(job(spark, messy, location)) == bag(job(spark, messy))
 
 
+def test_jobs_that_share_a_ledger_serve_each_request_once(spark, tmp_path, location):
+    calls = datasets.requests(rent(1), rent(2), give_back(9), give_back(rent_seq=2), rent(1))
+    data_dir = write_tables(tmp_path, {**datasets.shop(), "desk_request": calls})
+    jobs.register_rentals(spark, data_dir, location)
+    jobs.register_returns(spark, data_dir, location)
+    assert sorted(rows(jobs.process_desk_log(spark, data_dir, location).drop("kind"))) == [
+        (1, "REGISTERED", 9), (2, "REGISTERED", 10), (3, "RETURNED", 9), (4, "RETURNED", 10), (5, "UNAVAILABLE", None)
+    ]
+    assert TableStore(spark, location).current().read("payment").count() == 3
+
+
 def test_the_business_cycle_publishes_a_mart_with_the_new_rental_once(spark, tmp_path, location):
     data_dir = write_tables(tmp_path, {**datasets.shop(), "desk_request": datasets.requests(rent(2))})
     for _ in range(2):

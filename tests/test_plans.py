@@ -73,6 +73,13 @@ def test_a_report_reads_only_the_columns_it_needs(spark, messy):
     assert "Window" not in plan
 
 
+def test_a_report_on_a_published_mart_reads_only_the_years_and_dimensions_it_needs(spark, shop, location):
+    mart.refresh_mart(spark, shop, location)
+    assert "dim_place" not in plan_of(reports.rentals_by_store(spark, shop, location))
+    plan = plan_of(reports.rentals_by_store(spark, shop, location, where="year = 2005"))
+    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2005", plan)
+
+
 def test_each_task_drops_superseded_changes_before_the_shuffle(spark, messy):
     assert re.search("WindowGroupLimit.*Partial", plan_of(feed.compacted(Tables(spark, messy)["change_log"])))
 
