@@ -4,8 +4,7 @@ There is one fact per dated rental and category of its film, and each carries th
 place is the customer's current address, and its store is the copy's. A rental has no facts if its copy,
 film, store, customer, address or city is missing, or if no film of that title and category has a cast.
 
-Everything about a customer and everything about a copy is resolved first, on those far smaller tables,
-so the rentals themselves are shuffled at most twice.
+The rentals are shuffled at most twice: once to meet their customers and once to meet their copies.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rentalmart.functions.pricing import fee
 from rentalmart.functions.times import date_parts
+from rentalmart.operators.joins import Link, join_chain
 from rentalmart.operators.skew import lookup_table, reshuffled
 from rentalmart.plans.mart.dimensions import DIMENSIONS, FILM, address_places, film_listings, film_members
 from rentalmart.sources.store import Version
@@ -41,18 +41,13 @@ def described_facts(tables: Tables, attributes: Collection[str] = ()) -> DataFra
 
     `attributes` are those that the caller will use. They decide the join order, and `actors` is there only on request.
     """
+    homes = home_links(tables, address_places(tables))
+    copies = copy_links(tables, tables.stores(), _with_primary(credited_listings(tables)))
     if "actors" in attributes:
-        listings = film_listings(tables["film"]).join(reshuffled(film_members(tables), FILM), FILM)
-    else:
-        listings = credited_listings(tables)
-    homes, copies = _homes(tables, address_places(tables)), _copies(tables, tables.stores(), listings)
-    rentals = _measures(tables["rental"])
+        copies.append(Link(FILM, reshuffled(film_members(tables), FILM), [tables["film"], tables["film_actor"]]))
     # The side that adds long texts comes last, so that the rentals are never shuffled with them.
-    if "title" in attributes:
-        facts = rentals.join(homes, "customer_id").join(copies, "inventory_id")
-    else:
-        facts = rentals.join(copies, "inventory_id").join(homes, "customer_id")
-    return facts.select("*", *date_parts("rented_on")).drop("rented_on", "customer_id", "inventory_id")
+    first, last = (homes, copies) if "title" in attributes else (copies, homes)
+    return join_chain(join_chain(_measures(tables["rental"]), first), last).select("*", *date_parts("rented_on"))
 
 
 def keyed_facts(tables: Tables, dimensions: Version) -> DataFrame:
@@ -63,10 +58,33 @@ def keyed_facts(tables: Tables, dimensions: Version) -> DataFrame:
         return df.join(dimensions.read(name).select(key, *natural_key), natural_key).drop(*natural_key)
 
     days = dimensions.read("dim_date").withColumn("rented_on", F.make_date("year", "month", "day"))
-    homes = _homes(tables, keyed(address_places(tables), "dim_place"))
-    copies = _copies(tables, dimensions.read("dim_store"), keyed(film_listings(tables["film"]), "dim_film"))
-    facts = _measures(tables["rental"]).join(days, "rented_on").join(homes, "customer_id").join(copies, "inventory_id")
-    return facts.select(*DIMENSION_KEYS, *FACT_VALUES)
+    films = _with_primary(keyed(film_listings(tables["film"]), "dim_film"))
+    return (
+        _measures(tables["rental"])
+        .join(days, "rented_on")
+        .transform(join_chain, home_links(tables, keyed(address_places(tables), "dim_place")))
+        .transform(join_chain, copy_links(tables, dimensions.read("dim_store"), films))
+        .select(*DIMENSION_KEYS, *FACT_VALUES)
+    )
+
+
+def home_links(tables: Tables, places: DataFrame) -> list[Link]:
+    """From a rental to its customer, and on to `places`, which has at most a row per address."""
+    customers = tables["rental_customer"]
+    addressed = customers.select("customer_id", "address_id", F.lit(True).alias("has_customer"))
+    return [
+        Link("customer_id", addressed, [customers]),
+        Link("address_id", places, [tables["address"], tables["city"]]),
+    ]
+
+
+def copy_links(tables: Tables, stores: DataFrame, films: DataFrame) -> list[Link]:
+    """From a rental to its copy, and on to `stores` and to `films`, which has at most a row per listing."""
+    return [
+        Link("inventory_id", tables["inventory"].withColumn("has_copy", F.lit(True)), [tables["inventory"]]),
+        Link("store_id", stores, [tables["staff"]]),
+        Link("film_id", films, [tables["film"]]),
+    ]
 
 
 def _measures(rental: DataFrame) -> DataFrame:
@@ -81,12 +99,6 @@ def _measures(rental: DataFrame) -> DataFrame:
     )
 
 
-def _homes(tables: Tables, places: DataFrame) -> DataFrame:
-    customers = tables["rental_customer"].select("customer_id", "address_id")
-    return customers.join(places, "address_id").drop("address_id")
-
-
-def _copies(tables: Tables, stores: DataFrame, listings: DataFrame) -> DataFrame:
+def _with_primary(listings: DataFrame) -> DataFrame:
     is_primary = F.row_number().over(Window.partitionBy("film_id").orderBy(*listings.columns)) == 1
-    listings = reshuffled(listings.withColumn("is_primary", is_primary), ["film_id"])
-    return tables["inventory"].join(stores, "store_id").join(listings, "film_id").drop("film_id")
+    return reshuffled(listings.withColumn("is_primary", is_primary), ["film_id"])

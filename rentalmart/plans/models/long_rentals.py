@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalmart.functions.times import wall_clock, whole_days
+from rentalmart.operators.joins import Link, join_chain
 from rentalmart.operators.skew import lookup_table
 from rentalmart.plans.mart.dimensions import distinct_categories
 from rentalmart.sources.tables import Tables
@@ -50,9 +51,10 @@ def long_rental_chances(tables: Tables, start: str) -> DataFrame:
 
 
 def _described(tables: Tables) -> DataFrame:
-    films = tables["film"].select("film_id", F.get(distinct_categories(), 0).alias("category"))
-    copies = tables["inventory"].join(films, "film_id")
-    return tables["rental"].join(copies, "inventory_id", "left").withColumns({
+    inventory, film = tables["inventory"], tables["film"]
+    categories = film.select("film_id", F.get(distinct_categories(), 0).alias("category"))
+    links = [Link("inventory_id", inventory, [inventory]), Link("film_id", categories, [film])]
+    return join_chain(tables["rental"], links, "left").withColumns({
         "weekday": F.weekday("rental_date"),
         "kept_long": whole_days(F.col("rental_date"), F.col("return_date")) >= LONG_RENTAL_DAYS,
     })

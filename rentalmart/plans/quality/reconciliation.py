@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rentalmart.functions.pricing import fee, total_amount
 from rentalmart.functions.times import date_parts
+from rentalmart.operators.joins import join_chain
 from rentalmart.operators.skew import lookup_table
 from rentalmart.plans.mart.dimensions import distinct_categories
-from rentalmart.plans.mart.facts import credited_listings
+from rentalmart.plans.mart.facts import copy_links, credited_listings, home_links
 from rentalmart.sources.tables import Tables
 
 
@@ -27,15 +28,9 @@ def rental_fates(tables: Tables) -> DataFrame:
         F.max("listed").alias("listed"),
         F.count("category").alias("credited"),
     )
-    copies = (
-        _marked(tables["inventory"], "has_copy", "*")
-        .join(lookup_table(tables["staff"], ["store_id"], F.lit(True).alias("has_store")), "store_id", "left")
-        .join(films, "film_id", "left")
-    )
+    stores = _marked(tables.stores(), "has_store", "store_id")
     cities = _marked(tables["city"], "has_city", "city_id")
     addresses = _marked(tables["address"], "has_address", "address_id", "city_id").join(cities, "city_id", "left")
-    customers = _marked(tables["rental_customer"], "has_customer", "customer_id", "address_id")
-    homes = customers.join(addresses, "address_id", "left")
 
     reason = F.when(F.col("rental_date").isNull(), "no_date")
     for link in ("copy", "film", "store", "customer", "address", "city"):
@@ -44,8 +39,8 @@ def rental_fates(tables: Tables) -> DataFrame:
 
     rental = tables["rental"]
     return (
-        rental.join(copies, "inventory_id", "left")
-        .join(homes, "customer_id", "left")
+        rental.transform(join_chain, copy_links(tables, stores, films), "left")
+        .transform(join_chain, home_links(tables, addresses), "left")
         .withColumns({"reason": reason, "fee": fee()})
         .select(*rental.columns, "reason", "fee", F.nvl2("reason", F.lit(0), "credited").alias("facts"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalmart.functions.times import date_parts
+from rentalmart.operators.joins import Link, join_chain
 from rentalmart.plans.mart.dimensions import film_listings
 from rentalmart.sources.tables import Tables
 
@@ -38,10 +39,11 @@ def duration_quantiles(tables: Tables, percents: tuple[int, ...] = (50, 90, 99))
     """The number of properly returned rentals per category, and quantiles of the seconds they were kept."""
     returned = tables["rental"].where(F.col("return_date") >= F.col("rental_date"))
     kept = returned.select("inventory_id", (F.col("return_date") - F.col("rental_date")).cast("long").alias("seconds"))
-    copies = tables["inventory"].join(film_listings(tables["film"]), "film_id")
+    inventory, film = tables["inventory"], tables["film"]
+    links = [Link("inventory_id", inventory, [inventory]), Link("film_id", film_listings(film), [film])]
     quantiles = F.percentile_approx("seconds", [percent / 100 for percent in percents], round(1 / _RANK_ERROR))
     return (
-        kept.join(copies, "inventory_id")
+        join_chain(kept, links)
         .groupBy("category")
         .agg(F.count("*").alias("rentals"), quantiles.alias("quantiles"))
         .select("category", "rentals", *(F.col("quantiles")[i].alias(f"p{p}_seconds") for i, p in enumerate(percents)))

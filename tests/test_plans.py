@@ -62,6 +62,15 @@ def test_no_join_lacks_a_key_and_only_totals_meet_in_one_task(spark, messy, job)
     assert all("Aggregate(keys=[]" in source for source in re.findall(r"Exchange SinglePartition.*\n(.*)", plan))
 
 
+@pytest.mark.parametrize(("limit", "shuffles"), [("10m", 0), ("-1", 2)])
+def test_rentals_are_shuffled_at_most_twice_and_broadcasts_respect_the_limit(spark, messy, limit, shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        plan = plan_of(described_facts(Tables(spark, messy)))
+    above_the_rentals = plan.split("rental.parquet")[0]
+    assert above_the_rentals.count("Exchange") == shuffles
+    assert ("Broadcast" in plan) == (shuffles == 0)
+
+
 def test_a_lookup_reaches_the_scan(spark, messy):
     assert "EqualTo(city_id,300)" in plan_of(customers.addresses_in_city(spark, messy))
 
