@@ -75,7 +75,7 @@ class ConstrainedTable:
         """The rows that break at least one constraint, each once."""
         offences = [duplicate_keys(self.rows, key, self.key).select(*key) for key in ([self.key], *self.unique)]
         offences += [missing_parents(self.rows, parent, [key]).select(key) for key, parent in self.parents.items()]
-        marked = self.rows.withColumn("_broken", self._row_is_broken())
+        marked = self.rows.withColumn("_broken", F.expr(self._row_is_broken()))
         for values in offences:
             flagged = reshuffled(values, values.columns).withColumn("_offends", F.lit(True))
             joined = marked.join(flagged, values.columns, "left")
@@ -87,26 +87,25 @@ class ConstrainedTable:
 
         They all hold if, within each check, no value is owned twice and every needed value is offered.
         """
+        own = [(_NEEDED, column) for column in self.parents]
+        own += [(_OWNED, self.key)]
+        own += [(_OWNED, f"if({_any_null(key)}, NULL, xxhash64({', '.join(key)}))") for key in self.unique]
+        # Nothing is offered in this last check, so any broken row fails it.
+        own += [(_NEEDED, f"if({self._row_is_broken()}, 0, NULL)")]
 
-        def claim(check: int, role: int, value: Column) -> Column:
-            return F.struct(F.lit(check).alias("check"), F.lit(role).alias("role"), value.cast("long").alias("value"))
+        def stacked(df: DataFrame, claims: Sequence[tuple[int, str]], first_check: int = 0) -> DataFrame:
+            cells = [f"{check}, {role}, bigint({value})" for check, (role, value) in enumerate(claims, first_check)]
+            return df.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (check, role, value)")
 
-        own = [(_NEEDED, F.col(key)) for key in self.parents]
-        own += [(_NEEDED, F.when(self._row_is_broken(), 0)), (_OWNED, F.col(self.key))]
-        own += [(_OWNED, F.when(~_any_null(key), F.xxhash64(*key))) for key in self.unique]
-        offers = [
-            parent.select(F.inline(F.array(claim(check, _OFFERED, F.col(key)))))
-            for check, (key, parent) in enumerate(self.parents.items())
-        ]
-        claims = self.rows.select(F.inline(F.array(*(claim(check, *rest) for check, rest in enumerate(own)))))
-        return union_all([claims, *offers]).dropna()
+        offers = [stacked(parent, [(_OFFERED, key)], n) for n, (key, parent) in enumerate(self.parents.items())]
+        return union_all([stacked(self.rows, own), *offers]).where("value IS NOT NULL")
 
-    def _row_is_broken(self) -> Column:
-        return reduce(or_, (~F.expr(rule) for rule in self.rules), _any_null([self.key, *self.required]))
+    def _row_is_broken(self) -> str:
+        return " OR ".join([_any_null([self.key, *self.required]), *(f"NOT ({rule})" for rule in self.rules)])
 
 
-def _any_null(columns: Sequence[str]) -> Column:
-    return reduce(or_, (F.col(column).isNull() for column in columns))
+def _any_null(columns: Sequence[str]) -> str:
+    return " OR ".join(f"{column} IS NULL" for column in columns)
 
 
 def count_violations(tables: Sequence[ConstrainedTable]) -> list[int]:

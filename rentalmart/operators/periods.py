@@ -10,9 +10,10 @@ from rentalmart.operators.skew import explode_range
 from rentalmart.workspace import checkpoint
 
 
-def without_overlap(periods: DataFrame, key: str) -> DataFrame:
+def without_overlap(periods: DataFrame, key: str, row_id: str) -> DataFrame:
     """Pieces (key, start, end) that cover the same time as the periods, but no instant of a key twice."""
-    swept = with_preceding(periods.select(key, "start", "end"), [key], ["start"], covered=running_max(F.col("end")))
+    # The id lets a crowd of periods with the same start be split too.
+    swept = with_preceding(periods, [key], ["start", row_id], covered=running_max(F.col("end")))
     pieces = swept.select(key, F.greatest("start", "covered").alias("start"), "end")
     return pieces.where(F.col("start") < F.col("end"))
 

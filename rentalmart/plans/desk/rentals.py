@@ -77,9 +77,7 @@ def submit_desk_log(ledger: Ledger, requests: DataFrame) -> None:
     return, which leaves each copy a queue of claims with known ends.
     """
     batch = Batch(ledger, DESK_OUTCOMES, writes=["rental", "payment"])
-    kind = F.col("kind")
-    requests = requests.where(kind.isin("rent", "return")).select(*_RENT_COLUMNS, kind, "rental_id", "rent_seq")
-    requests = materialize(batch.pending(requests))
+    requests, kind = materialize(batch.pending(rents_and_returns(requests))), F.col("kind")
 
     returns = _with_targets(requests.where(kind == "return"), batch)
     screened = _screened(requests.where(kind == "rent").select(*_RENT_COLUMNS), batch.tables)
@@ -96,6 +94,11 @@ def submit_desk_log(ledger: Ledger, requests: DataFrame) -> None:
     batch.commit(outcomes, _new_rows(rents, batch), changed={"rental": _closed(named)})
 
 
+def rents_and_returns(requests: DataFrame) -> DataFrame:
+    """The rows and columns of a request log that concern the desk."""
+    return requests.where(F.col("kind").isin("rent", "return")).select(*_RENT_COLUMNS, "kind", "rental_id", "rent_seq")
+
+
 def message() -> Column:
     """An outcome in words."""
     texts = {status: F.format_string(text, "rental_id") for status, text in _MESSAGES.items()}

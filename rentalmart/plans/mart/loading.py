@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -115,19 +115,22 @@ def append_facts(draft: Draft, facts: DataFrame) -> None:
     draft.properties[_FACT_KEYS_ISSUED] = issued + written.count()
 
 
-def _constrained(name: str, mart: Mart, tables: Tables) -> ConstrainedTable:
-    key, *attributes = MART_SCHEMAS[name].names
-    if name == FACT_TABLE:
-        parents = {dimension.key: mart.table(parent) for parent, dimension in DIMENSIONS.items()}
-        return ConstrainedTable(mart.table(name), key, rules=["rental_count = 1"], parents=parents)
-    return ConstrainedTable(
-        mart.table(name),
-        key,
-        required=attributes,
-        unique=[attributes],
-        rules=DATE_RULES if name == "dim_date" else (),
-        parents={"store_id": tables["staff"]} if name == "dim_store" else {},
-    )
+def _constrained(mart: Mart, tables: Tables, names: Sequence[str]) -> list[ConstrainedTable]:
+    """The named tables with their constraints."""
+    table = cache(mart.table)
+
+    def constrained(name: str) -> ConstrainedTable:
+        key, *attributes = MART_SCHEMAS[name].names
+        if name == FACT_TABLE:
+            parents = {dimension.key: table(parent) for parent, dimension in DIMENSIONS.items()}
+            return ConstrainedTable(table(name), key, rules=["rental_count = 1"], parents=parents)
+        rules = DATE_RULES if name == "dim_date" else ()
+        parents = {"store_id": tables["staff"]} if name == "dim_store" else {}
+        return ConstrainedTable(
+            table(name), key, required=attributes, unique=[attributes], rules=rules, parents=parents
+        )
+
+    return list(map(constrained, names))
 
 
 def publish_if_valid(tables: Tables, draft: Draft, names: Sequence[str] = tuple(MART_SCHEMAS)) -> Load:
@@ -136,7 +139,7 @@ def publish_if_valid(tables: Tables, draft: Draft, names: Sequence[str] = tuple(
     sizes, violations = concurrently(
         draft.spark,
         lambda: {row.table_name: row for row in mart.sizes(names).collect()},
-        lambda: count_violations([_constrained(name, mart, tables) for name in names]),
+        lambda: count_violations(_constrained(mart, tables, names)),
     )
     load = Load(mart, [TableCheck(*sizes[name], count) for name, count in zip(names, violations, strict=True)])
     if load.published:

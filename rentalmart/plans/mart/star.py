@@ -106,8 +106,8 @@ class Mart(Star):
 
         def size(name: str) -> DataFrame:
             key = MART_SCHEMAS[name].names[0]
-            total_fee = F.zeroifnull(F.sum("fee")) if name == FACT_TABLE else F.lit(None).cast("long")
-            return self.table(name).agg(F.count("*"), F.max(key), total_fee).toDF("row_count", "max_key", "total_fee")
+            fees = "zeroifnull(sum(fee))" if name == FACT_TABLE else "bigint(NULL)"
+            return self.table(name).selectExpr("count(*) row_count", f"max({key}) max_key", f"{fees} total_fee")
 
         return labelled_union("table_name", {name: size(name) for name in names})
 

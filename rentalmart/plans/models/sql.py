@@ -1,4 +1,4 @@
-"""The facts that the models are judged by, in DuckDB SQL over views named like the operational tables."""
+"""The facts that the models are held against, in DuckDB SQL over views named like the operational tables."""
 
 from rentalmart.plans.mart.sql import BILLED_DAYS
 

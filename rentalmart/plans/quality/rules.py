@@ -15,7 +15,7 @@ NATURAL_KEYS = {
     "rental": ["rental_date", "inventory_id", "customer_id"],
 }
 
-# Sign-up matches these columns ignoring case, so their uniqueness is judged that way too.
+# Sign-up matches these columns ignoring case, so their uniqueness is checked that way too.
 CASELESS_COLUMNS = {"rental_customer": ["first_name", "last_name", "email"]}
 
 PREDICATES = {

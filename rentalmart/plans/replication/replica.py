@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,21 +11,21 @@ from pyspark.sql import functions as F
 
 from rentalmart.functions.times import wall_clock
 from rentalmart.operators.comparison import compare_copies
-from rentalmart.operators.frames import labelled_union, small_table
+from rentalmart.operators.frames import small_table, union_all
 from rentalmart.plans.replication.feed import FED_TABLES, table_changes
 from rentalmart.sources.store import Draft, TableStore, Version
 from rentalmart.sources.tables import Tables
 from rentalmart.workspace import concurrently
 
-# The property that holds the commit time up to which the log was last applied: null for the whole log.
+# The property that holds the commit time up to which the log has been applied.
 _APPLIED_BEFORE = "applied_before"
 
 
 class Replica:
     """Copies of tables, kept current from the change feed. Its manifest is the list of replicated tables.
 
-    Every method publishes once, at its end, so readers never see a half-written table, or tables that
-    stand at different points of the log.
+    Every method publishes once, at its end, so readers never see a half-written table, or a batch of
+    changes applied to only some of the tables.
     """
 
     def __init__(self, store: TableStore) -> None:
@@ -57,15 +58,15 @@ class Replica:
         draft.publish()
 
     def apply(self, log: DataFrame, before: str | None = None) -> None:
-        """Merge the log into all replicated tables; with `before`, only what was committed earlier."""
+        """Merge the log into all replicated tables; with `before`, only up to that time, but never backwards."""
         draft = self.store.begin()
-        draft.properties[_APPLIED_BEFORE] = before
+        reached = str(datetime.fromisoformat(before) if before else datetime.max)
+        draft.properties[_APPLIED_BEFORE] = max(reached, draft.properties.get(_APPLIED_BEFORE, reached))
         self._merge(draft, list(draft.tables), log)
         draft.publish()
 
     def _merge(self, draft: Draft, names: Sequence[str], log: DataFrame) -> None:
-        if before := draft.properties[_APPLIED_BEFORE]:
-            log = log.where(F.col("ts") < wall_clock(before))
+        log = log.where(F.col("ts") < wall_clock(draft.properties[_APPLIED_BEFORE]))
         fed = [name for name in names if name in FED_TABLES]
         concurrently(self.spark, *(partial(draft.merge, name, table_changes(log, name)) for name in fed))
 
@@ -73,12 +74,11 @@ class Replica:
 def replica_status(version: Version) -> DataFrame:
     """Per table: its row_count, the changed_rows that come from the feed, and the last_seq applied."""
 
-    def figures(name: str) -> DataFrame:
+    def figures(name: str) -> tuple[str, int, int, int | None]:
         rows = version.read(name, seq_column="from_seq").select(F.lit(1).alias("row"), "from_seq")
-        return rows.unionByName(version.changes(name).select("seq"), allowMissingColumns=True).agg(
-            F.count("row").alias("row_count"),
-            F.count("from_seq").alias("changed_rows"),
-            F.max("seq").alias("last_seq"),
-        )
+        both = union_all([rows, version.changes(name).select("seq")])
+        return name, *both.agg(F.count("row"), F.count("from_seq"), F.max("seq")).first()
 
-    return labelled_union("table_name", {name: figures(name) for name in version.tables})
+    tables = concurrently(version.spark, *(partial(figures, name) for name in version.tables))
+    columns = "table_name string, row_count bigint, changed_rows bigint, last_seq bigint"
+    return small_table(version.spark, tables, columns)

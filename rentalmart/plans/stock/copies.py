@@ -56,7 +56,7 @@ def utilization(tables: Tables, year: int) -> DataFrame:
     clipped = held_periods(tables["rental"]).withColumns(
         {"start": F.greatest("start", wall_clock(opens)), "end": F.least("end", wall_clock(closes))}
     )
-    pieces = without_overlap(clipped.where(F.col("start") < F.col("end")), "inventory_id")
+    pieces = without_overlap(clipped.where(F.col("start") < F.col("end")), "inventory_id", "rental_id")
     begun = (F.col("rental_date") >= wall_clock(opens)) & (F.col("rental_date") < wall_clock(closes))
     usage = union_all([
         pieces.select("inventory_id", (F.col("end") - F.col("start")).alias("out")),
@@ -80,7 +80,7 @@ def daily_stock(tables: Tables) -> DataFrame:
         F.struct(next_midnight(F.col(moment)).alias("stock_day"), F.lit(step).alias("step"))
         for moment, step in (("start", 1), ("end", -1))
     ]
-    pieces = without_overlap(held_periods(rental), "inventory_id").join(inventory, "inventory_id")
+    pieces = without_overlap(held_periods(rental), "inventory_id", "rental_id").join(inventory, "inventory_id")
     moves = pieces.select("store_id", F.inline(F.array(*steps))).groupBy("store_id", "stock_day").agg(
         F.sum("step").alias("step")
     )

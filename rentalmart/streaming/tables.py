@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentalmart.operators.changes import unseen
 from rentalmart.plans.desk.ledger import Ledger
-from rentalmart.plans.desk.rentals import submit_desk_log
+from rentalmart.plans.desk.rentals import rents_and_returns, submit_desk_log
 from rentalmart.plans.desk.signups import submit_signups
 from rentalmart.plans.mart.dimensions import date_members
 from rentalmart.plans.mart.facts import keyed_facts
@@ -40,7 +40,7 @@ def follow_mart(changes: DataFrame, source: Tables, store: TableStore, every: st
 
 def serve_desk(requests: DataFrame, ledger: Ledger, every: str | None = None) -> StreamingQuery:
     """Decide rents and returns as they come. One that is overtaken by a later batch is served after it."""
-    return start("desk", requests, ledger.store, partial(submit_desk_log, ledger), every)
+    return start("desk", rents_and_returns(requests), ledger.store, partial(submit_desk_log, ledger), every)
 
 
 def serve_signups(requests: DataFrame, ledger: Ledger, every: str | None = None) -> StreamingQuery:
@@ -52,7 +52,8 @@ def serve_signups(requests: DataFrame, ledger: Ledger, every: str | None = None)
 def load_facts(rentals: DataFrame, tables: Tables, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append the facts of arriving rentals to a mart, adding each new day to its date dimension.
 
-    The other tables stand still, so their dimensions are loaded once, before the first batch.
+    The other tables stand still, so their dimensions are loaded once, before the first batch. A rental
+    that comes again in a later batch is skipped. Batches aren't validated, as that reads the whole mart.
     """
     setup = store.begin()
     if missing := [name for name in ("dim_place", "dim_store", "dim_film") if name not in setup]:

@@ -23,7 +23,11 @@ from rentalmart.workspace import concurrently, materialize
 
 DAILY_REVENUE, STORE_STOCK, HOURLY_REQUESTS = "daily_revenue", "store_stock", "hourly_requests"
 
-_OPEN_RENTALS, _AUDITED = "open_rentals_per_copy", "audited_request"
+# What the streams remember. Each has replicas of its own, as each is at its own point of the log.
+_REVENUE_RENTALS = "daily_revenue_rental"
+_STOCK_REPLICAS = {"rental": "store_stock_rental", "inventory": "store_stock_inventory"}
+_OPEN_RENTALS = "open_rentals_per_copy"
+_AUDITED = "audited_request"
 
 
 def _added_up(parts: Sequence[DataFrame], *keys: str) -> DataFrame:
@@ -50,16 +54,16 @@ def _revenue_of(rentals: DataFrame, sign: int = 1) -> DataFrame:
 def track_daily_revenue(
     changes: DataFrame, source: Tables, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep rentals and revenue per day. A changed rental is taken out in its old form and put in in its new."""
+    """Keep rentals and revenue per day. A changed rental's old form is subtracted and its new one added."""
     setup = store.begin()
     if DAILY_REVENUE not in setup:
-        setup.replace("rental", source["rental"], source.path("rental"))
+        setup.replace(_REVENUE_RENTALS, source["rental"], source.path("rental"))
         setup.replace(DAILY_REVENUE, _added_up([_revenue_of(source["rental"])], "rental_day"))
         setup.publish()
 
     def step(batch: DataFrame) -> None:
         draft = store.begin()
-        rentals = advance(draft, "rental", batch)
+        rentals = advance(draft, "rental", batch, _REVENUE_RENTALS)
         parts = [draft.read(DAILY_REVENUE), _revenue_of(rentals.before, -1), _revenue_of(rentals.after)]
         draft.replace(DAILY_REVENUE, _added_up(parts, "rental_day").where("rentals > 0"))
         draft.publish()
@@ -86,33 +90,34 @@ def track_store_stock(
     """
     setup = store.begin()
     if STORE_STOCK not in setup:
-        for name in ("rental", "inventory"):
-            setup.replace(name, source[name], source.path(name))
+        for table, name in _STOCK_REPLICAS.items():
+            setup.replace(name, source[table], source.path(table))
         setup.replace(_OPEN_RENTALS, open_rentals_per_copy(source["rental"]))
         setup.replace(STORE_STOCK, _added_up([_stock_of(source["inventory"], setup.read(_OPEN_RENTALS))], "store_id"))
         setup.publish()
 
-    def step(batch: DataFrame) -> None:
-        draft = store.begin()
-        earlier = draft.read("inventory"), draft.read(_OPEN_RENTALS)
-        rentals, copies = concurrently(
-            store.spark, *(partial(advance, draft, name, batch) for name in ("rental", "inventory"))
-        )
-        closed = open_rentals_per_copy(rentals.before).withColumn("open_rentals", -F.col("open_rentals"))
-        net = materialize(closed.union(open_rentals_per_copy(rentals.after)))
-        loans = _add_to(draft, _OPEN_RENTALS, net, drop_when=F.col("open_rentals") == 0)
-        touched = copies.changes.select("inventory_id").union(loans.select("inventory_id"))
-
-        def stock(inventory: DataFrame, open_rentals: DataFrame, sign: int) -> DataFrame:
-            narrowed = (df.join(touched, "inventory_id", "left_semi") for df in (inventory, open_rentals))
-            return _stock_of(*narrowed, sign)
-
-        now = draft.read("inventory"), draft.read(_OPEN_RENTALS)
-        parts = [draft.read(STORE_STOCK), stock(*earlier, -1), stock(*now, 1)]
-        draft.replace(STORE_STOCK, _added_up(parts, "store_id").where("copies > 0"))
-        draft.publish()
+    return start(STORE_STOCK, changes, store, partial(_update_stock, store), every)
+
+
+def _update_stock(store: TableStore, batch: DataFrame) -> None:
+    """Take every copy that the batch touches out of its store's totals as it was, and put it in as it is now."""
+    draft = store.begin()
+    was = draft.read(_STOCK_REPLICAS["inventory"]), draft.read(_OPEN_RENTALS)
+    rentals, copies = concurrently(
+        store.spark, *(partial(advance, draft, table, batch, name) for table, name in _STOCK_REPLICAS.items())
+    )
+    closed = open_rentals_per_copy(rentals.before).withColumn("open_rentals", -F.col("open_rentals"))
+    net = materialize(closed.union(open_rentals_per_copy(rentals.after)))
+    loans = _add_to(draft, _OPEN_RENTALS, net, drop_when=F.col("open_rentals") == 0)
+    now = draft.read(_STOCK_REPLICAS["inventory"]), draft.read(_OPEN_RENTALS)
 
-    return start(STORE_STOCK, changes, store, step, every)
+    touched = copies.changes.select("inventory_id").union(loans.select("inventory_id"))
+    corrections = [
+        _stock_of(*(table.join(touched, "inventory_id", "left_semi") for table in state), sign)
+        for state, sign in ((was, -1), (now, 1))
+    ]
+    draft.replace(STORE_STOCK, _added_up([draft.read(STORE_STOCK), *corrections], "store_id").where("copies > 0"))
+    draft.publish()
 
 
 def track_denied_requests(
@@ -123,7 +128,6 @@ def track_denied_requests(
 
     def step(batch: DataFrame) -> None:
         draft = store.begin()
-        batch = batch.select("seq", "ts", "username", "kind")
         if _AUDITED in draft:
             batch = unseen(batch, draft.read(_AUDITED), "seq")
         audited = draft.append(_AUDITED, with_allowed(batch.distinct(), permitted))
@@ -137,7 +141,7 @@ def track_denied_requests(
             draft.replace(HOURLY_REQUESTS, counts)
         draft.publish()
 
-    return start(HOURLY_REQUESTS, requests, store, step, every)
+    return start(HOURLY_REQUESTS, requests.select("seq", "ts", "username", "kind"), store, step, every)
 
 
 def hourly_requests(store: TableStore) -> DataFrame:

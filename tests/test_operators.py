@@ -100,7 +100,7 @@ def test_periods(spark, either_size):
     data = [(key, i, start, start + rng.choice([1, 1, 2, 5, 40])) for key, i, start in starts]
     periods = small_table(spark, data, "key int, id int, start int, end int")
 
-    pieces = rows(without_overlap(periods, "key"))
+    pieces = rows(without_overlap(periods, "key", "id"))
     covered = {(key, t) for key, _, start, end in data for t in range(start, end)}
     assert sorted((key, t) for key, start, end in pieces for t in range(start, end)) == sorted(covered)
 

@@ -97,6 +97,15 @@ def test_a_rental_that_arrives_before_its_copy_counts_once_the_copy_does(spark,
     assert sorted(rows(jobs.stream_store_stock(spark, feed.data_dir, location))) == [(1, 3, 1, 2), (2, 3, 2, 1)]
 
 
+def test_streams_that_share_a_location_do_not_use_up_each_others_changes(spark, tmp_path, location):
+    feed = Feed(tmp_path, datasets.shop(), "change_log")
+    for seq, rental_id in enumerate((5, 8)):
+        feed.deliver([change(seq, "rental", "D", rental_id=rental_id)])
+        revenue = jobs.stream_daily_revenue(spark, feed.data_dir, location)
+        stock = jobs.stream_store_stock(spark, feed.data_dir, location)
+    assert revenue.where("open_rentals > 0").count() == stock.where("copies_out > 0").count() == 0
+
+
 def test_a_mart_follows_the_change_stream(spark, messy, location):
     source = Tables(spark, messy)
     follow_mart(source.stream("change_log"), source, TableStore(spark, location)).awaitTermination()
