@@ -29,10 +29,7 @@ def repeated_pairs(contents: DataFrame, basket: Sequence[str], item: str) -> Dat
     if large is not None:
         counts, large = materialize(counts), materialize(large)
         candidates = counts.select(*_PAIR).union(_pairs_of_several_large_baskets(large, basket)).distinct()
-        hits = candidates.join(large.withColumnRenamed("item", "item_a"), "item_a").join(
-            large.withColumnRenamed("item", "item_b"), [*basket, "item_b"], "left_semi"
-        )
-        both = counts.unionByName(hits.select(*_PAIR, F.lit(1).alias("baskets")))
+        both = counts.unionByName(_once_per_shared_basket(candidates, large, basket).withColumn("baskets", F.lit(1)))
         counts = both.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
     return counts.where(F.col("baskets") > 1)
 
@@ -43,6 +40,19 @@ def _listed_pairs(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
     return higher.select(F.explode(F.slice("items", 1, "lower_items")).alias("item_a"), "item_b")
 
 
+def _once_per_shared_basket(pairs: DataFrame, large: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Each pair once for every large basket with both items. Only the rarer item's baskets are gone through."""
+    baskets = lookup_table(large, ["item"], F.count("*"))
+    counted = pairs.join(baskets.toDF("item_a", "of_a"), "item_a").join(baskets.toDF("item_b", "of_b"), "item_b")
+    rarer_first = F.when(F.col("of_a") <= F.col("of_b"), F.array(*_PAIR)).otherwise(F.array(*reversed(_PAIR)))
+    return (
+        counted.withColumns({"item": rarer_first[0], "other": rarer_first[1]})
+        .join(large, "item")
+        .join(large.withColumnRenamed("item", "other"), [*basket, "other"], "left_semi")
+        .select(*_PAIR)
+    )
+
+
 def _pairs_of_several_large_baskets(large: DataFrame, basket: Sequence[str]) -> DataFrame:
     """At least every pair that shares two large baskets.
 

@@ -10,12 +10,12 @@ from rentalmart.sources.tables import Tables
 
 
 def role_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every role that each login or role holds, directly or by inheritance."""
+    """Unfold the role hierarchy: each role that a login or role ends up holding, and in how few steps."""
     return held_roles(Tables(spark, data_dir)["role_grant"])
 
 
 def audit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag every logged request as allowed or denied under the grants, inherited ones included."""
+    """Check each logged request against the caller's permissions, to find calls that should have been refused."""
     tables = Tables(spark, data_dir)
     requests = tables["desk_request"].select("seq", "username", "kind").distinct()
     return with_allowed(requests, permissions(tables["role_grant"]))

@@ -25,24 +25,30 @@ SAMPLE_FRAGMENTS = ("matrix", "m_trix", "100%", "100\\%", "'s ")
 def search_films(
     spark: SparkSession, data_dir: str, fragment: str | None = "matrix", collation: str | None = None
 ) -> DataFrame:
-    """List the films whose title contains the fragment, with their categories, sorted by title."""
+    """Find the films with `fragment` in their title, in any case, sorted by title.
+
+    A film has a row per category, or one with a null category if it has none.
+    """
     return search(Tables(spark, data_dir)["film"], fragment, collation)
 
 
 def search_films_all(spark: SparkSession, data_dir: str, collation: str | None = None) -> DataFrame:
-    """List the whole catalogue with its categories, sorted by title."""
+    """Print the catalogue: every film once per category, or once if it has none, sorted by title."""
     return search(Tables(spark, data_dir)["film"], None, collation)
 
 
 def search_films_sql(spark: SparkSession, data_dir: str, fragments: Sequence[str] = SAMPLE_FRAGMENTS) -> DataFrame:
-    """Offer the search as an SQL table function, and call it with each fragment as a bound parameter."""
+    """Register the table function `search_films(fragment)` for SQL, and query it with each of `fragments`.
+
+    Fragments are bound as parameters, so quotes in them are harmless. Add ORDER BY to sort the hits.
+    """
     register_search_function(Tables(spark, data_dir)["film"])
     query = f"SELECT * FROM {SEARCH_FUNCTION}(:fragment)"
     return labelled_union("fragment", {text: spark.sql(query, {"fragment": text}) for text in fragments})
 
 
 def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged search, which shows the ones that find nothing."""
+    """Run all logged searches against the catalogue, to see how many films each found and which came first."""
     tables = Tables(spark, data_dir)
     return answer_searches(tables.requests("search"), tables["film"])
 
@@ -54,7 +60,10 @@ def catalog_spanish_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_titles(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
-    """Find every film whose title shares enough trigrams with a searched term, to rescue misspelt searches."""
+    """Pair each searched term with the films whose titles look like it, as "did you mean" offers.
+
+    Likeness is the share of three-letter runs in common. Every pair that reaches `threshold` is returned.
+    """
     tables = Tables(spark, data_dir)
     terms = tables.requests("search").select(lower_case("fragment").alias("text")).dropna().distinct()
     films = tables["film"].select("film_id", lower_case("title").alias("text"))

@@ -13,32 +13,38 @@ from rentalmart.sources.tables import Tables
 
 
 def addresses_in_city(spark: SparkSession, data_dir: str, city_id: int = 300) -> DataFrame:
-    """Look up all addresses of one city."""
+    """List the stored addresses that lie in the city `city_id`, whether or not anyone lives there."""
     return Tables(spark, data_dir)["address"].where(F.col("city_id") == city_id)
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every customer's rentals, fees and payments in one row."""
+    """Rank the customers by the fees they ran up, next to their rentals and what they actually paid.
+
+    Customers who never rented are included, with zeros.
+    """
     return activity.lifetime_value(Tables(spark, data_dir))
 
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many customers of each first-rental month come back in later months."""
+    """Measure loyalty: group customers by the month they first rented, and count who rents in each month after."""
     return activity.cohort_retention(Tables(spark, data_dir))
 
 
 def films_rented_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of films that customers take home in the same visit."""
+    """Find films to shelve or offer together: pairs that left in the same visit at least twice, with their lift."""
     return activity.film_affinities(Tables(spark, data_dir))
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the accounts that belong to one person."""
+    """Give accounts that seem to be one person a common `group_id`, so that they can be merged or counted once.
+
+    Accounts are linked by an email, or by names and phone, directly or through other accounts.
+    """
     return account_groups(Tables(spark, data_dir))
 
 
 def staff_takings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the payments taken by each staff member per month, and rank colleagues within their store."""
+    """Add up what each staff member took at the till each month, with their rank in their store."""
     tables = Tables(spark, data_dir)
     payments = tables["payment"].dropna(subset=["payment_date"]).select("*", *date_parts("payment_date"))
     colleagues = Window.partitionBy("store_id", "year", "month").orderBy(F.desc("takings"))

@@ -28,7 +28,10 @@ def _returns_by_id(source: Tables) -> DataFrame:
 
 
 def register_rentals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Decide the rent requests: refuse busy copies, and record a rental and its payment for the rest."""
+    """Serve the rent requests, and tell each whether it got its copy.
+
+    A granted request adds an open rental and its payment. Returns are ignored, so a copy goes out once at most.
+    """
     ledger = _ledger(spark, data_dir, location)
     rentals.submit_rents(ledger, ledger.source.requests("rent"))
     outcomes = ledger.read(rentals.DESK_OUTCOMES).where(F.col("kind") == "rent")
@@ -44,7 +47,10 @@ def rental_payments(spark: SparkSession, data_dir: str, location: str | None = N
 
 
 def register_returns(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Decide the returns that name a rental id: close open rentals, and report unknown or closed ones."""
+    """Serve the returns that give a rental id, and tell each what became of it.
+
+    The first return of an open rental closes it at the request's time. Nothing is charged.
+    """
     ledger = _ledger(spark, data_dir, location)
     rentals.submit_returns(ledger, _returns_by_id(ledger.source))
     outcomes = ledger.read(rentals.DESK_OUTCOMES).where(F.col("kind") == "return")
@@ -59,14 +65,20 @@ def rentals_after_returns(spark: SparkSession, data_dir: str, location: str | No
 
 
 def process_desk_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replay the rents and returns in call order, and return each one's status and rental."""
+    """Serve rents and returns together in call order, so that a returned copy can be rented again.
+
+    The result gives each request's status, and the rental that it opened or found.
+    """
     ledger = _ledger(spark, data_dir, location)
     rentals.submit_desk_log(ledger, ledger.source["desk_request"])
     return ledger.read(rentals.DESK_OUTCOMES).select("seq", "kind", "status", "rental_id")
 
 
 def unmet_demand(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Show the films for which each store turned customers away, and so where more copies are needed."""
+    """Guide purchasing: for each film and store that had to refuse a rent, the requests against the copies held.
+
+    The desk log is served first, so a refusal counts only if the copy really was out at that moment.
+    """
     source, shelf = Tables(spark, data_dir), ["film_id", "store_id"]
     copies = source["inventory"].dropna()
     rents = source.requests("rent").select("seq", "inventory_id", "customer_id").distinct()
@@ -86,7 +98,7 @@ def unmet_demand(spark: SparkSession, data_dir: str, location: str | None = None
 
 
 def desk_to_mart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Apply the rents and returns, refresh the mart from the result, and report the effect on each store.
+    """Take the desk log all the way into a refreshed mart, and show each store's totals before and after.
 
     The ledger is kept in `<location>/ledger` and the mart in `<location>/mart`.
     """
@@ -106,7 +118,10 @@ def desk_to_mart(spark: SparkSession, data_dir: str, location: str | None = None
 
 
 def match_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stored customer behind each sign-up by store, name and email, ignoring case."""
+    """Check each sign-up against the stored accounts without changing anything.
+
+    An account matches if its store, names and email agree, in any case. The lowest matching id is given.
+    """
     source = Tables(spark, data_dir)
     requests = source.requests("onboard").select("seq", "store_id", "first_name", "last_name", "email").distinct()
     matched = signups.with_matching_accounts(requests, source)
@@ -114,7 +129,10 @@ def match_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def onboard_customers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Decide the sign-ups: return the existing account if there is one, else add an address and a customer."""
+    """Serve the sign-ups, giving each person one account per store however often they ask.
+
+    The result tells each request its status, its customer id and, for a new customer, their address id.
+    """
     ledger = _ledger(spark, data_dir, location)
     signups.submit_signups(ledger, ledger.source.requests("onboard"))
     return ledger.read(signups.SIGNUP_OUTCOMES)
@@ -132,13 +150,13 @@ def onboarded_rows(spark: SparkSession, data_dir: str, location: str | None = No
 
 
 def resolve_addresses(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Give each sign-up the stored address with the same text and city, or add it once."""
+    """Turn each sign-up's street line and city name into an address id, adding only addresses not yet known."""
     ledger = _ledger(spark, data_dir, location)
     signups.submit_addresses(ledger, ledger.source.requests("onboard"))
     return ledger.read(signups.ADDRESS_OUTCOMES)
 
 
 def suggest_cities(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
-    """Suggest the nearest known city for each sign-up whose city name matches none."""
+    """Rescue sign-ups with a misspelt city: offer the known name that takes the fewest edits, up to `max_distance`."""
     source = Tables(spark, data_dir)
     return signups.nearest_cities(source.requests("onboard"), source["city"], max_distance)

@@ -21,13 +21,19 @@ from rentalmart.sources.tables import Tables
 
 
 def rental_fee(spark: SparkSession, data_dir: str, daily_rate: int = DAILY_RATE) -> DataFrame:
-    """Price every rental by the whole days it was kept, with a one-day minimum."""
+    """Work out what each rental earns: the daily rate for every full 24 hours, and one day at least.
+
+    Every rental gets a row, also one that is open, undated or points to nothing.
+    """
     priced = [billed_days().alias("billed_days"), fee(daily_rate=daily_rate).alias("fee")]
     return Tables(spark, data_dir)["rental"].select("rental_id", *priced)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str, table: str = "rental") -> DataFrame:
-    """Give a table's rows gapless, repeatable keys from 1, in the order of their ids."""
+    """Number a table's rows 1 to n in id order, for systems that can't use ids with gaps.
+
+    The numbers are the same on every run, however the table is laid out.
+    """
     key = key_of(table)
     numbered = number_rows(Tables(spark, data_dir)[table].select(key), "surrogate_key", [key])
     return numbered.select(key, "surrogate_key")
@@ -71,9 +77,10 @@ def load_fact_rental(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def refresh_mart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Rebuild, validate and publish the whole mart, and report on each of its tables.
+    """Load all five tables anew and, if they meet their constraints, switch readers over to them.
 
-    Afterwards the session's SQL views show whichever mart is published: the new one, or else the earlier.
+    The result has a row per table, with its size, highest key and violations as read back from disk. Afterwards the
+    session's SQL views show whichever mart is published: the new one, or else the earlier.
     """
     store = TableStore(spark, location)
     load = refresh(Tables(spark, data_dir), store)
@@ -82,7 +89,11 @@ def refresh_mart(spark: SparkSession, data_dir: str, location: str | None = None
 
 
 def refresh_mart_from_changes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Bring the mart up to date with the change log and return its facts, the same as a full reload's."""
+    """Catch the mart up with the change log without reloading it, and return its facts.
+
+    A customer's move or a copy's transfer rewrites all their facts, so the outcome is that of a full refresh. A
+    mart is loaded first if the location has none.
+    """
     tables = Tables(spark, data_dir)
     load = follow_changes(tables, tables["change_log"], TableStore(spark, location))
     return load.mart.facts().select("rental_id", *ATTRIBUTES, "fee")

@@ -14,20 +14,20 @@ from rentalmart.sources.tables import Tables
 
 
 def recommend_films(spark: SparkSession, data_dir: str, before: str = "2024-07-01", count: int = 10) -> DataFrame:
-    """Learn from the rentals before a day which films to offer each customer next."""
+    """Pick `count` films for every customer that they haven't rented, from what was rented `before` a day."""
     return recommend(Tables(spark, data_dir), before, count)
 
 
 def forecast_store_rentals(spark: SparkSession, data_dir: str, start: str = "2024-12-04", days: int = 28) -> DataFrame:
-    """Forecast each store's daily rentals from a day on, for staffing and stock."""
+    """Tell each store how many rentals to expect on each of `days` days from `start`, learnt from earlier days."""
     return forecast_rentals(Tables(spark, data_dir), date.fromisoformat(start), days)
 
 
 def predict_long_rentals(spark: SparkSession, data_dir: str, start: str = "2024-07-01") -> DataFrame:
-    """Predict at checkout which of the rentals from a day on will be kept a week or more."""
+    """Give each rental from `start` on the chance that it stays out for a week, using only what checkout knows."""
     return long_rental_chances(Tables(spark, data_dir), start)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Cluster the customers by how recently, how often and how long they rent."""
+    """Sort the renting customers into `segments` groups of similar recency, frequency and length of rental."""
     return segment_customers(Tables(spark, data_dir), segments)

@@ -17,14 +17,14 @@ from rentalmart.sources.tables import Tables
 
 
 def table_scan(spark: SparkSession, data_dir: str, table: str = "rental_customer") -> DataFrame:
-    """Read a table under its declared schema, failing with the column's name if one doesn't fit."""
+    """Return a whole table with its declared columns and types. A `SchemaError` names any column that is off."""
     return Tables(spark, data_dir)[table]
 
 
 def check_not_null(
     spark: SparkSession, data_dir: str, required: Mapping[str, Sequence[str]] = rules.REQUIRED_COLUMNS
 ) -> DataFrame:
-    """Find the required values that are missing."""
+    """List each null in a `required` column, by table, column and row id."""
     tables = Tables(spark, data_dir)
     found = {name: missing_values(tables[name], columns, key_of(name)) for name, columns in required.items()}
     return labelled_union("table_name", found)
@@ -33,7 +33,7 @@ def check_not_null(
 def check_unique(
     spark: SparkSession, data_dir: str, keys: Mapping[str, Sequence[str]] = rules.NATURAL_KEYS
 ) -> DataFrame:
-    """Find the groups of rows that share a natural key."""
+    """List each value of a natural key that several rows hold, with the lowest and highest of their ids."""
     tables = Tables(spark, data_dir)
 
     def collisions(name: str) -> DataFrame:
@@ -46,7 +46,7 @@ def check_unique(
 def check_predicate(
     spark: SparkSession, data_dir: str, predicates: Mapping[str, Mapping[str, str]] = rules.PREDICATES
 ) -> DataFrame:
-    """Find the rows that break range and consistency rules."""
+    """List each row for which one of the named SQL `predicates` is false. A null passes."""
     tables = Tables(spark, data_dir)
     found = {name: broken_rules(tables[name], named, key_of(name)) for name, named in predicates.items()}
     return labelled_union("table_name", found).select("rule_name", "table_name", "row_id")
@@ -55,7 +55,7 @@ def check_predicate(
 def check_foreign_key(
     spark: SparkSession, data_dir: str, foreign_keys: Mapping[str, Mapping[str, str]] = rules.FOREIGN_KEYS
 ) -> DataFrame:
-    """Find the ids that point to no parent row."""
+    """List each foreign key value that its parent table lacks, with the number of rows that hold it."""
     tables = Tables(spark, data_dir)
 
     def dangling(child: str) -> DataFrame:
@@ -69,18 +69,21 @@ def check_foreign_key(
 
 
 def rentals_missing_from_mart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Quarantine the rentals that the fact load drops, and list each with the reason and the fee lost."""
+    """Put the rentals that yield no fact in quarantine, and return each one's first broken link and its fee."""
     dropped = rental_fates(Tables(spark, data_dir)).dropna(subset=["reason"]).drop("facts")
     quarantine = TableStore(spark, location).publish_table("quarantined_rental", dropped)
     return quarantine.select("rental_id", "reason", "fee")
 
 
 def reconcile_mart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain month by month how dropped rentals and films in several categories change the totals."""
+    """Bridge from the source's totals to the mart's for each month, so that nobody has to wonder at the gap.
+
+    Rentals without a fact are taken off, and the further facts of films in several categories are added.
+    """
     return monthly_bridge(rental_fates(Tables(spark, data_dir)))
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every rental has exactly one payment, with the same customer, staff member and time."""
+    """List the rental ids whose payments are off: none, several, for no rental, or at odds with the rental."""
     tables = Tables(spark, data_dir)
     return payment_problems(tables["rental"], tables["payment"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalmart.operators.changes import is_delete
-from rentalmart.operators.running import running_max, running_min, running_sum, with_preceding
+from rentalmart.operators.running import running_max, running_sum, with_preceding
 from rentalmart.workspace import materialize
 
 
@@ -23,14 +23,21 @@ def column_history(snapshot: DataFrame, changes: DataFrame, key: str, column: st
     state = F.when(F.col("present"), F.struct(column))
     previous = running_max(F.struct("seq", state.alias("state")))
     compared = with_preceding(states, [key], ["seq"], previous=previous)
-    turns = materialize(compared.where(~state.eqNullSafe(F.col("previous.state"))).drop("previous"))
-
-    counted = with_preceding(turns, [key], ["seq"], earlier=running_sum(F.col("present").cast("int")))
-    closed = with_preceding(counted, [key], [F.desc("seq")], next=running_min(F.struct("seq", "ts")))
-    return closed.where("present").select(
-        key,
-        (F.col("earlier") + 1).cast("int").alias("version"),
-        column,
-        F.col("ts").alias("valid_from"),
-        F.col("next.ts").alias("valid_to"),
+    turns = materialize(compared.where(~state.eqNullSafe(F.col("previous.state"))))
+
+    # A turn ends the version before it, if the row was present, and begins the next, if it is now.
+    counted = with_preceding(turns, [key], ["seq"], begun=running_sum(F.col("present").cast("int")))
+    versions = F.array(
+        F.when(F.col("previous.state").isNotNull(), F.col("begun")), F.when(F.col("present"), F.col("begun") + 1)
+    )
+    begins = F.col("version") > F.col("begun")
+    return (
+        counted.withColumn("version", F.explode(versions.cast("array<int>")))
+        .dropna(subset=["version"])
+        .groupBy(key, "version")
+        .agg(
+            F.max(F.when(begins, F.col(column))).alias(column),
+            F.max(F.when(begins, F.col("ts"))).alias("valid_from"),
+            F.max(F.when(~begins, F.col("ts"))).alias("valid_to"),
+        )
     )

@@ -27,42 +27,51 @@ def _selected(spark: SparkSession, data_dir: str, mart: str | None, where: str |
 def rentals_by_place(
     spark: SparkSession, data_dir: str, mart: str | None = None, where: str | None = None
 ) -> DataFrame:
-    """Rentals and revenue by the customer's country, city and address, with subtotals."""
+    """Show where the business comes from: totals by the customer's country, city and address.
+
+    `level` is 3 for an address, 2 for a city, 1 for a country and 0 for everything.
+    """
     return subtotals(_selected(spark, data_dir, mart, where), "country", "city", "address")
 
 
 def rentals_by_date(
     spark: SparkSession, data_dir: str, mart: str | None = None, where: str | None = None
 ) -> DataFrame:
-    """Rentals and revenue by year, month and day, with subtotals."""
+    """Show when the business comes in: totals by the year, month and day of renting.
+
+    `level` is 3 for a day, 2 for a month, 1 for a year and 0 for everything. A fee counts whole on its first day.
+    """
     return subtotals(_selected(spark, data_dir, mart, where), "year", "month", "day")
 
 
 def rentals_by_film(
     spark: SparkSession, data_dir: str, mart: str | None = None, where: str | None = None
 ) -> DataFrame:
-    """Rentals and revenue by category and title, with subtotals."""
+    """Show what is rented: totals by category and title, with namesakes merged.
+
+    `level` is 2 for a title, 1 for a category and 0 for everything.
+    """
     return subtotals(_selected(spark, data_dir, mart, where), "category", "title")
 
 
 def rentals_by_store(
     spark: SparkSession, data_dir: str, mart: str | None = None, where: str | None = None
 ) -> DataFrame:
-    """Rentals and revenue by the store that owns the copy."""
+    """Compare the stores: totals by the store that owns the rented copy."""
     return totals(_selected(spark, data_dir, mart, where).facts("store_id"), "store_id")
 
 
 def rentals_by_actor(
     spark: SparkSession, data_dir: str, mart: str | None = None, where: str | None = None
 ) -> DataFrame:
-    """Rentals and revenue by actor. There is no total, since actors share facts."""
+    """Credit every name in a cast with the rentals and fees of its films. Actors share facts, so there is no total."""
     return actor_totals(_selected(spark, data_dir, mart, where))
 
 
 def rentals_by_duration(
     spark: SparkSession, data_dir: str, mart: str | None = None, where: str | None = None
 ) -> DataFrame:
-    """Rentals and revenue by category and days billed, with open rentals apart from one-day ones."""
+    """Show how long each category is kept: totals by days billed, with open rentals apart from one-day ones."""
     days = (F.col("fee") / DAILY_RATE).cast("int").alias("billed_days")
     return totals(_selected(spark, data_dir, mart, where).facts("category"), "category", "returned", days)
 
@@ -70,7 +79,10 @@ def rentals_by_duration(
 def rentals_cube(
     spark: SparkSession, data_dir: str, mart: str | None = None, where: str | None = None
 ) -> DataFrame:
-    """Rentals and revenue for every combination of year, category, store and country."""
+    """Total all sixteen groupings of year, category, store and country, so that a dashboard only looks rows up.
+
+    A column that a row isn't grouped by is null. `distinct_rentals` counts a rental once across its categories.
+    """
     return cube(_selected(spark, data_dir, mart, where), "year", "category", "store_id", "country")
 
 
@@ -82,28 +94,31 @@ def dashboard_filtered(
     actor: str | None = "vel",
     by: Sequence[str] = ("country", "month"),
 ) -> DataFrame:
-    """Rentals and revenue under filters on any attributes and on part of an actor's name."""
+    """Total the facts that pass a dashboard's filters, grouped `by` any attributes.
+
+    `actor` is part of a name, in any case. A fact with several matching actors still counts once.
+    """
     return totals(Selection(open_star(spark, data_dir, mart), where, actor).facts(*by), *by)
 
 
 def category_by_month(
     spark: SparkSession, data_dir: str, mart: str | None = None, where: str | None = None
 ) -> DataFrame:
-    """Rentals by category against the months of each year."""
+    """Show each category's season: a row per year and category, and a column of rentals per month."""
     return trends.monthly_crosstab(_selected(spark, data_dir, mart, where), "category")
 
 
 def category_share_by_country(
     spark: SparkSession, data_dir: str, mart: str | None = None, where: str | None = None
 ) -> DataFrame:
-    """Which categories each country favours, compared with the whole chain."""
+    """Show national tastes: each category's share of a country's revenue, and its lift over the chain's."""
     return shares(_selected(spark, data_dir, mart, where), "country", "category")
 
 
 def top_actors_by_year(
     spark: SparkSession, data_dir: str, mart: str | None = None, where: str | None = None, count: int = 10
 ) -> DataFrame:
-    """The actors whose films earned most in each year."""
+    """List each year's `count` best-earning actors. Equal revenues are ordered by name."""
     earnings = actor_totals(_selected(spark, data_dir, mart, where), "year")
     return top(earnings, ["year"], [F.desc("revenue"), "actor"], count)
 
@@ -111,7 +126,7 @@ def top_actors_by_year(
 def top_films_by_store(
     spark: SparkSession, data_dir: str, mart: str | None = None, where: str | None = None, count: int = 5
 ) -> DataFrame:
-    """Each store's most rented titles per year, counting a rental once whatever its categories."""
+    """List each store's `count` most rented titles of each year, counting a rental once whatever its categories."""
     shelf = ["store_id", "year", "title"]
     listed = totals(_selected(spark, data_dir, mart, where).facts(*shelf).where("is_primary"), *shelf)
     return top(listed, ["store_id", "year"], [F.desc("rentals"), F.desc("revenue"), "title"], count)
@@ -120,22 +135,28 @@ def top_films_by_store(
 def store_monthly_growth(
     spark: SparkSession, data_dir: str, mart: str | None = None, where: str | None = None
 ) -> DataFrame:
-    """Each store's monthly revenue against the month before and the year before."""
+    """Follow every store's revenue month by month, next to last month's, last year's and the year to date.
+
+    Months without trade have a row too, so that the comparisons are always with the right month.
+    """
     return trends.store_growth(_selected(spark, data_dir, mart, where))
 
 
 def daily_revenue_trend(
     spark: SparkSession, data_dir: str, mart: str | None = None, where: str | None = None
 ) -> DataFrame:
-    """Daily revenue with moving and running totals, including the idle days that the date dimension lacks."""
+    """Smooth the daily revenue into 7-day, 28-day and running totals, on a calendar that includes idle days."""
     return trends.daily_trend(_selected(spark, data_dir, mart, where))
 
 
 def approx_customers_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers by store and month, with subtotals that plain sums can't give."""
+    """Estimate how many different customers each store served per month, per year and ever, to about 1%.
+
+    Customers overlap between months and stores, so the coarser levels are estimated too, not added up.
+    """
     return estimates.distinct_customers(Tables(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated typical and extreme rental durations per category."""
+    """Estimate the median, 90th and 99th percentile of the seconds for which each category's films are kept."""
     return estimates.duration_quantiles(Tables(spark, data_dir))

@@ -12,7 +12,7 @@ from rentalmart.sources.tables import Tables
 
 
 def copy_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every copy whether it can be rented now."""
+    """Mark every copy as available or out, with its number of open rentals; more than one is a booking error."""
     tables = Tables(spark, data_dir)
     return copies.availability(tables["inventory"], tables["rental"])
 
@@ -24,7 +24,7 @@ def available_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def film_stock_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many copies of each film every store holds, and which one to hand out next."""
+    """Answer "do you have it in?": each store's copies of each film, those available, and the first to hand out."""
     tables = Tables(spark, data_dir)
     stock = (
         copies.availability(tables["inventory"].dropna(), tables["rental"])
@@ -41,22 +41,28 @@ def film_stock_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copies_out_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many of each store's copies were out at the start of every day."""
+    """Chart each store's load: its copies, and those rented out at midnight, for every day of the history."""
     return copies.daily_stock(Tables(spark, data_dir))
 
 
 def copy_utilization(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """Measure how much of a year each copy spent rented out, to find idle and overworked stock."""
+    """Give every copy the share of `year` that it was out, to decide what to sell off and what to buy more of.
+
+    Time under overlapping rentals counts once.
+    """
     return copies.utilization(Tables(spark, data_dir), year)
 
 
 def double_booked_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the rentals that held the same copy at the same time, which the counter should have refused."""
+    """List each two rentals that had one copy at once, with the time they overlap. Such pairs are booking errors."""
     return copies.double_bookings(Tables(spark, data_dir)["rental"])
 
 
 def open_rental_aging(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01") -> DataFrame:
-    """List the unreturned rentals with their age, and the fee beyond the single day that the mart books."""
+    """Draw up the reminder list: rentals still out at `as_of`, with the customer's email and the fee run up.
+
+    The mart books an open rental as one day; `unbilled_fee` is the rest.
+    """
     tables, now = Tables(spark, data_dir), wall_clock(as_of)
     days_out = whole_days(F.col("rental_date"), now)
     accrued = F.greatest(days_out, F.lit(1)).cast("long") * DAILY_RATE

@@ -2,7 +2,7 @@
 
 Each reads a table's files as a stream, takes in all that have arrived, and returns the published result.
 Run again on the same `location`, it resumes with the files added since. `files_per_batch` cuts a backlog
-into several micro-batches. To run without end, call the functions they use with `every`.
+into several micro-batches. With `every`, such as "1 minute", it keeps running until it is stopped.
 """
 
 from __future__ import annotations
@@ -24,13 +24,20 @@ from rentalmart.streaming.tables import follow_replica, load_facts, serve_desk,
 
 
 def stream_changes(
-    spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep replicas of payment, staff and inventory current from the change feed, and return their rows."""
+    """Copy payment, staff and inventory once, then merge their changes in as they arrive.
+
+    The result is every row of the three replicas, with the seq of its last change.
+    """
     source, replica = Tables(spark, data_dir), Replica(TableStore(spark, location))
     names = ["payment", "staff", "inventory"]
     replica.extend(source, names)
-    follow_replica(source.stream("change_log", files_per_batch), replica).awaitTermination()
+    follow_replica(source.stream("change_log", files_per_batch), replica, every).awaitTermination()
 
     version = replica.store.current()
     rows = {name: version.read(name, "last_seq").withColumn("row_id", F.col(key_of(name))) for name in names}
@@ -41,55 +48,79 @@ def stream_changes(
 
 
 def stream_rental_desk(
-    spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Run the rental desk on the request stream, keeping rentals and payments in step."""
+    """Serve rents and returns as they arrive, publishing outcomes, rentals and payments together."""
     ledger = Ledger(Tables(spark, data_dir), TableStore(spark, location))
-    serve_desk(ledger.source.stream("desk_request", files_per_batch), ledger).awaitTermination()
+    serve_desk(ledger.source.stream("desk_request", files_per_batch), ledger, every).awaitTermination()
     return ledger.read(DESK_OUTCOMES).select("seq", "kind", "status", "rental_id")
 
 
 def stream_onboard_customers(
-    spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Sign customers up from the request stream, never twice for a retried or replayed request."""
+    """Serve sign-ups as they arrive. A request that is sent again keeps its first answer."""
     ledger = Ledger(Tables(spark, data_dir), TableStore(spark, location))
-    serve_signups(ledger.source.stream("desk_request", files_per_batch), ledger).awaitTermination()
+    serve_signups(ledger.source.stream("desk_request", files_per_batch), ledger, every).awaitTermination()
     return ledger.read(SIGNUP_OUTCOMES)
 
 
 def stream_fact_load(
-    spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Load facts as rentals arrive, extending the date dimension on the way."""
+    """Grow the mart from a stream of rentals. A new day gets the next date key, and earlier keys stay."""
     source, store = Tables(spark, data_dir), TableStore(spark, location)
-    load_facts(source.stream("rental", files_per_batch), source, store).awaitTermination()
+    load_facts(source.stream("rental", files_per_batch), source, store, every).awaitTermination()
     return Mart(store.current()).facts().select("rental_id", *ATTRIBUTES, "date_key", "fee")
 
 
 def stream_daily_revenue(
-    spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep daily totals live, correcting them when rentals are returned, redated or deleted."""
+    """Publish rentals, open rentals and revenue per day, and revise past days as their rentals change."""
     source, store = Tables(spark, data_dir), TableStore(spark, location)
-    totals.track_daily_revenue(source.stream("change_log", files_per_batch), source, store).awaitTermination()
+    totals.track_daily_revenue(source.stream("change_log", files_per_batch), source, store, every).awaitTermination()
     return store.current().read(totals.DAILY_REVENUE)
 
 
 def stream_store_stock(
-    spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep each store's count of available copies live while both rentals and inventory change."""
+    """Publish each store's copies, out and available, following rentals, returns and transfers in the feed."""
     source, store = Tables(spark, data_dir), TableStore(spark, location)
-    totals.track_store_stock(source.stream("change_log", files_per_batch), source, store).awaitTermination()
+    totals.track_store_stock(source.stream("change_log", files_per_batch), source, store, every).awaitTermination()
     return store.current().read(totals.STORE_STOCK)
 
 
 def stream_denied_requests(
-    spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Watch the request stream for logins that act beyond their grants, hour by hour."""
+    """Count each login's requests per hour as they arrive, and return the hours with any that weren't permitted."""
     source, store = Tables(spark, data_dir), TableStore(spark, location)
     requests = source.stream("desk_request", files_per_batch)
-    totals.track_denied_requests(requests, source["role_grant"], store).awaitTermination()
+    totals.track_denied_requests(requests, source["role_grant"], store, every).awaitTermination()
     return totals.hourly_requests(store).where("denied > 0")
