@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalmart.workspace import materialize
+from rentalmart.workspace import checkpoint
 
 GROUP_LIMIT_SETTING = "spark.rentalmart.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 50_000
 
+_MOST_KEYS_TO_BROADCAST = 200_000
+
 
 def group_limit(spark: SparkSession) -> int:
     """The most rows of one key that an operator hands to one task. It never changes a result."""
@@ -32,18 +34,21 @@ def split_crowded(
     Keys must not be null. `df` is evaluated more than once.
     """
     most = group_limit(df.sparkSession)
-    crowded = df.groupBy(*keys).count().where(F.col("count") > min(most, limit or most)).drop("count")
-    if crowded.isEmpty():
+    crowded = checkpoint(df.groupBy(*keys).count().where(F.col("count") > min(most, limit or most)).drop("count"))
+    count = crowded.count()
+    if count == 0:
         return df, None
-    crowded = materialize(crowded)
-    return df.join(crowded, list(keys), "left_anti"), df.join(crowded, list(keys), "left_semi")
+    if count <= _MOST_KEYS_TO_BROADCAST:
+        crowded = F.broadcast(crowded)
+    return reshuffled(df.join(crowded, list(keys), "left_anti"), keys), df.join(crowded, list(keys), "left_semi")
 
 
 def reshuffled(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows that were grouped by `keys`, ready to be joined to rows among which a key may be hot.
+    """The same rows, with Spark made to forget that they are partitioned by `keys`.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and Spark
-    doesn't shuffle rows again that it knows to be in place. Passing the keys through an expression hides that.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing after it
+    relies on its partitioning. So this goes after a grouping that feeds such a join, or after such a join that
+    feeds a grouping.
     """
     return df.withColumns({key: F.coalesce(key, key) for key in keys})
 
