@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +73,7 @@ def payment_problems(rental: DataFrame, payment: DataFrame) -> DataFrame:
         total_amount().alias("paid"),
         *(F.max(theirs).alias(f"paid_{ours}") for ours, theirs in twins.items()),
     )
-    agrees = F.struct(*twins) == F.struct(*(F.col(f"paid_{ours}").alias(ours) for ours in twins))
+    agrees = reduce(and_, (F.col(ours).eqNullSafe(F.col(f"paid_{ours}")) for ours in twins))
     problem = (
         F.when(F.col("is_rental").isNull(), "no_rental")
         .when(F.col("payments").isNull(), "unpaid")

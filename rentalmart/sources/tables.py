@@ -19,8 +19,8 @@ _checked_at: dict[str, int] = {}
 class Tables:
     """Tables by name, each under its declared schema: `tables["rental"]`.
 
-    A table is a Parquet file or a folder of them. `frames` stand in for the stored tables of their
-    names, which is how data from a catalog, a replica or a ledger gets into the same jobs.
+    A table is a Parquet file, or a folder of files with one schema. `frames` stand in for the stored tables
+    of their names, which is how data from a catalog, a replica or a ledger gets into the same jobs.
     """
 
     def __init__(

@@ -67,6 +67,19 @@ def test_recommendations_beat_the_most_popular_films(spark, large_sample):
     assert hits > 1.2 * baseline
 
 
+def test_a_hit_of_the_whole_chain_is_offered_beside_the_customers_own_shelf(spark, tmp_path):
+    hit, shelf = 99, range(1, 21)
+    rented = [(1, 1), *((2, film) for film in shelf), *((customer, hit) for customer in range(3, 40))]
+    tables = {
+        "film": [{"film_id": n, "title": "", "categories": ["Caper" if n == hit else "Noir"]} for n in (*shelf, hit)],
+        "inventory": datasets.records("inventory", *((film, film, 1) for film in shelf), (hit, hit, 2)),
+        "rental_customer": [{"customer_id": n} for n in range(40)],
+        "rental": datasets.records("rental", *((n, at("2024-01-01"), f, c) for n, (c, f) in enumerate(rented))),
+    }
+    offers = offers_by_customer(jobs.recommend_films(spark, write_tables(tmp_path, tables)))
+    assert [film for _, film, _ in offers[1]] == [hit, *range(2, 11)]
+
+
 def test_the_forecast_beats_each_stores_mean_and_knows_the_closing_day(spark, large_sample):
     forecast = jobs.forecast_store_rentals(spark, large_sample)
     means = defaultdict(float, ask_duckdb(large_sample, sql.MEAN_DAILY_RENTALS)[1])
@@ -84,6 +97,18 @@ def test_every_store_and_day_gets_a_usable_forecast(spark, request, data):
     assert all(0 <= row.forecast < 100 for row in forecast.collect())
 
 
+def test_a_freak_day_barely_moves_the_forecast(spark, sample, tmp_path):
+    backlog = """
+        FROM rental UNION ALL
+        SELECT * REPLACE (-rental_id AS rental_id, TIMESTAMP '2023-12-12' AS rental_date) FROM rental
+    """
+    usual, disturbed = (
+        sum(row.forecast for row in jobs.forecast_store_rentals(spark, data_dir).collect())
+        for data_dir in (sample, with_other_rentals(sample, tmp_path, backlog))
+    )
+    assert disturbed == pytest.approx(usual, rel=0.1)
+
+
 @pytest.mark.parametrize("start", ["2005-05-25", "2005-06-03"])
 def test_a_few_days_of_history_give_a_modest_forecast(spark, shop, start):
     assert all(0 <= row.forecast <= 3 for row in jobs.forecast_store_rentals(spark, shop, start).collect())
