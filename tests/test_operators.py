@@ -23,6 +23,7 @@ from rentalmart.operators.running import running_count, running_max, running_min
 from rentalmart.operators.skew import explode_range
 from rentalmart.operators.text_joins import edit_distance_join, like_join, trigram_join
 from rentalmart.operators.turns import NEVER, take_turns
+from rentalmart.sources.files import java_class
 from tests.helpers import bag, rows
 
 few_examples = settings(
@@ -51,6 +52,18 @@ def test_rows_are_numbered_without_an_order_across_empty_partitions(spark):
     assert sorted(numbers) == list(range(1, 38)) and len(set(ids)) == 37
 
 
+@pytest.mark.parametrize("order", [["ticket"], []])
+def test_numbers_stay_the_same_when_shuffle_outputs_are_lost(spark, as_if_large, order):
+    # Every evaluation of this table gives other tickets.
+    tickets = spark.range(0, 200, numPartitions=4).selectExpr("reflect('java.util.UUID', 'randomUUID') AS ticket")
+    numbered = number_rows(tickets.repartition("ticket"), "n", order)
+    first_reading = bag(numbered)
+    environment = java_class(spark, "org.apache.spark.SparkEnv").get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(numbered.select("*")) == first_reading
+    assert sorted(n for n, _ in first_reading) == list(range(1, 201))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals(spark, either_size, keys):
     rng = random.Random(2)
