@@ -57,21 +57,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute `df` now and read it back from Parquet.
 
     Unlike a checkpoint, the result has a known size, so Spark can choose how to join it, and its
-    columns can be read separately.
+    columns can be read separately. A `lasting` table outlives any `short_lived_tables` block.
     """
     folder = scratch_folder(df.sparkSession, "table")
     df.write.parquet(folder)
-    _short_lived.get([]).append(folder)
+    if not lasting:
+        _short_lived.get([]).append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(files.literal(folder))
 
 
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the folders that `materialize` creates within the block when it ends, so a stream leaves none behind."""
+    """Remove the folders that `materialize` creates within the block when it ends, so a job leaves none behind."""
     made: list[str] = []
     token = _short_lived.set(made)
     try:
