@@ -44,7 +44,7 @@ class Margin:
     def weight(self, value: Column, tokens: Column) -> Column:
         """The unnormalised share of a value that has so many tokens."""
         if self.weights is None:
-            return F.pow(tokens, self.power)
+            return F.pow(F.greatest(tokens, F.lit(1)), self.power)
         named = {name: float(weight) for name, weight in self.weights.items() if name is not None}
         listed = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())))
         return F.when(value.isNull(), float(self.weights.get(None, 0))).otherwise(F.zeroifnull(listed[value]))
