@@ -132,7 +132,7 @@ def _verified(nodes: DataFrame, hashing: SignHashing, block_rows: int) -> DataFr
     nodes = store(nodes.withColumn("codes", codes("vector")))
     members = nodes.select("node", "scope", F.posexplode("codes").alias("table", "code"))
     members = members.select("node", "table", F.xxhash64("scope", "table", "code").alias("bucket"))
-    buckets = lookup_table(members, ["bucket"], F.count("*").alias("size")).where("size > 1")
+    buckets = store(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = never_broadcast(members).join(buckets, "bucket")
     members = never_broadcast(members).join(nodes.select("node", "copies", "vector"), "node")
     blocks = F.ceil(F.col("size") / block_rows)
