@@ -80,17 +80,16 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_sample(docs: DataFrame, fraction: float = 0.6, power: float = 0.7) -> DataFrame:
-    """A `fraction` of the words, with the shares of topics, languages and sources flattened by `power`."""
+    """A `fraction` of the tokens, with the shares of topics, languages and sources flattened by `power`."""
     margins = [mixing.Margin(dimension, power=power) for dimension in (topic_of(F.col("text")), "lang", "source")]
-    return mixing.mix(docs, margins, mixing.word_count(F.col("text")), fraction)
+    return mixing.mix(docs, margins, mixing.estimated_tokens(F.col("text")), fraction)
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of `balanced_sample`, with their cells, their words and the probability that they were drawn with."""
-    text = F.col("text")
-    return balanced_sample(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "source", "lang", topic_of(text).alias("topic"), mixing.word_count(text).alias("n_tokens"), "probability"
-    )
+    """The documents of `balanced_sample`, with their cell, their tokens and the probability that they had."""
+    topic, tokens = topic_of(F.col("text")), mixing.estimated_tokens(F.col("text"))
+    drawn = balanced_sample(read_table(spark, data_dir, "documents"))
+    return drawn.select("doc_id", "source", "lang", topic.alias("topic"), tokens.alias("n_tokens"), "probability")
 
 
 def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

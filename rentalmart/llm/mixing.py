@@ -50,9 +50,9 @@ class Margin:
         return F.when(value.isNull(), float(self.weights.get(None, 0))).otherwise(F.zeroifnull(listed[value]))
 
 
-def word_count(text: Column) -> Column:
-    """A stand-in for tokens ahead of tokenizing: the words between ASCII white space, and 0 for a null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")))
+def estimated_tokens(text: Column) -> Column:
+    """The usual estimate ahead of tokenizing: a token for every four bytes begun, and none for a null."""
+    return F.zeroifnull(F.ceil(F.octet_length(text) / 4))
 
 
 def calibrate(

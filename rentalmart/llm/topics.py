@@ -28,5 +28,5 @@ def topic_of(text: Column, cues: Mapping[str, Sequence[str]] = CUES) -> Column:
     topics = [GENERAL, *cues]
     found = [reduce(add, (text.contains(cue).cast("int") for cue in cues[topic])) for topic in cues]
     # One number holds both the count and the topic, so that the text is searched only once for each cue.
-    best = F.greatest(F.lit(0), F.lit(0), *(count * len(topics) - place for place, count in enumerate(found, start=1)))
+    best = F.greatest(F.lit(0), *(count * len(topics) - place for place, count in enumerate(found, start=1)))
     return F.lit(topics)[F.pmod(-best, F.lit(len(topics)))]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentalmart.llm import jobs
-from rentalmart.llm.mixing import Margin, calibrate, mix, word_count
+from rentalmart.llm.mixing import Margin, calibrate, estimated_tokens, mix
 from rentalmart.llm.topics import topic_of
 from rentalmart.operators.frames import small_table
 from tests.helpers import bag, rows
@@ -56,9 +56,9 @@ def test_of_contradicting_margins_the_last_prevails(spark):
 
 
 def test_the_sample_has_the_target_shares(spark):
-    docs = spark.range(30_000).selectExpr("id doc_id", "repeat('w ', int(id % 9)) text", "least(id % 10, 2) source")
-    drawn = mix(docs, [Margin("source", power=0)], word_count(F.col("text")), fraction=0.24)
-    totals = dict(rows(drawn.groupBy("source").agg(F.sum(word_count(F.col("text"))))))
+    docs = spark.range(30_000).selectExpr("id doc_id", "repeat('four', int(id % 9)) text", "least(id % 10, 2) source")
+    drawn = mix(docs, [Margin("source", power=0)], estimated_tokens(F.col("text")), fraction=0.24)
+    totals = dict(rows(drawn.groupBy("source").agg(F.sum(estimated_tokens(F.col("text"))))))
     assert totals == pytest.approx({source: 9600 for source in range(3)}, rel=0.06)
     assert "Python" not in drawn._jdf.queryExecution().executedPlan().toString()
 
