@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 _WORD_CHARACTERS = r"\p{L}\p{Nd}"
 
+# The small letters, such as ı, ſ and ς, that share their capital with another one, and those others.
+_VARIANTS = "".join(
+    letter
+    for letter in map(chr, range(0x2000))
+    if letter == letter.lower() and len(letter.upper()) == 1 and letter.upper().lower() != letter
+)
+_USUAL_FORMS = "".join(letter.upper().lower() for letter in _VARIANTS)
+
 
 def lower_case(text: Column | str) -> Column:
     """Lower-case letter by letter.
@@ -18,13 +26,13 @@ def lower_case(text: Column | str) -> Column:
 
 
 def fold_case(text: Column | str) -> Column:
-    """A form in which texts are equal if they differ only in case. Accents and spaces still count."""
-    return F.replace(lower_case(text), F.lit("ς"), F.lit("σ"))
+    """A form in which texts are equal if they are in capitals, letter by letter. Accents and spaces still count."""
+    return F.translate(lower_case(text), _VARIANTS, _USUAL_FORMS)
 
 
 def fold_case_sql(expression: str) -> str:
     """`fold_case` as SQL text, for the bodies of SQL functions."""
-    return f"replace(lower(replace({expression}, 'İ', 'i')), 'ς', 'σ')"
+    return f"translate(lower(replace({expression}, 'İ', 'i')), '{_VARIANTS}', '{_USUAL_FORMS}')"
 
 
 def capitalize_words(text: Column | str) -> Column:

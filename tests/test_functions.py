@@ -1,6 +1,7 @@
 """The column expressions, on the values where Spark's look-alike functions differ."""
 
 import re
+import sys
 from datetime import date
 
 import pytest
@@ -10,7 +11,9 @@ from rentalmart.functions.patterns import literal_runs, search_pattern
 from rentalmart.functions.pricing import billed_days, fee
 from rentalmart.functions.text import capitalize_words, fold_case, fold_case_sql, grams, lower_case
 from rentalmart.functions.times import hour_start, microseconds, next_midnight, wall_clock
+from rentalmart.operators.frames import small_table
 from tests.datasets import at
+from tests.helpers import rows
 
 
 def value_of(spark, column):
@@ -40,13 +43,22 @@ def test_long_texts_are_handled_whole(spark):
     assert value_of(spark, literal_runs(search_pattern(F.lit(text)))) == [text.lower().replace("\\", "")]
 
 
-@pytest.mark.parametrize(("upper", "lower"), [("ÁÑÜ", "áñü"), ("ЖЭЛ", "жэл"), ("ΟΔΟΣ", "οδος"), ("İZ", "iz")])
+@pytest.mark.parametrize(
+    ("upper", "lower"),
+    [("ÁÑÜ", "áñü"), ("ЖЭЛ", "жэл"), ("ΟΔΟΣ", "οδος"), ("İZ", "iz"), ("IŞIL", "Işıl"), ("SΜ", "ſµ")],
+)
 def test_folding_ignores_case_and_keeps_length(spark, upper, lower):
     folded = value_of(spark, fold_case(F.lit(upper)))
     assert folded == value_of(spark, fold_case(F.lit(lower))) == value_of(spark, F.expr(fold_case_sql(f"'{upper}'")))
     assert len(folded) == len(upper)
 
 
+def test_storing_a_letter_in_another_case_never_changes_how_it_folds(spark):
+    letters = [(letter,) for letter in map(chr, range(sys.maxunicode + 1)) if letter.lower() != letter.upper()]
+    forms = (fold_case(capitalize_words("letter")), fold_case(lower_case("letter")), F.expr(fold_case_sql("letter")))
+    assert rows(small_table(spark, letters, "letter string").where(F.array(*forms) != F.array_repeat(fold_case("letter"), 3))) == []
+
+
 def test_folding_keeps_accents_and_spaces(spark):
     assert value_of(spark, lower_case(F.lit(" Á a "))) == " á a "
 
