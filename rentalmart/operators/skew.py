@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalmart.workspace import checkpoint
+from rentalmart.workspace import checkpoint, materialize
 
 GROUP_LIMIT_SETTING = "spark.rentalmart.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 50_000
@@ -72,6 +72,33 @@ def never_broadcast(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key with more pairs than the group limit is cut into a grid of cells of that size.
+
+    Adaptive execution splits a join by the size of its input, so it misses a key that has few rows but many pairs.
+    Both sides are evaluated twice.
+    """
+    counts = [lookup_table(df, [key], F.count("*").alias(name)) for df, name in ((left, "_left"), (right, "_right"))]
+    rows = F.col("_left").cast("double"), F.col("_right").cast("double")
+    cells = F.ceil(rows[0] * rows[1] / group_limit(left.sparkSession))
+    across = F.least(F.ceil(F.sqrt(cells * rows[0] / rows[1])), cells)
+    crowded = counts[0].join(counts[1], key).where(cells > 1)
+    grids = materialize(crowded.select(key, across.alias("_lefts"), F.ceil(cells / across).alias("_rights")))
+    if grids.isEmpty():
+        return never_broadcast(left).join(right, key)
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        sized = df.join(grids, key, "left").fillna({"_lefts": 1, "_rights": 1})
+        sized = sized.withColumn(own, F.pmod(F.xxhash64(*df.columns), f"{own}s"))
+        repeated = sized.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        # A stated number of partitions keeps Spark from merging them again.
+        return repeated.drop("_lefts", "_rights").repartition(shuffle_partitions(df.sparkSession), *cell)
+
+    cell = [key, "_left", "_right"]
+    joined = never_broadcast(dealt(left, "_left", "_right")).join(dealt(right, "_right", "_left"), cell)
+    return joined.drop("_left", "_right")
+
+
 def explode_range(df: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every integer from `first` to `last`, dealing long ranges out to many tasks."""
     step = group_limit(df.sparkSession)

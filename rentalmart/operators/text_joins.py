@@ -15,15 +15,18 @@ from rentalmart.functions.bits import single_bit
 from rentalmart.functions.patterns import literal_runs
 from rentalmart.functions.text import grams
 from rentalmart.operators.frames import labelled_union
-from rentalmart.operators.skew import lookup_table, never_broadcast, spread
+from rentalmart.operators.skew import grid_join, lookup_table, spread
 from rentalmart.workspace import materialize
 
-# A pattern is looked up by a piece of the longest of these lengths that fits between its wildcards.
+# Each stretch between a pattern's wildcards is cut into pieces of the longest of these lengths that fits it.
 _PIECE_LENGTHS = (16, 8, 4, 2, 1)
 
 # The 64-bit words of the bitmap into which a text's trigrams are hashed.
 _BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 
+# Trigrams are paired within classes. A text has at least this many to share for each of its classes.
+_SHARED_PER_CLASS = 8
+
 
 def like_join(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     """Each row of `texts` with each `pattern` that its `text` fits.
@@ -31,8 +34,15 @@ def like_join(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     A pattern is tested only on the texts that contain its rarest piece. It needs a literal character for
     that: patterns made of wildcards alone find nothing here.
     """
-    patterns = spread(patterns, "pattern").select("pattern", literal_runs("pattern").alias("runs"))
-    pieces = materialize(patterns.select("pattern", F.explode(_longest_pieces(F.col("runs"))).alias("piece")))
+    fits = F.coalesce(F.contains("text", "plain"), F.like("text", "pattern"))
+    return like_candidates(patterns, texts).where(fits).select("pattern", *texts.columns)
+
+
+def like_candidates(patterns: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs that `like_join` tests."""
+    runs = spread(patterns, "pattern").select("pattern", F.explode(literal_runs("pattern")).alias("run"))
+    longest = F.coalesce(*(F.when(F.length("run") >= length, grams("run", length)) for length in _PIECE_LENGTHS))
+    pieces = materialize(runs.select("pattern", F.explode_outer(longest).alias("piece")))
 
     every_piece = F.concat(*(grams("text", length) for length in _PIECE_LENGTHS))
     postings = spread(texts, "text").withColumn("piece", F.explode_outer(every_piece))
@@ -40,52 +50,31 @@ def like_join(patterns: DataFrame, texts: DataFrame) -> DataFrame:
 
     # LIKE compiles a regular expression for every row, and most patterns are a plain '%text%'.
     plain = F.nullif(F.regexp_extract("pattern", r"\A%([^%_\\]+)%\z", 1), F.lit("")).alias("plain")
-    counted = pieces.join(lookup_table(postings, ["piece"], F.count("*").alias("texts")), "piece")
-    rarest = materialize(counted.groupBy("pattern").agg(F.min_by("piece", "texts").alias("piece"), plain))
-    fits = F.coalesce(F.contains("text", "plain"), F.like("text", "pattern"))
-    return postings.join(rarest, "piece").where(fits).select("pattern", *texts.columns)
-
-
-def _longest_pieces(runs: Column) -> Column:
-    def pieces(length: int) -> Column:
-        found = F.flatten(F.transform(runs, lambda run: grams(run, length)))
-        return F.when(F.exists(runs, lambda run: F.length(run) >= length), F.array_distinct(found))
-
-    return F.coalesce(*map(pieces, _PIECE_LENGTHS))
+    counted = pieces.join(lookup_table(postings, ["piece"], F.count("*").alias("texts")), "piece", "left")
+    rarest = counted.groupBy("pattern").agg(F.min_by("piece", F.zeroifnull("texts")).alias("piece"), plain)
+    return grid_join(postings, materialize(rarest), "piece")
 
 
 def trigram_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """One (left, right, similarity) for each two `text` values whose trigram sets are similar enough.
 
-    Similarity is the trigrams shared divided by those in either. With each text's trigrams ordered from
-    rare to common, two similar texts must share one of their first few, and early enough for the rest to
-    make up the overlap (Xiao, Wang, Lin and Yu, WWW 2008). Every bit in which their bitmaps differ stands for
-    a trigram that they don't share, which rules out nearly all other pairs within the join itself (Sandes,
-    Teodoro and Melo, Information Systems 2020).
+    Similarity is the trigrams shared divided by those in either. Of the `trigram_candidates`, only those are
+    compared whose key comes early enough for the rest to make up the overlap (Xiao, Wang, Lin and Yu, WWW 2008).
+    Every bit in which their bitmaps differ stands for a trigram that they don't share, which rules out nearly all
+    other pairs within the join itself (Sandes, Teodoro and Melo, Information Systems 2020).
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    # Comparing whole numbers keeps the pairs that lie exactly on the threshold.
-    part, whole = Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
+    part, whole = _as_ratio(threshold)
     sizes = F.col("sizes")
 
     def is_enough(shared: Column) -> Column:
         return shared.cast("long") * (part + whole) >= sizes * part
 
-    texts = labelled_union("side", {"left": left.select("text"), "right": right.select("text")})
-    prefixes = materialize(_rarest_trigrams_first(texts).where(F.col("rest") * whole >= F.col("size") * part))
-
-    def side(name: str) -> DataFrame:
-        own = [F.col(column).alias(f"{name}_{column}") for column in ("size", "rest", *_BITMAP)]
-        return never_broadcast(prefixes.where(F.col("side") == name).select("gram", F.col("text").alias(name), *own))
-
     unshared = sum(F.bit_count(F.col(f"left_{word}").bitwiseXOR(F.col(f"right_{word}"))) for word in _BITMAP)
     shared = F.size(F.array_intersect(grams("left", 3), grams("right", 3)))
     return (
-        side("left")
-        .join(side("right"), "gram")
+        trigram_candidates(left, right, threshold)
         .withColumn("sizes", F.col("left_size") + F.col("right_size"))
-        .where(is_enough(F.least("left_rest", "right_rest", F.shiftright(sizes - unshared, 1))))
+        .where(is_enough(F.least("left_most", "right_most", F.shiftright(sizes - unshared, 1))))
         .groupBy("left", "right")
         .agg(F.max(sizes).alias("sizes"))
         .where(is_enough(shared))
@@ -93,22 +82,64 @@ def trigram_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     )
 
 
+def trigram_candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of texts that share a key, which is two of their rarest trigrams (Wang et al., SIGMOD 2016).
+
+    Trigrams are ordered from rare to common and dealt into n classes. Of the first n + 1 that two similar texts share,
+    two are of one class, and all lie within a short prefix of both. Longer texts have more classes, so their keys grow
+    only with their length. Each side also has its `size`, its bitmap, and the `most` that it can share by this key.
+    """
+    part, whole = _as_ratio(threshold)
+    size, classes, is_left = F.col("size"), F.col("classes"), F.col("side") == "left"
+
+    def band(shared: Column) -> Column:
+        """The power of four that gives the classes of a right text which must share so many trigrams."""
+        return F.shiftright(F.length(F.bin(F.floor(shared / _SHARED_PER_CLASS))) - 1, 1)
+
+    needed = F.ceil(size * part / whole)
+    bands = F.when(is_left, F.sequence(band(needed * part / whole), band(size))).otherwise(F.array(band(needed)))
+    sets = _rarest_trigrams_first(labelled_union("side", {"left": left.select("text"), "right": right.select("text")}))
+    banded = sets.withColumn("band", F.explode(bands)).withColumn("classes", F.pow(4.0, "band").cast("int"))
+    # An empty trigram ends every list, so that texts which need share only one have two in common.
+    prefix = F.slice(F.array_append("ordered", ""), 1, (size - needed + 1 + classes).cast("int"))
+    members = F.filter(prefix, lambda gram: F.pmod(F.hash(gram), classes) == F.col("class"))
+    keys = materialize(
+        banded.withColumn("class", F.explode(F.sequence(F.lit(0), classes - 1)))
+        .withColumn("members", members)
+        .select("*", F.posexplode_outer("members").alias("place", "later"))
+        .withColumn("most", classes + size + 1 - F.array_position(F.array_append("ordered", ""), F.col("later")))
+        .withColumn("earlier", F.explode(F.slice("members", 1, F.col("place"))))
+        .select("side", F.xxhash64("classes", "earlier", "later").alias("key"), "text", "size", "most", *_BITMAP)
+    )
+
+    def side(name: str) -> DataFrame:
+        own = [F.col(column).alias(f"{name}_{column}") for column in ("size", "most", *_BITMAP)]
+        return keys.where(F.col("side") == name).select("key", F.col("text").alias(name), *own)
+
+    return grid_join(side("left"), side("right"), "key")
+
+
+def _as_ratio(threshold: float) -> tuple[int, int]:
+    """Comparing whole numbers keeps the pairs that lie exactly on the threshold."""
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
+
+
 def _rarest_trigrams_first(texts: DataFrame) -> DataFrame:
-    """Each `gram` of each text, with the `size` and bitmap of its set and the `rest` from this one on."""
+    """Each text with its `ordered` trigrams, and the `size` and bitmap of their set."""
     tokens = spread(texts, "text").withColumn("gram", F.explode_outer(grams("text", 3)))
     frequencies = materialize(tokens.groupBy("gram").count())
     bit, word_number = single_bit(F.hash("gram")), F.pmod(F.shiftright(F.hash("gram"), 6), len(_BITMAP))
-    sets = (
+    return (
         tokens.join(frequencies, "gram")
         .groupBy(*texts.columns)
         .agg(
             F.count("*").alias("size"),
-            F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("ordered"),
+            F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("ordered"),
             *(F.bit_or(F.when(word_number == n, bit).otherwise(0)).alias(word) for n, word in enumerate(_BITMAP)),
         )
     )
-    placed = sets.select("*", F.posexplode("ordered.gram").alias("skipped", "gram"))
-    return placed.withColumn("rest", F.col("size") - F.col("skipped")).drop("ordered", "skipped")
 
 
 def edit_distance_join(left: DataFrame, right: DataFrame, limit: int) -> DataFrame:
