@@ -6,19 +6,17 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 class Link(NamedTuple):
-    """Rows to join `on` a key, and the stored tables that they are made from, which bound their size."""
+    """Rows to join `on` a key."""
 
     on: str | list[str]
     rows: DataFrame
-    made_from: Sequence[DataFrame]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table's files, all columns counted, are within the session's limit for broadcasts."""
+    """Whether Spark's estimate of a table, all columns counted, is within the session's limit for broadcasts."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
@@ -26,13 +24,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 def join_chain(rows: DataFrame, links: Sequence[Link], how: str = "inner") -> DataFrame:
     """Join `rows` to the first link, and on to each further link by a key that an earlier link brings.
 
-    If every link is small enough to broadcast, the rows pass through them without a shuffle. Otherwise the
-    links are joined to each other first, and the rows are shuffled once rather than once per link. Spark can't
-    make this choice itself without table statistics.
+    If Spark will broadcast every link, the rows pass through them without a shuffle. Otherwise the links are
+    joined to each other first, and the rows are shuffled once rather than once per link. Only the order is
+    chosen here, which Spark can't do without table statistics; no broadcast is forced.
     """
-    if all(fits_broadcast(table) for link in links for table in link.made_from):
+    if all(fits_broadcast(link.rows) for link in links):
         for link in links:
-            rows = rows.join(F.broadcast(link.rows), link.on, how)
+            rows = rows.join(link.rows, link.on, how)
         return rows
 
     resolved = links[0].rows

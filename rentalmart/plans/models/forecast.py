@@ -1,30 +1,32 @@
 """Each store's daily rentals for the weeks ahead.
 
-One store's days are too noisy to show a season. So a Poisson regression learns the weekday, the season and
-the trend from the whole chain's daily totals, and each store gets its recent share of that forecast.
+One store's days are too noisy to show a season. So a Poisson regression learns the weekday, the season, the trend
+and a holiday term for every date of the year from the whole chain's daily totals, and each store gets its share of
+that forecast. All history counts, recent days more. Spark does the counting; the fit sees one number per day.
 """
 
 from __future__ import annotations
 
-import math
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalmart.functions.times import wall_clock
 from rentalmart.sources.tables import Tables
-from rentalmart.workspace import checkpoint, materialize
+from rentalmart.workspace import materialize
 
 _YEAR = 365.25
-_YEARS_LEARNT_FROM = 5
+_HALF_LIFE_DAYS = 1.5 * _YEAR
 _SEASONAL_WAVES = 3
-_DAYS_FOR_STORE_SHARE = 364
+_DATES = 12 * 31
 
-# A date with no rentals in any year counts as a closing day once this many would have been usual.
-_RENTALS_MISSED_WHEN_CLOSED = 20
+# Ridge penalties for the level, the weekdays, the season and the trend. Short histories leave these effects near zero.
+_PENALTIES = np.array([0.01] + [4.0] * 7 + [25.0] * (2 * _SEASONAL_WAVES) + [25.0])
+_HOLIDAY_PENALTY = 0.4
+# The degrees of freedom of the loss. The fewer, the less a freak day counts.
+_TAIL = 4.0
 
 
 def forecast_rentals(tables: Tables, start: date, days: int) -> DataFrame:
@@ -33,17 +35,17 @@ def forecast_rentals(tables: Tables, start: date, days: int) -> DataFrame:
     offset = F.datediff(F.col("rental_date").cast("date"), F.lit(start)).alias("offset")
     rentals = tables["rental"].where(in_reach).join(tables["inventory"].dropna(subset=["store_id"]), "inventory_id")
     counts = materialize(rentals.groupBy("store_id", offset).agg(F.count("*").alias("rentals")))
-    history = counts.where(F.col("offset").between(-_YEARS_LEARNT_FROM * _YEAR, -1))
+    history = counts.where(F.col("offset") < 0)
 
-    recent = history.where(F.col("offset") >= -_DAYS_FOR_STORE_SHARE)
-    shares = recent.groupBy("store_id").agg(F.sum("rentals").alias("own"))
-    share = F.zeroifnull(F.col("own") / recent.agg(F.sum("rentals")).scalar())
-    chain = F.lit(_chain_forecast(history, start, days))
+    weighted = F.sum(F.col("rentals") * F.pow(2.0, F.col("offset") / _HALF_LIFE_DAYS))
+    shares = history.groupBy("store_id").agg(weighted.alias("own"))
+    share = F.zeroifnull(F.try_divide("own", history.agg(weighted).scalar()))
+    chain = _chain_forecast(dict(history.groupBy("offset").sum("rentals").collect()), start, days)
     return (
         tables.stores()
         .join(shares, "store_id", "left")
         .withColumn("share", share)
-        .select("store_id", "share", F.posexplode(chain).alias("offset", "chain"))
+        .select("store_id", "share", F.posexplode(F.lit(chain)).alias("offset", "chain"))
         .join(counts, ["store_id", "offset"], "left")
         .select(
             "store_id",
@@ -54,41 +56,54 @@ def forecast_rentals(tables: Tables, start: date, days: int) -> DataFrame:
     )
 
 
-def _chain_forecast(history: DataFrame, start: date, days: int) -> list[float]:
-    """The whole chain's expected rentals on each day from `start`, from which offsets count."""
-    daily = history.groupBy("offset").agg(F.sum("rentals").alias("rentals"))
-    first, total, busy_day = daily.agg(F.min("offset"), F.sum("rentals"), F.percentile("rentals", 0.95)).first()
-    if first is None:
+def _chain_forecast(totals: dict[int, int], start: date, days: int) -> list[float]:
+    """The whole chain's expected rentals on each day from `start`, given its totals by days from `start`."""
+    if not totals:
         return [0.0] * days
-
-    calendar = (
-        history.sparkSession.range(first, days, numPartitions=1)
-        .select(F.col("id").cast("int").alias("offset"))
-        .join(daily, "offset", "left")
-        .withColumn("day", F.date_add(F.lit(start), "offset"))
-        # A freak day, such as one on which a backlog was keyed in, must not bend its weekday and season.
-        .withColumn("rentals", F.least(F.zeroifnull("rentals"), F.lit(2 * busy_day)))
-    )
-    is_past = F.col("offset") < 0
-    same_date = Window.partitionBy(F.month("day"), F.dayofmonth("day"))
-    years_seen, never_rented = F.count_if(is_past).over(same_date), F.max("rentals").over(same_date) == 0
-    closed = never_rented & (years_seen > 1) & (years_seen * (total / -first) >= _RENTALS_MISSED_WHEN_CLOSED)
-    described = checkpoint(_with_features(calendar.withColumn("closed", closed), years=-first / _YEAR))
-
-    regression = GeneralizedLinearRegression(family="poisson", labelCol="rentals", regParam=1e-4, tol=1e-3)
-    model = regression.fit(described.where(is_past & ~F.col("closed")))
-    ahead = model.transform(described.where(~is_past))
-    expected = ahead.select("offset", F.when(F.col("closed"), 0.0).otherwise(F.col("prediction")))
-    return [rentals for _, rentals in sorted(expected.collect())]
-
-
-def _with_features(calendar: DataFrame, years: float) -> DataFrame:
-    """A season shows only after one whole year, and a trend can be told from it only after two."""
-    features = {f"weekday_{n}": (F.weekday("day") == n).cast("double") for n in range(1, 7)}
-    if years >= 1:
-        for wave in range(1, _SEASONAL_WAVES + 1):
-            angle = F.col("offset") * (2 * math.pi * wave / _YEAR)
-            features |= {f"sine_{wave}": F.sin(angle), f"cosine_{wave}": F.cos(angle)}
-    if years >= 2:
-        features["trend"] = F.col("offset") / _YEAR
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(calendar.withColumns(features))
+    past = np.arange(min(totals), 0)
+    rentals = np.array([totals.get(offset, 0) for offset in past.tolist()], float)
+    effects, holidays = _fit(*_calendar(start, past), rentals, recency=2 ** (past / _HALF_LIFE_DAYS))
+    features, dates = _calendar(start, np.arange(days))
+    return np.exp(features @ effects + holidays[dates]).tolist()
+
+
+def _calendar(start: date, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features of days, in the order of `_PENALTIES`, and a number for their date within the year."""
+    day = np.datetime64(start) + offsets
+    month = day.astype("datetime64[M]")
+    weekdays = (offsets[:, None] + start.weekday()) % 7 == np.arange(7)
+    angles = np.outer(offsets, np.arange(1, _SEASONAL_WAVES + 1)) * (2 * np.pi / _YEAR)
+    features = np.column_stack([np.ones(len(day)), weekdays, np.sin(angles), np.cos(angles), offsets / _YEAR])
+    return features, month.astype(int) % 12 * 31 + (day - month).astype(int)
+
+
+def _fit(
+    features: np.ndarray, dates: np.ndarray, rentals: np.ndarray, recency: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The effects of the features and of the dates, by reweighted least squares under a Student-t loss.
+
+    A day weighs less the further it deviates, so one on which a backlog was keyed in doesn't bend its weekday or season.
+    """
+    effects, holidays = np.zeros(features.shape[1]), np.zeros(_DATES)
+    effects[0] = np.average(np.log(rentals + 0.1), weights=recency)
+    for _ in range(200):
+        logs = np.clip(features @ effects + holidays[dates], -50, 50)
+        expected = np.exp(logs)
+        deviance = 2 * (rentals * (np.log(np.maximum(rentals, 1)) - logs) - rentals + expected)
+        # For pure Poisson counts, the median deviance is that of a chi-squared variable.
+        dispersion = max(np.quantile(deviance, 0.5, weights=recency, method="inverted_cdf") / 0.455, 1)
+        weights = recency * (_TAIL + 1) / (_TAIL * dispersion + deviance)
+        pull, stiffness = weights * (rentals - expected), weights * expected
+
+        # No day has two dates, so the holiday terms can be eliminated from the Newton step.
+        own = np.bincount(dates, stiffness, _DATES) + _HOLIDAY_PENALTY
+        own_pull = np.bincount(dates, pull, _DATES) - _HOLIDAY_PENALTY * holidays
+        shared = np.stack([np.bincount(dates, stiffness * feature, _DATES) for feature in features.T])
+        curvature = (features.T * stiffness) @ features + np.diag(_PENALTIES) - (shared / own) @ shared.T
+        step = np.linalg.solve(curvature, features.T @ pull - _PENALTIES * effects - shared @ (own_pull / own))
+        own_step = (own_pull - step @ shared) / own
+        longest = max(np.abs(step).max(), np.abs(own_step).max())
+        effects, holidays = effects + step / max(longest, 1), holidays + own_step / max(longest, 1)
+        if longest < 1e-6:
+            break
+    return effects, holidays

@@ -1,6 +1,6 @@
 """The chance, at checkout, that a rental will be kept a week or more.
 
-The features are the log-odds of a long rental for the customer, the film's first category and the weekday.
+The features are the log-odds of a long rental for the customer, the film's categories and the weekday.
 A logistic regression weighs them. It is fitted on counts per combination of features, so it iterates over
 a table whose size doesn't depend on the number of rentals.
 """
@@ -21,7 +21,7 @@ from rentalmart.workspace import checkpoint, materialize
 
 LONG_RENTAL_DAYS = 7
 
-_TRAITS = ["customer_id", "category", "weekday"]
+_TRAITS = ["customer_id", "categories", "weekday"]
 
 # A trait's record starts with this many rentals at the overall rate, so that a few rentals prove little.
 _PRIOR_RENTALS = 3.0
@@ -51,9 +51,8 @@ def long_rental_chances(tables: Tables, start: str) -> DataFrame:
 
 
 def _described(tables: Tables) -> DataFrame:
-    inventory, film = tables["inventory"], tables["film"]
-    categories = film.select("film_id", F.get(distinct_categories(), 0).alias("category"))
-    links = [Link("inventory_id", inventory, [inventory]), Link("film_id", categories, [film])]
+    categories = tables["film"].select("film_id", F.sort_array(distinct_categories()).alias("categories"))
+    links = [Link("inventory_id", tables["inventory"]), Link("film_id", categories)]
     return join_chain(tables["rental"], links, "left").withColumns({
         "weekday": F.weekday("rental_date"),
         "kept_long": whole_days(F.col("rental_date"), F.col("return_date")) >= LONG_RENTAL_DAYS,
@@ -65,9 +64,17 @@ def _record(prefix: str = "") -> list[Column]:
 
 
 def _with_records(rentals: DataFrame, history: DataFrame) -> DataFrame:
-    """Add how many past rentals shared each trait, and how many of those were long."""
+    """Add how many past rentals shared each trait, and how many of those were long.
+
+    A film's record is the mean of those of all its categories.
+    """
+    listed = lookup_table(history, ["categories"], *_record()).withColumn("category", F.explode("categories"))
+    single = lookup_table(listed, ["category"], F.sum("_rentals").alias("rentals"), F.sum("_long").alias("long"))
+    means = [F.avg(figure).alias(f"categories_{figure}") for figure in ("rentals", "long")]
+    pooled = lookup_table(listed.join(single, "category"), ["categories"], *means)
     for trait in _TRAITS:
-        rentals = rentals.join(lookup_table(history, [trait], *_record(trait)), trait, "left")
+        records = pooled if trait == "categories" else lookup_table(history, [trait], *_record(trait))
+        rentals = rentals.join(records, trait, "left")
     return rentals
 
 

@@ -2,12 +2,12 @@
 
 Customers mostly rent from one store and one category. A shelf is a set of rentals: those of one store and
 category, of one store, or of the whole chain. A film's score on a shelf is the chance that the customer goes
-to that shelf times the film's share of it. Offers come from the customer's favourite shelf of each kind.
+to that shelf times the film's share of it. Its score for the customer is its best on any shelf that they went to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalmart.functions.times import wall_clock
@@ -27,12 +27,12 @@ def recommend(tables: Tables, before: str, count: int) -> DataFrame:
     history = materialize(_history(tables, before))
     shelved = history.select("customer_id", "film_id", F.inline(_shelves()))
     popularity = materialize(shelved.groupBy("shelf", "film_id").count())
-    ranking = with_preceding(popularity, ["shelf"], [F.desc("count"), "film_id"], rank=running_count())
+    ranking = materialize(with_preceding(popularity, ["shelf"], [F.desc("count"), "film_id"], rank=running_count()))
 
-    looks = explode_range(_favourite_shelves(shelved, popularity, count), F.lit(0), F.col("depth") - 1, "rank")
+    looks = explode_range(_promising_shelves(shelved, ranking, count), F.lit(0), F.col("depth") - 1, "rank")
     offers = looks.join(ranking, ["shelf", "rank"]).withColumn("score", F.col("weight") * F.col("count"))
     scored = (
-        union_all([offers, history.withColumn("seen", F.lit(True))])
+        union_all([offers.where("score >= floor"), history.withColumn("seen", F.lit(True))])
         .groupBy("customer_id", "film_id")
         .agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
     )
@@ -63,22 +63,25 @@ def _shelves() -> Column:
     return F.concat(F.array(shelf(_CHAIN), shelf(_STORE, "store_id")), narrow)
 
 
-def _favourite_shelves(shelved: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+def _promising_shelves(shelved: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     """Each customer's shelves, with the `weight` of one rental in a score and the `depth` to look to.
 
-    A customer who rented n films finds `count` new ones among any n + `count`. So the narrowest shelf that has
-    that many, or else the chain's, is looked at that deep, and of the others only the very best films are.
+    A customer who rented n films finds `count` new ones among any n + `count`. So no film further down a shelf can be
+    offered, and the score at that depth is a `floor` for all offers, which rules out the shelves that can't reach it.
     """
-    sizes = lookup_table(popularity, ["shelf"], F.count("*").alias("films"), F.sum("count").alias("rentals"))
-    visits = shelved.groupBy("customer_id", "kind", "shelf").count()
-    favourites = top(visits, ["customer_id", "kind"], [F.desc("count"), "shelf"], 1).join(sizes, "shelf")
-
-    three_shelves = Window.partitionBy("customer_id")
-    kind, needed = F.col("kind"), F.col("rented") + count
-    deep_kind = F.max(F.when(F.col("films") >= needed, kind).otherwise(_CHAIN)).over(three_shelves)
-    return favourites.withColumn("rented", F.max("count").over(three_shelves)).select(
-        "customer_id",
-        "shelf",
-        (F.col("count") / F.col("rented") / F.col("rentals")).alias("weight"),
-        F.least(F.when(kind == deep_kind, needed).otherwise(count), "films").alias("depth"),
+    figures = F.count("*").alias("films"), F.sum("count").alias("rentals"), F.max("count").alias("most")
+    visits = materialize(shelved.groupBy("customer_id", "kind", "shelf").agg(F.count("*").alias("visits")))
+    rented = visits.where(F.col("kind") == _CHAIN).select("customer_id", F.col("visits").alias("rented"))
+    weight = F.col("visits") / F.col("rented") / F.col("rentals")
+    shelves = materialize(
+        visits.join(rented, "customer_id")
+        .join(lookup_table(ranking, ["shelf"], *figures), "shelf")
+        .withColumns({"weight": weight, "rank": F.col("rented") + (count - 1)})
+        .join(ranking.drop("film_id"), ["shelf", "rank"], "left")
+    )
+    floor = F.zeroifnull(F.max(F.col("weight") * F.col("count"))).alias("floor")
+    return (
+        shelves.join(lookup_table(shelves, ["customer_id"], floor), "customer_id")
+        .where("weight * most >= floor")
+        .select("customer_id", "shelf", "weight", "floor", F.least(F.col("rank") + 1, "films").alias("depth"))
     )

@@ -8,6 +8,12 @@ FROM rental JOIN rental_customer USING (customer_id) JOIN inventory USING (inven
 WHERE rental_date IS NOT NULL
 """
 
+FILMS_RENTED_BY_STORE = """
+SELECT DISTINCT customer_id, film_id, inventory.store_id, categories
+FROM rental JOIN rental_customer USING (customer_id) JOIN inventory USING (inventory_id) JOIN film USING (film_id)
+WHERE rental_date < '2024-07-01'
+"""
+
 ACTUAL_DAILY_RENTALS = """
 SELECT store_id, forecast_day, count(rental_id) AS actual
 FROM (SELECT DISTINCT store_id, DATE '2024-12-04' + CAST(unnest(range(28)) AS INTEGER) AS forecast_day FROM staff)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rentalmart.functions.pricing import fee, total_amount
 from rentalmart.functions.times import date_parts
-from rentalmart.operators.joins import join_chain
+from rentalmart.operators.joins import Link, join_chain
 from rentalmart.operators.skew import lookup_table
 from rentalmart.plans.mart.dimensions import distinct_categories
 from rentalmart.plans.mart.facts import copy_links, credited_listings, home_links
@@ -33,7 +33,7 @@ def rental_fates(tables: Tables) -> DataFrame:
     )
     stores = _marked(tables.stores(), "has_store", "store_id")
     cities = _marked(tables["city"], "has_city", "city_id")
-    addresses = _marked(tables["address"], "has_address", "address_id", "city_id").join(cities, "city_id", "left")
+    addresses = _marked(tables["address"], "has_address", "address_id", "city_id")
 
     reason = F.when(F.col("rental_date").isNull(), "no_date")
     for link in ("copy", "film", "store", "customer", "address", "city"):
@@ -43,7 +43,7 @@ def rental_fates(tables: Tables) -> DataFrame:
     rental = tables["rental"]
     return (
         rental.transform(join_chain, copy_links(tables, stores, films), "left")
-        .transform(join_chain, home_links(tables, addresses), "left")
+        .transform(join_chain, [*home_links(tables, addresses), Link("city_id", cities)], "left")
         .withColumns({"reason": reason, "fee": fee()})
         .select(*rental.columns, "reason", "fee", F.nvl2("reason", F.lit(0), "credited").alias("facts"))
     )

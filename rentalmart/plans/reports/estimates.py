@@ -40,7 +40,7 @@ def duration_quantiles(tables: Tables, percents: tuple[int, ...] = (50, 90, 99))
     returned = tables["rental"].where(F.col("return_date") >= F.col("rental_date"))
     kept = returned.select("inventory_id", (F.col("return_date") - F.col("rental_date")).cast("long").alias("seconds"))
     inventory, film = tables["inventory"], tables["film"]
-    links = [Link("inventory_id", inventory, [inventory]), Link("film_id", film_listings(film), [film])]
+    links = [Link("inventory_id", inventory), Link("film_id", film_listings(film))]
     quantiles = F.percentile_approx("seconds", [percent / 100 for percent in percents], round(1 / _RANK_ERROR))
     return (
         join_chain(kept, links)
