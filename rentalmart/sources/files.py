@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -26,6 +27,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(resolved).toString()
 
 
+def from_uri(spark: SparkSession, uri: str) -> str:
+    """The path of a file that Spark names by its percent-encoded URI, in the form of `absolute`."""
+    return absolute(spark, unquote(uri))
+
+
 def literal(path: str) -> str:
     """The glob pattern that matches just this path. Spark takes paths as patterns when it reads, but not to write."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
@@ -39,6 +45,18 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(resolved).getModificationTime()
 
 
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file or folder to an unused path, and tell whether there was one."""
+    system, origin = resolve(spark, source)
+    if not system.exists(origin):
+        return False
+    _, destination = resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"{source} couldn't be moved to {target}")
+    return True
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     system, resolved = resolve(spark, pattern)

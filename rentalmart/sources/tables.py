@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalmart.operators.skew import lookup_table
 from rentalmart.sources import files
-from rentalmart.sources.schemas import SCHEMAS, check_schema
+from rentalmart.sources.footers import check_files
+from rentalmart.sources.schemas import SCHEMAS
 
-# Reading a file's schema takes a Spark job, so a path is checked again only after it has changed.
+# Reading a file's schema takes a Spark job, so a table of one file is checked again only after it has changed.
 _checked_at: dict[str, int] = {}
 
+# The column in which a stream's rows tell which file they come from.
+_ORIGIN = "_origin"
+
 
 class Tables:
     """Tables by name, each under its declared schema: `tables["rental"]`.
 
-    A table is a Parquet file, or a folder of files with one schema. `frames` stand in for the stored tables
+    A table is a Parquet file, or a folder of files that each fit it. `frames` stand in for the stored tables
     of their names, which is how data from a catalog, a replica or a ledger gets into the same jobs.
     """
 
@@ -35,8 +38,7 @@ class Tables:
         if name in self._given:
             return self._given[name]
         if name not in self._opened:
-            self._check(name)
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(files.literal(self.path(name)))
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def path(self, name: str) -> str | None:
@@ -58,25 +60,39 @@ class Tables:
         return self["desk_request"].where(F.col("kind") == kind)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that it has now and gains later, oldest first."""
-        self._check(name)
+        """The table as a stream of the files that it has now and gains later, oldest first.
+
+        Each micro-batch must pass through `checked_arrivals`.
+        """
+        files.modified_at(self.spark, self._stored_path(name))
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Written as a glob, the path may be a single file as well as a folder.
-        return reader.parquet(f"{files.literal(self.folder)}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{files.literal(self.folder)}/{{{name}.parquet}}")
+        return rows.withColumn(_ORIGIN, F.array(F.lit(name), F.lit(self.path(name)), "_metadata.file_path"))
 
-    def _check(self, name: str) -> None:
+    def _stored_path(self, name: str) -> str:
         path = self.path(name)
         if path is None or name not in SCHEMAS:
             raise KeyError(f"No stored table is named {name}")
+        return path
+
+    def _open(self, name: str) -> DataFrame:
+        path = self._stored_path(name)
         modified = files.modified_at(self.spark, path)
-        if _checked_at.get(path) == modified:
-            return
-        try:
-            check_schema(name, self.spark.read.parquet(files.literal(path)).schema)
-            _checked_at[path] = modified
-        except AnalysisException as error:
-            # A folder without files is an empty table, as a stream's is before its first delivery.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(files.literal(path))
+        if _checked_at.get(path) != modified:
+            uris = rows.inputFiles()
+            check_files(self.spark, name, path, uris)
+            if len(uris) == 1 and files.from_uri(self.spark, uris[0]) == files.absolute(self.spark, path):
+                _checked_at[path] = modified
+        return rows
+
+
+def checked_arrivals(batch: DataFrame) -> DataFrame:
+    """The rows of a micro-batch. If it comes from `Tables.stream`, all its files are checked first."""
+    if _ORIGIN in batch.columns and (origins := [row[0] for row in batch.select(_ORIGIN).distinct().collect()]):
+        table, folder, _ = origins[0]
+        check_files(batch.sparkSession, table, folder, [uri for *_, uri in origins])
+    return batch.drop(_ORIGIN)

@@ -2,7 +2,7 @@
 
 After a stop, Spark may hand over the last micro-batch again. Every step here publishes all its tables at
 once and recognises rows that it has taken in before by their seq or id, so each row takes effect exactly
-once. Nothing is kept in Spark's state store and there is no watermark, so no row is ever too late.
+once. Nothing is kept in Spark's state store and there is no watermark, so no row is ever dropped.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rentalmart.sources.store import TableStore
+from rentalmart.sources.tables import checked_arrivals
 from rentalmart.workspace import short_lived_tables
 
 
@@ -26,7 +27,7 @@ def start(
 
     def run_batch(batch: DataFrame, _batch_id: int) -> None:
         with short_lived_tables(store.spark):
-            step(batch)
+            step(checked_arrivals(batch))
 
     writer = stream.writeStream.foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
