@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentalmart.operators.numbering import top
 
-UPDATE, DELETE = "U", "D"
+INSERT, UPDATE, DELETE = "I", "U", "D"
 
 
 def is_delete() -> Column:
@@ -34,14 +34,10 @@ def merge_changes(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str])
     return overlay(snapshot, latest_changes(changes, keys), keys)
 
 
-def overlay(snapshot: DataFrame, latest: DataFrame, keys: Sequence[str], seq_column: str | None = None) -> DataFrame:
-    """The snapshot after at most one change per key.
-
-    With `seq_column`, each row also tells the seq of the change it comes from, null if it is unchanged.
-    """
+def overlay(snapshot: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The snapshot after at most one change per key."""
     kept = snapshot.join(latest, list(keys), "left_anti").select(*snapshot.columns)
-    origin = [F.col("seq").alias(seq_column)] if seq_column else []
-    return kept.unionByName(latest.where(~is_delete()).select(*snapshot.columns, *origin), allowMissingColumns=True)
+    return kept.unionByName(latest.where(~is_delete()).select(*snapshot.columns))
 
 
 def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:

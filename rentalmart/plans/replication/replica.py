@@ -13,6 +13,7 @@ from rentalmart.functions.times import wall_clock
 from rentalmart.operators.comparison import compare_copies
 from rentalmart.operators.frames import small_table, union_all
 from rentalmart.plans.replication.feed import FED_TABLES, table_changes
+from rentalmart.sources.schemas import key_of
 from rentalmart.sources.store import Draft, TableStore, Version
 from rentalmart.sources.tables import Tables
 from rentalmart.workspace import concurrently
@@ -41,7 +42,9 @@ class Replica:
             return name, *compare_copies(source[name], draft.read(name))
 
         report = concurrently(self.spark, *(partial(copy_table, name) for name in names))
-        if not any(differing for *_, differing in report):
+        if faulty := [name for name, *_, differing in report if differing]:
+            draft.refuse(f"the copies of {', '.join(faulty)} differ from their sources")
+        else:
             draft.publish()
         columns = "table_name string, source_rows bigint, replica_rows bigint, differing_rows bigint"
         return small_table(self.spark, report, columns)
@@ -52,7 +55,7 @@ class Replica:
         added = [name for name in names if name not in draft]
         if not added:
             return
-        concurrently(self.spark, *(partial(draft.replace, name, source[name]) for name in added))
+        concurrently(self.spark, *(partial(draft.replace, name, source[name], None, key_of(name)) for name in added))
         if _APPLIED_BEFORE in draft.properties:
             self._merge(draft, added, source["change_log"])
         draft.publish()

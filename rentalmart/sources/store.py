@@ -7,6 +7,9 @@ folders make up each table. Readers follow the newest manifest::
     <location>/<table>/<random name>/part-*.parquet
     <location>/_versions/000000000042.json
 
+Changes by key are written on their own and merged in on reading, until there are too many for that to be cheap.
+Then the files that hold their keys are rewritten with the changes built in.
+
 Nothing is ever deleted: a reader keeps the version it opened, and a job that stops leaves only folders
 that no manifest names.
 """
@@ -14,28 +17,39 @@ that no manifest names.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rentalmart.operators.changes import DELETE, UPDATE, latest_changes, overlay
+from rentalmart.operators.changes import DELETE, UPDATE, latest_changes, newer_changes, overlay
 from rentalmart.operators.frames import empty_table, union_all
+from rentalmart.operators.joins import fits_broadcast
+from rentalmart.operators.key_ranges import having_keys, key_ranges
 from rentalmart.sources import files
 from rentalmart.sources.schemas import BIGINT, TEXT, columns
 from rentalmart.workspace import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 # A stream adds a folder per batch. This many folders of one generation are rewritten as one of the
 # next, so both the folders to read and the rewrites of a row grow with the logarithm of the batches.
 FOLDERS_PER_GENERATION = 16
 
-# Folders with their generation. A table's first rows have none: they may be huge, and are never rewritten.
+# Folders with their generation. A table's first rows have none: they may be huge, and are never combined.
 Folders = dict[str, int | None]
 
+# A row that a change was built into keeps that change's seq and op. So does a deleted one, which stays as a marker.
+BUILT_IN = {"_seq": "seq", "_op": "op"}
+
+# Sorted tables are written in small pages, as a page is the least that a lookup by key has to read.
+_ROWS_PER_PAGE = 1024
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another job published to the location after this one began."""
@@ -43,13 +57,18 @@ class ConcurrentPublishError(RuntimeError):
 
 @dataclass
 class TableEntry:
-    """What a manifest says about one table. A table that takes changes is keyed by its first column."""
+    """What a manifest says about one table. A table that takes changes is keyed by its first column.
+
+    `retired` lists, by folder, the files of `rows` that have been rewritten elsewhere.
+    """
 
     schema_json: dict[str, Any]
     rows: Folders = field(default_factory=dict)
     changes: Folders = field(default_factory=dict)
     partition_by: str | None = None
-    settled_seq: int | None = None
+    sort_by: str | None = None
+    compacted: bool = False
+    retired: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
@@ -68,7 +87,10 @@ class Version:
         self.spark = store.spark
         self.number: int = manifest.get("number", 0)
         self.properties: dict[str, Any] = manifest.get("properties", {})
-        self.tables = {name: TableEntry(**entry) for name, entry in manifest.get("tables", {}).items()}
+        self.tables = {
+            name: TableEntry(**{known.name: entry[known.name] for known in fields(TableEntry) if known.name in entry})
+            for name, entry in manifest.get("tables", {}).items()
+        }
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -79,16 +101,35 @@ class Version:
             raise FileNotFoundError(f"There is no table {name} at {self.store.location}")
         table = self.tables[name]
         rows = self._rows_in(table, table.rows)
-        return overlay(rows, self.changes(name), table.key, seq_column) if table.changes or seq_column else rows
+        if table.compacted:
+            rows = rows.where(~F.col("_op").eqNullSafe(DELETE))
+        origin = (F.col("_seq") if table.compacted else F.lit(None).cast(BIGINT)).alias(seq_column or "")
+        rows = rows.select(*table.schema.names, *([origin] if seq_column else []))
+        if not table.changes:
+            return rows
+        pending = self._changes_in(table, table.changes)
+        return overlay(rows, pending.withColumn(seq_column, F.col("seq")) if seq_column else pending, table.key)
 
     def changes(self, name: str) -> DataFrame:
         """The last change of each key that changed since the table was written whole, deletes included."""
-        return self._changes_in(self.tables[name], self.tables[name].changes)
+        table = self.tables[name]
+        pending = self._changes_in(table, table.changes)
+        return latest_changes(pending.unionByName(self._built_in(table)), table.key) if table.compacted else pending
+
+    def _built_in(self, table: TableEntry) -> DataFrame:
+        return self._rows_in(table, table.rows).where(F.col("_seq").isNotNull()).withColumnsRenamed(BUILT_IN)
+
+    def _rows_in(self, table: TableEntry, folders: Iterable[str], *extra: Column) -> DataFrame:
+        schema = StructType([*table.schema, *columns(_seq=BIGINT, _op=TEXT)]) if table.compacted else table.schema
+
+        def read(*paths: str) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*map(files.literal, paths))
+            if retired := [file for path in paths for file in table.retired.get(path, ())]:
+                rows = rows.where(~F.col("_metadata.file_path").isin(retired))
+            return rows.select(*schema.names, *extra)
 
-    def _rows_in(self, table: TableEntry, folders: Iterable[str]) -> DataFrame:
-        reader, paths = self.spark.read.schema(table.schema), map(files.literal, folders)
         # Spark discovers partitions under only one folder at a time.
-        return union_all(map(reader.parquet, paths)) if table.partition_by else reader.parquet(*paths)
+        return union_all(map(read, folders)) if table.partition_by else read(*folders)
 
     def _changes_in(self, table: TableEntry, folders: Iterable[str]) -> DataFrame:
         schema, paths = StructType([*columns(seq=BIGINT, op=TEXT), *table.schema]), list(map(files.literal, folders))
@@ -105,25 +146,28 @@ class Draft(Version):
         """An unused path for files that belong to `name`."""
         return f"{self.store.location}/{name}/{uuid.uuid4().hex}"
 
-    def replace(self, name: str, rows: DataFrame, stored_at: str | None = None) -> None:
-        """Write a table whole, in place of any earlier contents.
+    def replace(self, name: str, rows: DataFrame, stored_at: str | None = None, sort_by: str | None = None) -> None:
+        """Write a table whole, in place of any earlier contents, with every file sorted by `sort_by`.
 
         Rows that are already `stored_at` a Parquet path that will never change aren't copied.
         """
-        folder = files.absolute(self.spark, stored_at) if stored_at else self._write(name, rows)
-        self.tables[name] = TableEntry(rows.schema.jsonValue(), {folder: None})
+        table = TableEntry(rows.schema.jsonValue(), sort_by=sort_by)
+        table.rows[files.absolute(self.spark, stored_at) if stored_at else self._write(name, rows, table)] = None
+        self.tables[name] = table
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: str | None = None
+    ) -> DataFrame:
         """Add rows with keys never used before, and return them as written.
 
         Columns are matched by name: those that the table lacks are dropped, and those that the rows lack are
-        null. A table that doesn't exist yet is created, and may be partitioned by its last column.
+        null. A table that doesn't exist yet is created, and may be partitioned by its last column and sorted.
         """
-        table = self.tables.setdefault(name, TableEntry(rows.schema.jsonValue(), partition_by=partition_by))
-        folder = self._write(name, rows.to(table.schema), table.partition_by)
-        table.rows[folder] = 0 if table.rows else None
-        _combine(table.rows, lambda full: self._write(name, self._rows_in(table, full), table.partition_by))
-        return self._rows_in(table, [folder])
+        created = TableEntry(rows.schema.jsonValue(), partition_by=partition_by, sort_by=sort_by)
+        table = self.tables.setdefault(name, created)
+        folder = self._write(name, rows.to(table.schema), table)
+        self._add_rows(name, folder)
+        return self._rows_in(table, [folder]).select(*table.schema.names)
 
     def merge(self, name: str, changes: DataFrame) -> DataFrame:
         """Insert, replace and delete rows by key. Only the last change per key is written, and returned.
@@ -131,23 +175,39 @@ class Draft(Version):
         `changes` has `seq`, `op` and the table's columns. The highest seq ever merged for a key wins, so
         a late or repeated change neither undoes a newer one nor revives a deleted row.
         """
-        settled_seq = self.tables[name].settled_seq
-        return self._add_changes(name, changes if settled_seq is None else changes.where(F.col("seq") > settled_seq))
+        table = self.tables[name]
+        if table.compacted:
+            changes = newer_changes(changes, self._built_in(table).where(key_ranges(changes, *table.key)), table.key)
+        return self._add_changes(name, changes)
 
     def upsert(self, name: str, rows: DataFrame, delete: Column | None = None) -> DataFrame:
         """`merge` for a table without a change log: the rows overrule those of earlier versions, or `delete` them."""
         op = F.lit(UPDATE) if delete is None else F.when(delete, DELETE).otherwise(UPDATE)
         return self._add_changes(name, rows.withColumns({"seq": F.lit(self.number + 1).cast("long"), "op": op}))
 
-    def settle(self, name: str, up_to_seq: int) -> None:
-        """Rewrite a table with its changes up to a seq built in, so that reading it needn't merge them any more.
+    def compact(self, name: str) -> None:
+        """Build a table's changes into the files that hold their keys, so that reading needn't merge them any more.
 
-        All of those changes must have been merged already: any that arrive later are taken for repeats.
+        No other file is rewritten. The rows keep the seq of their change, so late changes are judged as before.
         """
-        table, changes = self.tables[name], self.changes(name)
-        table.rows, table.changes = {self._write(name, self.read(name), table.partition_by): None}, {}
-        table.settled_seq = up_to_seq if table.settled_seq is None else max(up_to_seq, table.settled_seq)
-        self.merge(name, changes)
+        table = self.tables[name]
+        table.compacted = True
+        pending = self._changes_in(table, table.changes)
+        file = F.col("_metadata.file_path").alias("_file")
+        stored = union_all(self._rows_in(table, [folder], file, F.lit(folder).alias("_folder")) for folder in table.rows)
+        is_integer = table.schema[0].dataType == BIGINT
+        held = having_keys(stored, pending, *table.key) if is_integer else stored.join(pending, table.key, "left_semi")
+        touched = dict(held.select("_file", "_folder").distinct().collect())
+
+        unchanged = stored.where(F.col("_file").isin(*touched)).join(pending, table.key, "left_anti")
+        changed = pending.withColumnsRenamed({own: built_in for built_in, own in BUILT_IN.items()})
+        rewritten = unchanged.drop("_file", "_folder").unionByName(changed)
+        table.sort_by = table.sort_by or table.key[0]
+        folder = self._write(name, rewritten.repartitionByRange(table.sort_by), table)
+        for path, source in touched.items():
+            table.retired.setdefault(source, []).append(path)
+        table.changes = {}
+        self._add_rows(name, folder)
 
     def withdraw(self, name: str) -> None:
         """Leave a table out of this version, if it is there."""
@@ -166,16 +226,33 @@ class Draft(Version):
             raise ConcurrentPublishError(f"{self.store.location} has changed; run the job again") from taken
         self.number += 1
 
+    def refuse(self, reason: str) -> None:
+        """Report, as an error in the log, that this version isn't fit to be published."""
+        logger.error("Nothing was published at %s: %s", self.store.location, reason)
+
+    def _add_rows(self, name: str, folder: str) -> None:
+        table = self.tables[name]
+        table.rows[folder] = 0 if table.rows else None
+        _combine(table.rows, lambda full: self._write(name, self._rows_in(table, full), table))
+        table.retired = {source: paths for source, paths in table.retired.items() if source in table.rows}
+
     def _add_changes(self, name: str, changes: DataFrame) -> DataFrame:
         table = self.tables[name]
-        folder = self._write(name, latest_changes(changes.select("seq", "op", *table.schema.names), table.key))
+        folder = self.new_folder(name)
+        latest_changes(changes.select("seq", "op", *table.schema.names), table.key).write.parquet(folder)
         table.changes[folder] = 0
-        _combine(table.changes, lambda full: self._write(name, self._changes_in(table, full)))
+        # Changes that Spark can't broadcast would make every reader shuffle the whole table.
+        too_large = len(table.changes) > 1 and not fits_broadcast(self._changes_in(table, table.changes))
+        if too_large or len(table.changes) >= FOLDERS_PER_GENERATION:
+            self.compact(name)
         return self._changes_in(table, [folder])
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = self.new_folder(name)
-        rows.write.parquet(folder, partitionBy=partition_by)
+    def _write(self, name: str, rows: DataFrame, table: TableEntry) -> str:
+        folder, options = self.new_folder(name), {}
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [table.partition_by, table.sort_by]))
+            options["parquet.page.row.count.limit"] = _ROWS_PER_PAGE
+        rows.write.options(**options).parquet(folder, partitionBy=table.partition_by)
         return folder
 
 
@@ -207,6 +284,10 @@ class TableStore:
         """The newest published version; it has no tables if nothing was published yet."""
         return Version(self, self._newest_manifest())
 
+    def version(self, number: int) -> Version:
+        """A version that was published earlier."""
+        return Version(self, json.loads(files.read_text(self.spark, self.manifest_path(number))))
+
     def begin(self) -> Draft:
         """Start the next version from the current one."""
         return Draft(self, self._newest_manifest())

@@ -13,9 +13,11 @@ from rentalmart.functions.pricing import fee
 from rentalmart.functions.times import hour_start
 from rentalmart.operators.changes import unseen
 from rentalmart.operators.frames import union_all
+from rentalmart.operators.key_ranges import key_ranges
 from rentalmart.plans.access.grants import permissions, with_allowed
 from rentalmart.plans.replication.feed import advance
 from rentalmart.plans.stock.copies import open_rentals_per_copy
+from rentalmart.sources.schemas import key_of
 from rentalmart.sources.store import Draft, TableStore
 from rentalmart.sources.tables import Tables
 from rentalmart.streaming.runner import start
@@ -57,7 +59,7 @@ def track_daily_revenue(
     """Keep rentals and revenue per day. A changed rental's old form is subtracted and its new one added."""
     setup = store.begin()
     if DAILY_REVENUE not in setup:
-        setup.replace(_REVENUE_RENTALS, source["rental"], source.path("rental"))
+        setup.replace(_REVENUE_RENTALS, source["rental"], sort_by="rental_id")
         setup.replace(DAILY_REVENUE, _added_up([_revenue_of(source["rental"])], "rental_day"))
         setup.publish()
 
@@ -91,8 +93,8 @@ def track_store_stock(
     setup = store.begin()
     if STORE_STOCK not in setup:
         for table, name in _STOCK_REPLICAS.items():
-            setup.replace(name, source[table], source.path(table))
-        setup.replace(_OPEN_RENTALS, open_rentals_per_copy(source["rental"]))
+            setup.replace(name, source[table], sort_by=key_of(table))
+        setup.replace(_OPEN_RENTALS, open_rentals_per_copy(source["rental"]), sort_by="inventory_id")
         setup.replace(STORE_STOCK, _added_up([_stock_of(source["inventory"], setup.read(_OPEN_RENTALS))], "store_id"))
         setup.publish()
 
@@ -112,8 +114,9 @@ def _update_stock(store: TableStore, batch: DataFrame) -> None:
     now = draft.read(_STOCK_REPLICAS["inventory"]), draft.read(_OPEN_RENTALS)
 
     touched = copies.changes.select("inventory_id").union(loans.select("inventory_id"))
+    nearby = key_ranges(touched, "inventory_id")
     corrections = [
-        _stock_of(*(table.join(touched, "inventory_id", "left_semi") for table in state), sign)
+        _stock_of(*(table.where(nearby).join(touched, "inventory_id", "left_semi") for table in state), sign)
         for state, sign in ((was, -1), (now, 1))
     ]
     draft.replace(STORE_STOCK, _added_up([draft.read(STORE_STOCK), *corrections], "store_id").where("copies > 0"))
@@ -127,7 +130,7 @@ def track_denied_requests(
     permitted = materialize(permissions(grants))
 
     def step(batch: DataFrame) -> None:
-        draft = store.begin()
+        draft, batch = store.begin(), batch.select("seq", "ts", "username", "kind")
         if _AUDITED in draft:
             batch = unseen(batch, draft.read(_AUDITED), "seq")
         audited = draft.append(_AUDITED, with_allowed(batch.distinct(), permitted))
@@ -141,7 +144,7 @@ def track_denied_requests(
             draft.replace(HOURLY_REQUESTS, counts)
         draft.publish()
 
-    return start(HOURLY_REQUESTS, requests.select("seq", "ts", "username", "kind"), store, step, every)
+    return start(HOURLY_REQUESTS, requests, store, step, every)
 
 
 def hourly_requests(store: TableStore) -> DataFrame:

@@ -21,7 +21,8 @@ from rentalmart.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
-_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+# The folders made within each open `short_lived_tables` block, outermost first.
+_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("blocks", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,12 +62,12 @@ def materialize(df: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute `df` now and read it back from Parquet.
 
     Unlike a checkpoint, the result has a known size, so Spark can choose how to join it, and its
-    columns can be read separately. A `lasting` table outlives any `short_lived_tables` block.
+    columns can be read separately. A `lasting` table outlives the innermost `short_lived_tables` block.
     """
     folder = scratch_folder(df.sparkSession, "table")
     df.write.parquet(folder)
-    if not lasting:
-        _short_lived.get([]).append(folder)
+    if owners := _blocks.get()[:-1] if lasting else _blocks.get():
+        owners[-1].append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(files.literal(folder))
 
 
@@ -74,11 +75,11 @@ def materialize(df: DataFrame, lasting: bool = False) -> DataFrame:
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that `materialize` creates within the block when it ends, so a job leaves none behind."""
     made: list[str] = []
-    token = _short_lived.set(made)
+    token = _blocks.set((*_blocks.get(), made))
     try:
         yield
     finally:
-        _short_lived.reset(token)
+        _blocks.reset(token)
         for folder in made:
             system, path = files.resolve(spark, folder)
             system.delete(path, True)

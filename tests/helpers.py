@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rentalmart.sources.files import java_class
 from rentalmart.sources.schemas import SCHEMAS
 
 
@@ -74,3 +76,19 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def rows_read(spark, action) -> int:
+    """How many rows Spark's tasks read from files during an action, by its own task metrics."""
+    context, nothing = spark._jsc.sc(), java_class(spark, "java.util.ArrayList")()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def stages_from_newest():
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(nothing, False, False, no_quantiles, nothing).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    newest = next((stage.stageId() for stage in stages_from_newest()), -1)
+    action()
+    return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > newest, stages_from_newest()))

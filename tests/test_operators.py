@@ -17,11 +17,12 @@ from rentalmart.operators.comparison import compare_copies
 from rentalmart.operators.constraints import ConstrainedTable, count_violations, missing_parents
 from rentalmart.operators.frames import small_table
 from rentalmart.operators.graphs import connected_components, shortest_paths
+from rentalmart.operators.key_ranges import key_ranges
 from rentalmart.operators.numbering import number_rows
 from rentalmart.operators.periods import overlapping_pairs, without_overlap
 from rentalmart.operators.running import running_count, running_max, running_min, running_sum, with_preceding
 from rentalmart.operators.skew import explode_range
-from rentalmart.operators.text_joins import edit_distance_join, like_join, trigram_join
+from rentalmart.operators.text_joins import edit_distance_join, like_candidates, like_join, trigram_candidates, trigram_join
 from rentalmart.operators.turns import NEVER, take_turns
 from rentalmart.sources.files import java_class
 from tests.helpers import bag, rows
@@ -171,6 +172,24 @@ def test_like_join(spark, either_size):
     assert bag(like_join(patterns, texts(spark, titles)).select("pattern", "text")) == expected
 
 
+def test_a_long_common_word_does_not_hide_a_short_rare_one(spark):
+    patterns = spark.range(100).selectExpr("format_string('%%the matrix%%%05d%%', id * 7) pattern")
+    titles = spark.range(2000).selectExpr("format_string('the matrix %05d', id) text")
+    assert like_candidates(patterns, titles).count() < 1000
+
+
+def test_the_pairs_of_a_piece_that_all_share_are_spread_over_all_tasks(spark):
+    patterns = spark.range(500).selectExpr("concat('%the matrix', repeat('_', int(id)), '%') pattern")
+    titles = spark.range(10_000).selectExpr("format_string('the matrix %05d', id) text")
+    tasks = dict(rows(like_candidates(patterns, titles).groupBy(F.spark_partition_id()).count()))
+    assert sum(tasks.values()) == 5_000_000 and max(tasks.values()) < 1_250_000
+
+
+def test_texts_that_share_only_one_rare_trigram_never_meet(spark):
+    left, right = texts(spark, ["abcdefgh"]), texts(spark, ["abcxyzuv", "bcd.cde.def", "efg-fgh-bcx"])
+    assert ("abcxyzuv",) not in rows(trigram_candidates(left, right, 0.6).select("right"))
+
+
 @pytest.mark.parametrize("threshold", [0.25, 0.6, 1.0])
 def test_trigram_join(spark, threshold):
     rng = random.Random(8)
@@ -273,3 +292,9 @@ def test_foreign_keys_can_span_columns_with_other_names(spark):
     child = small_table(spark, [(1, "a"), (1, "b"), (1, "b"), (2, None)], "x int, y string")
     parent = small_table(spark, [(1, "a"), (2, "b")], "p int, q string")
     assert rows(missing_parents(child, parent, ["x", "y"], ["p", "q"])) == [(1, "b", 2)]
+
+
+@pytest.mark.parametrize("keys", [[], [None], [-(2**63), -1, 0, 2**63 - 1], [n**3 for n in range(100)]])
+def test_key_ranges_hold_every_wanted_key_and_not_the_wide_gaps(spark, keys):
+    wanted = small_table(spark, zip(keys), "id bigint")
+    assert bag(wanted.union(spark.range(2**40, 2**40 + 1)).where(key_ranges(wanted, "id"))) == bag(wanted.dropna())

@@ -47,6 +47,18 @@ def test_a_replaced_file_is_checked_again(spark, tmp_path):
         inventory_with(spark, tmp_path, inventory_id=[1])
 
 
+@pytest.mark.parametrize("count", [2, 20])
+def test_a_column_missing_from_any_one_file_is_named(spark, tmp_path, count):
+    folder = tmp_path / "a b%20" / "inventory.parquet" / "store_id=1"
+    folder.mkdir(parents=True)
+    for number in range(count):
+        pq.write_table(pa.table({"inventory_id": [number], "film_id": [1]}), folder / f"{number}.parquet")
+    assert Tables(spark, str(folder.parents[1]))["inventory"].where("store_id = 1").count() == count
+    pq.write_table(pa.table({"inventory_id": [1]}), folder / "1.parquet")
+    with pytest.raises(SchemaError, match="column film_id is missing in .*/1.parquet"):
+        Tables(spark, str(folder.parents[1]))["inventory"]
+
+
 def test_optional_request_columns_read_as_null(spark, messy, tmp_path):
     full = pq.read_table(f"{messy}/desk_request.parquet")
     pq.write_table(full.drop(["address2", "postal_code"]), tmp_path / "desk_request.parquet")
@@ -63,6 +75,9 @@ def test_only_the_tables_made_within_a_block_are_removed_after_it(spark):
     kept = materialize(spark.range(3))
     with short_lived_tables(spark):
         made = concurrently(spark, lambda: materialize(kept), lambda: materialize(kept))
+        with short_lived_tables(spark):
+            made.append(materialize(kept, lasting=True))
+        kept = materialize(made[-1], lasting=True)
     for table in made:
         with pytest.raises(FileNotFoundError):
             files.modified_at(spark, table.inputFiles()[0])
@@ -118,19 +133,24 @@ def test_late_changes_stay_overruled_when_folders_are_combined(spark, location,
 
     version = store.current()
     assert bag(version.read("t")) == Counter([(2, "newer"), *((10 + n, "added") for n in range(4))])
-    assert (len(version.tables["t"].rows), len(version.tables["t"].changes)) == (2, 1)
+    assert (len(version.tables["t"].rows), len(version.tables["t"].changes)) == (3, 0)
 
 
-def test_settling_keeps_the_rows_and_still_overrules_older_changes(spark, location):
+def test_compaction_rewrites_only_touched_files_and_late_changes_still_apply(spark, location):
     draft = TableStore(spark, location).begin()
-    draft.replace("t", pairs(spark, (1, "stored"), (2, "stored"), (3, "stored")))
-    draft.merge("t", changes(spark, (4, "D", 1, None), (9, "D", 3, None)))
-    draft.merge("t", changes(spark, (5, "U", 2, "settled"), (8, "I", 4, "recent")))
-    draft.settle("t", up_to_seq=5)
-    assert sorted(rows(draft.changes("t").select("seq"))) == [(8,), (9,)]
-
-    draft.merge("t", changes(spark, (3, "U", 1, "repeat"), (7, "U", 3, "late"), (6, "I", 5, "late")))
-    assert sorted(rows(draft.read("t"))) == [(2, "settled"), (4, "recent"), (5, "late")]
+    draft.replace("t", spark.range(4, numPartitions=2).selectExpr("id", "'stored' value"))
+    first_files = set(draft.read("t").inputFiles())
+    draft.merge("t", changes(spark, (8, "D", 0, None), (9, "I", 4, "recent")))
+    draft.compact("t")
+    assert [len(first_files), *map(len, draft.tables["t"].retired.values())] == [2, 1]
+    assert "Join" not in draft.read("t")._jdf.queryExecution().optimizedPlan().toString()
+
+    draft.merge("t", changes(spark, *((seq, "U", key, "late") for seq, key in enumerate([0, 1, 2, 4]))))
+    expected = [(1, "late", 1), (2, "late", 2), (3, "stored", None), (4, "recent", 9)]
+    assert sorted(rows(draft.read("t", seq_column="seq_applied"))) == expected
+    draft.compact("t")
+    assert sorted(rows(draft.read("t", seq_column="seq_applied"))) == expected
+    assert sorted(rows(draft.changes("t").select("id", "op"))) == [(0, "D"), (1, "U"), (2, "U"), (4, "I")]
 
 
 def test_csv_brings_back_awkward_text(spark, tmp_path):
