@@ -11,6 +11,9 @@ from rentalmart.operators.numbering import number_rows
 from rentalmart.operators.skew import lookup_table
 from rentalmart.operators.text_joins import like_join
 from rentalmart.plans.mart.dimensions import distinct_categories
+from rentalmart.sources import files
+from rentalmart.sources.sql_text import parquet_table, quoted_name
+from rentalmart.sources.tables import Tables
 
 SEARCH_FUNCTION = "search_films"
 _CATALOG_VIEW = "film_catalog"
@@ -31,12 +34,30 @@ def search(film: DataFrame, fragment: str | None, collation: str | None = None)
 def register_search_function(film: DataFrame) -> None:
     """Let the session's SQL search the catalogue: `SELECT * FROM search_films('matrix')`."""
     _listing(film).createOrReplaceTempView(_CATALOG_VIEW)
+    film.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {SEARCH_FUNCTION}{_definition(_CATALOG_VIEW)}")
+
+
+def register_lasting_search(tables: Tables, namespace: str) -> None:
+    """Put the search of the stored films into an existing namespace of the catalog, for every session to call.
+
+    Spark takes no namespace in front of a table function, so a session has to `USE` it first.
+    """
+    spark, space = tables.spark, quoted_name(namespace)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {space}.{_CATALOG_VIEW} AS
+        SELECT {', '.join(tables["film"].drop("categories").columns)},
+               explode_outer(array_distinct(array_compact(categories))) AS category
+        FROM {parquet_table(files.absolute(spark, tables.path("film")))}
+    """)
+    spark.sql(f"CREATE FUNCTION IF NOT EXISTS {space}.{SEARCH_FUNCTION}{_definition(f'{space}.{_CATALOG_VIEW}')}")
+
+
+def _definition(catalog: str) -> str:
     pattern = f"regexp_replace(concat_ws('', '%', {fold_case_sql('fragment')}, '%'), r'{ESCAPES}', '{NEEDED_ESCAPES}')"
-    film.sparkSession.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {SEARCH_FUNCTION}(fragment STRING)
+    return f"""(fragment STRING)
         RETURNS TABLE (film_id BIGINT, title STRING, description STRING, release_year INT, category STRING)
-        RETURN SELECT * FROM {_CATALOG_VIEW} WHERE {fold_case_sql('title')} LIKE {pattern}
-    """)
+        RETURN SELECT * FROM {catalog} WHERE {fold_case_sql('title')} LIKE {pattern} ORDER BY title
+    """
 
 
 def answer_searches(requests: DataFrame, film: DataFrame) -> DataFrame:

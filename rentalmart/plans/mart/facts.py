@@ -10,6 +10,7 @@ The rentals are shuffled at most twice: once to meet their customers and once to
 from __future__ import annotations
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,50 +42,56 @@ def described_facts(tables: Tables, attributes: Collection[str] = ()) -> DataFra
 
     `attributes` are those that the caller will use. They decide the join order, and `actors` is there only on request.
     """
-    homes = home_links(tables, address_places(tables))
+    addresses = tables["address"].select("address_id", "address", "city_id")
+    homes = [*home_links(tables, addresses), Link("city_id", tables["city"].drop("country_id"))]
     copies = copy_links(tables, tables.stores(), _with_primary(credited_listings(tables)))
     if "actors" in attributes:
-        copies.append(Link(FILM, reshuffled(film_members(tables), FILM), [tables["film"], tables["film_actor"]]))
+        copies.append(Link(FILM, reshuffled(film_members(tables), FILM)))
     # The side that adds long texts comes last, so that the rentals are never shuffled with them.
     first, last = (homes, copies) if "title" in attributes else (copies, homes)
     return join_chain(join_chain(_measures(tables["rental"]), first), last).select("*", *date_parts("rented_on"))
 
 
-def keyed_facts(tables: Tables, dimensions: Version) -> DataFrame:
-    """The facts with the surrogate keys of written dimensions, as the fact table stores them."""
+class KeyLookups(NamedTuple):
+    """Each address with its `place_key`, and each film with its `film_key`s, one of which `is_primary`."""
+
+    places: DataFrame
+    films: DataFrame
+
+    @classmethod
+    def of(cls, tables: Tables, dimensions: Version) -> KeyLookups:
+        """The lookups into written dimensions."""
 
-    def keyed(df: DataFrame, name: str) -> DataFrame:
-        key, natural_key, _ = DIMENSIONS[name]
-        return df.join(dimensions.read(name).select(key, *natural_key), natural_key).drop(*natural_key)
+        def keyed(df: DataFrame, name: str) -> DataFrame:
+            key, natural_key, _ = DIMENSIONS[name]
+            return df.join(dimensions.read(name).select(key, *natural_key), natural_key).drop(*natural_key)
 
+        films = _with_primary(keyed(film_listings(tables["film"]), "dim_film"))
+        return cls(keyed(address_places(tables), "dim_place"), films)
+
+
+def keyed_facts(tables: Tables, dimensions: Version, lookups: KeyLookups) -> DataFrame:
+    """The facts with the surrogate keys of written dimensions, as the fact table stores them."""
     days = dimensions.read("dim_date").withColumn("rented_on", F.make_date("year", "month", "day"))
-    films = _with_primary(keyed(film_listings(tables["film"]), "dim_film"))
     return (
         _measures(tables["rental"])
         .join(days, "rented_on")
-        .transform(join_chain, home_links(tables, keyed(address_places(tables), "dim_place")))
-        .transform(join_chain, copy_links(tables, dimensions.read("dim_store"), films))
+        .transform(join_chain, home_links(tables, lookups.places))
+        .transform(join_chain, copy_links(tables, dimensions.read("dim_store"), lookups.films))
         .select(*DIMENSION_KEYS, *FACT_VALUES)
     )
 
 
 def home_links(tables: Tables, places: DataFrame) -> list[Link]:
     """From a rental to its customer, and on to `places`, which has at most a row per address."""
-    customers = tables["rental_customer"]
-    addressed = customers.select("customer_id", "address_id", F.lit(True).alias("has_customer"))
-    return [
-        Link("customer_id", addressed, [customers]),
-        Link("address_id", places, [tables["address"], tables["city"]]),
-    ]
+    customers = tables["rental_customer"].select("customer_id", "address_id", F.lit(True).alias("has_customer"))
+    return [Link("customer_id", customers), Link("address_id", places)]
 
 
 def copy_links(tables: Tables, stores: DataFrame, films: DataFrame) -> list[Link]:
     """From a rental to its copy, and on to `stores` and to `films`, which has at most a row per listing."""
-    return [
-        Link("inventory_id", tables["inventory"].withColumn("has_copy", F.lit(True)), [tables["inventory"]]),
-        Link("store_id", stores, [tables["staff"]]),
-        Link("film_id", films, [tables["film"]]),
-    ]
+    copies = tables["inventory"].withColumn("has_copy", F.lit(True))
+    return [Link("inventory_id", copies), Link("store_id", stores), Link("film_id", films)]
 
 
 def _measures(rental: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Keeping a mart current from the change feed, writing only the facts that the changes affect.
+"""Keeping a mart current from the change feed, reading and writing only what the changes affect.
 
-The mart's location also holds a replica of the tables that change. Both are published in one step, so
-the replica always shows exactly the state that the mart was built from.
+The job keeps replicas of the tables that change, stored in key order, and commits them together with the mart. So
+they always show the state that the mart was built from, and a small batch reads them only around its keys. Only a
+customer's move, a copy's transfer or a store's opening or closing has to scan the rentals for the ids concerned.
 """
 
 from __future__ import annotations
@@ -11,66 +12,113 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentalmart.functions.times import date_parts
 from rentalmart.operators.frames import union_all
+from rentalmart.operators.key_ranges import having_keys, key_ranges
 from rentalmart.operators.skew import lookup_table
 from rentalmart.plans.mart.dimensions import DIMENSIONS
-from rentalmart.plans.mart.facts import keyed_facts
-from rentalmart.plans.mart.loading import FOLLOWED_TABLES, Load, append_facts, new_members, publish_if_valid, rebuild
-from rentalmart.plans.mart.star import FACT_TABLE, Mart
+from rentalmart.plans.mart.facts import KeyLookups, keyed_facts
+from rentalmart.plans.mart.loading import append_facts, find_violations, new_members, stored_lookups, write_mart
+from rentalmart.plans.mart.star import FACT_TABLE, MART_SCHEMAS, Mart
+from rentalmart.plans.mart.working import WorkingMart
 from rentalmart.plans.replication.feed import Transition, advance
+from rentalmart.sources.schemas import key_of
 from rentalmart.sources.store import Draft, TableStore, Version
 from rentalmart.sources.tables import Tables
-from rentalmart.workspace import concurrently, materialize
+from rentalmart.workspace import concurrently, materialize, short_lived_tables
+
+# Addresses, cities and films aren't in the feed, so their dimensions stand still.
+_FOLLOWED = ("rental", "inventory", "staff", "rental_customer")
+_RENTALS_PER_DAY = "rentals_per_day"
+
+
+def start_following(source: Tables, store: TableStore) -> WorkingMart:
+    """Get ready to apply changes to the mart that was built from `source`, building it first if there is none."""
+    working = WorkingMart(store, "changes")
+    draft = working.begin()
+    if draft.number:
+        working.publish()
+        return working
+
+    def load_if_missing() -> dict[str, int]:
+        if FACT_TABLE in draft:
+            return {}
+        write_mart(source, draft)
+        return find_violations(source, Mart(draft), list(MART_SCHEMAS))
+
+    violations, *_ = concurrently(
+        store.spark,
+        load_if_missing,
+        partial(draft.replace, _RENTALS_PER_DAY, _rentals_per_day(source["rental"])),
+        *(partial(draft.replace, table, source[table], sort_by=key_of(table)) for table in _FOLLOWED),
+    )
+    working.commit(draft, violations)
+    return working
 
-# Addresses, cities and films aren't in the feed, so the other two dimensions stand still.
-_CHANGING_DIMENSIONS = ("dim_store", "dim_date")
 
+def apply_changes(source: Tables, working: WorkingMart, log: DataFrame) -> None:
+    """Apply a change log. Facts and members that remain keep their keys, and changes applied before are skipped."""
+    draft = working.begin()
+    before = _replicated(source, draft)
+    with short_lived_tables(draft.spark):
+        if not (moves := _advance(draft, log)):
+            return
+        after = _replicated(source, draft)
+        updates = {
+            "dim_date": lambda: _update_days(draft, moves["rental"]),
+            "dim_store": lambda: _update_dimension(draft, "dim_store", after.stores()),
+        }
+        changed = [name for name, table in (("dim_date", "rental"), ("dim_store", "staff")) if table in moves]
+        affected, *_ = concurrently(
+            draft.spark, lambda: materialize(_affected_rentals(before, after, moves)), *map(updates.get, changed)
+        )
+        written = _update_facts(draft, after, affected)
+        # Faults among the facts may lie anywhere, so after one they are all checked until it is mended.
+        parts = {} if working.violations(draft).get(FACT_TABLE) else _with_parents(draft, written)
+        working.commit(draft, find_violations(after, Mart(draft), [*changed, FACT_TABLE], **parts))
+
+
+def follow_changes(source: Tables, log: DataFrame, store: TableStore) -> WorkingMart:
+    """`start_following` if need be, and `apply_changes`."""
+    working = start_following(source, store)
+    apply_changes(source, working, log)
+    return working
 
-def follow_changes(source: Tables, log: DataFrame, store: TableStore) -> Load:
-    """Apply a change log to the mart that was built from `source`, building it first if there is none.
 
-    Facts and members that remain keep their keys. Changes applied before are skipped.
-    """
-    draft = store.begin()
-    for table, name in FOLLOWED_TABLES.items():
-        if name not in draft:
-            draft.replace(name, source[table], source.path(table))
-    before = _replicated(source, draft)
-    load = Load(Mart(draft), []) if FACT_TABLE in draft else rebuild(before, draft)
+def _replicated(source: Tables, version: Version) -> Tables:
+    return source.replacing(**{table: version.read(table) for table in _FOLLOWED})
 
-    steps = (partial(advance, draft, table, log, name) for table, name in FOLLOWED_TABLES.items())
-    moves = dict(zip(FOLLOWED_TABLES, concurrently(draft.spark, *steps), strict=True))
-    if all(move.changes.isEmpty() for move in moves.values()):
-        return load
 
-    after = _replicated(source, draft)
-    affected, *_ = concurrently(
-        draft.spark,
-        lambda: materialize(_affected_rentals(before, after, moves)),
-        *(partial(_update_dimension, draft, name, after) for name in _CHANGING_DIMENSIONS),
-    )
-    _update_facts(draft, after, affected)
-    return publish_if_valid(after, draft)
+def _advance(draft: Draft, log: DataFrame) -> dict[str, Transition]:
+    """Merge the log into the replicas, and tell what moved in those where anything did."""
+    named = log.select("source_table").where(F.col("source_table").isin(*_FOLLOWED)).distinct()
+    tables = [row.source_table for row in named.collect()]
 
+    def move(table: str) -> Transition | None:
+        transition = advance(draft, table, log)
+        return None if transition.changes.isEmpty() else transition
 
-def _replicated(source: Tables, version: Version) -> Tables:
-    return source.replacing(**{table: version.read(name) for table, name in FOLLOWED_TABLES.items()})
+    moves = concurrently(draft.spark, *(partial(move, table) for table in tables))
+    return {table: transition for table, transition in zip(tables, moves, strict=True) if transition}
 
 
 def _affected_rentals(before: Tables, after: Tables, moves: dict[str, Transition]) -> DataFrame:
     """The ids of the rentals that changed, whose customer or copy moved, or whose store opened or closed."""
 
-    def moved(table: str, key: str, *columns: str) -> DataFrame:
-        old, new = moves[table].before.select(key, *columns), moves[table].after.select(key, *columns)
-        return _on_one_side(old, new).select(key)
-
-    stranded = before["inventory"].join(_on_one_side(before.stores(), after.stores()), "store_id", "left_semi")
-    copies = moved("inventory", "inventory_id", "film_id", "store_id").union(stranded.select("inventory_id"))
-    rentals = [
-        moves["rental"].changes,
-        before["rental"].join(copies, "inventory_id", "left_semi"),
-        before["rental"].join(moved("rental_customer", "customer_id", "address_id"), "customer_id", "left_semi"),
-    ]
+    def moved(table: str, *columns: str) -> DataFrame:
+        return _on_one_side(moves[table].before.select(*columns), moves[table].after.select(*columns))
+
+    rentals = [moves["rental"].changes if "rental" in moves else before["rental"].limit(0)]
+    causes = {"inventory_id": [], "customer_id": []}
+    if "rental_customer" in moves:
+        causes["customer_id"].append(moved("rental_customer", "customer_id", "address_id"))
+    if "inventory" in moves:
+        causes["inventory_id"].append(moved("inventory", "inventory_id", "film_id", "store_id"))
+    if "staff" in moves and not (stores := _on_one_side(before.stores(), after.stores())).isEmpty():
+        causes["inventory_id"].append(before["inventory"].join(stores, "store_id", "left_semi"))
+    for key, frames in causes.items():
+        if frames and not (ids := materialize(union_all(df.select(key) for df in frames))).isEmpty():
+            rentals.append(before["rental"].join(ids, key, "left_semi"))
     return union_all(df.select("rental_id") for df in rentals).distinct()
 
 
@@ -78,26 +126,67 @@ def _on_one_side(old: DataFrame, new: DataFrame) -> DataFrame:
     return lookup_table(old.union(new), old.columns, F.count("*").alias("sides")).where("sides = 1")
 
 
-def _update_dimension(draft: Draft, name: str, tables: Tables) -> None:
-    members = materialize(DIMENSIONS[name].members(tables))
-    kept = draft.read(name).join(members, DIMENSIONS[name].natural_key, "left_semi")
-    draft.replace(name, new_members(draft, name, members).unionByName(kept))
+def _rentals_per_day(rentals: DataFrame, sign: int = 1) -> DataFrame:
+    days = rentals.select(F.col("rental_date").cast("date").alias("rented_on")).dropna()
+    return days.groupBy("rented_on").agg((F.count("*") * sign).alias("rentals"))
+
+
+def _update_days(draft: Draft, move: Transition) -> None:
+    counts = union_all([draft.read(_RENTALS_PER_DAY), _rentals_per_day(move.before, -1), _rentals_per_day(move.after)])
+    draft.replace(_RENTALS_PER_DAY, counts.groupBy("rented_on").agg(F.sum("rentals").alias("rentals")))
+    _update_dimension(draft, "dim_date", draft.read(_RENTALS_PER_DAY).where("rentals > 0").select(*date_parts("rented_on")))
+
 
+def _update_dimension(draft: Draft, name: str, members: DataFrame) -> None:
+    stored = draft.read(name)
+    if not _on_one_side(stored.select(*members.columns), members).isEmpty():
+        kept = stored.join(members, DIMENSIONS[name].natural_key, "left_semi")
+        draft.replace(name, new_members(draft, name, members).unionByName(kept))
 
-def _update_facts(draft: Draft, tables: Tables, affected: DataFrame) -> None:
-    stored = draft.read(FACT_TABLE)
-    wanted = keyed_facts(tables.replacing(rental=tables["rental"].join(affected, "rental_id", "left_semi")), draft)
+
+def _update_facts(draft: Draft, tables: Tables, affected: DataFrame) -> DataFrame:
+    """Bring the facts of the affected rentals up to date, and return them as they are stored then."""
+    nearby = key_ranges(affected, "rental_id")
+
+    def of_affected(table: DataFrame) -> DataFrame:
+        return table.where(nearby).join(affected, "rental_id", "left_semi").select(*table.columns)
+
+    wanted = _facts_of(materialize(of_affected(tables["rental"])), tables, draft)
     grain = ["rental_id", "film_key"]
     values = F.struct(*(column for column in wanted.columns if column not in grain))
-    old = stored.join(affected, "rental_id", "left_semi").select("fact_key", *grain, values.alias("old"))
+    old = of_affected(draft.read(FACT_TABLE)).select("fact_key", *grain, values.alias("old"))
     paired = old.join(wanted.select(*grain, values.alias("new")), grain, "full")
-    differing = materialize(paired.where(~F.col("old").eqNullSafe(F.col("new"))).drop("old"))
+    differing = materialize(paired.where(~F.col("old").eqNullSafe(F.col("new"))))
 
     is_stored = F.col("fact_key").isNotNull()
-    revised = differing.where(is_stored).select("*", "new.*")
-    inserted = differing.where(~is_stored).select(*grain, "new.*")
-    concurrently(
+    revised, inserted = differing.agg(F.count_if(is_stored), F.count_if(~is_stored)).first()
+    if revised:
+        latest = differing.where(is_stored).withColumn("latest", F.coalesce("new", "old"))
+        draft.upsert(FACT_TABLE, latest.select("*", "latest.*"), delete=F.col("new").isNull())
+    if inserted:
+        append_facts(draft, differing.where(~is_stored).select(*grain, "new.*"))
+    return materialize(of_affected(draft.read(FACT_TABLE)))
+
+
+def _facts_of(rentals: DataFrame, tables: Tables, draft: Draft) -> DataFrame:
+    """The facts of some rentals, reading each table only around the keys that the one before it brings."""
+
+    def follow(table: str, lookup: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+        rows = materialize(having_keys(tables[table], rentals, key_of(table)))
+        return rows, lookup.where(key_ranges(rows, on))
+
+    lookups = stored_lookups(tables, draft)
+    (customers, places), (copies, films) = concurrently(
         draft.spark,
-        lambda: draft.upsert(FACT_TABLE, revised, delete=F.col("new").isNull()),
-        lambda: append_facts(draft, inserted),
+        partial(follow, "rental_customer", lookups.places, "address_id"),
+        partial(follow, "inventory", lookups.films, "film_id"),
     )
+    nearby = tables.replacing(rental=rentals, rental_customer=customers, inventory=copies)
+    return keyed_facts(nearby, draft, KeyLookups(places, films))
+
+
+def _with_parents(draft: Draft, facts: DataFrame) -> dict[str, DataFrame]:
+    """Some facts, and as much of the two large dimensions as it takes to check them."""
+    names = ("dim_place", "dim_film")
+    ranges = concurrently(draft.spark, *(partial(key_ranges, facts, DIMENSIONS[name].key) for name in names))
+    return {FACT_TABLE: facts, **{name: draft.read(name).where(near) for name, near in zip(names, ranges, strict=True)}}

@@ -1,23 +1,33 @@
 """Entry points of the mart.
 
 `location` is where the mart lives; without one, a new folder in the session's shared folder is used. A
-load that breaks a constraint publishes nothing and logs a warning, but still returns what it wrote.
+load that breaks a constraint publishes nothing and logs an error, but still returns what it wrote.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentalmart.functions.pricing import DAILY_RATE, billed_days, fee
+from rentalmart.operators.changes import merge_changes
+from rentalmart.operators.frames import small_table
 from rentalmart.operators.numbering import number_rows
+from rentalmart.plans.catalog.search import SEARCH_FUNCTION, register_lasting_search
 from rentalmart.plans.mart.dimensions import film_members
 from rentalmart.plans.mart.incremental import follow_changes
 from rentalmart.plans.mart.loading import refresh, reload_dimension
-from rentalmart.plans.mart.star import ACTOR_VIEW, ATTRIBUTES, open_mart, open_star
-from rentalmart.sources.flat_files import read_csv, write_csv
+from rentalmart.plans.mart.sql_names import register_names
+from rentalmart.plans.mart.star import ACTOR_VIEW, ATTRIBUTES, FACT_TABLE, MART_SCHEMAS, open_mart, open_star
+from rentalmart.plans.replication.feed import table_changes
+from rentalmart.sources.flat_files import read_csv, replace_csv
 from rentalmart.sources.schemas import key_of
+from rentalmart.sources.sql_text import quoted_name
 from rentalmart.sources.store import TableStore
 from rentalmart.sources.tables import Tables
+from rentalmart.workspace import concurrently
 
 
 def rental_fee(spark: SparkSession, data_dir: str, daily_rate: int = DAILY_RATE) -> DataFrame:
@@ -111,14 +121,46 @@ def export_bi_extract(
 ) -> DataFrame:
     """Export the facts as CSV, one folder per year, and return what reads back.
 
-    The property `folder` in the newest manifest of `location` names the extract. It replaces the earlier
-    one only once it is complete, so a reporting tool never loads half of it.
+    The extract is always `<location>/extract`. It replaces the earlier one only once it is complete, so a
+    reporting tool never loads half of it.
     """
     attributes = ["category", "title", "actors", "country", "city", "address", "store_id", "year", "month", "day"]
     rows = open_star(spark, data_dir, mart).facts(*attributes).select("rental_id", *attributes, "fee")
 
-    draft = TableStore(spark, location).begin()
-    folder = draft.properties["folder"] = draft.new_folder("extract")
-    write_csv(rows, folder, partition_by="year")
-    draft.publish()
+    folder = f"{TableStore(spark, location).location}/extract"
+    replace_csv(rows, folder, partition_by="year")
     return read_csv(spark, folder, rows.schema)
+
+
+def publish_sql_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    namespace: str | None = None,
+    fragment: str = "matrix",
+) -> DataFrame:
+    """Give reporting tools lasting SQL names for the mart, the per-actor view and the title search.
+
+    The mart is then refreshed twice: from the stored tables (`loaded`), and with the change log applied to the
+    rentals (`reloaded`). The result tells what another session reads by name after each, searching for `fragment`.
+    Without a `namespace`, a new one is made.
+    """
+    tables, store = Tables(spark, data_dir), TableStore(spark, location)
+    namespace = namespace or f"mart_{uuid.uuid4().hex}"
+    register_names(store, namespace)
+    register_lasting_search(tables, namespace)
+    reader = spark.newSession()
+    reader.sql(f"USE {quoted_name(namespace)}")
+
+    def read(phase: str, name: str) -> tuple[str, str, int, int | None]:
+        fees = "zeroifnull(sum(fee))" if name in (FACT_TABLE, ACTOR_VIEW) else "NULL"
+        source = f"{name}(:fragment)" if name == SEARCH_FUNCTION else name
+        return phase, name, *reader.sql(f"SELECT count(*), {fees} FROM {source}", {"fragment": fragment}).first()
+
+    changed = merge_changes(tables["rental"], table_changes(tables["change_log"], "rental"), ["rental_id"])
+    figures = []
+    for phase, source in {"loaded": tables, "reloaded": tables.replacing(rental=changed)}.items():
+        refresh(source, store)
+        reads = (partial(read, phase, name) for name in (*MART_SCHEMAS, ACTOR_VIEW, SEARCH_FUNCTION))
+        figures += concurrently(spark, *reads)
+    return small_table(spark, figures, "phase string, object_name string, row_count bigint, total_fee bigint")

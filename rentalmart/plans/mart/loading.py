@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from typing import NamedTuple
@@ -14,21 +14,23 @@ from rentalmart.operators.constraints import ConstrainedTable, count_violations
 from rentalmart.operators.frames import small_table
 from rentalmart.operators.numbering import highest, number_rows
 from rentalmart.plans.mart.dimensions import DIMENSIONS
-from rentalmart.plans.mart.facts import keyed_facts
+from rentalmart.plans.mart.facts import KeyLookups, keyed_facts
+from rentalmart.plans.mart.sql_names import publish_mart
 from rentalmart.plans.mart.star import FACT_TABLE, MART_SCHEMAS, Mart
 from rentalmart.sources.store import Draft, TableStore
 from rentalmart.sources.tables import Tables
 from rentalmart.workspace import concurrently
 
-logger = logging.getLogger(__name__)
-
 # The allowed ranges of the calendar columns.
 DATE_RULES = ("year BETWEEN 0 AND 10000", "month BETWEEN 1 AND 12", "day BETWEEN 1 AND 31")
 
-# The tables that a mart follows through the change feed, and the names of its own replicas of them.
-FOLLOWED_TABLES = {name: f"followed_{name}" for name in ("rental", "inventory", "staff", "rental_customer")}
+# The stored form of `KeyLookups`, which spares every later load of facts the joins on texts.
+LOOKUP_TABLES = ("_place_keys", "_film_keys")
+
+FACT_KEYS_ISSUED = "fact_keys_issued"
 
-_FACT_KEYS_ISSUED = "fact_keys_issued"
+# This property changes whenever the facts are withdrawn, so that jobs which add to them know to start again.
+FACT_GENERATION = "fact_generation"
 
 
 class TableCheck(NamedTuple):
@@ -66,16 +68,14 @@ class Load:
 def refresh(tables: Tables, store: TableStore) -> Load:
     """Rebuild all five tables. Readers keep the earlier mart until the new one is complete and valid."""
     draft = store.begin()
-    for name in FOLLOWED_TABLES.values():
-        draft.withdraw(name)
-    return rebuild(tables, draft)
+    write_mart(tables, draft)
+    return publish_if_valid(tables, draft)
 
 
-def rebuild(tables: Tables, draft: Draft) -> Load:
-    """Write the dimensions and then the facts to a draft, and publish it if it is valid."""
+def write_mart(tables: Tables, draft: Draft) -> None:
+    """Write the dimensions and then the facts to a draft."""
     write_dimensions(tables, draft, DIMENSIONS)
-    append_facts(draft, keyed_facts(tables, draft))
-    return publish_if_valid(tables, draft)
+    append_facts(draft, keyed_facts(tables, draft, stored_lookups(tables, draft)))
 
 
 def reload_dimension(tables: Tables, store: TableStore, name: str, members: DataFrame | None = None) -> Load:
@@ -88,8 +88,10 @@ def reload_dimension(tables: Tables, store: TableStore, name: str, members: Data
 def write_dimension(draft: Draft, name: str, members: DataFrame) -> None:
     """Number the members afresh in natural order. That voids the keys in the facts, so they are withdrawn."""
     key, natural_key, _ = DIMENSIONS[name]
-    draft.replace(name, number_rows(members, key, natural_key))
-    draft.withdraw(FACT_TABLE)
+    draft.replace(name, number_rows(members, key, natural_key), sort_by=key)
+    draft.properties[FACT_GENERATION] = uuid.uuid4().hex
+    for dependent in (FACT_TABLE, *LOOKUP_TABLES):
+        draft.withdraw(dependent)
 
 
 def write_dimensions(tables: Tables, draft: Draft, names: Iterable[str]) -> None:
@@ -101,6 +103,14 @@ def write_dimensions(tables: Tables, draft: Draft, names: Iterable[str]) -> None
     concurrently(draft.spark, *(partial(write, name) for name in names))
 
 
+def stored_lookups(tables: Tables, draft: Draft) -> KeyLookups:
+    """The lookups into a draft's dimensions, which are written the first time that they are needed."""
+    if not all(name in draft for name in LOOKUP_TABLES):
+        lookups = zip(LOOKUP_TABLES, KeyLookups.of(tables, draft), ("address_id", "film_id"), strict=True)
+        concurrently(draft.spark, *(partial(draft.replace, name, rows, sort_by=key) for name, rows, key in lookups))
+    return KeyLookups(*map(draft.read, LOOKUP_TABLES))
+
+
 def new_members(draft: Draft, name: str, members: DataFrame) -> DataFrame:
     """The members that a written dimension lacks, with keys that continue its own."""
     key, natural_key, _ = DIMENSIONS[name]
@@ -110,14 +120,18 @@ def new_members(draft: Draft, name: str, members: DataFrame) -> DataFrame:
 
 def append_facts(draft: Draft, facts: DataFrame) -> None:
     """Write facts under the next keys. Keys start at 1 in a new fact table and are never given out twice."""
-    issued = draft.properties[_FACT_KEYS_ISSUED] if FACT_TABLE in draft else 0
-    written = draft.append(FACT_TABLE, number_rows(facts, "fact_key", start=issued + 1), partition_by="year")
-    draft.properties[_FACT_KEYS_ISSUED] = issued + written.count()
+    issued = draft.properties[FACT_KEYS_ISSUED] if FACT_TABLE in draft else 0
+    numbered = number_rows(facts, "fact_key", start=issued + 1)
+    written = draft.append(FACT_TABLE, numbered, partition_by="year", sort_by="rental_id")
+    draft.properties[FACT_KEYS_ISSUED] = issued + written.count()
+
 
+def find_violations(tables: Tables, mart: Mart, names: Sequence[str], **parts: DataFrame) -> dict[str, int]:
+    """The number of rows that break a constraint in each named table. `parts` stand in for whole tables."""
 
-def _constrained(mart: Mart, tables: Tables, names: Sequence[str]) -> list[ConstrainedTable]:
-    """The named tables with their constraints."""
-    table = cache(mart.table)
+    @cache
+    def table(name: str) -> DataFrame:
+        return parts[name] if name in parts else mart.table(name)
 
     def constrained(name: str) -> ConstrainedTable:
         key, *attributes = MART_SCHEMAS[name].names
@@ -130,7 +144,14 @@ def _constrained(mart: Mart, tables: Tables, names: Sequence[str]) -> list[Const
             table(name), key, required=attributes, unique=[attributes], rules=rules, parents=parents
         )
 
-    return list(map(constrained, names))
+    return dict(zip(names, count_violations(list(map(constrained, names))), strict=True))
+
+
+def refuse_if_broken(draft: Draft, violations: Mapping[str, int]) -> bool:
+    """Whether there are any violations, which are then reported."""
+    if faults := {name: count for name, count in violations.items() if count}:
+        draft.refuse(f"rows that break constraints: {faults}")
+    return bool(faults)
 
 
 def publish_if_valid(tables: Tables, draft: Draft, names: Sequence[str] = tuple(MART_SCHEMAS)) -> Load:
@@ -139,12 +160,8 @@ def publish_if_valid(tables: Tables, draft: Draft, names: Sequence[str] = tuple(
     sizes, violations = concurrently(
         draft.spark,
         lambda: {row.table_name: row for row in mart.sizes(names).collect()},
-        lambda: count_violations(_constrained(mart, tables, names)),
+        lambda: find_violations(tables, mart, names),
     )
-    load = Load(mart, [TableCheck(*sizes[name], count) for name, count in zip(names, violations, strict=True)])
-    if load.published:
-        draft.publish()
-    else:
-        faults = {check.table_name: check.violations for check in load.checks if check.violations}
-        logger.warning("Nothing was published at %s; rows that break constraints: %s", draft.store.location, faults)
-    return load
+    if not refuse_if_broken(draft, violations):
+        publish_mart(draft)
+    return Load(mart, [TableCheck(*sizes[name], violations[name]) for name in names])

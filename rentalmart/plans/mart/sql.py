@@ -1,5 +1,6 @@
 """The mart's results in DuckDB SQL, over views named like the operational tables."""
 
+from rentalmart.plans.catalog.sql import MATRIX_FILMS
 from rentalmart.plans.replication.sql import changed_table
 
 BILLED_DAYS = "CAST(greatest(1, (epoch_us(return_date) - epoch_us(rental_date)) // 86400000000) AS INTEGER)"
@@ -107,3 +108,23 @@ WITH {", ".join(f"new_{table} AS ({changed_table(table)})" for table in _FOLLOWE
 {star_tables("new_", _FOLLOWED)}
 SELECT {FACT_COLUMNS}, fee FROM fact
 """
+
+_NAMED_FIGURES = f"""
+SELECT table_name AS object_name, row_count, total_fee, published FROM ({MART_REPORT})
+UNION ALL
+SELECT 'fact_by_actor', count(*), CAST(coalesce(sum(fee), 0) AS BIGINT), (SELECT bool_and(published) FROM ({MART_REPORT}))
+FROM (WITH {STAR} SELECT fee FROM fact JOIN cast_name USING (category, title))
+UNION ALL SELECT 'search_films', count(*), NULL, true FROM ({MATRIX_FILMS})
+"""
+
+FIGURES_BY_NAME = f"""
+WITH new_rental AS ({changed_table("rental")}), loaded AS (
+    SELECT object_name, if(published, row_count, 0) AS row_count, if(published, total_fee, 0 * total_fee) AS total_fee
+    FROM ({_NAMED_FIGURES})
+), later AS (WITH rental AS (SELECT * FROM new_rental) SELECT * FROM ({_NAMED_FIGURES}))
+SELECT 'loaded' AS phase, * FROM loaded
+UNION ALL
+SELECT 'reloaded', object_name, if(published, later.row_count, loaded.row_count),
+       if(published, later.total_fee, loaded.total_fee)
+FROM later JOIN loaded USING (object_name)
+"""

@@ -30,6 +30,14 @@ def write_csv(rows: DataFrame, folder: str, partition_by: str) -> None:
     rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(partition_by).csv(folder)
 
 
+def replace_csv(rows: DataFrame, folder: str, partition_by: str) -> None:
+    """`write_csv` beside `folder`, and then swap the result in. What was there is kept under `<folder>_earlier`."""
+    spark, name = rows.sparkSession, uuid.uuid4().hex
+    write_csv(rows, f"{folder}_unfinished/{name}", partition_by)
+    files.move(spark, folder, f"{folder}_earlier/{name}")
+    files.move(spark, f"{folder}_unfinished/{name}", folder)
+
+
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote, failing on a malformed record."""
     # An empty field is always null. With the default null marker, a quoted empty text would be too.

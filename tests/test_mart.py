@@ -8,14 +8,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rentalmart import Tables, TableStore
+from rentalmart.plans.catalog.search import register_lasting_search
 from rentalmart.plans.mart import jobs, sql
 from rentalmart.plans.mart.dimensions import DIMENSIONS
-from rentalmart.plans.mart.incremental import follow_changes
+from rentalmart.plans.mart.incremental import apply_changes, follow_changes, start_following
 from rentalmart.plans.mart.loading import publish_if_valid, refresh
+from rentalmart.plans.mart.sql_names import register_names
 from rentalmart.plans.mart.star import ATTRIBUTES, FACT_TABLE, MART_SCHEMAS, open_mart
+from rentalmart.sources.schemas import SCHEMAS
 from tests import datasets
 from tests.datasets import at, change
-from tests.helpers import assert_matches_sql, bag, rows, write_tables
+from tests.helpers import assert_matches_sql, bag, rows, rows_read, settings, write_tables
 
 SHOP_SIZES = Counter([
     ("dim_place", 3, 3, None),
@@ -151,5 +154,41 @@ def test_an_extract_of_a_published_mart_replaces_the_earlier_one(spark, shop, lo
     extracts = str(tmp_path / "extracts")
     jobs.export_bi_extract(spark, shop, extracts)
     assert_matches_sql(jobs.export_bi_extract(spark, shop, extracts, mart=location), shop, sql.FLAT_EXTRACT)
-    folder = TableStore(spark, extracts).current().properties["folder"]
-    assert [path.name for path in Path(folder.removeprefix("file:")).glob("year=*")] == ["year=2005"]
+    assert [path.name for path in Path(extracts, "extract").glob("year=*")] == ["year=2005"]
+    assert spark.read.csv(f"{extracts}/extract", header=True, recursiveFileLookup=True).count() == 7
+
+
+def test_one_changed_rental_reads_a_small_part_of_what_a_refresh_does(spark, large_sample, location):
+    source, store = Tables(spark, large_sample), TableStore(spark, location)
+    whole = rows_read(spark, lambda: refresh(source, store))
+    working = start_following(source, store)
+    fact = working.mart.table(FACT_TABLE).where("fee > 500").first()
+    rental = source["rental"].where(F.col("rental_id") == fact.rental_id).first().asDict() | {"return_date": None}
+    log = spark.createDataFrame([change(1, "rental", "U", **rental)], SCHEMAS["change_log"])
+
+    assert rows_read(spark, lambda: apply_changes(source, working, log)) < whole / 10
+    assert open_mart(spark, location).table(FACT_TABLE).where(F.col("fact_key") == fact.fact_key).first().fee == 500
+
+
+@pytest.mark.parametrize("data", ["messy", "nothing"])
+def test_another_session_reads_each_refresh_by_name(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    assert_matches_sql(jobs.publish_sql_catalog(spark, data_dir), data_dir, sql.FIGURES_BY_NAME)
+
+
+def test_names_follow_changed_and_compacted_facts_and_the_search_is_sorted(spark, messy, tmp_path):
+    source, store, reader = Tables(spark, messy), TableStore(spark, str(tmp_path / "o'mart [1]")), spark.newSession()
+    for _ in range(2):
+        register_names(store, "followed")
+        register_lasting_search(source, "followed")
+    assert store.current().number == 1 and reader.table("followed.fact_by_actor").isEmpty()
+    reader.sql("USE followed")
+    titles = [row.title for row in reader.sql("SELECT * FROM search_films(?)", [None]).collect()]
+    assert titles == sorted(titles) and len(set(titles)) > 1
+
+    for part, limit in (("seq % 2 = 0", "10m"), ("true", "-1")):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            mart = follow_changes(source, source["change_log"].where(part), store).mart
+        assert bag(reader.table("followed.fact_by_actor")) == bag(mart.facts_by_actor())
+    assert mart.version.tables[FACT_TABLE].compacted
+    assert_matches_sql(mart.facts().select("rental_id", *ATTRIBUTES, "fee"), messy, sql.FACTS_AFTER_CHANGES)
