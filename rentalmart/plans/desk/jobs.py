@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalmart.operators.frames import labelled_union
-from rentalmart.plans.desk import rentals, signups
+from rentalmart.plans.desk import counter, outbox, rentals, signups
 from rentalmart.plans.desk.ledger import Ledger
 from rentalmart.plans.mart.facts import described_facts
 from rentalmart.plans.mart.loading import refresh
 from rentalmart.sources.store import TableStore
 from rentalmart.sources.tables import Tables
-from rentalmart.workspace import scratch_folder
+from rentalmart.workspace import concurrently, scratch_folder
 
 
 def _ledger(spark: SparkSession, data_dir: str, location: str | None, copy_source: bool = False) -> Ledger:
@@ -74,17 +74,45 @@ def process_desk_log(spark: SparkSession, data_dir: str, location: str | None =
     return ledger.read(rentals.DESK_OUTCOMES).select("seq", "kind", "status", "rental_id")
 
 
-def unmet_demand(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def serve_desk_requests(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Run the whole counter: deny what a login may not do, and serve the other sign-ups, rents, returns and searches.
+
+    The result gives each request's status and the rental, customer or number of films that came of it. The outcomes
+    are published together with the rentals, payments, customers and addresses.
+    """
+    ledger = _ledger(spark, data_dir, location)
+    counter.submit_requests(ledger, ledger.source["desk_request"])
+    return ledger.read(counter.REQUEST_OUTCOMES)
+
+
+def capture_desk_changes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Serve the rents, returns and sign-ups, and write what they change as a feed in commit order for replicas.
+
+    The desk and the sign-ups each start from the stored tables, with their ledgers in `<location>/desk` and
+    `<location>/signups`. The feed is published in `<location>/feed` and returned whole.
+    """
+    location = location or scratch_folder(spark, "outbox")
+    desk, accounts = (_ledger(spark, data_dir, f"{location}/{name}") for name in ("desk", "signups"))
+    concurrently(
+        spark,
+        lambda: rentals.submit_desk_log(desk, desk.source["desk_request"]),
+        lambda: signups.submit_signups(accounts, accounts.source.requests("onboard")),
+    )
+    feed = TableStore(spark, f"{location}/feed")
+    outbox.emit_changes(desk, accounts, feed)
+    return feed.current().read(outbox.DESK_FEED)
+
+
+def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guide purchasing: for each film and store that had to refuse a rent, the requests against the copies held.
 
-    The desk log is served first, so a refusal counts only if the copy really was out at that moment.
+    The desk log is replayed without changing anything, so a refusal counts only if the copy really was out then.
     """
     source, shelf = Tables(spark, data_dir), ["film_id", "store_id"]
     copies = source["inventory"].dropna()
-    rents = source.requests("rent").select("seq", "inventory_id", "customer_id").distinct()
     refused = F.col("status") == rentals.UNAVAILABLE
     demand = (
-        rents.join(process_desk_log(spark, data_dir, location), "seq")
+        rentals.rent_statuses(source, source["desk_request"])
         .join(copies, "inventory_id")
         .groupBy(*shelf)
         .agg(

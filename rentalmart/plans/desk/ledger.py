@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame
 
 from rentalmart.operators.changes import unseen
 from rentalmart.operators.numbering import highest
 from rentalmart.sources.schemas import SNAPSHOT_TABLES, key_of
-from rentalmart.sources.store import TableStore, Version
+from rentalmart.sources.store import Draft, TableStore, Version
 from rentalmart.sources.tables import Tables
-from rentalmart.workspace import concurrently
+from rentalmart.workspace import concurrently, short_lived_tables
 
 
 class Ledger:
@@ -29,6 +30,21 @@ class Ledger:
         self.source = source
         self.store = store
         self.copy_source = copy_source
+        self.draft: Draft | None = None
+
+    @contextmanager
+    def transaction(self) -> Iterator[Draft]:
+        """Publish everything that is submitted within the block as one version, when the outermost block ends."""
+        if self.draft is not None:
+            yield self.draft
+            return
+        self.draft = self.store.begin()
+        try:
+            with short_lived_tables(self.store.spark):
+                yield self.draft
+            self.draft.publish()
+        finally:
+            self.draft = None
 
     def tables(self, version: Version | None = None) -> Tables:
         """The operational tables as the published requests leave them, or as `version` has them."""
@@ -46,19 +62,33 @@ class Ledger:
         return rows.where(rows[key_of(table)] > version.properties["last_stored_id"][table])
 
 
+type Submit = Callable[[Ledger, DataFrame], None]
+
+
+def transactional(submit: Submit) -> Submit:
+    """Run a function of a ledger and some requests within `Ledger.transaction`."""
+
+    @wraps(submit)
+    def run(ledger: Ledger, requests: DataFrame) -> None:
+        with ledger.transaction():
+            submit(ledger, requests)
+
+    return run
+
+
 class Batch:
-    """One batch of requests on its way into a ledger. `tables` is the state that it starts from."""
+    """One batch of requests on its way into a ledger's transaction. `tables` is the state that it starts from."""
 
     def __init__(self, ledger: Ledger, outcomes: str, writes: Sequence[str]) -> None:
         self.spark = ledger.store.spark
-        self.draft = ledger.store.begin()
+        self.draft = ledger.draft
         self._outcomes, self._writes = outcomes, writes
         self._last_stored_id: dict[str, int] = self.draft.properties.setdefault("last_stored_id", {})
         self._rows_added: dict[str, int] = self.draft.properties.setdefault("rows_added", {})
 
         def take_over(name: str) -> None:
             rows = ledger.source[name]
-            self.draft.replace(name, rows, None if ledger.copy_source else ledger.source.path(name))
+            self.draft.replace(name, rows, None if ledger.copy_source else ledger.source.path(name), key_of(name))
             self._last_stored_id[name], self._rows_added[name] = highest(rows, key_of(name)), 0
 
         concurrently(self.spark, *(partial(take_over, name) for name in writes if name not in self.draft))
@@ -84,17 +114,22 @@ class Batch:
     def commit(
         self, outcomes: DataFrame, new_rows: DataFrame | None = None, changed: Mapping[str, DataFrame] | None = None
     ) -> None:
-        """Write the outcomes, the new rows and the changed rows, and publish them as one.
+        """Write the outcomes, the new rows and the changed rows.
 
         Each of `new_rows` adds a row to every table that the batch writes, with ids from `next_id` on.
         """
-        steps = [partial(self.draft.append, self._outcomes, outcomes)]
-        steps += [partial(self.draft.upsert, name, rows) for name, rows in (changed or {}).items()]
+
+        def write(name: str) -> None:
+            if new_rows is not None:
+                self.draft.append(name, new_rows)
+            if name in (changed or {}):
+                self.draft.upsert(name, changed[name])
+
+        steps = [partial(self.draft.append, self._outcomes, outcomes, sort_by="seq")]
+        steps += [partial(write, name) for name in self._writes]
         if new_rows is not None:
-            steps += [partial(self.draft.append, name, new_rows) for name in self._writes]
             steps += [partial(self._use_up_ids, new_rows)]
         concurrently(self.spark, *steps)
-        self.draft.publish()
 
     def _use_up_ids(self, new_rows: DataFrame) -> None:
         count = new_rows.count()

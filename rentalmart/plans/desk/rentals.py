@@ -9,14 +9,17 @@ All three ways to submit requests share one table of outcomes, so none serves a
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalmart.operators.frames import labelled_union, union_all
+from rentalmart.operators.key_ranges import key_ranges
 from rentalmart.operators.numbering import number_rows
 from rentalmart.operators.skew import lookup_table
 from rentalmart.operators.turns import ALWAYS, NEVER, take_turns
-from rentalmart.plans.desk.ledger import Batch, Ledger
+from rentalmart.plans.desk.ledger import Batch, Ledger, transactional
 from rentalmart.plans.stock.copies import open_rentals
 from rentalmart.sources.schemas import BIGINT, TEXT, TIME, columns
 from rentalmart.sources.tables import Tables
@@ -27,6 +30,9 @@ NOT_FOUND, ALREADY_RETURNED, RETURNED = "NOT_FOUND", "ALREADY_RETURNED", "RETURN
 
 DESK_OUTCOMES = "desk_outcome"
 
+# From its second batch on, a ledger keeps the open rentals apart, so that no batch has to scan all rentals for them.
+_OPEN_RENTALS = "open_rental"
+
 # `rental_id` is the rental opened or found, and `named_id` the id that a return gave, found or not.
 _OUTCOME_SCHEMA = columns(
     seq=BIGINT, kind=TEXT, status=TEXT, rental_id=BIGINT, inventory_id=BIGINT, named_id=BIGINT, return_date=TIME
@@ -44,19 +50,21 @@ _MESSAGES = {
 _RENT_COLUMNS = ["seq", "ts", "inventory_id", "customer_id", "staff_id", "amount"]
 
 
+@transactional
 def submit_rents(ledger: Ledger, requests: DataFrame) -> None:
     """Decide a batch of rents alone. No copy comes back, so a free copy goes to its first valid request."""
     batch = Batch(ledger, DESK_OUTCOMES, writes=["rental", "payment"])
     rents = materialize(_screened(batch.pending(requests.select(*_RENT_COLUMNS)), batch.tables))
-    out = open_rentals(batch.tables["rental"]).select("inventory_id", F.lit(ALWAYS).alias("seq"))
+    out = _still_out(batch).select("inventory_id", F.lit(ALWAYS).alias("seq"))
     takers = rents.where("eligible").select("inventory_id", "seq").union(out)
     taken = lookup_table(takers, ["inventory_id"], F.min("seq").alias("taken_at"))
     decided = rents.join(taken, "inventory_id", "left").withColumn("busy", F.col("seq") > F.col("taken_at"))
 
     rents = _with_rental_ids(decided, batch).withColumn("returned_at", F.lit(None).cast(TIME))
-    batch.commit(_outcomes({"rent": rents}), _new_rows(rents, batch))
+    _commit(batch, _outcomes({"rent": rents}), opened=_new_rows(rents, batch))
 
 
+@transactional
 def submit_returns(ledger: Ledger, requests: DataFrame) -> None:
     """Decide a batch of returns alone, each of which names any existing rental by its `rental_id`."""
     batch = Batch(ledger, DESK_OUTCOMES, writes=["rental"])
@@ -64,9 +72,10 @@ def submit_returns(ledger: Ledger, requests: DataFrame) -> None:
     named = materialize(_named_rentals(returns, batch.tables))
     asked = returns.withColumnRenamed("rental_id", "named_id")
     decided = _with_return_status(asked.join(named, F.col("named_id") == F.col("rental_id"), "left"))
-    batch.commit(_outcomes({"return": decided}), changed={"rental": _closed(named)})
+    _commit(batch, _outcomes({"return": decided}), closed=_closed(named))
 
 
+@transactional
 def submit_desk_log(ledger: Ledger, requests: DataFrame) -> None:
     """Decide rents and returns in the order of their seq, each copy going out and back any number of times.
 
@@ -77,21 +86,21 @@ def submit_desk_log(ledger: Ledger, requests: DataFrame) -> None:
     return, which leaves each copy a queue of claims with known ends.
     """
     batch = Batch(ledger, DESK_OUTCOMES, writes=["rental", "payment"])
-    requests, kind = materialize(batch.pending(rents_and_returns(requests))), F.col("kind")
-
-    returns = _with_targets(requests.where(kind == "return"), batch)
-    screened = _screened(requests.where(kind == "rent").select(*_RENT_COLUMNS), batch.tables)
-    own_returns = _first_returns(returns, "rent_seq").withColumnRenamed("rent_seq", "seq")
-    rents, named = concurrently(
-        batch.spark,
-        lambda: materialize(screened.join(own_returns, "seq", "left")),
-        lambda: materialize(_named_rentals(returns, batch.tables)),
-    )
+    requests = materialize(batch.pending(rents_and_returns(requests)))
+    returns = _with_targets(requests.where(F.col("kind") == "return"), batch)
+    rents, named = _queue_up(requests, returns, batch.tables, _still_out(batch))
 
-    rents = _with_rental_ids(_with_busy(rents, named, batch.tables), batch)
+    rents = _with_rental_ids(rents, batch)
     returns = _with_return_status(_with_rentals(returns, named, rents))
-    outcomes = _outcomes({"rent": rents, "return": returns})
-    batch.commit(outcomes, _new_rows(rents, batch), changed={"rental": _closed(named)})
+    _commit(batch, _outcomes({"rent": rents, "return": returns}), _new_rows(rents, batch), _closed(named))
+
+
+def rent_statuses(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Each rent with the `status` that `submit_desk_log` would give it. No id is issued and nothing is published."""
+    requests = materialize(rents_and_returns(requests).distinct())
+    returns = _targets(requests.where(F.col("kind") == "return"), is_stored=F.lit(True))
+    rents, _ = _queue_up(requests, returns, tables, open_rentals(tables["rental"]))
+    return _with_rent_status(rents).select(*_RENT_COLUMNS, "status")
 
 
 def rents_and_returns(requests: DataFrame) -> DataFrame:
@@ -105,6 +114,36 @@ def message() -> Column:
     return F.coalesce(*(F.when(F.col("status") == status, text) for status, text in texts.items())).alias("message")
 
 
+def _still_out(batch: Batch) -> DataFrame:
+    """The (rental_id, inventory_id) of the rentals that are open when the batch begins."""
+    if _OPEN_RENTALS in batch.draft:
+        return batch.draft.read(_OPEN_RENTALS)
+    return open_rentals(batch.tables["rental"]).select("rental_id", "inventory_id")
+
+
+def _commit(batch: Batch, outcomes: DataFrame, opened: DataFrame | None = None, closed: DataFrame | None = None) -> None:
+    steps = [partial(batch.commit, outcomes, opened, None if closed is None else {"rental": closed})]
+    if DESK_OUTCOMES in batch.draft:
+        out = _still_out(batch) if closed is None else _still_out(batch).join(closed, "rental_id", "left_anti")
+        out = out if opened is None else out.unionByName(open_rentals(opened).select(*out.columns))
+        steps.append(partial(batch.draft.replace, _OPEN_RENTALS, out.hint("rebalance")))
+    concurrently(batch.spark, *steps)
+
+
+def _queue_up(
+    requests: DataFrame, returns: DataFrame, tables: Tables, still_out: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rents, each with its return and whether it is `eligible` and its copy `busy`, and the rentals returned."""
+    screened = _screened(requests.where(F.col("kind") == "rent").select(*_RENT_COLUMNS), tables)
+    own_returns = _first_returns(returns, "rent_seq").withColumnRenamed("rent_seq", "seq")
+    rents, named = concurrently(
+        tables.spark,
+        lambda: materialize(screened.join(own_returns, "seq", "left")),
+        lambda: materialize(_named_rentals(returns, tables)),
+    )
+    return _with_busy(rents, named, still_out), named
+
+
 def _screened(rents: DataFrame, tables: Tables) -> DataFrame:
     """Add `eligible`: whether the rent's copy, customer and staff member all exist."""
     parents = {"staff_id": "staff", "inventory_id": "inventory", "customer_id": "rental_customer"}
@@ -115,15 +154,14 @@ def _screened(rents: DataFrame, tables: Tables) -> DataFrame:
     return screened
 
 
-def _with_busy(rents: DataFrame, named: DataFrame, tables: Tables) -> DataFrame:
+def _with_busy(rents: DataFrame, named: DataFrame, still_out: DataFrame) -> DataFrame:
     """Add `busy` to rents that know their `return_seq`.
 
     A copy that is out when the batch begins has a claim before all others, until its last rental is back.
     """
     released = F.coalesce("return_seq", F.lit(NEVER))
     standing = (
-        open_rentals(tables["rental"])
-        .join(named.select("rental_id", "return_seq"), "rental_id", "left")
+        still_out.join(named.select("rental_id", "return_seq"), "rental_id", "left")
         .groupBy("inventory_id")
         .agg(F.lit(ALWAYS).alias("seq"), F.lit(True).alias("eligible"), F.max(released).alias("released"))
     )
@@ -132,30 +170,40 @@ def _with_busy(rents: DataFrame, named: DataFrame, tables: Tables) -> DataFrame:
     return union_all([turns.where(F.col("seq") != ALWAYS), rents.where(~has_copy)])
 
 
+def _with_rent_status(rents: DataFrame) -> DataFrame:
+    status = F.when(F.col("busy"), UNAVAILABLE).when(F.col("eligible"), REGISTERED).otherwise(REJECTED)
+    return rents.withColumn("status", status)
+
+
 def _with_rental_ids(decided: DataFrame, batch: Batch) -> DataFrame:
     """Add each rent's status and, if it is registered, its rental_id."""
-    status = F.when(F.col("busy"), UNAVAILABLE).when(F.col("eligible"), REGISTERED).otherwise(REJECTED)
     refused = F.col("status") != REGISTERED
     # Sorting the refused rents last numbers the others without having to join them back.
-    numbered = number_rows(decided.withColumn("status", status), "rental_id", [refused, "seq"], batch.next_id("rental"))
+    numbered = number_rows(_with_rent_status(decided), "rental_id", [refused, "seq"], batch.next_id("rental"))
     return numbered.withColumn("rental_id", F.when(~refused, F.col("rental_id")))
 
 
-def _with_targets(returns: DataFrame, batch: Batch) -> DataFrame:
-    """Leave each return the `rental_id` of a rental older than this batch, or else the `rent_seq` to look for."""
+def _targets(returns: DataFrame, is_stored: Column) -> DataFrame:
+    """Leave each return the `rent_seq` of an earlier request, or else the `rental_id` of a rental of the snapshot."""
     rent_seq, rental_id = F.col("rent_seq"), F.col("rental_id")
-    targets = returns.select(
+    return returns.select(
         "seq",
         "ts",
         rental_id.alias("named_id"),
         F.when(rent_seq < F.col("seq"), rent_seq).alias("rent_seq"),
-        F.when(rent_seq.isNull() & (rental_id <= batch.last_stored_id("rental")), rental_id).alias("rental_id"),
+        F.when(rent_seq.isNull() & is_stored, rental_id).alias("rental_id"),
     )
+
+
+def _with_targets(returns: DataFrame, batch: Batch) -> DataFrame:
+    """Leave each return the `rental_id` of a rental older than this batch, or else the `rent_seq` to look for."""
+    rental_id = F.col("rental_id")
+    targets = _targets(returns, is_stored=rental_id <= batch.last_stored_id("rental"))
     earlier = batch.earlier_outcomes()
     if earlier is None:
         return targets
     opened = earlier.where(F.col("status") == REGISTERED).select("seq", "rental_id").toDF("rent_seq", "opened")
-    joined = targets.join(opened, "rent_seq", "left")
+    joined = targets.join(opened.where(key_ranges(targets, "rent_seq")), "rent_seq", "left")
     return materialize(joined.withColumn("rental_id", F.coalesce(rental_id, "opened")).drop("opened"))
 
 
@@ -166,7 +214,8 @@ def _first_returns(returns: DataFrame, target: str) -> DataFrame:
 
 def _named_rentals(returns: DataFrame, tables: Tables) -> DataFrame:
     """The existing rentals that the returns name, each with the first return that does."""
-    return tables["rental"].join(_first_returns(returns, "rental_id"), "rental_id")
+    nearby = tables["rental"].where(key_ranges(returns, "rental_id"))
+    return nearby.join(_first_returns(returns, "rental_id"), "rental_id")
 
 
 def _with_rentals(returns: DataFrame, named: DataFrame, rents: DataFrame) -> DataFrame:

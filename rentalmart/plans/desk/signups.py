@@ -9,7 +9,7 @@ from rentalmart.functions.text import capitalize_words, fold_case, lower_case
 from rentalmart.operators.find_or_create import CREATED, find_or_create
 from rentalmart.operators.skew import lookup_table
 from rentalmart.operators.text_joins import edit_distance_join
-from rentalmart.plans.desk.ledger import Batch, Ledger
+from rentalmart.plans.desk.ledger import Batch, Ledger, transactional
 from rentalmart.sources.tables import Tables
 from rentalmart.workspace import materialize
 
@@ -43,6 +43,7 @@ def _with_city_id(requests: DataFrame, tables: Tables) -> DataFrame:
     return _with_folded(requests, "city").join(cities, "folded_city", "left").drop("folded_city", "city")
 
 
+@transactional
 def submit_signups(ledger: Ledger, requests: DataFrame) -> None:
     """Give each request its EXISTING account, or have one CREATED, with an address row of its own.
 
@@ -80,6 +81,7 @@ def _housed(batch: Batch) -> DataFrame:
     return batch.tables["rental_customer"].where(is_new | has_old_address)
 
 
+@transactional
 def submit_addresses(ledger: Ledger, requests: DataFrame) -> None:
     """Give each request the address with its street line, ignoring case, in its city, adding it only once."""
     batch = Batch(ledger, ADDRESS_OUTCOMES, writes=["address"])

@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentalmart import Tables, TableStore
-from rentalmart.plans.desk import jobs, rentals, signups
+from rentalmart.plans.access.sql import AUDITED_REQUESTS
+from rentalmart.plans.catalog.sql import SEARCH_ANSWERS
+from rentalmart.plans.desk import counter, jobs, rentals, signups, sql
 from rentalmart.plans.desk.ledger import Ledger
 from rentalmart.plans.mart.star import open_mart
+from rentalmart.sources.schemas import SCHEMAS
 from rentalmart.sources.store import Draft
 from tests import datasets
-from tests.helpers import bag, rows, write_tables
+from tests.helpers import ask_duckdb, assert_matches_sql, bag, rows, write_tables
 from tests.serial import Clerk
 
 
@@ -194,3 +197,83 @@ def test_the_business_cycle_publishes_a_mart_with_the_new_rental_once(spark, tmp
 
 def test_a_ledger_that_copies_its_source_reads_none_of_its_files(spark, messy):
     assert not any(messy in path for path in jobs.rentals_after_returns(spark, messy).inputFiles())
+
+
+def test_a_name_that_capitalising_changes_still_gets_one_account(spark, tmp_path):
+    tables = {**datasets.shop(), "desk_request": datasets.requests(*[sign_up("ışıl", "Paz", "")] * 2)}
+    ledger = submit_in_batches(spark, tmp_path, tables, signups.submit_signups, ["onboard"], batches=2)
+    assert sorted(rows(ledger.read(signups.SIGNUP_OUTCOMES).select("status"))) == [("CREATED",), ("EXISTING",)]
+
+
+def test_unmet_demand_needs_no_payments_and_publishes_nothing(spark, messy, tmp_path, monkeypatch):
+    monkeypatch.setattr(Draft, "publish", lambda _: pytest.fail("a report must not publish"))
+    data_dir = write_tables(tmp_path, datasets.messy(), leave_out="payment")
+    assert_matches_sql(jobs.unmet_demand(spark, data_dir), messy, sql.UNMET_DEMAND)
+
+
+def test_a_denied_request_changes_nothing_and_a_new_customer_rents_only_afterwards(outcomes):
+    calls = [
+        sign_up("Eva", "Paz", ""), rent(1, customer=3), sign_up("Eva", "Paz", "") | {"username": "manager"},
+        rent(1) | {"username": "guest"}, give_back(rent_seq=4), rent(1, customer=3), {"kind": "search", "fragment": "iron"},
+    ]
+    assert outcomes(jobs.serve_desk_requests, ["status", "rental_id", "customer_id", "films"], *calls) == [
+        ("DENIED", None, None, None), ("REJECTED", None, None, None), ("CREATED", None, 3, None),
+        ("DENIED", None, None, None), ("NOT_FOUND", None, None, None), ("REGISTERED", 9, None, None),
+        ("ANSWERED", None, None, 2),
+    ]
+
+
+def test_the_whole_counter_equals_a_clerk(spark, tmp_path):
+    tables, kinds = datasets.messy(4), ["rent", "return", "onboard", "search", "audit"]
+    tables["role_grant"] += datasets.records("role_grant", ("r7", "execute", "return"), ("u0", "execute", "audit"))
+    newcomer = max(row["customer_id"] for row in tables["rental_customer"]) + 5
+    for call in tables["desk_request"]:
+        call["customer_id"] = newcomer if call["seq"] % 3 == 0 else call.get("customer_id")
+    ledger = submit_in_batches(spark, tmp_path, tables, counter.submit_requests, kinds, batches=2)
+
+    clerk = Clerk(tables)
+    allowed = {seq for seq, *_, is_allowed in ask_duckdb(str(tmp_path), AUDITED_REQUESTS)[1] if is_allowed}
+    films = {seq: count for seq, count, _ in ask_duckdb(str(tmp_path), SEARCH_ANSWERS)[1]}
+
+    def serve(call):
+        match call["kind"] if call["seq"] in allowed else None:
+            case "rent" | "return" as kind:
+                return *(clerk.rent if kind == "rent" else clerk.take_back)(call), None, None
+            case "onboard":
+                status, customer_id, _ = clerk.sign_up(call)
+                return status, None, customer_id, None
+            case "search":
+                return "ANSWERED", None, None, films[call["seq"]]
+            case kind:
+                return "REJECTED" if kind else "DENIED", None, None, None
+
+    assert bag(ledger.read(counter.REQUEST_OUTCOMES).drop("kind")) == clerk.serve(dict.fromkeys(kinds, serve))
+    assert_same_tables(ledger, clerk, "rental", "payment", "rental_customer", "address")
+    assert ledger.store.current().number == 2
+
+
+def test_the_feed_shows_each_row_as_a_clerk_left_it_and_emits_nothing_twice(spark, tmp_path, location):
+    clerk, changes = Clerk(tables := datasets.messy()), []
+    handlers = {"rent": clerk.rent, "return": clerk.take_back, "onboard": clerk.sign_up}
+
+    def serve(call):
+        status, key, *_ = handlers[call["kind"]](call)
+        added = {"REGISTERED": ["rental", "payment"], "CREATED": ["address", "rental_customer"]}.get(status, [])
+        written = [(table, "I", clerk.tables[table][-1]) for table in added]
+        written += [("rental", "U", row) for row in clerk.find("rental", "rental_id", key) if status == "RETURNED"]
+        for table, op, row in written:
+            header = {"seq": len(changes) + 1, "request_seq": call["seq"], "ts": call["ts"], "source_table": table}
+            changes.append({**header, "op": op, **{column: row.get(column) for column in SCHEMAS[table].names}})
+        return ()
+
+    clerk.serve(dict.fromkeys(handlers, serve))
+    calls = sorted(tables["desk_request"], key=lambda call: call["seq"])
+    for run, log in enumerate([calls[:500], calls]):
+        feed = jobs.capture_desk_changes(spark, write_tables(tmp_path / str(run), tables | {"desk_request": log}), location)
+    assert bag(feed) == Counter(tuple(map(change.get, feed.columns)) for change in changes)
+    assert set(feed.columns) == set().union(*changes)
+
+
+@pytest.mark.parametrize("job", [jobs.serve_desk_requests, jobs.capture_desk_changes])
+def test_an_idle_counter(spark, nothing, job):
+    assert job(spark, nothing).isEmpty()
