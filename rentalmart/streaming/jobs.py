@@ -7,20 +7,26 @@ into several micro-batches. With `every`, such as "1 minute", it keeps running u
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalmart.operators.frames import labelled_union
 from rentalmart.plans.desk.ledger import Ledger
-from rentalmart.plans.desk.rentals import DESK_OUTCOMES
-from rentalmart.plans.desk.signups import SIGNUP_OUTCOMES
-from rentalmart.plans.mart.star import ATTRIBUTES, Mart
+from rentalmart.plans.mart.incremental import start_following
+from rentalmart.plans.mart.star import ATTRIBUTES
+from rentalmart.plans.mart.working import WorkingMart
 from rentalmart.plans.replication.replica import Replica
 from rentalmart.sources.schemas import key_of
 from rentalmart.sources.store import TableStore
 from rentalmart.sources.tables import Tables
 from rentalmart.streaming import totals
-from rentalmart.streaming.tables import follow_replica, load_facts, serve_desk, serve_signups
+from rentalmart.streaming.requests import RequestQueue
+from rentalmart.streaming.tables import follow_mart, follow_replica, load_facts
+
+# How long a stream that keeps running waits for overtaken requests, unless it is told otherwise.
+USUAL_LATENESS_HOURS = 72.0
 
 
 def stream_changes(
@@ -47,17 +53,34 @@ def stream_changes(
     )
 
 
+def _served(
+    queue: RequestQueue, files_per_batch: int | None, every: str | None, lateness_hours: float | None
+) -> DataFrame:
+    hours = USUAL_LATENESS_HOURS if every and lateness_hours is None else lateness_hours
+    requests = queue.ledger.source.stream("desk_request", files_per_batch)
+    queue.follow(requests, None if hours is None else timedelta(hours=hours), every).awaitTermination()
+    if hours is None or queue.outcomes not in queue.ledger.store.current():
+        queue.decide(F.lit(hours is None))
+    return queue.ledger.read(queue.outcomes)
+
+
 def stream_rental_desk(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    lateness_hours: float | None = None,
 ) -> DataFrame:
-    """Serve rents and returns as they arrive, publishing outcomes, rentals and payments together."""
-    ledger = Ledger(Tables(spark, data_dir), TableStore(spark, location))
-    serve_desk(ledger.source.stream("desk_request", files_per_batch), ledger, every).awaitTermination()
-    return ledger.read(DESK_OUTCOMES).select("seq", "kind", "status", "rental_id")
+    """Serve arriving rents and returns in call order, publishing outcomes, rentals and payments together.
+
+    A request is decided once one has arrived that was made `lateness_hours` after it; 0 suits a feed that is in order.
+    By default a run that ends decides all requests when its backlog is in, and one that keeps running waits three
+    days. A request that comes too late even so stops the stream; `process_desk_log` then serves it out of turn.
+    """
+    ledger = Ledger(Tables(spark, data_dir), TableStore(spark, location), copy_source=True)
+    outcomes = _served(RequestQueue.of_desk(ledger), files_per_batch, every, lateness_hours)
+    return outcomes.select("seq", "kind", "status", "rental_id")
 
 
 def stream_onboard_customers(
@@ -66,11 +89,14 @@ def stream_onboard_customers(
     location: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    lateness_hours: float | None = None,
 ) -> DataFrame:
-    """Serve sign-ups as they arrive. A request that is sent again keeps its first answer."""
+    """Serve arriving sign-ups in call order. A request that is sent again keeps its first answer.
+
+    Requests wait for overtaken ones as in `stream_rental_desk`.
+    """
     ledger = Ledger(Tables(spark, data_dir), TableStore(spark, location))
-    serve_signups(ledger.source.stream("desk_request", files_per_batch), ledger, every).awaitTermination()
-    return ledger.read(SIGNUP_OUTCOMES)
+    return _served(RequestQueue.of_signups(ledger), files_per_batch, every, lateness_hours)
 
 
 def stream_fact_load(
@@ -80,10 +106,33 @@ def stream_fact_load(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Grow the mart from a stream of rentals. A new day gets the next date key, and earlier keys stay."""
-    source, store = Tables(spark, data_dir), TableStore(spark, location)
-    load_facts(source.stream("rental", files_per_batch), source, store, every).awaitTermination()
-    return Mart(store.current()).facts().select("rental_id", *ATTRIBUTES, "date_key", "fee")
+    """Grow the mart from a stream of rentals. A new day gets the next date key, and earlier keys stay.
+
+    After a dimension was reloaded, the stream starts over and rebuilds the facts. An invalid mart isn't published.
+    """
+    source, working = Tables(spark, data_dir), WorkingMart(TableStore(spark, location), "arrivals")
+    load_facts(source.stream("rental", files_per_batch), source, working, every).awaitTermination()
+    return working.mart.facts().select("rental_id", *ATTRIBUTES, "date_key", "fee")
+
+
+def stream_mart_changes(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    feed_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the mart current from the change feed, with the outcome of a full refresh, and return its facts.
+
+    The feed is the `change_log` of `feed_dir`, by default that of `data_dir`. A mart is loaded first if the location
+    has none. A batch that leaves it invalid is reported and not published, and the stream goes on.
+    """
+    source = Tables(spark, data_dir)
+    working = start_following(source, TableStore(spark, location))
+    changes = Tables(spark, feed_dir or data_dir).stream("change_log", files_per_batch)
+    follow_mart(changes, source, working, every).awaitTermination()
+    return working.mart.facts().select("rental_id", *ATTRIBUTES, "fee")
 
 
 def stream_daily_revenue(

@@ -1,24 +1,20 @@
-"""Streams that keep whole tables current: replicas, the counter's ledger and the fact table."""
+"""Streams that keep whole tables current: replicas, the mart and its fact table."""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentalmart.operators.changes import unseen
-from rentalmart.plans.desk.ledger import Ledger
-from rentalmart.plans.desk.rentals import rents_and_returns, submit_desk_log
-from rentalmart.plans.desk.signups import submit_signups
 from rentalmart.plans.mart.dimensions import date_members
 from rentalmart.plans.mart.facts import keyed_facts
-from rentalmart.plans.mart.incremental import follow_changes
-from rentalmart.plans.mart.loading import append_facts, new_members, write_dimensions
-from rentalmart.plans.mart.star import FACT_TABLE
+from rentalmart.plans.mart.incremental import apply_changes
+from rentalmart.plans.mart.loading import append_facts, find_violations, new_members, stored_lookups, write_dimensions
+from rentalmart.plans.mart.star import FACT_TABLE, Mart
+from rentalmart.plans.mart.working import WorkingMart
 from rentalmart.plans.replication.replica import Replica
-from rentalmart.sources.store import TableStore
 from rentalmart.sources.tables import Tables
 from rentalmart.streaming.runner import start
 
@@ -28,45 +24,31 @@ def follow_replica(changes: DataFrame, replica: Replica, every: str | None = Non
     return start("replica", changes, replica.store, replica.apply, every)
 
 
-def follow_mart(changes: DataFrame, source: Tables, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Keep a mart current from a stream of changes. The stream stops at a batch that would break a constraint."""
-
-    def step(batch: DataFrame) -> None:
-        if not follow_changes(source, batch, store).published:
-            raise RuntimeError(f"The mart at {store.location} would break its constraints")
-
-    return start("mart", changes, store, step, every)
-
-
-def serve_desk(requests: DataFrame, ledger: Ledger, every: str | None = None) -> StreamingQuery:
-    """Decide rents and returns as they come. One that is overtaken by a later batch is served after it."""
-    return start("desk", rents_and_returns(requests), ledger.store, partial(submit_desk_log, ledger), every)
-
-
-def serve_signups(requests: DataFrame, ledger: Ledger, every: str | None = None) -> StreamingQuery:
-    """Decide sign-ups as they come, never opening an account twice for a repeated request."""
-    signups = requests.where(F.col("kind") == "onboard")
-    return start("signups", signups, ledger.store, partial(submit_signups, ledger), every)
+def follow_mart(changes: DataFrame, source: Tables, working: WorkingMart, every: str | None = None) -> StreamingQuery:
+    """Apply a stream of changes to the mart of `start_following`. While it is invalid, readers keep the last one."""
+    return start("mart", changes, working.store, partial(apply_changes, source, working), every)
 
 
-def load_facts(rentals: DataFrame, tables: Tables, store: TableStore, every: str | None = None) -> StreamingQuery:
+def load_facts(rentals: DataFrame, tables: Tables, working: WorkingMart, every: str | None = None) -> StreamingQuery:
     """Append the facts of arriving rentals to a mart, adding each new day to its date dimension.
 
-    The other tables stand still, so their dimensions are loaded once, before the first batch. A rental
-    that comes again in a later batch is skipped. Batches aren't validated, as that reads the whole mart.
+    The other tables stand still, so their dimensions are loaded and validated once, before the first batch. The days
+    are validated with every batch, and facts take their keys from these members. A rental that comes again is skipped.
     """
-    setup = store.begin()
-    if missing := [name for name in ("dim_place", "dim_store", "dim_film") if name not in setup]:
+    setup = working.begin()
+    missing = [name for name in ("dim_place", "dim_store", "dim_film") if name not in setup]
+    if missing:
         write_dimensions(tables, setup, missing)
-        setup.publish()
+    if missing or not setup.number:
+        working.commit(setup, find_violations(tables, Mart(setup), missing) if missing else {})
 
     def step(batch: DataFrame) -> None:
-        draft = store.begin()
+        draft = working.begin()
         if FACT_TABLE in draft:
             batch = unseen(batch, draft.read(FACT_TABLE), "rental_id")
         arrived = tables.replacing(rental=batch)
         draft.append("dim_date", new_members(draft, "dim_date", date_members(arrived)))
-        append_facts(draft, keyed_facts(arrived, draft))
-        draft.publish()
+        append_facts(draft, keyed_facts(arrived, draft, stored_lookups(tables, draft)))
+        working.commit(draft, find_violations(tables, Mart(draft), ["dim_date"]))
 
-    return start("facts", rentals, store, step, every)
+    return start("facts", rentals, working.store, step, every)

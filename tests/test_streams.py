@@ -1,19 +1,22 @@
 """Streams end with the batch result, whatever the batch boundaries, repeats and stops."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rentalmart import Tables, TableStore
 from rentalmart.plans.desk import sql as desk_sql
+from rentalmart.plans.mart.jobs import load_dim_store
 from rentalmart.plans.mart.loading import publish_if_valid
 from rentalmart.plans.mart.sql import FACTS_AFTER_CHANGES
-from rentalmart.plans.mart.star import ATTRIBUTES, open_mart
+from rentalmart.plans.mart.star import open_mart
 from rentalmart.sources.store import Draft
 from rentalmart.streaming import jobs, sql, totals
-from rentalmart.streaming.tables import follow_mart
 from tests import datasets
 from tests.datasets import at, change
-from tests.helpers import assert_matches_sql, rows, write_rows, write_tables
+from tests.helpers import assert_matches_sql, rows, rows_read, write_rows, write_tables
 
 STREAMS = {
     jobs.stream_changes: ("change_log", sql.REPLICA_ROWS),
@@ -23,6 +26,7 @@ STREAMS = {
     jobs.stream_rental_desk: ("desk_request", desk_sql.DESK_OUTCOMES),
     jobs.stream_onboard_customers: ("desk_request", desk_sql.SIGNUP_OUTCOMES),
     jobs.stream_fact_load: ("rental", sql.FACTS_WITHOUT_DATE_KEY),
+    jobs.stream_mart_changes: ("change_log", FACTS_AFTER_CHANGES),
 }
 IN_SEQ_ORDER = (jobs.stream_rental_desk, jobs.stream_onboard_customers)
 
@@ -106,11 +110,65 @@ def test_streams_that_share_a_location_do_not_use_up_each_others_changes(spark,
     assert revenue.where("open_rentals > 0").count() == stock.where("copies_out > 0").count() == 0
 
 
-def test_a_mart_follows_the_change_stream(spark, messy, location):
-    source = Tables(spark, messy)
-    follow_mart(source.stream("change_log"), source, TableStore(spark, location)).awaitTermination()
-    facts = open_mart(spark, location).facts().select("rental_id", *ATTRIBUTES, "fee")
-    assert_matches_sql(facts, messy, FACTS_AFTER_CHANGES)
+def test_an_invalid_mart_is_followed_but_never_shown(spark, tmp_path, location):
+    feed = Feed(tmp_path, {**datasets.shop(), "film_actor": [{"film_id": 1, "actor_id": 1}]}, "change_log")
+    feed.deliver([change(1, "rental", "D", rental_id=1)])
+    feed.deliver([change(2, "rental", "D", rental_id=2)])
+    facts = jobs.stream_mart_changes(spark, feed.data_dir, location, files_per_batch=1)
+    assert sorted(rows(facts.select("rental_id"))) == [(6,), (7,), (8,)]
+    assert not TableStore(spark, location).current().tables
+
+
+def test_a_resumed_fact_stream_rebuilds_withdrawn_facts(spark, shop, location):
+    jobs.stream_fact_load(spark, shop, location)
+    load_dim_store(spark, shop, location)
+    assert jobs.stream_fact_load(spark, shop, location).count() == open_mart(spark, location).facts().count() == 7
+
+
+def sample_feed(folder, sample, table):
+    """A feed with the other tables of a sample, and the rows of this one in the order of their arrival."""
+    feed = Feed(folder, {}, table)
+    for path in folder.glob("*.parquet"):
+        if path.is_file():
+            shutil.copyfile(f"{sample}/{path.name}", path)
+    return feed, pq.read_table(f"{sample}/{table}.parquet").to_pylist()
+
+
+@pytest.mark.parametrize("job", IN_SEQ_ORDER, ids=lambda job: job.__name__)
+def test_overtaken_requests_are_served_in_call_order(spark, sample, tmp_path, location, job):
+    feed, log = sample_feed(tmp_path, sample, "desk_request")
+    first, second, third = (log[len(log) * n // 3 : len(log) * (n + 1) // 3] for n in range(3))
+    feed.deliver(first)
+    assert 0 < job(spark, feed.data_dir, location, lateness_hours=73).count()
+    feed.deliver(third)
+    feed.deliver(second)
+    assert_matches_sql(job(spark, feed.data_dir, location, files_per_batch=1), sample, STREAMS[job][1])
+
+
+def test_a_request_too_late_to_be_ordered_stops_the_stream(spark, tmp_path, location):
+    feed = Feed(tmp_path, datasets.shop(), "desk_request")
+    earlier, later = datasets.requests(*[{"kind": "return", "rental_id": 5}] * 2)
+    feed.deliver([later])
+    jobs.stream_rental_desk(spark, feed.data_dir, location)
+    feed.deliver([earlier])
+    with pytest.raises(StreamingQueryException, match="Request 1 arrived after later ones"):
+        jobs.stream_rental_desk(spark, feed.data_dir, location)
+
+
+def test_an_arriving_file_without_a_column_stops_the_stream(spark, tmp_path, location):
+    feed = Feed(tmp_path, {}, "change_log")
+    feed.deliver([change(1, "rental", "I", rental_id=1)])
+    pq.write_table(pq.read_table(feed.folder / "1.parquet").drop(["return_date"]), feed.folder / "2.parquet")
+    with pytest.raises(StreamingQueryException, match="column return_date is missing"):
+        jobs.stream_daily_revenue(spark, feed.data_dir, location)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_daily_revenue, jobs.stream_store_stock], ids=lambda job: job.__name__)
+def test_a_small_batch_reads_only_around_its_keys(spark, large_sample, tmp_path, location, job):
+    feed, log = sample_feed(tmp_path, large_sample, "change_log")
+    setup = rows_read(spark, lambda: job(spark, feed.data_dir, location))
+    feed.deliver([row for row in log if row["source_table"] == "rental"][:3])
+    assert rows_read(spark, lambda: job(spark, feed.data_dir, location)) < setup / 10
 
 
 def test_a_running_stream_publishes_as_changes_arrive(spark, tmp_path, location):
