@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalmart.llm.arrays import binary_array, contiguous, flat_bytes, list_array, list_lengths, portions, spans
+from rentalmart.llm.frames import unpack_row, whole_row
 
 # How the published 50k byte-level vocabularies cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -100,16 +101,26 @@ def decode(docs: DataFrame, ranks: Mapping[bytes, int], token_ids: str = "token_
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with _connect() as database:
-            tokens = pa.array(ranks.values(), pa.int32())
-            digits = [token.hex() for token in ranks]
-            database.from_arrow(pa.table({"token": tokens, "digits": digits})).create("vocabulary")
-            for lists in batches:
-                for portion in portions(lists, _PORTION_TOKENS):
-                    yield _spell(database, portion)
+            yield from map(_Decoder(database, ranks).decode, batches)
 
     return docs.withColumn("decoded", _once(decoded, token_ids))
 
 
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text") -> DataFrame:
+    """`encode` and then `decode`, in one Python process per task instead of two."""
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _connect() as database:
+            encoder, decoder = _Encoder(database, ranks), _Decoder(database, ranks)
+            for texts in batches:
+                for lists in map(encoder.encode, portions(texts, _PORTION_BYTES)):
+                    yield pa.StructArray.from_arrays([lists, decoder.decode(lists)], ["token_ids", "decoded"])
+
+    both = docs.select(whole_row(), _once(round_trip, text).alias("both"))
+    return unpack_row(both, token_ids=F.col("both.token_ids"), decoded=F.col("both.decoded"))
+
+
 def _once(function: Callable[..., Column], argument: str) -> Column:
     """Call a costly function, which Spark would otherwise repeat in each expression that uses its result."""
     return function.asNondeterministic()(argument)
@@ -226,15 +237,27 @@ def _contract_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in stop_of.items()]
 
 
-def _spell(database: duckdb.DuckDBPyConnection, lists: pa.ListArray) -> pa.Array:
-    lengths, tokens = list_lengths(lists), lists.flatten()
-    occurrences = pa.table({
-        "document": np.repeat(np.arange(len(lists), dtype=np.int32), lengths),
-        "position": np.arange(len(tokens), dtype=np.int32),
-        "token": tokens,
-    })
-    texts = [None if length else b"" for length in lengths]
-    for document, text, known in database.register("occurrences", occurrences).execute(_SPELL).fetchall():
-        if known == lengths[document]:
-            texts[document] = text
-    return pa.array(texts, pa.binary())
+class _Decoder:
+    """Decodes the id lists of one partition."""
+
+    def __init__(self, database: duckdb.DuckDBPyConnection, ranks: Mapping[bytes, int]) -> None:
+        self._database = database
+        vocabulary = {"token": pa.array(ranks.values(), pa.int32()), "digits": [token.hex() for token in ranks]}
+        database.from_arrow(pa.table(vocabulary)).create("vocabulary")
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        texts = [text for portion in portions(lists, _PORTION_TOKENS) for text in self._spell(portion)]
+        return pa.array(texts, pa.binary())
+
+    def _spell(self, lists: pa.ListArray) -> list[bytes | None]:
+        lengths, tokens = list_lengths(lists), lists.flatten()
+        occurrences = pa.table({
+            "document": np.repeat(np.arange(len(lists), dtype=np.int32), lengths),
+            "position": np.arange(len(tokens), dtype=np.int32),
+            "token": tokens,
+        })
+        texts = [None if length else b"" for length in lengths]
+        for document, text, known in self._database.register("occurrences", occurrences).execute(_SPELL).fetchall():
+            if known == lengths[document]:
+                texts[document] = text
+        return texts
