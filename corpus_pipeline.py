@@ -46,12 +46,11 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids` and `n_tokens`. The job fails unless the ids decode to the text again."""
-    ranks = bpe.load_ranks()
-    encoded = bpe.encode(docs.select("text", whole_row(without="text")), ranks)
+    encoded = bpe.encode_and_decode(docs.select("text", whole_row(without="text")), bpe.load_ranks())
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     token_ids = F.when(intact, F.col("token_ids")).otherwise(F.raise_error("A text isn't valid UTF-8."))
     n_tokens = F.size("token_ids").cast("long")
-    return unpack_row(bpe.decode(encoded, ranks), token_ids=token_ids, n_tokens=n_tokens).drop("text")
+    return unpack_row(encoded, token_ids=token_ids, n_tokens=n_tokens).drop("text")
 
 
 STAGES = [
