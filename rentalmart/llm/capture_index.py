@@ -50,7 +50,7 @@ def url_key(url: str | None) -> str:
 
 
 def merge_runs(runs: Sequence[Iterator[str]]) -> Iterator[str]:
-    """Merge sorted runs with a loser tree. Each inner node keeps the loser of its match, so a new head plays one path."""
+    """Merge sorted runs with a loser tree. Each node keeps the loser of its match, so a new head plays one path."""
     count = len(runs)
     heads = [next(run, None) for run in runs]
 
@@ -91,8 +91,8 @@ def build_index(captures: DataFrame, run_lines: int = 100_000, page_lines: int =
             yield pa.record_batch({"lines": [lines], "samples": [lines[zlib.crc32(lines[0].encode()) % step :: step]]})
 
     with short_lived_tables(spark):
-        runs = captures.select("url", "date", details).mapInArrow(sort_runs, "lines array<string>, samples array<string>")
-        runs = store(runs)
+        described = captures.select("url", "date", details)
+        runs = store(described.mapInArrow(sort_runs, "lines array<string>, samples array<string>"))
         splitters = _splitters(runs.select(F.explode("samples").alias("line")), shuffle_partitions(spark))
         pages = runs.select("lines").mapInArrow(
             lambda batches: _pages(batches, splitters, page_lines),

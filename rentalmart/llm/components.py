@@ -28,7 +28,7 @@ def local_components(count: int, sources: np.ndarray, targets: np.ndarray) -> np
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """One (node, label) for each end of the edges (source, target). Connected nodes share a label, which is one of them.
+    """One (node, label) for each end of the edges (source, target). Connected nodes are labelled by one of them.
 
     Each pass deals the edges evenly into blocks of the session's group limit, whatever the degree of their nodes. A
     block merges all nodes that it can connect into the one with the lowest hash, and the next pass sees only the edges

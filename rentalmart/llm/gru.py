@@ -39,7 +39,7 @@ class Network(NamedTuple):
         return self._softmax([self.outputs @ state.mT for state, *_ in self._steps(_both_ways(symbols))])
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
-        """The mean cross-entropy of the positions that aren't padding, and its gradient, backpropagated through time."""
+        """The mean cross-entropy of all positions but padding, and its gradient, backpropagated through time."""
         rows = _both_ways(symbols)
         states, gates, candidates, echoes = map(np.stack, zip(*self._steps(rows)))
         probabilities = self._softmax(self.outputs @ states.mT)

@@ -74,9 +74,8 @@ class LanguageModel:
         labels = np.concatenate(labels)
         cuts = np.union1d(run_offsets(labels), offsets)
         owner = np.searchsorted(offsets, cuts[:-1], side="right") - 1
-        stretches = pa.StructArray.from_arrays(
-            [cuts[:-1] - offsets[owner], np.diff(cuts), names.take(labels[cuts[:-1]])], ["first_byte", "n_bytes", "lang"]
-        )
+        fields = [cuts[:-1] - offsets[owner], np.diff(cuts), names.take(labels[cuts[:-1]])]
+        stretches = pa.StructArray.from_arrays(fields, ["first_byte", "n_bytes", "lang"])
         scores = np.round(pooled.max(axis=1) / np.maximum(pooled.sum(axis=1), 0.5), 4)
         verdicts = [names.take(pooled.argmax(axis=1)), scores, list_array(stretches, np.searchsorted(cuts, offsets))]
         return pa.StructArray.from_arrays(verdicts, ["lang", "score", "spans"])

@@ -94,7 +94,8 @@ class Forest:
         signatures = np.zeros((len(texts), len(multipliers)), ">u2")
         signatures[sizes > 0] = np.stack(minima, axis=1)
         packed = binary_array(signatures.view(np.uint8).ravel(), np.arange(len(texts) + 1) * 2 * len(multipliers))
-        return pa.StructArray.from_arrays([sizes, pa.array(digests, pa.binary()), packed], ["size", "digest", "signature"])
+        fields = [sizes, pa.array(digests, pa.binary()), packed]
+        return pa.StructArray.from_arrays(fields, ["size", "digest", "signature"])
 
     def leaves(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut sorted tree entries into leaves. Entries are dropped only if they are certainly alone in their region."""
@@ -122,7 +123,10 @@ class Forest:
 
     def screen(self, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The rows that have a candidate in their tile. Only their texts need to be fetched."""
-        yield rows.take(np.concatenate([np.empty(0, np.int64), *(rows for rows, _ in self._candidates(rows, offsets))]))
+        wanted = np.zeros(len(rows), bool)
+        for members, _ in self._candidates(rows, offsets):
+            wanted[members] = True
+        yield rows.filter(wanted)
 
     def confirm(self, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Edges between labels that span the links within each tile. Candidates already connected aren't compared."""

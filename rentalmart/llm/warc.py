@@ -29,6 +29,8 @@ from rentalmart.workspace import short_lived_tables
 
 _UNKNOWN_URI = "about:invalid"
 _BATCH_BYTES = 4 << 20
+_ROWS_AT_ONCE = 256
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _MANIFEST = "archive string, records long, bytes long"
 _CAPTURE = (
     "archive string, offset long, length long, record_id string, record_type string, url string, date string, "
@@ -68,7 +70,8 @@ def write_archives(
     identity = F.struct("page_id", "url", "time")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        slices = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        rows = chain.from_iterable(part.to_pylist() for part in slices)
         return _write_files((_pack_capture(row, compression) for row in rows), folder, archive_bytes)
 
     with short_lived_tables(spark):
@@ -140,7 +143,7 @@ def _pack_capture(row: dict, compression: int) -> bytes:
         "Page-ID": row["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(row["payload"])
+    http = _HTTP_HEADER % len(row["payload"])
     if not original:
         return pack_record(fields, http + row["payload"], compression)
     fields |= {
@@ -197,4 +200,5 @@ def _capture(archive: str, record: Record, with_payload: bool) -> dict:
     digest = payload_digest(payload)
     if stated.startswith("sha1:") and stated != f"sha1:{digest}":
         raise ArchiveError(f"The payload at byte {record.offset} of {archive} doesn't match its digest.")
-    return capture | {"payload_digest": digest, "payload_bytes": len(payload), "payload": payload if with_payload else None}
+    capture |= {"payload_digest": digest, "payload_bytes": len(payload)}
+    return capture | {"payload": payload} if with_payload else capture

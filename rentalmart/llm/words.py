@@ -38,7 +38,7 @@ def window_starts(counts: np.ndarray, length: int) -> np.ndarray:
 
 
 def window_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the `length` words from each position on. Each step joins two windows into one up to twice as long."""
+    """The hash of the `length` words from each position on. Each step joins two windows into a longer one."""
     hashes, covered = word_hashes, 1
     while covered < length:
         step = min(covered, length - covered)

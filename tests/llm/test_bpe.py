@@ -62,5 +62,6 @@ def test_the_digests_of_the_sample(spark, small_sample, ranks):
     encoding, expected = library(ranks), Counter()
     for doc_id, text in stored(small_sample, "documents", "doc_id", "text"):
         ids = encoding.encode_ordinary(text)
-        expected[doc_id, len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), text))] += 1
+        digests = (hashlib.sha256(each.encode()).hexdigest() for each in (" ".join(map(str, ids)), text))
+        expected[doc_id, len(ids), *digests] += 1
     assert bag(jobs.tokenize_and_decode(spark, small_sample)) == expected

@@ -24,8 +24,8 @@ def by_brute_force(embeddings):
 
 def test_clusters_copies_and_a_chain_in_buckets_of_many_blocks(spark):
     random = np.random.default_rng(0)
-    centres = random.normal(size=(4, 16))
-    points = centres[random.integers(4, size=300)] + random.normal(size=(300, 16)) * random.choice([0, 0.1, 0.3], (300, 1))
+    centres = random.normal(size=(4, 16))[random.integers(4, size=300)]
+    points = centres + random.normal(size=(300, 16)) * random.choice([0, 0.1, 0.3], (300, 1))
     arc = [[math.cos(step / 4), math.sin(step / 4)] + [0.0] * 14 for step in range(20)]
     embeddings = [(n, vector, n % 2 * (n < 300)) for n, vector in enumerate(points.tolist() + arc)]
     table = small_table(spark, embeddings, EMBEDDINGS)
@@ -35,10 +35,12 @@ def test_clusters_copies_and_a_chain_in_buckets_of_many_blocks(spark):
 
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
-    embeddings = [(n, vector, 1) for n, vector in enumerate(unusable)] + [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None)]
-    embeddings += [(20, [1e-300, 0.0], 1), (21, [1e300], 1), (22, [1.0, 0.1], 1), (22, [1.0, 0.1], 1), (None, [2.0, 0.0], 1)]
-    embeddings += [(22, [0.0, 1.0], 1), (None, [1.0, 0.0], 2)]
-    result = near_duplicate_embeddings(with_clashing_columns(small_table(spark, embeddings, EMBEDDINGS)), within="label")
+    embeddings = [(n, vector, 1) for n, vector in enumerate(unusable)]
+    embeddings += [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None)]
+    embeddings += [(20, [1e-300, 0.0], 1), (21, [1e300], 1), (22, [1.0, 0.1], 1), (22, [1.0, 0.1], 1)]
+    embeddings += [(None, [2.0, 0.0], 1), (22, [0.0, 1.0], 1), (None, [1.0, 0.0], 2)]
+    table = with_clashing_columns(small_table(spark, embeddings, EMBEDDINGS))
+    result = near_duplicate_embeddings(table, within="label")
     expected = [(n, 0, n, True) for n in (*range(14), 22, None)] + [(n, 4, 20, n == 20) for n in (20, 21, 22, 22, None)]
     assert bag(result) == Counter(expected)
 

@@ -26,7 +26,8 @@ def test_backpropagation_gives_the_gradient_of_the_loss():
     batch = random.choice([1, 2, 3, PADDING], size=(7, 5)), random.integers(3, size=(7, 5))
     for name, gradient in network.gradients(*batch)[1]._asdict().items():
         step = random.normal(size=gradient.shape) * 1e-6
-        up, down = (network._replace(**{name: getattr(network, name) + by}).gradients(*batch)[0] for by in (step, -step))
+        moved = (network._replace(**{name: getattr(network, name) + by}) for by in (step, -step))
+        up, down = (each.gradients(*batch)[0] for each in moved)
         assert (up - down) / 2 == pytest.approx((gradient * step).sum(), rel=1e-5)
 
 

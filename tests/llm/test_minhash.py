@@ -42,7 +42,10 @@ def test_odd_rows_chains_and_pairs_at_the_threshold(spark):
 def test_tiny_leaves_lose_no_link_in_crowded_regions(spark):
     draw, template = random.Random(0), prose(4, 150)
     docs = [(n, edited(template, *draw.sample(range(150), draw.choice([0, 1, 1, 3, 4, 5])))) for n in range(240)]
-    fragmented = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "97"}
+    fragmented = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+    }
     with settings(spark, fragmented):
         groups = bag(near_duplicate_groups(documents(spark, docs), Forest(leaf_size=12)))
     assert groups == by_brute_force(docs, 5)

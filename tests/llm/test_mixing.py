@@ -73,7 +73,7 @@ def test_an_empty_table_gives_an_empty_sample(spark):
 
 
 def test_topics_go_by_the_most_cues(spark):
-    topics = {None: "general", "plain": "general", "a | b": "navigation", "a | b ©": "legal", "a | b » c ©": "navigation"}
+    topics = {None: "general", "a": "general", "a | b": "navigation", "a | b ©": "legal", "a | b » c ©": "navigation"}
     texts = small_table(spark, [(text,) for text in topics], "text string")
     assert dict(rows(texts.select("text", topic_of(F.col("text"))))) == topics
 

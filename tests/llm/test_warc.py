@@ -31,7 +31,7 @@ def test_odd_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path):
     # The address and the page that imitate record headers are made up for the test.
     forged = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     pages = [
-        (1, "http://a.example/", "same", 3), (2, None, "same", 3), (3, "http://b.example/ x\r\nPage-ID: 7", "same", None),
+        (1, "http://a.example/", "same", 3), (2, None, "same", 3), (3, "http://b.example\r\nPage-ID: 7", "same", None),
         (None, "", "same", 3), (4, "http://a.example/", None, 5), (5, "http://a.example/", "", None),
         (6, "http://ü.example/", forged, None), (6, "http://ü.example/", forged, None),
         (7, "no address", prose(0, 300_000), None), (None, None, "alone", None),
@@ -56,13 +56,14 @@ def test_odd_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path):
 def test_a_hot_address_has_one_ordered_history_across_runs_pages_and_ranges(spark, location):
     pages = [(n, f"https://www.h{n % 7 * (n % 3)}.example/p/", f"version {n % 5}") for n in range(400)]
     table = small_table(spark, pages, PAGES).repartition(5)
-    manifest = write_archives(table, location, F.timestamp_seconds(F.col("page_id") * 7919 % 300), revisit_from_bytes=99)
-    captures = read_archives(manifest)
+    times = F.timestamp_seconds(F.col("page_id") * 7919 % 300)
+    captures = read_archives(write_archives(table, location, times, revisit_from_bytes=99))
     assert bag(captures.select("record_type")) == {("response",): 400}
 
     index = build_index(captures.withColumn("_", F.explode(F.array_repeat(F.lit(0), 4))).drop("_"), 150, page_lines=3)
     ordered = sorted(rows(index.select("position", "url_key", "timestamp")))
-    expected = sorted((url_key(url), "19700101000{}{:02}".format(*divmod(n * 7919 % 300, 60))) for n, url, _ in pages * 4)
+    stamp = "19700101000{}{:02}".format
+    expected = sorted((url_key(url), stamp(*divmod(n * 7919 % 300, 60))) for n, url, _ in pages * 4)
     assert ordered == [(position, *entry) for position, entry in enumerate(expected)]
     hot = capture_histories(index).where("first_position = 0").first()
     assert (hot.url_key, hot.captures, hot.versions) == ("example,h0)/p", 688, 5)
@@ -90,7 +91,7 @@ def test_spellings_of_an_address_share_a_key(url, key):
     assert url_key(url) == key
 
 
-@pytest.mark.parametrize("damage", [lambda record: record[:-5], lambda record: record[:-5] + b"\xff" * 5, gzip.compress])
+@pytest.mark.parametrize("damage", [lambda data: data[:-5], lambda data: data[:-5] + b"\xff" * 5, gzip.compress])
 def test_a_damaged_archive_is_refused(damage):
     # The damage is made up for the test.
     with pytest.raises(ArchiveError):
