@@ -51,7 +51,7 @@ def submit_signups(ledger: Ledger, requests: DataFrame) -> None:
     """
     batch = Batch(ledger, SIGNUP_OUTCOMES, writes=["rental_customer", "address"])
     requests = batch.pending(requests.select("seq", "ts", "store_id", *_NAME_COLUMNS, *_ADDRESS_COLUMNS))
-    stores = lookup_table(batch.tables["staff"], ["store_id"], F.lit(True).alias("known_store"))
+    stores = batch.tables.stores().withColumn("known_store", F.lit(True))
     located = _with_city_id(requests, batch.tables).join(stores, "store_id", "left")
     screened = located.withColumn("eligible", F.col("known_store").isNotNull() & F.col("city_id").isNotNull())
     matched = materialize(with_matching_accounts(screened, batch.tables.replacing(rental_customer=_housed(batch))))

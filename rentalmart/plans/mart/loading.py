@@ -139,7 +139,7 @@ def find_violations(tables: Tables, mart: Mart, names: Sequence[str], **parts: D
             parents = {dimension.key: table(parent) for parent, dimension in DIMENSIONS.items()}
             return ConstrainedTable(table(name), key, rules=["rental_count = 1"], parents=parents)
         rules = DATE_RULES if name == "dim_date" else ()
-        parents = {"store_id": tables["staff"]} if name == "dim_store" else {}
+        parents = {"store_id": tables.stores()} if name == "dim_store" else {}
         return ConstrainedTable(
             table(name), key, required=attributes, unique=[attributes], rules=rules, parents=parents
         )

@@ -33,6 +33,11 @@ class Replica:
         self.store = store
         self.spark = store.spark
 
+    def tables(self) -> Tables:
+        """The published tables, as a source for the other jobs."""
+        version = self.store.current()
+        return Tables(self.spark, frames={name: version.read(name) for name in version.tables})
+
     def copy(self, source: Tables, names: Sequence[str]) -> DataFrame:
         """Copy tables whole and compare each copy with its source. Publishes only if all of them agree."""
         draft = self.store.begin()

@@ -52,8 +52,9 @@ class Tables:
         return Tables(self.spark, self.folder, {**self._given, **frames})
 
     def stores(self) -> DataFrame:
-        """One `store_id` per store. A store is known through its staff."""
-        return lookup_table(self["staff"], ["store_id"])
+        """One `store_id` per store. A store is known through its staff, or by a frame named `store`."""
+        known = self["staff"].select("store_id")
+        return lookup_table(known.unionByName(self["store"]) if "store" in self._given else known, ["store_id"])
 
     def requests(self, kind: str) -> DataFrame:
         """The logged requests of one kind, repeated deliveries included."""
