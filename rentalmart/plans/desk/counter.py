@@ -49,7 +49,8 @@ def submit_requests(ledger: Ledger, requests: DataFrame) -> None:
     served = union_all(concurrently(draft.spark, serve_writes, serve_searches)).withColumn("allowed", F.lit(True))
     status = F.when(F.col("allowed"), F.coalesce("status", F.lit(REJECTED))).otherwise(DENIED).alias("status")
     outcomes = screened.select("seq", "kind", "allowed").join(served, ["seq", "allowed"], "left")
-    draft.append(REQUEST_OUTCOMES, outcomes.select("seq", "kind", status, "rental_id", "customer_id", "films"), sort_by="seq")
+    outcomes = outcomes.select("seq", "kind", status, "rental_id", "customer_id", "films")
+    draft.append(REQUEST_OUTCOMES, outcomes, sort_by="seq")
 
 
 def _without_later_customers(rents: DataFrame, signups: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from rentalmart.operators.skew import lookup_table
 from rentalmart.operators.turns import ALWAYS, NEVER, take_turns
 from rentalmart.plans.desk.ledger import Batch, Ledger, transactional
 from rentalmart.plans.stock.copies import open_rentals
-from rentalmart.sources.schemas import BIGINT, TEXT, TIME, columns
+from rentalmart.sources.schemas import BIGINT, TEXT, TIME, columns, key_of
 from rentalmart.sources.tables import Tables
 from rentalmart.workspace import concurrently, materialize
 
@@ -88,7 +88,7 @@ def submit_desk_log(ledger: Ledger, requests: DataFrame) -> None:
     batch = Batch(ledger, DESK_OUTCOMES, writes=["rental", "payment"])
     requests = materialize(batch.pending(rents_and_returns(requests)))
     returns = _with_targets(requests.where(F.col("kind") == "return"), batch)
-    rents, named = _queue_up(requests, returns, batch.tables, _still_out(batch))
+    rents, named = _queue_up(requests, returns, _tables_near(requests, batch), _still_out(batch))
 
     rents = _with_rental_ids(rents, batch)
     returns = _with_return_status(_with_rentals(returns, named, rents))
@@ -114,6 +114,13 @@ def message() -> Column:
     return F.coalesce(*(F.when(F.col("status") == status, text) for status, text in texts.items())).alias("message")
 
 
+def _tables_near(requests: DataFrame, batch: Batch) -> Tables:
+    """A batch that follows others is usually small, so copies and customers are read only around the ids it names."""
+    names = ["inventory", "rental_customer"] if DESK_OUTCOMES in batch.draft else []
+    ranges = concurrently(batch.spark, *(partial(key_ranges, requests, key_of(name)) for name in names))
+    return batch.tables.replacing(**{name: batch.tables[name].where(near) for name, near in zip(names, ranges)})
+
+
 def _still_out(batch: Batch) -> DataFrame:
     """The (rental_id, inventory_id) of the rentals that are open when the batch begins."""
     if _OPEN_RENTALS in batch.draft:
@@ -121,7 +128,9 @@ def _still_out(batch: Batch) -> DataFrame:
     return open_rentals(batch.tables["rental"]).select("rental_id", "inventory_id")
 
 
-def _commit(batch: Batch, outcomes: DataFrame, opened: DataFrame | None = None, closed: DataFrame | None = None) -> None:
+def _commit(
+    batch: Batch, outcomes: DataFrame, opened: DataFrame | None = None, closed: DataFrame | None = None
+) -> None:
     steps = [partial(batch.commit, outcomes, opened, None if closed is None else {"rental": closed})]
     if DESK_OUTCOMES in batch.draft:
         out = _still_out(batch) if closed is None else _still_out(batch).join(closed, "rental_id", "left_anti")

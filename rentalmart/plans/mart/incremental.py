@@ -134,7 +134,8 @@ def _rentals_per_day(rentals: DataFrame, sign: int = 1) -> DataFrame:
 def _update_days(draft: Draft, move: Transition) -> None:
     counts = union_all([draft.read(_RENTALS_PER_DAY), _rentals_per_day(move.before, -1), _rentals_per_day(move.after)])
     draft.replace(_RENTALS_PER_DAY, counts.groupBy("rented_on").agg(F.sum("rentals").alias("rentals")))
-    _update_dimension(draft, "dim_date", draft.read(_RENTALS_PER_DAY).where("rentals > 0").select(*date_parts("rented_on")))
+    days = draft.read(_RENTALS_PER_DAY).where("rentals > 0").select(*date_parts("rented_on"))
+    _update_dimension(draft, "dim_date", days)
 
 
 def _update_dimension(draft: Draft, name: str, members: DataFrame) -> None:

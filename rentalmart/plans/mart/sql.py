@@ -112,7 +112,8 @@ SELECT {FACT_COLUMNS}, fee FROM fact
 _NAMED_FIGURES = f"""
 SELECT table_name AS object_name, row_count, total_fee, published FROM ({MART_REPORT})
 UNION ALL
-SELECT 'fact_by_actor', count(*), CAST(coalesce(sum(fee), 0) AS BIGINT), (SELECT bool_and(published) FROM ({MART_REPORT}))
+SELECT 'fact_by_actor', count(*), CAST(coalesce(sum(fee), 0) AS BIGINT),
+       (SELECT bool_and(published) FROM ({MART_REPORT}))
 FROM (WITH {STAR} SELECT fee FROM fact JOIN cast_name USING (category, title))
 UNION ALL SELECT 'search_films', count(*), NULL, true FROM ({MATRIX_FILMS})
 """

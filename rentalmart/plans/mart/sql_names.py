@@ -6,6 +6,8 @@ once, and Spark drops the other tables' branches from every plan.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
+
 from rentalmart.operators.changes import DELETE
 from rentalmart.plans.mart.facts import DIMENSION_KEYS
 from rentalmart.plans.mart.star import ACTOR_VIEW, FACT_TABLE, MART_SCHEMAS
@@ -58,17 +60,23 @@ def _point_names(version: Version, namespace: str) -> None:
             spark.sql(f"CREATE VIEW {space}.{name} AS {query}")
 
 
+def _typed(wanted: Iterable[str], present: Collection[str] = ()) -> str:
+    """A select list of columns in their declared types, null where they aren't present."""
+    return ", ".join(f"CAST({name if name in present else 'NULL'} AS {_COLUMNS[name]}) AS {name}" for name in wanted)
+
+
 def _stacked_rows(version: Version, name: str) -> str:
-    own = MART_SCHEMAS[name].names if name in version else []
-    cells = ", ".join(f"CAST({column if column in own else 'NULL'} AS {kind}) AS {column}" for column, kind in _COLUMNS.items())
-    return f"SELECT '{name}' AS table_name, {cells} " + (f"FROM ({_table_query(version, name)})" if own else "WHERE false")
+    if name not in version:
+        return f"SELECT '{name}' AS table_name, {_typed(_COLUMNS)} WHERE false"
+    cells = _typed(_COLUMNS, MART_SCHEMAS[name].names)
+    return f"SELECT '{name}' AS table_name, {cells} FROM ({_table_query(version, name)})"
 
 
 def _table_query(version: Version, name: str) -> str:
     """`Version.read` as SQL."""
     table = version.tables[name]
     names, key = ", ".join(table.schema.names), table.key[0]
-    parts = [f"SELECT {', '.join(f'CAST(NULL AS {_COLUMNS[column]}) AS {column}' for column in table.schema.names)} WHERE false"]
+    parts = [f"SELECT {_typed(table.schema.names)} WHERE false"]
     for folder in table.rows:
         if not version.spark.read.schema(table.schema).parquet(files.literal(folder)).inputFiles():
             continue

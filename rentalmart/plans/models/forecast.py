@@ -82,7 +82,7 @@ def _fit(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The effects of the features and of the dates, by reweighted least squares under a Student-t loss.
 
-    A day weighs less the further it deviates, so one on which a backlog was keyed in doesn't bend its weekday or season.
+    A day weighs less the further it deviates, so one on which a backlog was keyed in barely bends the fit.
     """
     effects, holidays = np.zeros(features.shape[1]), np.zeros(_DATES)
     effects[0] = np.average(np.log(rentals + 0.1), weights=recency)

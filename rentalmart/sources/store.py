@@ -194,7 +194,7 @@ class Draft(Version):
         table.compacted = True
         pending = self._changes_in(table, table.changes)
         file = F.col("_metadata.file_path").alias("_file")
-        stored = union_all(self._rows_in(table, [folder], file, F.lit(folder).alias("_folder")) for folder in table.rows)
+        stored = union_all(self._rows_in(table, [each], file, F.lit(each).alias("_folder")) for each in table.rows)
         is_integer = table.schema[0].dataType == BIGINT
         held = having_keys(stored, pending, *table.key) if is_integer else stored.join(pending, table.key, "left_semi")
         touched = dict(held.select("_file", "_folder").distinct().collect())

@@ -41,6 +41,8 @@ def load_facts(rentals: DataFrame, tables: Tables, working: WorkingMart, every:
         write_dimensions(tables, setup, missing)
     if missing or not setup.number:
         working.commit(setup, find_violations(tables, Mart(setup), missing) if missing else {})
+    else:
+        working.publish()
 
     def step(batch: DataFrame) -> None:
         draft = working.begin()

@@ -41,8 +41,8 @@ def bag(df) -> Counter:
 def ask_duckdb(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
@@ -91,4 +91,5 @@ def rows_read(spark, action) -> int:
 
     newest = next((stage.stageId() for stage in stages_from_newest()), -1)
     action()
-    return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > newest, stages_from_newest()))
+    own = takewhile(lambda stage: stage.stageId() > newest, stages_from_newest())
+    return sum(stage.inputRecords() for stage in own)

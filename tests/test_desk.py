@@ -214,7 +214,8 @@ def test_unmet_demand_needs_no_payments_and_publishes_nothing(spark, messy, tmp_
 def test_a_denied_request_changes_nothing_and_a_new_customer_rents_only_afterwards(outcomes):
     calls = [
         sign_up("Eva", "Paz", ""), rent(1, customer=3), sign_up("Eva", "Paz", "") | {"username": "manager"},
-        rent(1) | {"username": "guest"}, give_back(rent_seq=4), rent(1, customer=3), {"kind": "search", "fragment": "iron"},
+        rent(1) | {"username": "guest"}, give_back(rent_seq=4), rent(1, customer=3),
+        {"kind": "search", "fragment": "iron"},
     ]
     assert outcomes(jobs.serve_desk_requests, ["status", "rental_id", "customer_id", "films"], *calls) == [
         ("DENIED", None, None, None), ("REJECTED", None, None, None), ("CREATED", None, 3, None),
@@ -269,7 +270,8 @@ def test_the_feed_shows_each_row_as_a_clerk_left_it_and_emits_nothing_twice(spar
     clerk.serve(dict.fromkeys(handlers, serve))
     calls = sorted(tables["desk_request"], key=lambda call: call["seq"])
     for run, log in enumerate([calls[:500], calls]):
-        feed = jobs.capture_desk_changes(spark, write_tables(tmp_path / str(run), tables | {"desk_request": log}), location)
+        data_dir = write_tables(tmp_path / str(run), tables | {"desk_request": log})
+        feed = jobs.capture_desk_changes(spark, data_dir, location)
     assert bag(feed) == Counter(tuple(map(change.get, feed.columns)) for change in changes)
     assert set(feed.columns) == set().union(*changes)
 

@@ -56,7 +56,8 @@ def test_folding_ignores_case_and_keeps_length(spark, upper, lower):
 def test_storing_a_letter_in_another_case_never_changes_how_it_folds(spark):
     letters = [(letter,) for letter in map(chr, range(sys.maxunicode + 1)) if letter.lower() != letter.upper()]
     forms = (fold_case(capitalize_words("letter")), fold_case(lower_case("letter")), F.expr(fold_case_sql("letter")))
-    assert rows(small_table(spark, letters, "letter string").where(F.array(*forms) != F.array_repeat(fold_case("letter"), 3))) == []
+    differs = F.array(*forms) != F.array_repeat(fold_case("letter"), 3)
+    assert rows(small_table(spark, letters, "letter string").where(differs)) == []
 
 
 def test_folding_keeps_accents_and_spaces(spark):

@@ -22,7 +22,9 @@ from rentalmart.operators.numbering import number_rows
 from rentalmart.operators.periods import overlapping_pairs, without_overlap
 from rentalmart.operators.running import running_count, running_max, running_min, running_sum, with_preceding
 from rentalmart.operators.skew import explode_range
-from rentalmart.operators.text_joins import edit_distance_join, like_candidates, like_join, trigram_candidates, trigram_join
+from rentalmart.operators.text_joins import (
+    edit_distance_join, like_candidates, like_join, trigram_candidates, trigram_join,
+)
 from rentalmart.operators.turns import NEVER, take_turns
 from rentalmart.sources.files import java_class
 from tests.helpers import bag, rows
