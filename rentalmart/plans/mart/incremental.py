@@ -31,6 +31,9 @@ from rentalmart.workspace import concurrently, materialize, short_lived_tables
 _FOLLOWED = ("rental", "inventory", "staff", "rental_customer")
 _RENTALS_PER_DAY = "rentals_per_day"
 
+# The customers and copies of more rentals than this are all over their tables, so looking for ranges wouldn't pay.
+_FEW_RENTALS = 1000
+
 
 def start_following(source: Tables, store: TableStore) -> WorkingMart:
     """Get ready to apply changes to the mart that was built from `source`, building it first if there is none."""
@@ -74,7 +77,7 @@ def apply_changes(source: Tables, working: WorkingMart, log: DataFrame) -> None:
         )
         written = _update_facts(draft, after, affected)
         # Faults among the facts may lie anywhere, so after one they are all checked until it is mended.
-        parts = {} if working.violations(draft).get(FACT_TABLE) else _with_parents(draft, written)
+        parts = {} if working.violations(draft).get(FACT_TABLE) else written
         working.commit(draft, find_violations(after, Mart(draft), [*changed, FACT_TABLE], **parts))
 
 
@@ -108,6 +111,10 @@ def _affected_rentals(before: Tables, after: Tables, moves: dict[str, Transition
     def moved(table: str, *columns: str) -> DataFrame:
         return _on_one_side(moves[table].before.select(*columns), moves[table].after.select(*columns))
 
+    def rentals_of(key: str, frames: list[DataFrame]) -> DataFrame:
+        ids = materialize(union_all(df.select(key) for df in frames))
+        return before["rental"].limit(0) if ids.isEmpty() else before["rental"].join(ids, key, "left_semi")
+
     rentals = [moves["rental"].changes if "rental" in moves else before["rental"].limit(0)]
     causes = {"inventory_id": [], "customer_id": []}
     if "rental_customer" in moves:
@@ -116,9 +123,7 @@ def _affected_rentals(before: Tables, after: Tables, moves: dict[str, Transition
         causes["inventory_id"].append(moved("inventory", "inventory_id", "film_id", "store_id"))
     if "staff" in moves and not (stores := _on_one_side(before.stores(), after.stores())).isEmpty():
         causes["inventory_id"].append(before["inventory"].join(stores, "store_id", "left_semi"))
-    for key, frames in causes.items():
-        if frames and not (ids := materialize(union_all(df.select(key) for df in frames))).isEmpty():
-            rentals.append(before["rental"].join(ids, key, "left_semi"))
+    rentals += concurrently(before.spark, *(partial(rentals_of, key, ids) for key, ids in causes.items() if ids))
     return union_all(df.select("rental_id") for df in rentals).distinct()
 
 
@@ -145,14 +150,17 @@ def _update_dimension(draft: Draft, name: str, members: DataFrame) -> None:
         draft.replace(name, new_members(draft, name, members).unionByName(kept))
 
 
-def _update_facts(draft: Draft, tables: Tables, affected: DataFrame) -> DataFrame:
-    """Bring the facts of the affected rentals up to date, and return them as they are stored then."""
-    nearby = key_ranges(affected, "rental_id")
+def _update_facts(draft: Draft, tables: Tables, affected: DataFrame) -> dict[str, DataFrame]:
+    """Bring the facts of the affected rentals up to date, and return the parts of the mart that validate them."""
+    nearby, count = concurrently(draft.spark, partial(key_ranges, affected, "rental_id"), affected.count)
 
     def of_affected(table: DataFrame) -> DataFrame:
         return table.where(nearby).join(affected, "rental_id", "left_semi").select(*table.columns)
 
-    wanted = _facts_of(materialize(of_affected(tables["rental"])), tables, draft)
+    tables, lookups = tables.replacing(rental=of_affected(tables["rental"])), stored_lookups(tables, draft)
+    if count <= _FEW_RENTALS:
+        tables, lookups = _around_rentals(tables, lookups)
+    wanted = keyed_facts(tables, draft, lookups)
     grain = ["rental_id", "film_key"]
     values = F.struct(*(column for column in wanted.columns if column not in grain))
     old = of_affected(draft.read(FACT_TABLE)).select("fact_key", *grain, values.alias("old"))
@@ -161,29 +169,30 @@ def _update_facts(draft: Draft, tables: Tables, affected: DataFrame) -> DataFram
 
     is_stored = F.col("fact_key").isNotNull()
     revised, inserted = differing.agg(F.count_if(is_stored), F.count_if(~is_stored)).first()
-    if revised:
-        latest = differing.where(is_stored).withColumn("latest", F.coalesce("new", "old"))
-        draft.upsert(FACT_TABLE, latest.select("*", "latest.*"), delete=F.col("new").isNull())
-    if inserted:
-        append_facts(draft, differing.where(~is_stored).select(*grain, "new.*"))
-    return materialize(of_affected(draft.read(FACT_TABLE)))
+    latest = differing.where(is_stored).withColumn("latest", F.coalesce("new", "old")).select("*", "latest.*")
+    concurrently(
+        draft.spark,
+        lambda: revised and draft.upsert(FACT_TABLE, latest, delete=F.col("new").isNull()),
+        lambda: inserted and append_facts(draft, differing.where(~is_stored).select(*grain, "new.*")),
+    )
+    written = of_affected(draft.read(FACT_TABLE))
+    return _with_parents(draft, materialize(written)) if count <= _FEW_RENTALS else {FACT_TABLE: written}
 
 
-def _facts_of(rentals: DataFrame, tables: Tables, draft: Draft) -> DataFrame:
-    """The facts of some rentals, reading each table only around the keys that the one before it brings."""
+def _around_rentals(tables: Tables, lookups: KeyLookups) -> tuple[Tables, KeyLookups]:
+    """What the rentals' facts are made from, each table read only around the keys that the one before it brings."""
+    rentals = materialize(tables["rental"])
 
     def follow(table: str, lookup: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
         rows = materialize(having_keys(tables[table], rentals, key_of(table)))
         return rows, lookup.where(key_ranges(rows, on))
 
-    lookups = stored_lookups(tables, draft)
     (customers, places), (copies, films) = concurrently(
-        draft.spark,
+        tables.spark,
         partial(follow, "rental_customer", lookups.places, "address_id"),
         partial(follow, "inventory", lookups.films, "film_id"),
     )
-    nearby = tables.replacing(rental=rentals, rental_customer=customers, inventory=copies)
-    return keyed_facts(nearby, draft, KeyLookups(places, films))
+    return tables.replacing(rental=rentals, rental_customer=customers, inventory=copies), KeyLookups(places, films)
 
 
 def _with_parents(draft: Draft, facts: DataFrame) -> dict[str, DataFrame]:

@@ -17,7 +17,7 @@ from rentalmart.operators.running import running_count, with_preceding
 from rentalmart.operators.skew import explode_range, lookup_table
 from rentalmart.plans.mart.dimensions import distinct_categories
 from rentalmart.sources.tables import Tables
-from rentalmart.workspace import materialize
+from rentalmart.workspace import concurrently, materialize
 
 _CHAIN, _STORE, _STORE_AND_CATEGORY = range(3)
 
@@ -26,10 +26,10 @@ def recommend(tables: Tables, before: str, count: int) -> DataFrame:
     """For each customer with rentals before `before`, `count` films that others rented by then and they didn't."""
     history = materialize(_history(tables, before))
     shelved = history.select("customer_id", "film_id", F.inline(_shelves()))
-    popularity = materialize(shelved.groupBy("shelf", "film_id").count())
-    ranking = materialize(with_preceding(popularity, ["shelf"], [F.desc("count"), "film_id"], rank=running_count()))
+    visited = shelved.groupBy("customer_id", "kind", "shelf").agg(F.count("*").alias("visits"))
+    visits, ranking = concurrently(tables.spark, lambda: materialize(visited), lambda: _ranking(shelved))
 
-    looks = explode_range(_promising_shelves(shelved, ranking, count), F.lit(0), F.col("depth") - 1, "rank")
+    looks = explode_range(_promising_shelves(visits, ranking, count), F.lit(0), F.col("depth") - 1, "rank")
     offers = looks.join(ranking, ["shelf", "rank"]).withColumn("score", F.col("weight") * F.col("count"))
     scored = (
         union_all([offers.where("score >= floor"), history.withColumn("seen", F.lit(True))])
@@ -63,14 +63,19 @@ def _shelves() -> Column:
     return F.concat(F.array(shelf(_CHAIN), shelf(_STORE, "store_id")), narrow)
 
 
-def _promising_shelves(shelved: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
+def _ranking(shelved: DataFrame) -> DataFrame:
+    """Each film's `count` of rentals on each shelf, and its `rank` there from 0."""
+    popularity = materialize(shelved.groupBy("shelf", "film_id").count())
+    return materialize(with_preceding(popularity, ["shelf"], [F.desc("count"), "film_id"], rank=running_count()))
+
+
+def _promising_shelves(visits: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     """Each customer's shelves, with the `weight` of one rental in a score and the `depth` to look to.
 
     A customer who rented n films finds `count` new ones among any n + `count`. So no film further down a shelf can be
     offered, and the score at that depth is a `floor` for all offers, which rules out the shelves that can't reach it.
     """
     figures = F.count("*").alias("films"), F.sum("count").alias("rentals"), F.max("count").alias("most")
-    visits = materialize(shelved.groupBy("customer_id", "kind", "shelf").agg(F.count("*").alias("visits")))
     rented = visits.where(F.col("kind") == _CHAIN).select("customer_id", F.col("visits").alias("rented"))
     weight = F.col("visits") / F.col("rented") / F.col("rentals")
     shelves = materialize(

@@ -21,6 +21,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, fields
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,7 @@ from rentalmart.operators.joins import fits_broadcast
 from rentalmart.operators.key_ranges import having_keys, key_ranges
 from rentalmart.sources import files
 from rentalmart.sources.schemas import BIGINT, TEXT, columns
-from rentalmart.workspace import scratch_folder
+from rentalmart.workspace import concurrently, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -214,7 +215,9 @@ class Draft(Version):
         self.tables.pop(name, None)
 
     def publish(self) -> None:
-        """Show everything written to readers, all at once."""
+        """Compact the tables that need it, and show everything written to readers, all at once."""
+        due = [name for name, table in self.tables.items() if self._needs_compaction(table)]
+        concurrently(self.spark, *(partial(self.compact, name) for name in due))
         manifest = {
             "number": self.number + 1,
             "properties": self.properties,
@@ -241,12 +244,14 @@ class Draft(Version):
         folder = self.new_folder(name)
         latest_changes(changes.select("seq", "op", *table.schema.names), table.key).write.parquet(folder)
         table.changes[folder] = 0
-        # Changes that Spark can't broadcast would make every reader shuffle the whole table.
-        too_large = len(table.changes) > 1 and not fits_broadcast(self._changes_in(table, table.changes))
-        if too_large or len(table.changes) >= FOLDERS_PER_GENERATION:
-            self.compact(name)
         return self._changes_in(table, [folder])
 
+    def _needs_compaction(self, table: TableEntry) -> bool:
+        """Changes that Spark can't broadcast would make every reader shuffle the whole table."""
+        if len(table.changes) >= FOLDERS_PER_GENERATION:
+            return True
+        return len(table.changes) > 1 and not fits_broadcast(self._changes_in(table, table.changes))
+
     def _write(self, name: str, rows: DataFrame, table: TableEntry) -> str:
         folder, options = self.new_folder(name), {}
         if table.sort_by:

@@ -17,6 +17,7 @@ from rentalmart.plans.mart.working import WorkingMart
 from rentalmart.plans.replication.replica import Replica
 from rentalmart.sources.tables import Tables
 from rentalmart.streaming.runner import start
+from rentalmart.workspace import concurrently
 
 
 def follow_replica(changes: DataFrame, replica: Replica, every: str | None = None) -> StreamingQuery:
@@ -49,8 +50,16 @@ def load_facts(rentals: DataFrame, tables: Tables, working: WorkingMart, every:
         if FACT_TABLE in draft:
             batch = unseen(batch, draft.read(FACT_TABLE), "rental_id")
         arrived = tables.replacing(rental=batch)
-        draft.append("dim_date", new_members(draft, "dim_date", date_members(arrived)))
-        append_facts(draft, keyed_facts(arrived, draft, stored_lookups(tables, draft)))
-        working.commit(draft, find_violations(tables, Mart(draft), ["dim_date"]))
+        lookups, _ = concurrently(
+            draft.spark,
+            lambda: stored_lookups(tables, draft),
+            lambda: draft.append("dim_date", new_members(draft, "dim_date", date_members(arrived))),
+        )
+        violations, _ = concurrently(
+            draft.spark,
+            lambda: find_violations(tables, Mart(draft), ["dim_date"]),
+            lambda: append_facts(draft, keyed_facts(arrived, draft, lookups)),
+        )
+        working.commit(draft, violations)
 
     return start("facts", rentals, working.store, step, every)
