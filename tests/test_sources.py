@@ -161,3 +161,15 @@ def test_csv_brings_back_awkward_text(spark, tmp_path):
     write_csv(table, folder, "year")
     assert bag(read_csv(spark, folder, table.schema)) == bag(table)
     assert {path.read_text().split("\n")[0] for path in Path(folder).glob("year=200[01]/*.csv")} == {"a,b"}
+
+
+def test_changes_too_large_to_broadcast_are_compacted_whatever_the_key(spark, location, as_if_large):
+    store = TableStore(spark, location)
+    table = pairs(spark, (1, "stored"), (2, "stored"), (3, "stored")).selectExpr("struct(id) id", "value")
+    store.publish_table("t", table)
+    for key in (1, 2):
+        draft = store.begin()
+        draft.upsert("t", table.where(f"id.id = {key}").replace("stored", "changed"))
+        draft.publish()
+    assert not store.current().tables["t"].changes
+    assert sorted(rows(store.current().read("t"))) == [((1,), "changed"), ((2,), "changed"), ((3,), "stored")]
