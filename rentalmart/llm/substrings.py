@@ -7,7 +7,7 @@ Documents are dealt into blocks of bounded size, which are read three times from
 2. The suspects alone are grouped by their 128-bit fingerprints, which clears those that occur only once.
 3. Each block cuts the suspects that weren't cleared.
 
-The sketch widens with the corpus, so it is never held in one place: it is added up in slices of a fixed number of
+The sketch widens with the corpus, so it is never held in one place: it is added up in slices of a bounded number of
 counters. Blocks count before they send, so a passage costs one row per block however often it occurs.
 """
 
@@ -26,8 +26,9 @@ from pyspark.sql.types import StructType
 from rentalmart.llm.arrays import binary_array, list_array, offsets_of, run_offsets
 from rentalmart.llm.frames import unpack_row, whole_row
 from rentalmart.llm.words import Words, window_hashes, window_starts
+from rentalmart.operators.skew import shuffle_partitions
 
-_SLICE_COUNTERS = 1 << 26
+_MOST_PER_SLICE = 1 << 26
 _BYTES_PER_WORD = 6
 _RESULTS = "text string, n_words long, n_removed long, removed array<struct<first_word: long, n_words: long>>"
 
@@ -53,13 +54,17 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("A window has at least one word.")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    sketch = _Sketch(window, width=max(1, math.ceil(size / _BYTES_PER_WORD * counters_per_window)))
+    width = max(1, math.ceil(size / _BYTES_PER_WORD * counters_per_window))
+    slices = max(math.ceil(width / _MOST_PER_SLICE), math.ceil(shuffle_partitions(docs.sparkSession) / 2))
+    sketch = _Sketch(window, slices, per_slice=math.ceil(width / slices))
     block = F.pmod(F.xxhash64(doc_id, text), F.lit(size // block_bytes + 1))
     packed = docs.select(block.alias("block"), F.col(text).alias("text"), whole_row(without=text))
     blocks = packed.groupBy("block")
 
     counters = blocks.applyInArrow(lambda rows: sketch.count(rows), "slice long, block long, counters binary")
-    answers = counters.groupBy("slice").applyInArrow(_merge_slice, "block long, slice long, repeated binary")
+    answers = counters.groupBy("slice").applyInArrow(
+        lambda parts: sketch.merge(parts), "block long, slice long, repeated binary"
+    )
     suspects = blocks.cogroup(answers.groupBy("block")).applyInArrow(
         lambda rows, bitmaps: sketch.suspects(rows, bitmaps), "high long, low long, only_in long"
     )
@@ -78,10 +83,11 @@ def remove_repeated_passages(
 
 @dataclass(frozen=True)
 class _Sketch:
-    """A block's three passes. The sketch has two rows of `width` counters, one for each half of a fingerprint."""
+    """A block's three passes. The sketch has two rows of `slices` slices, one for each half of a fingerprint."""
 
     window: int
-    width: int
+    slices: int
+    per_slice: int
 
     def count(self, block: pa.Table) -> pa.Table:
         """The block's own sketch in sparse form, one row for each slice that it touches."""
@@ -89,7 +95,7 @@ class _Sketch:
         for cells in self._cells(self._windows(Words(block["text"]))[1]):
             cells.sort()
             runs = run_offsets(cells)
-            slice_of, counter = np.divmod(cells[runs[:-1]], _SLICE_COUNTERS)
+            slice_of, counter = np.divmod(cells[runs[:-1]], self.per_slice)
             twice = np.diff(runs) > 1
             for start, stop in pairwise(run_offsets(slice_of)):
                 slices.append(slice_of[start])
@@ -100,6 +106,15 @@ class _Sketch:
             "counters": pa.array(parts, pa.binary()),
         })
 
+    def merge(self, parts: pa.Table) -> pa.Table:
+        """Add up one slice of all sketches, and answer each block with a bit per counter that it sent."""
+        totals = np.zeros(self.per_slice, np.uint8)
+        for part in parts["counters"]:
+            counters, counts = _unpack(part.as_py())
+            totals[counters] = np.minimum(totals[counters] + counts, 2)
+        repeated = [np.packbits(totals[_unpack(part.as_py())[0]] == 2).tobytes() for part in parts["counters"]]
+        return pa.table({"block": parts["block"], "slice": parts["slice"], "repeated": repeated})
+
     def suspects(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The distinct fingerprints estimated to repeat. `only_in` names the block if it has the window just once."""
         _, fingerprints = self._windows(Words(block["text"]))
@@ -126,16 +141,16 @@ class _Sketch:
         return starts, np.stack([window_hashes(half, self.window)[starts] for half in words.hashes()])
 
     def _cells(self, fingerprints: np.ndarray) -> list[np.ndarray]:
-        """Each window's counter in each row. The rows are numbered through, and begin at a new slice."""
-        stride = math.ceil(self.width / _SLICE_COUNTERS) * _SLICE_COUNTERS
-        return [(half % np.uint64(self.width)).view(np.int64) + row * stride for row, half in enumerate(fingerprints)]
+        """Each window's counter in each row. The rows are numbered through."""
+        width = self.slices * self.per_slice
+        return [(half % np.uint64(width)).view(np.int64) + row * width for row, half in enumerate(fingerprints)]
 
     def _estimated_to_repeat(self, fingerprints: np.ndarray, answers: pa.Table) -> np.ndarray:
         bitmaps = dict(zip(answers["slice"].to_pylist(), answers["repeated"].to_pylist()))
         estimated = np.ones(fingerprints.shape[1], bool)
         for cells in self._cells(fingerprints):
             used, index = np.unique(cells, return_inverse=True)
-            slice_of, reached_two = used // _SLICE_COUNTERS, np.empty(len(used), bool)
+            slice_of, reached_two = used // self.per_slice, np.empty(len(used), bool)
             for start, stop in pairwise(run_offsets(slice_of)):
                 bitmap = np.frombuffer(bitmaps[slice_of[start]], np.uint8)
                 reached_two[start:stop] = np.unpackbits(bitmap, count=stop - start)
@@ -154,16 +169,6 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(gaps >> 1, dtype=np.int32), (gaps & 1).astype(np.uint8) + 1
 
 
-def _merge_slice(parts: pa.Table) -> pa.Table:
-    """Add up one slice of all sketches, and answer each block with a bit per counter that it sent."""
-    totals = np.zeros(_SLICE_COUNTERS, np.uint8)
-    sketches = [_unpack(part.as_py()) for part in parts["counters"]]
-    for counters, counts in sketches:
-        totals[counters] = np.minimum(totals[counters] + counts, 2)
-    repeated = [np.packbits(totals[counters] == 2).tobytes() for counters, _ in sketches]
-    return pa.table({"block": parts["block"], "slice": parts["slice"], "repeated": repeated})
-
-
 def _without_windows(block: pa.Table, words: Words, starts: np.ndarray, window: int) -> pa.Table:
     """Merge the windows at the ascending `starts` into spans, and cut each with the white space that follows it."""
     owners = np.searchsorted(words.offsets, starts, side="right") - 1
