@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalmart.llm import bpe, jobs, language, minhash, substrings
-from rentalmart.llm.frames import store, unpack_row, whole_row
+from rentalmart.llm import bpe, language, minhash, mixing, substrings
+from rentalmart.llm.frames import read_table, store, unpack_row, whole_row
 from rentalmart.workspace import short_lived_tables
 
 
@@ -40,7 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw a sample in which no source, language or topic dominates. A null is a source or language of its own."""
-    drawn = jobs.balanced_sample(docs.select("doc_id", "text", "lang", "source", whole_row(without="text")))
+    drawn = mixing.balanced_sample(docs.select("doc_id", "text", "lang", "source", whole_row(without="text")))
     return unpack_row(drawn, text=F.col("text"))
 
 
@@ -64,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     with short_lived_tables(spark):
         for number, (_, stage) in enumerate(STAGES, start=1):
             docs = store(stage(spark, docs, sf_dir), lasting=number == len(STAGES))

@@ -11,18 +11,13 @@ from pyspark.sql import functions as F
 
 from rentalmart.llm import bpe, capture_index, language, licenses, minhash, mixing, neighbours, sharding, warc
 from rentalmart.llm.embedding_duplicates import near_duplicate_embeddings
+from rentalmart.llm.frames import read_table
 from rentalmart.llm.license_templates import BASE_PHRASES, NOTICES
 from rentalmart.llm.substrings import remove_repeated_passages
 from rentalmart.llm.topics import topic_of
-from rentalmart.sources import files
 from rentalmart.workspace import scratch_folder
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
-    return spark.read.parquet(files.literal(f"{data_dir}/{name}.parquet"))
-
-
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Each document's shard and slot, with its size and checksum. The shards' row counts are at most one apart.
 
@@ -79,16 +74,10 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def balanced_sample(docs: DataFrame, fraction: float = 0.6, power: float = 0.7) -> DataFrame:
-    """A `fraction` of the tokens, with the shares of topics, languages and sources flattened by `power`."""
-    margins = [mixing.Margin(dimension, power=power) for dimension in (topic_of(F.col("text")), "lang", "source")]
-    return mixing.mix(docs, margins, mixing.estimated_tokens(F.col("text")), fraction)
-
-
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of `balanced_sample`, with their cell, their tokens and the probability that they had."""
+    """The documents of a balanced sample, with their cell, their tokens and the probability that they had."""
     topic, tokens = topic_of(F.col("text")), mixing.estimated_tokens(F.col("text"))
-    drawn = balanced_sample(read_table(spark, data_dir, "documents"))
+    drawn = mixing.balanced_sample(read_table(spark, data_dir, "documents"))
     return drawn.select("doc_id", "source", "lang", topic.alias("topic"), tokens.alias("n_tokens"), "probability")
 
 

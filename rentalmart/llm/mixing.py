@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalmart.llm.frames import store, uniform, unpack_row, whole_row
+from rentalmart.llm.topics import topic_of
 from rentalmart.operators.running import running_sum, with_preceding
 from rentalmart.operators.skew import group_limit, lookup_table
 from rentalmart.workspace import short_lived_tables
@@ -114,6 +115,12 @@ def mix(
     return unpack_row(drawn, probability=F.col("probability"))
 
 
+def balanced_sample(docs: DataFrame, fraction: float = 0.6, power: float = 0.7) -> DataFrame:
+    """`mix` a `fraction` of the tokens, with the shares of topics, languages and sources flattened by `power`."""
+    margins = [Margin(dimension, power=power) for dimension in (topic_of(F.col("text")), "lang", "source")]
+    return mix(docs, margins, estimated_tokens(F.col("text")), fraction)
+
+
 def _cell(margins: Sequence[Margin]) -> Column:
     columns = (F.col(margin.of) if isinstance(margin.of, str) else margin.of for margin in margins)
     return F.array(*(column.cast("string") for column in columns)).alias("cell")

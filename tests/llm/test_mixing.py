@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentalmart.llm import jobs
-from rentalmart.llm.mixing import Margin, calibrate, estimated_tokens, mix
+from rentalmart.llm.mixing import Margin, balanced_sample, calibrate, estimated_tokens, mix
 from rentalmart.llm.topics import topic_of
 from rentalmart.operators.frames import small_table
 from tests.helpers import bag, rows
@@ -65,11 +65,11 @@ def test_the_sample_has_the_target_shares(spark):
 
 def test_the_whole_of_odd_rows_is_all_of_them(spark):
     docs = with_clashing_columns(documents(spark, odd_rows() + [(1, "", "en", "only empty texts")]))
-    assert bag(jobs.balanced_sample(docs, fraction=1).drop("probability")) == bag(docs)
+    assert bag(balanced_sample(docs, fraction=1).drop("probability")) == bag(docs)
 
 
 def test_an_empty_table_gives_an_empty_sample(spark):
-    assert jobs.balanced_sample(documents(spark, [])).isEmpty()
+    assert balanced_sample(documents(spark, [])).isEmpty()
 
 
 def test_topics_go_by_the_most_cues(spark):
