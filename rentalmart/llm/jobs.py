@@ -40,9 +40,7 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_and_decode(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    ranks = bpe.load_ranks(ranks_file)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks).select("doc_id", "token_ids")
-    return bpe.decode(encoded, ranks).select(
+    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), bpe.load_ranks(ranks_file)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
