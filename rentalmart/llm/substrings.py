@@ -1,4 +1,4 @@
-"""Removing repeated passages, with a count-min sketch (Cormode and Muthukrishnan, 2005) as a prefilter.
+"""Removing repeated passages, with a count-min sketch as a prefilter.
 
 Documents are dealt into blocks of bounded size, which are read three times from the same shuffle:
 
@@ -7,15 +7,14 @@ Documents are dealt into blocks of bounded size, which are read three times from
 2. The suspects alone are grouped by their 128-bit fingerprints, which clears those that occur only once.
 3. Each block cuts the suspects that weren't cleared.
 
-The sketch widens with the corpus, so it is never held in one place: it is added up in slices of a bounded number of
-counters. Blocks count before they send, so a passage costs one row per block however often it occurs.
+The sketch widens with the corpus, so it is never held in one place (see `count_min`). Blocks count before they send,
+so a passage costs one row per block however often it occurs.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentalmart.llm.arrays import binary_array, list_array, offsets_of, run_offsets
+from rentalmart.llm.count_min import MESSAGES, Sketch
 from rentalmart.llm.frames import unpack_row, whole_row
 from rentalmart.llm.words import Words, window_hashes, window_starts
 from rentalmart.operators.skew import shuffle_partitions
 
-_MOST_PER_SLICE = 1 << 26
 _BYTES_PER_WORD = 6
 _RESULTS = "text string, n_words long, n_removed long, removed array<struct<first_word: long, n_words: long>>"
 
@@ -40,6 +39,7 @@ def remove_repeated_passages(
     doc_id: str = "doc_id",
     counters_per_window: float = 12.0,
     block_bytes: int = 4 << 20,
+    most_messages: int = 512,
 ) -> DataFrame:
     """Cut from `text` every word that lies in a run of `window` words which also starts anywhere else.
 
@@ -49,24 +49,21 @@ def remove_repeated_passages(
 
     Null, empty and short texts stay as they are. Every row is a document, so a repeated row repeats its passages.
     Ids only serve to spread copies over the blocks, and may be null or repeated. A text is never split, so a task
-    needs memory in proportion to the longest. `counters_per_window` and `block_bytes` change only the cost.
+    needs memory in proportion to the longest. The last three arguments change only the cost.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     width = max(1, math.ceil(size / _BYTES_PER_WORD * counters_per_window))
-    slices = max(math.ceil(width / _MOST_PER_SLICE), math.ceil(shuffle_partitions(docs.sparkSession) / 2))
-    sketch = _Sketch(window, slices, per_slice=math.ceil(width / slices))
+    sketch = Sketch.of_width(width, math.ceil(shuffle_partitions(docs.sparkSession) / 2), most_messages)
+    passes = _Passes(window, sketch)
     block = F.pmod(F.xxhash64(doc_id, text), F.lit(size // block_bytes + 1))
     packed = docs.select(block.alias("block"), F.col(text).alias("text"), whole_row(without=text))
     blocks = packed.groupBy("block")
 
-    counters = blocks.applyInArrow(lambda rows: sketch.count(rows), "slice long, block long, counters binary")
-    answers = counters.groupBy("slice").applyInArrow(
-        lambda parts: sketch.merge(parts), "block long, slice long, repeated binary"
-    )
+    answers = sketch.answers(blocks.applyInArrow(lambda rows: passes.count(rows), MESSAGES))
     suspects = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda rows, bitmaps: sketch.suspects(rows, bitmaps), "high long, low long, only_in long"
+        lambda rows, bitmaps: passes.suspects(rows, bitmaps), "high long, low long, only_in long"
     )
     cleared = (
         suspects.groupBy("high", "low")
@@ -76,49 +73,26 @@ def remove_repeated_passages(
     )
     verdicts = answers.unionByName(cleared, allowMissingColumns=True)
     schema = StructType([packed.schema["row"], *StructType.fromDDL(_RESULTS)])
-    cut = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(lambda rows, said: sketch.cut(rows, said), schema)
+    cut = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(lambda rows, said: passes.cut(rows, said), schema)
     figures = {name: F.col(name) for name in ("n_words", "n_removed", "removed")}
     return unpack_row(cut, **{text: F.col("text")}, **figures)
 
 
 @dataclass(frozen=True)
-class _Sketch:
-    """A block's three passes. The sketch has two rows of `slices` slices, one for each half of a fingerprint."""
+class _Passes:
+    """A block's three passes."""
 
     window: int
-    slices: int
-    per_slice: int
+    sketch: Sketch
 
     def count(self, block: pa.Table) -> pa.Table:
-        """The block's own sketch in sparse form, one row for each slice that it touches."""
-        slices, parts = [], []
-        for cells in self._cells(self._windows(Words(block["text"]))[1]):
-            cells.sort()
-            runs = run_offsets(cells)
-            slice_of, counter = np.divmod(cells[runs[:-1]], self.per_slice)
-            twice = np.diff(runs) > 1
-            for start, stop in pairwise(run_offsets(slice_of)):
-                slices.append(slice_of[start])
-                parts.append(_pack(counter[start:stop], twice[start:stop]))
-        return pa.table({
-            "slice": pa.array(slices, pa.int64()),
-            "block": pa.repeat(block["block"][0], len(slices)),
-            "counters": pa.array(parts, pa.binary()),
-        })
-
-    def merge(self, parts: pa.Table) -> pa.Table:
-        """Add up one slice of all sketches, and answer each block with a bit per counter that it sent."""
-        totals = np.zeros(self.per_slice, np.uint8)
-        for part in parts["counters"]:
-            counters, counts = _unpack(part.as_py())
-            totals[counters] = np.minimum(totals[counters] + counts, 2)
-        repeated = [np.packbits(totals[_unpack(part.as_py())[0]] == 2).tobytes() for part in parts["counters"]]
-        return pa.table({"block": parts["block"], "slice": parts["slice"], "repeated": repeated})
+        """The block's own sketch."""
+        return self.sketch.messages(self._windows(Words(block["text"]))[1], block["block"][0])
 
     def suspects(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The distinct fingerprints estimated to repeat. `only_in` names the block if it has the window just once."""
         _, fingerprints = self._windows(Words(block["text"]))
-        high, low = fingerprints[:, self._estimated_to_repeat(fingerprints, answers)].view(np.int64)
+        high, low = fingerprints[:, self.sketch.estimated_to_repeat(fingerprints, answers)].view(np.int64)
         order = np.lexsort((low, high))
         runs = run_offsets(high[order], low[order])
         firsts = order[runs[:-1]]
@@ -129,7 +103,7 @@ class _Sketch:
         """The block's documents without their repeated windows."""
         words = Words(block["text"])
         starts, fingerprints = self._windows(words)
-        suspect = self._estimated_to_repeat(fingerprints, verdicts.select(["slice", "repeated"]).drop_null())
+        suspect = self.sketch.estimated_to_repeat(fingerprints, verdicts.select(["slice", "repeated"]).drop_null())
         high, low = fingerprints[:, suspect].view(np.int64)
         repeated = pa.table({"high": high, "low": low, "start": starts[suspect]}).join(
             verdicts.select(["high", "low"]).drop_null(), ["high", "low"], join_type="left anti", use_threads=False
@@ -140,34 +114,6 @@ class _Sketch:
         starts = window_starts(words.counts, self.window)
         return starts, np.stack([window_hashes(half, self.window)[starts] for half in words.hashes()])
 
-    def _cells(self, fingerprints: np.ndarray) -> list[np.ndarray]:
-        """Each window's counter in each row. The rows are numbered through."""
-        width = self.slices * self.per_slice
-        return [(half % np.uint64(width)).view(np.int64) + row * width for row, half in enumerate(fingerprints)]
-
-    def _estimated_to_repeat(self, fingerprints: np.ndarray, answers: pa.Table) -> np.ndarray:
-        bitmaps = dict(zip(answers["slice"].to_pylist(), answers["repeated"].to_pylist()))
-        estimated = np.ones(fingerprints.shape[1], bool)
-        for cells in self._cells(fingerprints):
-            used, index = np.unique(cells, return_inverse=True)
-            slice_of, reached_two = used // self.per_slice, np.empty(len(used), bool)
-            for start, stop in pairwise(run_offsets(slice_of)):
-                bitmap = np.frombuffer(bitmaps[slice_of[start]], np.uint8)
-                reached_two[start:stop] = np.unpackbits(bitmap, count=stop - start)
-            estimated &= reached_two[index]
-        return estimated
-
-
-def _pack(counters: np.ndarray, twice: np.ndarray) -> bytes:
-    """Ascending counters as gaps, stored byte plane by byte plane so that the shuffle's compression drops the zeros."""
-    gaps = (np.diff(counters, prepend=0) * 2 + twice).astype("<u4")
-    return gaps.view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    gaps = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-    return np.cumsum(gaps >> 1, dtype=np.int32), (gaps & 1).astype(np.uint8) + 1
-
 
 def _without_windows(block: pa.Table, words: Words, starts: np.ndarray, window: int) -> pa.Table:
     """Merge the windows at the ascending `starts` into spans, and cut each with the white space that follows it."""

@@ -22,15 +22,17 @@ def by_brute_force(docs, window):
         yield doc_id, len(words), len(gone), " ".join(word for at, word in enumerate(words) if at not in gone)
 
 
-# A sketch far too narrow suspects every window, and one far too wide has many slices.
-@pytest.mark.parametrize("counters_per_window", [0.001, 12, 1500])
-def test_the_size_of_the_sketch_changes_no_result(spark, counters_per_window):
+# A sketch far too narrow suspects every window, one far too wide has many slices, and few messages need a relay.
+@pytest.mark.parametrize("counters_per_window, most_messages", [(0.001, 512), (12, 512), (1500, 512), (12, 2)])
+def test_the_size_of_the_sketch_changes_no_result(spark, counters_per_window, most_messages):
     passage = prose(0, 12)
     docs = odd_rows() + [(n, f"{prose(n, n % 7)} {passage}\n{prose(100 + n, n % 5)}") for n in range(1, 40)]
     docs += [(50, prose(50, 40)), (51, edited(prose(50, 40), 7, 16, 26)), (52, "la " * 8), (53, "li " * 9)]
     docs += [(54, passage.upper()), (55, " ".join(dict(odd_rows())[910].split()[-8:]))]
     table = with_clashing_columns(documents(spark, docs))
-    result = remove_repeated_passages(table, 8, counters_per_window=counters_per_window, block_bytes=100_000).collect()
+    result = remove_repeated_passages(
+        table, 8, counters_per_window=counters_per_window, block_bytes=100_000, most_messages=most_messages
+    ).collect()
     found = Counter((row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in result)
     assert found == Counter(by_brute_force(docs, 8))
     assert {row["a.b"] + row.block + row.row for row in result} == {"mine" * 3}
