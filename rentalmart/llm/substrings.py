@@ -24,11 +24,13 @@ from pyspark.sql.types import StructType
 
 from rentalmart.llm.arrays import binary_array, list_array, offsets_of, run_offsets
 from rentalmart.llm.count_min import MESSAGES, Sketch
-from rentalmart.llm.frames import unpack_row, whole_row
+from rentalmart.llm.frames import store, unpack_row, whole_row
 from rentalmart.llm.words import Words, window_hashes, window_starts
 from rentalmart.operators.skew import shuffle_partitions
 
 _BYTES_PER_WORD = 6
+# What a row weighs besides its text, so that blocks of empty texts are bounded too.
+_BYTES_PER_ROW = 32
 _RESULTS = "text string, n_words long, n_removed long, removed array<struct<first_word: long, n_words: long>>"
 
 
@@ -53,12 +55,10 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    packed, size = deal_into_blocks(docs, text, doc_id, block_bytes)
     width = max(1, math.ceil(size / _BYTES_PER_WORD * counters_per_window))
     sketch = Sketch.of_width(width, math.ceil(shuffle_partitions(docs.sparkSession) / 2), most_messages)
     passes = _Passes(window, sketch)
-    block = F.pmod(F.xxhash64(doc_id, text), F.lit(size // block_bytes + 1))
-    packed = docs.select(block.alias("block"), F.col(text).alias("text"), whole_row(without=text))
     blocks = packed.groupBy("block")
 
     answers = sketch.answers(blocks.applyInArrow(lambda rows: passes.count(rows), MESSAGES))
@@ -78,6 +78,22 @@ def remove_repeated_passages(
     return unpack_row(cut, **{text: F.col("text")}, **figures)
 
 
+def deal_into_blocks(docs: DataFrame, text: str, doc_id: str, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each document as its `block`, its `text` and the rest of its `row`, and the bytes of all texts.
+
+    A hash of id and text picks the block. If rows that agree in both would overfill one, all rows draw lots instead.
+    Those are stored, because a retried task must deal its rows as it did before.
+    """
+    rows = docs.select(F.xxhash64(doc_id, text).alias("lot"), F.col(text).alias("text"), whole_row(without=text))
+    alike = rows.groupBy("lot").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
+    weight = F.zeroifnull("bytes") + F.col("rows") * _BYTES_PER_ROW
+    totals = F.sum("bytes"), F.sum(weight), F.max(F.when(F.col("rows") > 1, weight))
+    size, total, heaviest = alike.agg(*map(F.zeroifnull, totals)).first()
+    if heaviest > block_bytes:
+        rows = store(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+    return rows.select(F.pmod("lot", F.lit(total // block_bytes + 1)).alias("block"), "text", "row"), size
+
+
 @dataclass(frozen=True)
 class _Passes:
     """A block's three passes."""

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from rentalmart.llm import jobs
-from rentalmart.llm.substrings import remove_repeated_passages
+from rentalmart.llm.substrings import deal_into_blocks, remove_repeated_passages
 from tests.helpers import bag, rows
 from tests.llm.corpus import documents, edited, odd_rows, prose, stored, with_clashing_columns, words_of
 
@@ -38,6 +38,15 @@ def test_the_size_of_the_sketch_changes_no_result(spark, counters_per_window, mo
     assert {row["a.b"] + row.block + row.row for row in result} == {"mine" * 3}
 
 
+def test_copies_without_ids_spread_over_all_blocks(spark):
+    docs = [(None, prose(0, 20))] * 200 + [(None, None)] * 100 + [(n, prose(n, 20)) for n in range(1, 300)]
+    table = documents(spark, docs)
+    sizes = bag(deal_into_blocks(table, "text", "doc_id", block_bytes=10_000)[0].select("block"))
+    assert len(sizes) > 8 and max(sizes.values()) < 100
+    cut = remove_repeated_passages(table, 8, block_bytes=10_000)
+    assert bag(cut.selectExpr("doc_id", "n_words", "n_removed", "nvl(text, '')")) == Counter(by_brute_force(docs, 8))
+
+
 def test_what_remains_keeps_its_layout(spark):
     docs = [(1, " Title\n\nx y z\n\tBody  é\nx y\tz\n"), (2, " not\trepeated "), (3, None), (4, "")]
     cut = remove_repeated_passages(documents(spark, docs), window=3)
