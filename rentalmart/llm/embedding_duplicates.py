@@ -4,6 +4,10 @@ In each of several tables, a vector's bucket is the pattern of signs of its prod
 Equal vectors are merged first, and a vector travels only to the buckets where it has company. There the cosines are
 computed exactly, in tiles of bounded size. A pair counts only in the first table where it meets, and a tile emits
 one row per linked vector, never the pairs.
+
+A large group of almost equal vectors would still cost the square of its size. But vectors within half the threshold
+angle of one centre are all linked, by the triangle inequality. So the links within such a core are counted without
+comparing its members, and only the other vectors of its buckets are compared with them.
 """
 
 from __future__ import annotations
@@ -15,18 +19,26 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rentalmart.llm.arrays import list_array, portions
 from rentalmart.llm.components import component_labels, local_components, relabel, with_smallest_id
 from rentalmart.llm.frames import map_groups, store
-from rentalmart.llm.tiles import TILE, into_tiles, meeting_pairs
-from rentalmart.llm.vectors import is_usable, matrix, unit_rows
-from rentalmart.operators.skew import lookup_table, never_broadcast
+from rentalmart.llm.tiles import TILE, into_tiles
+from rentalmart.llm.vectors import inner_product, is_usable, matrix, unit_rows
+from rentalmart.operators.frames import empty_table
+from rentalmart.operators.skew import lookup_table, never_broadcast, reshuffled
 from rentalmart.workspace import short_lived_tables
 
 _PORTION_COMPONENTS = 1 << 17
+_ROUNDING = 1e-9
+# Each node of a core, with the core's lowest node and the number of rows in its other nodes.
+_CORES = "node long, label long, links long"
+# The core that has the most nodes in a crowded bucket, and their number.
+_SETTLED = "bucket long, settled long, settled_size long"
 
 
 @dataclass(frozen=True)
@@ -49,17 +61,25 @@ class SignHashing:
         codes = self._codes(unit_rows(matrix(vectors, len(self.planes))))
         return list_array(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
 
+    def units(self, vectors: pa.Array) -> pa.Array:
+        """Each vector padded to all dimensions and scaled to length 1."""
+        units = unit_rows(matrix(vectors, len(self.planes)))
+        return list_array(units.ravel(), np.arange(len(units) + 1) * len(self.planes))
+
     def verify(self, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """For each node with links in a tile: how many rows they lead to, and a `root` that all it reaches share."""
+        """For each node with links in a tile: how many rows they lead to, and a `root` that all it reaches share.
+
+        Links between nodes of one `label` are left out.
+        """
+        label = pc.coalesce(rows["label"], rows["node"]).to_numpy()
         node, copies, side, table = (rows[name].to_numpy() for name in ("node", "copies", "side", "table"))
         units = unit_rows(matrix(rows["vector"], len(self.planes)))
         links, root = np.zeros(len(rows), np.int64), node.copy()
         for start, stop in pairwise(offsets.tolist()):
             tile = slice(start, stop)
-            close = units[tile] @ units[tile].T >= self.threshold
-            if np.count_nonzero(close) <= stop - start:
+            left, right = self._close_pairs(units[tile], side[tile], label[tile])
+            if not len(left):
                 continue
-            left, right = np.nonzero(close & meeting_pairs(side[tile]))
             for earlier in self._codes(units[tile]).T[: table[start]]:
                 apart = earlier[left] != earlier[right]
                 left, right = left[apart], right[apart]
@@ -70,6 +90,13 @@ class SignHashing:
             root[tile] = node[tile][local_components(stop - start, left, right)]
         yield pa.record_batch({"node": node, "links": links, "root": root}).filter(links > 0)
 
+    def _close_pairs(self, units: np.ndarray, sides: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not sides[0]:
+            return np.nonzero((units @ units.T >= self.threshold) & (labels[:, None] < labels))
+        one, other = np.flatnonzero(sides < 0), np.flatnonzero(sides > 0)
+        left, right = np.nonzero((units[one] @ units[other].T >= self.threshold) & (labels[one, None] != labels[other]))
+        return one[left], other[right]
+
     def _codes(self, units: np.ndarray) -> np.ndarray:
         return (np.tensordot(units, self.planes, axes=1) > 0) @ (1 << np.arange(self.planes.shape[2]))
 
@@ -133,8 +160,49 @@ def _verified(nodes: DataFrame, hashing: SignHashing, block_rows: int) -> DataFr
     members = nodes.select("node", "scope", F.posexplode("codes").alias("table", "code"))
     members = members.select("node", "table", F.xxhash64("scope", "table", "code").alias("bucket"))
     buckets = store(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = never_broadcast(members).join(buckets, "bucket")
-    members = never_broadcast(members).join(nodes.select("node", "copies", "vector"), "node")
-    blocks = F.ceil(F.col("size") / block_rows)
-    tiled = into_tiles(members, F.pmod(F.xxhash64("node"), blocks), blocks).drop("size")
-    return map_groups(tiled, TILE, hashing.verify, "node long, links long, root long")
+    crowd = store(members.join(store(buckets.where(F.col("size") > block_rows)), "bucket").select("bucket", "node"))
+    cores, settled = _cores(crowd, nodes, hashing)
+
+    details = nodes.select("node", "copies", "vector").join(cores.drop("links"), "node", "left")
+    members = never_broadcast(members).join(reshuffled(buckets.join(settled, "bucket", "left"), ["bucket"]), "bucket")
+    members = never_broadcast(members).join(details, "node").withColumns({
+        "blocks": F.ceil((F.col("size") - F.zeroifnull("settled_size")) / block_rows),
+        "settled_blocks": F.ceil(F.zeroifnull("settled_size") / block_rows),
+    })
+    tiled = into_tiles(members).select(*TILE, "side", "table", "node", "label", "copies", "vector")
+    compared = map_groups(tiled, TILE, hashing.verify, "node long, links long, root long")
+    return compared.unionByName(cores.withColumnRenamed("label", "root"))
+
+
+def _cores(crowd: DataFrame, nodes: DataFrame, hashing: SignHashing) -> tuple[DataFrame, DataFrame]:
+    """Find the cores among the members of crowded buckets, and return them as `_CORES` and `_SETTLED`.
+
+    Each node follows the lowest hash in any of its buckets, so a dense group follows one leader. Its core is those
+    followers that lie close enough to their mean direction. The choice of leaders and centres changes only the cost.
+    """
+    if crowd.isEmpty():
+        return tuple(empty_table(crowd.sparkSession, StructType.fromDDL(ddl)) for ddl in (_CORES, _SETTLED))
+
+    @F.arrow_udf("array<double>")
+    def units(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            yield from map(hashing.units, portions(vectors, _PORTION_COMPONENTS))
+
+    leaders = lookup_table(crowd, ["bucket"], F.min(F.xxhash64("node")).alias("leader"))
+    followers = crowd.join(leaders, "bucket").groupBy("node").agg(F.min("leader").alias("leader"))
+    followers = never_broadcast(followers).join(nodes, "node")
+    followers = store(followers.select("node", "copies", "leader", units("vector").alias("unit")))
+
+    sums = followers.select("leader", F.posexplode("unit")).groupBy("leader", "pos").agg(F.sum("col").alias("sum"))
+    centre = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"]
+    half_angle_cosine = math.sqrt((1 + hashing.threshold) / 2) + _ROUNDING
+    least = half_angle_cosine * F.aggregate(centre, F.lit(0.0), F.hypot)
+    centres = lookup_table(sums, ["leader"], centre.alias("centre"), least.alias("least"))
+    near = followers.join(centres, "leader").where(inner_product("unit", "centre") > F.col("least"))
+    near = store(near.select("node", "copies", "leader"))
+
+    totals = lookup_table(near, ["leader"], F.min("node").alias("label"), F.sum("copies").alias("rows"))
+    cores = store(near.join(totals, "leader").selectExpr("node", "label", "rows - copies AS links"))
+    shares = crowd.join(cores, "node").groupBy("bucket", "label").count()
+    largest = shares.groupBy("bucket").agg(F.max_by("label", "count"), F.max("count"))
+    return cores, store(largest.toDF("bucket", "settled", "settled_size"))

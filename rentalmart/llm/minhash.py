@@ -261,10 +261,7 @@ def _links_in_regions(entries: DataFrame, details: DataFrame, forest: Forest) ->
         F.ceil((F.sum("places") - settled_places) / forest.leaf_size).alias("blocks"),
     )
     members = members.join(store(regions.where("components > 1")), "bucket").join(details.drop("text"), "node")
-    lot, blocks, is_settled = F.xxhash64("node"), F.col("blocks"), F.col("label") == F.col("settled")
-    own_block = F.when(is_settled, blocks + F.pmod(lot, "settled_blocks")).otherwise(F.pmod(lot, blocks))
-    tiled = into_tiles(members, own_block, F.when(is_settled, blocks).otherwise(blocks + F.col("settled_blocks")))
-    tiled = tiled.select(*TILE, "side", "tree", "node", "label", "size", "signature")
+    tiled = into_tiles(members).select(*TILE, "side", "tree", "node", "label", "size", "signature")
 
     suspects = map_groups(tiled, TILE, forest.screen, tiled.schema)
     with_texts = suspects.join(never_broadcast(details.select("node", "text")), "node")

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TILE = ("bucket", "low_block", "high_block")
 
 
-def into_tiles(members: DataFrame, own_block: Column, partner_blocks: Column) -> DataFrame:
-    """Repeat each member of a `bucket` for the first `partner_blocks` blocks of that bucket, adding the keys `TILE`.
+def into_tiles(members: DataFrame) -> DataFrame:
+    """Deal the `node`s of each `bucket` into blocks, and repeat them for every block to meet, adding the keys `TILE`.
+
+    Members whose `label` is the bucket's `settled` one needn't meet each other. They fill `settled_blocks` blocks of
+    their own, which meet only the `blocks` of the rest, so they cost in proportion to their number and not its square.
 
     A tile holds two blocks, which `side` tells apart, or one block that is compared with itself, where `side` is 0.
     """
-    paired = members.select(
+    lot, blocks, is_settled = F.xxhash64("node"), F.col("blocks"), F.col("label") == F.col("settled")
+    own_block = F.when(is_settled, blocks + F.pmod(lot, "settled_blocks")).otherwise(F.pmod(lot, blocks))
+    partner_blocks = F.when(is_settled, blocks).otherwise(blocks + F.col("settled_blocks"))
+    paired = members.where(blocks > 0).select(
         "*", own_block.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), partner_blocks - 1)).alias("partner")
     )
     return paired.withColumns({

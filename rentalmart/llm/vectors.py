@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from operator import add, mul
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,11 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda component: component != 0), F.lit(False))
 
 
+def inner_product(left: Column | str, right: Column | str) -> Column:
+    """The inner product of two vectors of one size."""
+    return F.aggregate(F.zip_with(left, right, mul), F.lit(0.0), add)
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Vectors as rows of doubles. Those with fewer than `dimensions` components are padded with zeros."""
     rows = np.zeros((len(vectors), dimensions))

@@ -5,8 +5,9 @@ from collections import Counter
 
 import numpy as np
 
-from rentalmart.llm import jobs
+from rentalmart.llm import embedding_duplicates, jobs
 from rentalmart.llm.embedding_duplicates import near_duplicate_embeddings
+from rentalmart.llm.frames import map_groups, store
 from rentalmart.operators.frames import small_table
 from tests.helpers import bag
 from tests.llm.corpus import smallest_reachable, stored, with_clashing_columns
@@ -33,6 +34,23 @@ def test_clusters_copies_and_a_chain_in_buckets_of_many_blocks(spark):
     assert bag(result) == by_brute_force(embeddings)
 
 
+def test_a_large_group_of_almost_equal_vectors_is_not_compared_with_itself(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    noise = np.repeat([0, 1e-3, 0.3, 100], [5, 1500, 10, 20])[:, None] * random.normal(size=(1535, 16))
+    embeddings = [(n, vector, 0) for n, vector in enumerate((random.normal(size=16) + noise).tolist())]
+    rows_per_table = []
+
+    def counted(tiled, *arguments):
+        tiled = store(tiled)
+        rows_per_table.extend(count for _, count in tiled.groupBy("table").count().collect())
+        return map_groups(tiled, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "map_groups", counted)
+    result = near_duplicate_embeddings(small_table(spark, embeddings, EMBEDDINGS), miss_rate=1e-7, block_rows=64)
+    assert bag(result) == by_brute_force(embeddings)
+    assert max(rows_per_table) < 2 * len(embeddings)
+
+
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     embeddings = [(n, vector, 1) for n, vector in enumerate(unusable)]
