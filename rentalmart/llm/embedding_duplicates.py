@@ -35,6 +35,8 @@ from rentalmart.workspace import short_lived_tables
 
 _PORTION_COMPONENTS = 1 << 17
 _ROUNDING = 1e-9
+# Finding cores takes about as many shuffles as tiling a bucket of this many blocks makes copies of its rows.
+_BLOCKS_WITHOUT_CORES = 8
 # Each node of a core, with the core's lowest node and the number of rows in its other nodes.
 _CORES = "node long, label long, links long"
 # The core that has the most nodes in a crowded bucket, and their number.
@@ -160,8 +162,11 @@ def _verified(nodes: DataFrame, hashing: SignHashing, block_rows: int) -> DataFr
     members = nodes.select("node", "scope", F.posexplode("codes").alias("table", "code"))
     members = members.select("node", "table", F.xxhash64("scope", "table", "code").alias("bucket"))
     buckets = store(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    crowd = store(members.join(store(buckets.where(F.col("size") > block_rows)), "bucket").select("bucket", "node"))
-    cores, settled = _cores(crowd, nodes, hashing)
+    if buckets.where(F.col("size") > _BLOCKS_WITHOUT_CORES * block_rows).isEmpty():
+        cores, settled = (empty_table(nodes.sparkSession, StructType.fromDDL(ddl)) for ddl in (_CORES, _SETTLED))
+    else:
+        crowd = members.join(store(buckets.where(F.col("size") > block_rows)), "bucket")
+        cores, settled = _cores(store(crowd.select("bucket", "node")), nodes, hashing)
 
     details = nodes.select("node", "copies", "vector").join(cores.drop("links"), "node", "left")
     members = never_broadcast(members).join(reshuffled(buckets.join(settled, "bucket", "left"), ["bucket"]), "bucket")
@@ -180,8 +185,6 @@ def _cores(crowd: DataFrame, nodes: DataFrame, hashing: SignHashing) -> tuple[Da
     Each node follows the lowest hash in any of its buckets, so a dense group follows one leader. Its core is those
     followers that lie close enough to their mean direction. The choice of leaders and centres changes only the cost.
     """
-    if crowd.isEmpty():
-        return tuple(empty_table(crowd.sparkSession, StructType.fromDDL(ddl)) for ddl in (_CORES, _SETTLED))
 
     @F.arrow_udf("array<double>")
     def units(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
