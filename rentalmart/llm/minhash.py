@@ -34,7 +34,7 @@ from rentalmart.llm.frames import map_groups, row_key, store, unpack_row, whole_
 from rentalmart.llm.tiles import TILE, into_tiles, meeting_pairs
 from rentalmart.llm.words import Words, window_hashes, window_starts
 from rentalmart.operators.numbering import top
-from rentalmart.operators.skew import lookup_table, never_broadcast
+from rentalmart.operators.skew import group_limit, lookup_table, never_broadcast
 from rentalmart.workspace import short_lived_tables
 
 # A signature keeps 16 bits of each MinHash value, so a tree's eight values are two longs: its head and its tail.
@@ -188,9 +188,20 @@ def drop_near_duplicates(
     docs: DataFrame, forest: Forest = Forest(), text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all their columns. Of rows with one id and text, one stays."""
-    kept = _groups(docs, forest, text, doc_id).where("kept").select("key")
-    rows = docs.select(row_key(doc_id, text), whole_row()).join(never_broadcast(kept), "key", "left_semi")
-    return unpack_row(top(rows, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1))
+    groups, order = _groups(docs, forest, text, doc_id), F.xxhash64(F.col("row").cast("string"))
+    rows = thin_repeats(docs.select(row_key(doc_id, text), whole_row()), groups, order)
+    rows = rows.join(never_broadcast(groups.where("kept").select("key")), "key", "left_semi")
+    return unpack_row(top(rows, ["key"], [order], 1))
+
+
+def thin_repeats(rows: DataFrame, keys: DataFrame, order: Column) -> DataFrame:
+    """Make `rows` fit for a join on `key` that needs only the first of each key by `order`.
+
+    `keys` is a narrow table with the key of every row. If one has more rows than the session's group limit, tasks drop
+    the repeats before they shuffle. That sorts all rows once more, so otherwise they are left as they are.
+    """
+    crowded = keys.groupBy("key").count().where(F.col("count") > group_limit(rows.sparkSession))
+    return rows if crowded.isEmpty() else top(rows, ["key"], [order], 1).drop("position")
 
 
 def _groups(docs: DataFrame, forest: Forest, text: str, doc_id: str) -> DataFrame:
@@ -210,6 +221,7 @@ def _groups(docs: DataFrame, forest: Forest, text: str, doc_id: str) -> DataFram
         entries = store(_shared_entries(nodes, forest))
         involved = nodes.join(lookup_table(entries, ["node"]), "node")
         # Repeated rows bring the same text, so any of them will do.
+        texts = thin_repeats(texts, rows, F.col("id"))
         details = store(never_broadcast(involved).join(texts, "key").dropDuplicates(["key"]).drop("id", "key"))
         near = component_labels(_links_in_leaves(entries, details, forest))
         entries = relabel(entries.withColumn("label", F.col("node")), near)

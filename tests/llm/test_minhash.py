@@ -5,9 +5,11 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentalmart.llm import jobs
-from rentalmart.llm.minhash import Forest, drop_near_duplicates, near_duplicate_groups
+from rentalmart.llm.minhash import Forest, drop_near_duplicates, near_duplicate_groups, thin_repeats
+from rentalmart.operators.skew import GROUP_LIMIT_SETTING
 from tests.helpers import bag, settings
 from tests.llm.corpus import (
     documents, edited, odd_rows, prose, smallest_reachable, stored, with_clashing_columns, words_of,
@@ -57,6 +59,22 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert bag(drop_near_duplicates(docs)) == bag(docs.where("NOT (doc_id <=> 2 OR doc_id <=> 905)").distinct())
 
 
+def test_a_much_repeated_row_stays_once_and_keeps_its_links(spark):
+    repeated = [(1, prose(1, 90))] * 40 + [(None, None)] * 40
+    docs = with_clashing_columns(documents(spark, repeated + [(2, edited(prose(1, 90), 4)), (3, prose(3, 90))]))
+    with settings(spark, {GROUP_LIMIT_SETTING: "10"}):
+        assert bag(drop_near_duplicates(docs)) == bag(docs.where("NOT doc_id <=> 2").distinct())
+
+
+def test_repeats_of_a_crowded_key_are_dropped_before_the_shuffle(spark):
+    table = spark.range(60, numPartitions=3).withColumn("key", F.greatest("id", F.lit(57)))
+    assert thin_repeats(table, table, F.col("id")) is table
+    with settings(spark, {GROUP_LIMIT_SETTING: "10"}):
+        thinned = thin_repeats(table, table, F.col("id"))
+    assert "WindowGroupLimit" in thinned._jdf.queryExecution().executedPlan().toString().split("Exchange")[1]
+    assert bag(thinned.select("id")) == Counter([(0,), (58,), (59,)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
