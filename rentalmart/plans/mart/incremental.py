@@ -3,18 +3,22 @@
 The job keeps replicas of the tables that change, stored in key order, and commits them together with the mart. So
 they always show the state that the mart was built from, and a small batch reads them only around its keys. Only a
 customer's move, a copy's transfer or a store's opening or closing has to scan the rentals for the ids concerned.
+A large batch picks the affected rentals and facts out while it scans their tables, and shuffles only those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalmart.functions.times import date_parts
+from rentalmart.operators.changes import overlay
 from rentalmart.operators.frames import union_all
 from rentalmart.operators.key_ranges import having_keys, key_ranges
+from rentalmart.operators.key_sets import key_filter
 from rentalmart.operators.skew import lookup_table
 from rentalmart.plans.mart.dimensions import DIMENSIONS
 from rentalmart.plans.mart.facts import KeyLookups, keyed_facts
@@ -67,15 +71,18 @@ def apply_changes(source: Tables, working: WorkingMart, log: DataFrame) -> None:
         if not (moves := _advance(draft, log)):
             return
         after = _replicated(source, draft)
+        of_affected, count = _selection(materialize(_affected_rentals(before, after, moves)))
+        rentals = of_affected(before["rental"])
         updates = {
-            "dim_date": lambda: _update_days(draft, moves["rental"]),
+            "dim_date": lambda: _update_days(draft, Transition.of(rentals, moves["rental"].changes)),
             "dim_store": lambda: _update_dimension(draft, "dim_store", after.stores()),
         }
         changed = [name for name, table in (("dim_date", "rental"), ("dim_store", "staff")) if table in moves]
-        affected, *_ = concurrently(
-            draft.spark, lambda: materialize(_affected_rentals(before, after, moves)), *map(updates.get, changed)
+        facts, *_ = concurrently(
+            draft.spark, partial(materialize, of_affected(draft.read(FACT_TABLE))), *map(updates.get, changed)
         )
-        written = _update_facts(draft, after, affected)
+        current = overlay(rentals, moves["rental"].changes, ["rental_id"]) if "rental" in moves else rentals
+        written = _update_facts(draft, after.replacing(rental=current), facts, few=count <= _FEW_RENTALS)
         # Faults among the facts may lie anywhere, so after one they are all checked until it is mended.
         parts = {} if working.violations(draft).get(FACT_TABLE) else written
         working.commit(draft, find_violations(after, Mart(draft), [*changed, FACT_TABLE], **parts))
@@ -113,7 +120,7 @@ def _affected_rentals(before: Tables, after: Tables, moves: dict[str, Transition
 
     def rentals_of(key: str, frames: list[DataFrame]) -> DataFrame:
         ids = materialize(union_all(df.select(key) for df in frames))
-        return before["rental"].limit(0) if ids.isEmpty() else before["rental"].join(ids, key, "left_semi")
+        return before["rental"].limit(0) if ids.isEmpty() else key_filter(ids, key)(before["rental"])
 
     rentals = [moves["rental"].changes if "rental" in moves else before["rental"].limit(0)]
     causes = {"inventory_id": [], "customer_id": []}
@@ -127,6 +134,13 @@ def _affected_rentals(before: Tables, after: Tables, moves: dict[str, Transition
     return union_all(df.select("rental_id") for df in rentals).distinct()
 
 
+def _selection(ids: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], int]:
+    """A function that keeps a table's rows of these rentals, and the number of rentals."""
+    steps = (partial(step, ids, "rental_id") for step in (key_ranges, key_filter))
+    nearby, keep, count = concurrently(ids.sparkSession, *steps, ids.count)
+    return lambda table: keep(table.where(nearby)), count
+
+
 def _on_one_side(old: DataFrame, new: DataFrame) -> DataFrame:
     return lookup_table(old.union(new), old.columns, F.count("*").alias("sides")).where("sides = 1")
 
@@ -150,33 +164,33 @@ def _update_dimension(draft: Draft, name: str, members: DataFrame) -> None:
         draft.replace(name, new_members(draft, name, members).unionByName(kept))
 
 
-def _update_facts(draft: Draft, tables: Tables, affected: DataFrame) -> dict[str, DataFrame]:
-    """Bring the facts of the affected rentals up to date, and return the parts of the mart that validate them."""
-    nearby, count = concurrently(draft.spark, partial(key_ranges, affected, "rental_id"), affected.count)
-
-    def of_affected(table: DataFrame) -> DataFrame:
-        return table.where(nearby).join(affected, "rental_id", "left_semi").select(*table.columns)
+def _update_facts(draft: Draft, tables: Tables, stored: DataFrame, few: bool) -> dict[str, DataFrame]:
+    """Bring the `stored` facts of the affected rentals in line with `tables`, which has only those rentals.
 
-    tables, lookups = tables.replacing(rental=of_affected(tables["rental"])), stored_lookups(tables, draft)
-    if count <= _FEW_RENTALS:
+    The result is the parts of the mart that validate them, as read back from disk.
+    """
+    lookups = stored_lookups(tables, draft)
+    if few:
         tables, lookups = _around_rentals(tables, lookups)
     wanted = keyed_facts(tables, draft, lookups)
     grain = ["rental_id", "film_key"]
     values = F.struct(*(column for column in wanted.columns if column not in grain))
-    old = of_affected(draft.read(FACT_TABLE)).select("fact_key", *grain, values.alias("old"))
+    old = stored.select("fact_key", *grain, values.alias("old"))
     paired = old.join(wanted.select(*grain, values.alias("new")), grain, "full")
     differing = materialize(paired.where(~F.col("old").eqNullSafe(F.col("new"))))
 
     is_stored = F.col("fact_key").isNotNull()
     revised, inserted = differing.agg(F.count_if(is_stored), F.count_if(~is_stored)).first()
     latest = differing.where(is_stored).withColumn("latest", F.coalesce("new", "old")).select("*", "latest.*")
-    concurrently(
+    revisions, additions = concurrently(
         draft.spark,
         lambda: revised and draft.upsert(FACT_TABLE, latest, delete=F.col("new").isNull()),
         lambda: inserted and append_facts(draft, differing.where(~is_stored).select(*grain, "new.*")),
     )
-    written = of_affected(draft.read(FACT_TABLE))
-    return _with_parents(draft, materialize(written)) if count <= _FEW_RENTALS else {FACT_TABLE: written}
+    written = overlay(stored, revisions, ["fact_key"]) if revised else stored
+    if inserted:
+        written = written.unionByName(additions)
+    return _with_parents(draft, materialize(written)) if few else {FACT_TABLE: written}
 
 
 def _around_rentals(tables: Tables, lookups: KeyLookups) -> tuple[Tables, KeyLookups]:

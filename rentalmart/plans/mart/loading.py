@@ -118,12 +118,16 @@ def new_members(draft: Draft, name: str, members: DataFrame) -> DataFrame:
     return number_rows(members.join(known, natural_key, "left_anti"), key, natural_key, highest(known, key) + 1)
 
 
-def append_facts(draft: Draft, facts: DataFrame) -> None:
-    """Write facts under the next keys. Keys start at 1 in a new fact table and are never given out twice."""
+def append_facts(draft: Draft, facts: DataFrame) -> DataFrame:
+    """Write facts under the next keys, and return them as written.
+
+    Keys start at 1 in a new fact table and are never given out twice.
+    """
     issued = draft.properties[FACT_KEYS_ISSUED] if FACT_TABLE in draft else 0
     numbered = number_rows(facts, "fact_key", start=issued + 1)
     written = draft.append(FACT_TABLE, numbered, partition_by="year", sort_by="rental_id")
     draft.properties[FACT_KEYS_ISSUED] = issued + written.count()
+    return written
 
 
 def find_violations(tables: Tables, mart: Mart, names: Sequence[str], **parts: DataFrame) -> dict[str, int]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalmart.operators.frames import empty_table, labelled_union
+from rentalmart.operators.joins import fits_broadcast
 from rentalmart.plans.mart.dimensions import film_credits
 from rentalmart.plans.mart.facts import DIMENSION_KEYS, described_facts
 from rentalmart.sources.schemas import BIGINT, FLAG, INT, TEXT, columns
@@ -80,10 +81,17 @@ class Mart(Star):
 
     def facts(self, *attributes: str) -> DataFrame:
         facts = self.table(FACT_TABLE)
-        for name in ("dim_date", "dim_store", "dim_film", "dim_place"):
-            own = MART_SCHEMAS[name].names
-            if set(own) & (set(attributes or ATTRIBUTES) - set(facts.columns)):
-                facts = facts.join(self.table(name), [column for column in own if column in facts.columns])
+        wanted = set(attributes or ATTRIBUTES) - set(facts.columns)
+        names = ("dim_date", "dim_store", "dim_film", "dim_place")
+        dimensions = [self.table(name) for name in names if wanted.intersection(MART_SCHEMAS[name].names)]
+
+        def is_small(dimension: DataFrame) -> bool:
+            key, *own = dimension.columns
+            return fits_broadcast(dimension.select(key, *wanted.intersection(own)))
+
+        # Dimensions that Spark broadcasts come last, so that the facts are never shuffled with their columns.
+        for dimension in sorted(dimensions, key=is_small):
+            facts = facts.join(dimension, [column for column in dimension.columns if column in facts.columns])
         return facts
 
     def stores(self) -> DataFrame:

@@ -74,6 +74,19 @@ def shop() -> dict[str, list[dict]]:
     }
 
 
+def busy_shop(rentals: int) -> dict[str, list[dict]]:
+    """The shop with many rentals, and a log that changes one in a hundred, all over the table."""
+    day = at("2005-05-24")
+    stored = records("rental", *((n, day, 2, 2 if n % 1000 == 1 else 1) for n in range(rentals)))
+    log = [change(row["rental_id"], "rental", "U", **row, return_date=at("2005-05-27")) for row in stored[::100]]
+    log += [
+        change(rentals, "rental", "I", rental_id=rentals, rental_date=at("2006-01-01"), inventory_id=1, customer_id=1),
+        change(rentals + 1, "rental", "D", rental_id=2),
+        change(rentals + 2, "rental_customer", "U", customer_id=2, address_id=4),
+    ]
+    return {**shop(), "rental": stored, "change_log": log}
+
+
 _CITIES = ["Ávila", "ÁVILA", "Avila", "León", "Луга", "X", "San José", "San José "]
 _NAMES = ["ana", "ANA", "Ána", "vel-tor o'RAL", "ЖЭЛ", "жэл", "", "Bo ", " Jr, ,vel\t", "4TH", None]
 _EMAILS = ["a@example.com", "A@Example.com", "b@example.com", "ñ@example.com", "Ñ@example.com", "", None, None]

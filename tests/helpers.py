@@ -80,6 +80,15 @@ def settings(spark, values: dict[str, str]):
 
 def rows_read(spark, action) -> int:
     """How many rows Spark's tasks read from files during an action, by its own task metrics."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark, action) -> int:
+    """How many rows Spark's tasks write to shuffles during an action."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark, action):
     context, nothing = spark._jsc.sc(), java_class(spark, "java.util.ArrayList")()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
 
@@ -91,5 +100,4 @@ def rows_read(spark, action) -> int:
 
     newest = next((stage.stageId() for stage in stages_from_newest()), -1)
     action()
-    own = takewhile(lambda stage: stage.stageId() > newest, stages_from_newest())
-    return sum(stage.inputRecords() for stage in own)
+    return takewhile(lambda stage: stage.stageId() > newest, stages_from_newest())

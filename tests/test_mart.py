@@ -18,7 +18,7 @@ from rentalmart.plans.mart.star import ATTRIBUTES, FACT_TABLE, MART_SCHEMAS, ope
 from rentalmart.sources.schemas import SCHEMAS
 from tests import datasets
 from tests.datasets import at, change
-from tests.helpers import assert_matches_sql, bag, rows, rows_read, settings, write_tables
+from tests.helpers import assert_matches_sql, bag, rows, rows_read, rows_shuffled, settings, write_tables
 
 SHOP_SIZES = Counter([
     ("dim_place", 3, 3, None),
@@ -170,6 +170,16 @@ def test_one_changed_rental_reads_a_small_part_of_what_a_refresh_does(spark, lar
     assert open_mart(spark, location).table(FACT_TABLE).where(F.col("fact_key") == fact.fact_key).first().fee == 500
 
 
+def test_changes_too_many_to_broadcast_shuffle_neither_all_rentals_nor_all_facts(spark, tmp_path, location):
+    data_dir = write_tables(tmp_path, datasets.busy_shop(rentals=30_000))
+    source = Tables(spark, data_dir)
+    working = start_following(source, TableStore(spark, location))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled(spark, lambda: apply_changes(source, working, source["change_log"])) < 30_000
+    facts = open_mart(spark, location).facts().select("rental_id", *ATTRIBUTES, "fee")
+    assert_matches_sql(facts, data_dir, sql.FACTS_AFTER_CHANGES)
+
+
 @pytest.mark.parametrize("data", ["messy", "nothing"])
 def test_another_session_reads_each_refresh_by_name(spark, request, data):
     data_dir = request.getfixturevalue(data)

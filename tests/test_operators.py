@@ -18,6 +18,7 @@ from rentalmart.operators.constraints import ConstrainedTable, count_violations,
 from rentalmart.operators.frames import small_table
 from rentalmart.operators.graphs import connected_components, shortest_paths
 from rentalmart.operators.key_ranges import key_ranges
+from rentalmart.operators.key_sets import key_filter
 from rentalmart.operators.numbering import number_rows
 from rentalmart.operators.periods import overlapping_pairs, without_overlap
 from rentalmart.operators.running import running_count, running_max, running_min, running_sum, with_preceding
@@ -300,3 +301,17 @@ def test_foreign_keys_can_span_columns_with_other_names(spark):
 def test_key_ranges_hold_every_wanted_key_and_not_the_wide_gaps(spark, keys):
     wanted = small_table(spark, zip(keys), "id bigint")
     assert bag(wanted.union(spark.range(2**40, 2**40 + 1)).where(key_ranges(wanted, "id"))) == bag(wanted.dropna())
+
+
+@pytest.mark.parametrize("wanted", [[], [None], [None, -(2**63), -4097, -1, 0, 63, 63, 64, 4095, 8192, 2**63 - 1]])
+def test_a_key_filter_keeps_exactly_the_rows_of_the_wanted_keys(spark, either_size, wanted):
+    keys = [None, -(2**63), 1 - 2**63, *range(-4200, 8300), 0, 2**32, 2**63 - 2, 2**63 - 1]
+    table = small_table(spark, enumerate(keys), "place int, key bigint")
+    keep = key_filter(small_table(spark, zip(wanted), "key bigint"), "key")
+    assert bag(keep(table)) == Counter(row for row in enumerate(keys) if row[1] in set(wanted) - {None})
+
+
+def test_keys_too_sparse_for_bitmaps_are_joined_without_a_broadcast(spark, as_if_large):
+    kept = key_filter(spark.range(0, 200_000 * 4096, 4096), "id")(spark.range(10_000))
+    assert sorted(rows(kept)) == [(0,), (4096,), (8192,)]
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
