@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rentalmart import Tables
+from rentalmart import Tables, TableStore
 from rentalmart.operators.skew import lookup_table
 from rentalmart.plans.catalog import jobs as catalog
 from rentalmart.plans.customers import jobs as customers
 from rentalmart.plans.desk import jobs as desk
 from rentalmart.plans.mart import jobs as mart
 from rentalmart.plans.mart.facts import described_facts
+from rentalmart.plans.mart.star import Mart
 from rentalmart.plans.models import jobs as models
 from rentalmart.plans.quality import jobs as quality
 from rentalmart.plans.replication import feed
@@ -89,6 +90,18 @@ def test_a_report_on_a_published_mart_reads_only_the_years_and_dimensions_it_nee
     assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2005", plan)
 
 
+def test_facts_are_not_shuffled_with_the_texts_of_broadcast_dimensions(spark, shop, location):
+    mart.refresh_mart(spark, shop, location)
+    draft, texts = TableStore(spark, location).begin(), ("country", "city", "address")
+    places = spark.range(20_000).select(F.col("id").alias("place_key"), *(F.uuid().alias(name) for name in texts))
+    draft.replace("dim_place", places)
+    draft.replace("fact_rental", places.select("place_key").crossJoin(draft.read("fact_rental").drop("place_key")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        above_the_facts = plan_of(Mart(draft).facts()).split("/fact_rental/")[0]
+    _, before_the_shuffle = above_the_facts.split("Exchange hashpartitioning")
+    assert "title#" not in before_the_shuffle
+
+
 def test_each_task_drops_superseded_changes_before_the_shuffle(spark, messy):
     assert re.search("WindowGroupLimit.*Partial", plan_of(feed.compacted(Tables(spark, messy)["change_log"])))
 

@@ -16,7 +16,7 @@ from rentalmart.sources.store import Draft
 from rentalmart.streaming import jobs, sql, totals
 from tests import datasets
 from tests.datasets import at, change
-from tests.helpers import assert_matches_sql, rows, rows_read, write_rows, write_tables
+from tests.helpers import assert_matches_sql, rows, rows_read, rows_shuffled, settings, write_rows, write_tables
 
 STREAMS = {
     jobs.stream_changes: ("change_log", sql.REPLICA_ROWS),
@@ -119,6 +119,17 @@ def test_an_invalid_mart_is_followed_but_never_shown(spark, tmp_path, location):
     assert not TableStore(spark, location).current().tables
 
 
+def test_a_batch_too_large_to_broadcast_shuffles_neither_all_rentals_nor_all_facts(spark, tmp_path, location):
+    tables = datasets.busy_shop(rentals=30_000)
+    feed = Feed(tmp_path, tables, "change_log")
+    jobs.stream_mart_changes(spark, feed.data_dir, location)
+    feed.deliver(tables["change_log"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled(spark, lambda: jobs.stream_mart_changes(spark, feed.data_dir, location)) < 30_000
+    facts = jobs.stream_mart_changes(spark, feed.data_dir, location)
+    assert_matches_sql(facts, write_tables(tmp_path / "whole", tables), FACTS_AFTER_CHANGES)
+
+
 def test_a_resumed_fact_stream_rebuilds_withdrawn_facts(spark, shop, location):
     jobs.stream_fact_load(spark, shop, location)
     load_dim_store(spark, shop, location)
