@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 def single_bit(number: Column) -> Column:
     """The value in which only bit `number` modulo 64 is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
+def bits_from(bits: Column, number: Column) -> Column:
+    """The bits from bit `number` modulo 64 upwards, moved down to start at bit 0."""
+    return F.call_function("shiftrightunsigned", bits, number.bitwiseAND(63).cast("int"))

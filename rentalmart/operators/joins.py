@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Link(NamedTuple):
@@ -15,9 +15,14 @@ class Link(NamedTuple):
     rows: DataFrame
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The estimated size in bytes up to which the session broadcasts a table; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of a table, all columns counted, is within the session's limit for broadcasts."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(table.sparkSession)
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 

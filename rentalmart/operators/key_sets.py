@@ -1,14 +1,15 @@
-"""Picking the rows of many scattered keys from a large table without shuffling it."""
+"""Picking or dropping the rows of many scattered keys from a large table without shuffling it."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rentalmart.functions.bits import single_bit
-from rentalmart.operators.joins import fits_broadcast
+from rentalmart.operators.joins import broadcast_limit, fits_broadcast
 from rentalmart.workspace import materialize
 
 # A bitmap has 64 words of 64 bits, so it takes 512 bytes and covers 4,096 neighbouring keys.
@@ -25,16 +26,44 @@ def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     Keys that Spark wouldn't broadcast as rows are broadcast as exact bitmaps. If those would be too large as well,
     the rows are shuffled to meet them. The result is the same either way.
     """
-    keys, value = wanted.select(key), F.col(key).cast("long")
-    block = F.shiftright(value, _BITMAP_BITS)
-    word = F.shiftright(value, _WORD_BITS).bitwiseAND(_LAST_WORD).cast("int")
-    if fits_broadcast(keys) or keys.select(block).distinct().count() > _MOST_BITMAPS:
+    keys = wanted.select(key)
+    if not _suits_bitmaps(keys, key):
         return lambda rows: rows.join(keys, key, "left_semi").select(*rows.columns)
+    bitmaps = F.broadcast(materialize(_bitmaps(keys, key)))
+    return lambda rows: rows.join(bitmaps, _is_listed(key), "left_semi")
 
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` doesn't occur in `unwanted`, which may be evaluated twice.
+
+    Integer keys are broadcast as in `key_filter`, unless the session has broadcasts switched off.
+    """
+    keys = unwanted.select(key)
+    is_integer = isinstance(keys.schema[key].dataType, IntegralType)
+    if is_integer and broadcast_limit(keys.sparkSession) > 0 and _suits_bitmaps(keys, key):
+        return rows.join(F.broadcast(_bitmaps(keys, key)), _is_listed(key), "left_anti")
+    return rows.join(keys, key, "left_anti").select(*rows.columns)
+
+
+def _block_and_word(key: str) -> tuple[Column, Column]:
+    value = F.col(key).cast("long")
+    return F.shiftright(value, _BITMAP_BITS), F.shiftright(value, _WORD_BITS).bitwiseAND(_LAST_WORD).cast("int")
+
+
+def _suits_bitmaps(keys: DataFrame, key: str) -> bool:
+    block, _ = _block_and_word(key)
+    return not fits_broadcast(keys) and keys.select(block).distinct().count() <= _MOST_BITMAPS
+
+
+def _bitmaps(keys: DataFrame, key: str) -> DataFrame:
+    block, word = _block_and_word(key)
     words = keys.dropna().groupBy(block.alias("_block"), word.alias("word"))
-    words = words.agg(F.bit_or(single_bit(value)).alias("bits"))
+    words = words.agg(F.bit_or(single_bit(F.col(key).cast("long"))).alias("bits"))
     blocks = words.groupBy("_block").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
     bitmap = F.transform(F.sequence(F.lit(0), F.lit(_LAST_WORD)), lambda at: F.zeroifnull(F.col("words")[at]))
-    bitmaps = F.broadcast(materialize(blocks.select("_block", bitmap.alias("_bitmap"))))
-    is_wanted = (block == F.col("_block")) & (F.get("_bitmap", word).bitwiseAND(single_bit(value)) != 0)
-    return lambda rows: rows.join(bitmaps, is_wanted, "left_semi")
+    return blocks.select("_block", bitmap.alias("_bitmap"))
+
+
+def _is_listed(key: str) -> Column:
+    block, word = _block_and_word(key)
+    return (block == F.col("_block")) & (F.get("_bitmap", word).bitwiseAND(single_bit(F.col(key).cast("long"))) != 0)

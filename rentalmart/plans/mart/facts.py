@@ -4,7 +4,8 @@ There is one fact per dated rental and category of its film, and each carries th
 place is the customer's current address, and its store is the copy's. A rental has no facts if its copy,
 film, store, customer, address or city is missing, or if no film of that title and category has a cast.
 
-The rentals are shuffled at most twice: once to meet their customers and once to meet their copies.
+The rentals are shuffled at most twice: once to meet their customers and once to meet their copies. Facts that
+are stored need only keys from both, so they need no shuffle for as long as those keys can be broadcast packed.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from rentalmart.functions.pricing import fee
 from rentalmart.functions.times import date_parts
-from rentalmart.operators.joins import Link, join_chain
+from rentalmart.operators.joins import Link, fits_broadcast, join_chain
+from rentalmart.operators.packed_joins import packed_chain
 from rentalmart.operators.skew import lookup_table, reshuffled
 from rentalmart.plans.mart.dimensions import DIMENSIONS, FILM, address_places, film_listings, film_members
 from rentalmart.sources.store import Version
@@ -73,13 +75,17 @@ class KeyLookups(NamedTuple):
 def keyed_facts(tables: Tables, dimensions: Version, lookups: KeyLookups) -> DataFrame:
     """The facts with the surrogate keys of written dimensions, as the fact table stores them."""
     days = dimensions.read("dim_date").withColumn("rented_on", F.make_date("year", "month", "day"))
-    return (
-        _measures(tables["rental"])
-        .join(days, "rented_on")
-        .transform(join_chain, home_links(tables, lookups.places))
-        .transform(join_chain, copy_links(tables, dimensions.read("dim_store"), lookups.films))
-        .select(*DIMENSION_KEYS, *FACT_VALUES)
-    )
+    rentals, stores = _measures(tables["rental"]), dimensions.read("dim_store")
+    homes, copies = home_links(tables, lookups.places), copy_links(tables, stores, lookups.films)
+    facts = rentals.join(days, "rented_on")
+    if all(fits_broadcast(link.rows) for link in (*homes, *copies)) or fits_broadcast(rentals):
+        facts = join_chain(join_chain(facts, homes), copies)
+    else:
+        customers = tables["rental_customer"].select("customer_id", "address_id")
+        stocked = tables["inventory"].join(stores, "store_id").select("inventory_id", "film_id", "store_key")
+        facts = packed_chain(facts, [Link("customer_id", customers), Link("address_id", lookups.places)])
+        facts = packed_chain(facts, [Link("inventory_id", stocked), Link("film_id", lookups.films)])
+    return facts.select(*DIMENSION_KEYS, *FACT_VALUES)
 
 
 def home_links(tables: Tables, places: DataFrame) -> list[Link]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import methodcaller
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rentalmart.operators.frames import empty_table, labelled_union
 from rentalmart.operators.joins import fits_broadcast
+from rentalmart.operators.packed_joins import packed_join
 from rentalmart.plans.mart.dimensions import film_credits
 from rentalmart.plans.mart.facts import DIMENSION_KEYS, described_facts
 from rentalmart.sources.schemas import BIGINT, FLAG, INT, TEXT, columns
@@ -89,10 +92,18 @@ class Mart(Star):
             key, *own = dimension.columns
             return fits_broadcast(dimension.select(key, *wanted.intersection(own)))
 
-        # Dimensions that Spark broadcasts come last, so that the facts are never shuffled with their columns.
-        for dimension in sorted(dimensions, key=is_small):
-            facts = facts.join(dimension, [column for column in dimension.columns if column in facts.columns])
-        return facts
+        shuffled, broadcast = [], []
+        for dimension in dimensions:
+            on = [column for column in dimension.columns if column in facts.columns]
+            plain = methodcaller("join", dimension, on)
+            if is_small(dimension):
+                broadcast.append(plain)
+            elif len(on) == 1 and (packed := packed_join(dimension.drop(*{"actors"} - wanted), *on)):
+                broadcast.append(packed)
+            else:
+                shuffled.append(plain)
+        # Dimensions that are broadcast come last, so that the facts are never shuffled with their columns.
+        return reduce(lambda rows, join: join(rows), [*shuffled, *broadcast], facts)
 
     def stores(self) -> DataFrame:
         return self.table("dim_store").select("store_id")

@@ -28,10 +28,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rentalmart.operators.changes import DELETE, UPDATE, latest_changes, newer_changes, overlay
+from rentalmart.operators.changes import DELETE, UPDATE, is_delete, latest_changes, newer_changes
 from rentalmart.operators.frames import empty_table, union_all
 from rentalmart.operators.joins import fits_broadcast
 from rentalmart.operators.key_ranges import having_keys, key_ranges
+from rentalmart.operators.key_sets import without_keys
 from rentalmart.sources import files
 from rentalmart.sources.schemas import BIGINT, TEXT, columns
 from rentalmart.workspace import concurrently, scratch_folder
@@ -109,7 +110,8 @@ class Version:
         if not table.changes:
             return rows
         pending = self._changes_in(table, table.changes)
-        return overlay(rows, pending.withColumn(seq_column, F.col("seq")) if seq_column else pending, table.key)
+        changed = (pending.withColumn(seq_column, F.col("seq")) if seq_column else pending).where(~is_delete())
+        return without_keys(rows, pending, *table.key).unionByName(changed.select(*rows.columns))
 
     def changes(self, name: str) -> DataFrame:
         """The last change of each key that changed since the table was written whole, deletes included."""

@@ -87,6 +87,26 @@ def busy_shop(rentals: int) -> dict[str, list[dict]]:
     return {**shop(), "rental": stored, "change_log": log}
 
 
+def wide_shop(members: int, rentals: int) -> dict[str, list[dict]]:
+    """The shop with many customers, addresses, films and copies, and a log that returns one rental in twenty."""
+    tables, day, ids = shop(), at("2005-05-24"), range(members)
+    stored = records("rental", *((n, day, n % members, n // 7 % members) for n in range(rentals)))
+    log = [change(row["rental_id"], "rental", "U", **row, return_date=at("2005-05-27")) for row in stored[::20]]
+    log += [
+        change(rentals, "rental_customer", "U", customer_id=2, address_id=4),
+        change(rentals + 1, "inventory", "D", inventory_id=3),
+    ]
+    return tables | {
+        "address": [{"address_id": n, "address": f"{n} Oak St", "city_id": tables["city"][0]["city_id"]} for n in ids],
+        "rental_customer": [{"customer_id": n, "address_id": n} for n in ids],
+        "film": [{"film_id": n, "title": f"Part {n}", "categories": ["Caper"]} for n in ids],
+        "film_actor": records("film_actor", *((n, 1, "Ana", f"Paz {n}") for n in ids)),
+        "inventory": records("inventory", *((n, n, 1) for n in ids)),
+        "rental": stored,
+        "change_log": log,
+    }
+
+
 _CITIES = ["Ávila", "ÁVILA", "Avila", "León", "Луга", "X", "San José", "San José "]
 _NAMES = ["ana", "ANA", "Ána", "vel-tor o'RAL", "ЖЭЛ", "жэл", "", "Bo ", " Jr, ,vel\t", "4TH", None]
 _EMAILS = ["a@example.com", "A@Example.com", "b@example.com", "ñ@example.com", "Ñ@example.com", "", None, None]

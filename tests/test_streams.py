@@ -130,6 +130,14 @@ def test_a_batch_too_large_to_broadcast_shuffles_neither_all_rentals_nor_all_fac
     assert_matches_sql(facts, write_tables(tmp_path / "whole", tables), FACTS_AFTER_CHANGES)
 
 
+def test_lookups_too_large_to_broadcast_as_rows_shuffle_neither_all_rentals_nor_all_facts(spark, tmp_path, location):
+    data_dir, out = write_tables(tmp_path, datasets.wide_shop(members=1000, rentals=100_000)), str(tmp_path / "out")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "6k"}):
+        shuffled = rows_shuffled(spark, lambda: jobs.stream_mart_changes(spark, data_dir, location).write.parquet(out))
+    assert shuffled < 100_000
+    assert_matches_sql(spark.read.parquet(out), data_dir, FACTS_AFTER_CHANGES)
+
+
 def test_a_resumed_fact_stream_rebuilds_withdrawn_facts(spark, shop, location):
     jobs.stream_fact_load(spark, shop, location)
     load_dim_store(spark, shop, location)
