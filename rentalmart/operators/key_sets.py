@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from rentalmart.functions.bits import single_bit
 from rentalmart.operators.joins import broadcast_limit, fits_broadcast
+from rentalmart.operators.skew import lookup_table
 from rentalmart.workspace import materialize
 
 # A bitmap has 64 words of 64 bits, so it takes 512 bytes and covers 4,096 neighbouring keys.
@@ -33,6 +34,20 @@ def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.join(bitmaps, _is_listed(key), "left_semi")
 
 
+def having_any_key(rows: DataFrame, wanted: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that `key_filter` would keep for at least one of several key columns, found in one pass over them."""
+    marked = rows.withColumn("_wanted", F.lit(False))
+    for key, frame in wanted.items():
+        keys = frame.select(key)
+        if _suits_bitmaps(keys, key):
+            joined, match = marked.join(F.broadcast(_bitmaps(keys, key)), _is_listed(key), "left"), F.col("_block")
+        else:
+            match = F.col("_key")
+            joined = marked.join(lookup_table(keys.toDF("_key"), ["_key"]), F.col(key) == match, "left")
+        marked = joined.select(*rows.columns, (F.col("_wanted") | match.isNotNull()).alias("_wanted"))
+    return marked.where("_wanted").drop("_wanted")
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` doesn't occur in `unwanted`, which may be evaluated twice.
 

@@ -3,7 +3,7 @@
 The job keeps replicas of the tables that change, stored in key order, and commits them together with the mart. So
 they always show the state that the mart was built from, and a small batch reads them only around its keys. Only a
 customer's move, a copy's transfer or a store's opening or closing has to scan the rentals for the ids concerned.
-A large batch picks the affected rentals and facts out while it scans their tables, and shuffles only those.
+A large batch picks the affected rentals and facts out in one scan of each table, and shuffles only those.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from rentalmart.functions.times import date_parts
 from rentalmart.operators.changes import overlay
 from rentalmart.operators.frames import union_all
 from rentalmart.operators.key_ranges import having_keys, key_ranges
-from rentalmart.operators.key_sets import key_filter
+from rentalmart.operators.key_sets import having_any_key, key_filter
 from rentalmart.operators.skew import lookup_table
 from rentalmart.plans.mart.dimensions import DIMENSIONS
 from rentalmart.plans.mart.facts import KeyLookups, keyed_facts
@@ -26,10 +26,10 @@ from rentalmart.plans.mart.loading import append_facts, find_violations, new_mem
 from rentalmart.plans.mart.star import FACT_TABLE, MART_SCHEMAS, Mart
 from rentalmart.plans.mart.working import WorkingMart
 from rentalmart.plans.replication.feed import Transition, advance
-from rentalmart.sources.schemas import key_of
+from rentalmart.sources.schemas import SCHEMAS, key_of
 from rentalmart.sources.store import Draft, TableStore, Version
 from rentalmart.sources.tables import Tables
-from rentalmart.workspace import concurrently, materialize, short_lived_tables
+from rentalmart.workspace import concurrently, materialize, materialize_by, short_lived_tables
 
 # Addresses, cities and films aren't in the feed, so their dimensions stand still.
 _FOLLOWED = ("rental", "inventory", "staff", "rental_customer")
@@ -71,8 +71,8 @@ def apply_changes(source: Tables, working: WorkingMart, log: DataFrame) -> None:
         if not (moves := _advance(draft, log)):
             return
         after = _replicated(source, draft)
-        of_affected, count = _selection(materialize(_affected_rentals(before, after, moves)))
-        rentals = of_affected(before["rental"])
+        rentals = materialize(_affected_rentals(before, after, moves))
+        of_affected, few = _selection(rentals, moves.get("rental"))
         updates = {
             "dim_date": lambda: _update_days(draft, Transition.of(rentals, moves["rental"].changes)),
             "dim_store": lambda: _update_dimension(draft, "dim_store", after.stores()),
@@ -82,7 +82,7 @@ def apply_changes(source: Tables, working: WorkingMart, log: DataFrame) -> None:
             draft.spark, partial(materialize, of_affected(draft.read(FACT_TABLE))), *map(updates.get, changed)
         )
         current = overlay(rentals, moves["rental"].changes, ["rental_id"]) if "rental" in moves else rentals
-        written = _update_facts(draft, after.replacing(rental=current), facts, few=count <= _FEW_RENTALS)
+        written = _update_facts(draft, after.replacing(rental=current), facts, few)
         # Faults among the facts may lie anywhere, so after one they are all checked until it is mended.
         parts = {} if working.violations(draft).get(FACT_TABLE) else written
         working.commit(draft, find_violations(after, Mart(draft), [*changed, FACT_TABLE], **parts))
@@ -101,28 +101,27 @@ def _replicated(source: Tables, version: Version) -> Tables:
 
 def _advance(draft: Draft, log: DataFrame) -> dict[str, Transition]:
     """Merge the log into the replicas, and tell what moved in those where anything did."""
-    named = log.select("source_table").where(F.col("source_table").isin(*_FOLLOWED)).distinct()
-    tables = [row.source_table for row in named.collect()]
+    columns = dict.fromkeys(column for table in _FOLLOWED for column in SCHEMAS[table].names)
+    # Spark decodes a whole micro-batch for every action on it, so the log is parted by table first.
+    logs = materialize_by(log.select("seq", "op", *columns, "source_table"), "source_table", _FOLLOWED)
 
     def move(table: str) -> Transition | None:
-        transition = advance(draft, table, log)
+        transition = advance(draft, table, logs[table])
         return None if transition.changes.isEmpty() else transition
 
-    moves = concurrently(draft.spark, *(partial(move, table) for table in tables))
-    return {table: transition for table, transition in zip(tables, moves, strict=True) if transition}
+    moves = concurrently(draft.spark, *(partial(move, table) for table in logs))
+    return {table: transition for table, transition in zip(logs, moves, strict=True) if transition}
 
 
 def _affected_rentals(before: Tables, after: Tables, moves: dict[str, Transition]) -> DataFrame:
-    """The ids of the rentals that changed, whose customer or copy moved, or whose store opened or closed."""
+    """The stored rentals that changed, whose customer or copy moved, or whose store opened or closed."""
 
     def moved(table: str, *columns: str) -> DataFrame:
         return _on_one_side(moves[table].before.select(*columns), moves[table].after.select(*columns))
 
-    def rentals_of(key: str, frames: list[DataFrame]) -> DataFrame:
-        ids = materialize(union_all(df.select(key) for df in frames))
-        return before["rental"].limit(0) if ids.isEmpty() else key_filter(ids, key)(before["rental"])
+    def ids_in(key: str, frames: list[DataFrame]) -> tuple[str, DataFrame]:
+        return key, materialize(union_all(df.select(key) for df in frames))
 
-    rentals = [moves["rental"].changes if "rental" in moves else before["rental"].limit(0)]
     causes = {"inventory_id": [], "customer_id": []}
     if "rental_customer" in moves:
         causes["customer_id"].append(moved("rental_customer", "customer_id", "address_id"))
@@ -130,15 +129,24 @@ def _affected_rentals(before: Tables, after: Tables, moves: dict[str, Transition
         causes["inventory_id"].append(moved("inventory", "inventory_id", "film_id", "store_id"))
     if "staff" in moves and not (stores := _on_one_side(before.stores(), after.stores())).isEmpty():
         causes["inventory_id"].append(before["inventory"].join(stores, "store_id", "left_semi"))
-    rentals += concurrently(before.spark, *(partial(rentals_of, key, ids) for key, ids in causes.items() if ids))
-    return union_all(df.select("rental_id") for df in rentals).distinct()
+    found = concurrently(before.spark, *(partial(ids_in, key, frames) for key, frames in causes.items() if frames))
+    wanted = {key: ids for key, ids in found if not ids.isEmpty()}
 
+    rentals = before["rental"].drop("staff_id", "last_update")
+    if "rental" in moves:
+        if not wanted:
+            rentals = rentals.where(key_ranges(moves["rental"].changes, "rental_id"))
+        wanted["rental_id"] = moves["rental"].changes
+    return having_any_key(rentals, wanted)
 
-def _selection(ids: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], int]:
-    """A function that keeps a table's rows of these rentals, and the number of rentals."""
+
+def _selection(stored: DataFrame, move: Transition | None) -> tuple[Callable[[DataFrame], DataFrame], bool]:
+    """A function that keeps a table's rows of these stored or changed rentals, and whether the rentals are few."""
+    ids = union_all([stored, move.changes] if move else [stored]).select("rental_id")
     steps = (partial(step, ids, "rental_id") for step in (key_ranges, key_filter))
-    nearby, keep, count = concurrently(ids.sparkSession, *steps, ids.count)
-    return lambda table: keep(table.where(nearby)), count
+    # A rental may be listed twice, as stored and as changed.
+    nearby, keep, first = concurrently(ids.sparkSession, *steps, partial(ids.take, 2 * _FEW_RENTALS + 1))
+    return lambda table: keep(table.where(nearby)), len(set(first)) <= _FEW_RENTALS
 
 
 def _on_one_side(old: DataFrame, new: DataFrame) -> DataFrame:

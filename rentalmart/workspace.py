@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -71,6 +71,17 @@ def materialize(df: DataFrame, lasting: bool = False) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(files.literal(folder))
 
 
+def materialize_by(df: DataFrame, column: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """`materialize` a table for each of the plain `names` that occurs in a text column, in one pass over `df`."""
+    spark, folder = df.sparkSession, scratch_folder(df.sparkSession, "table")
+    df.where(df[column].isin(*names)).write.parquet(folder, partitionBy=column)
+    if owners := _blocks.get():
+        owners[-1].append(folder)
+    stored = spark.read.schema(df.schema).parquet(files.literal(folder))
+    written = (name for name in names if files.last_match(spark, f"{files.literal(folder)}/{column}={name}"))
+    return {name: stored.where(stored[column] == name) for name in written}
+
+
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that `materialize` creates within the block when it ends, so a job leaves none behind."""

@@ -170,6 +170,22 @@ def test_one_changed_rental_reads_a_small_part_of_what_a_refresh_does(spark, lar
     assert open_mart(spark, location).table(FACT_TABLE).where(F.col("fact_key") == fact.fact_key).first().fee == 500
 
 
+def test_changed_rentals_customers_and_copies_take_one_scan_of_the_rentals(spark, tmp_path, location):
+    tables = datasets.shop()
+    undated = [{"rental_id": n, "inventory_id": -n, "customer_id": -n} for n in range(10, 50_010)]
+    tables["rental"] += undated
+    tables["change_log"] = [
+        change(1, "rental", "U", rental_id=1, rental_date=at("2006-01-01"), inventory_id=5, customer_id=2),
+        change(2, "rental", "U", rental_id=2),
+        change(3, "rental_customer", "U", customer_id=2, address_id=4),
+        change(4, "inventory", "U", inventory_id=5, film_id=1, store_id=1),
+    ]
+    source = Tables(spark, data_dir := write_tables(tmp_path, tables))
+    working = start_following(source, TableStore(spark, location))
+    assert rows_read(spark, lambda: apply_changes(source, working, source["change_log"])) < 1.5 * len(undated)
+    assert_matches_sql(working.mart.facts().select("rental_id", *ATTRIBUTES, "fee"), data_dir, sql.FACTS_AFTER_CHANGES)
+
+
 def test_changes_too_many_to_broadcast_shuffle_neither_all_rentals_nor_all_facts(spark, tmp_path, location):
     data_dir = write_tables(tmp_path, datasets.busy_shop(rentals=30_000))
     source = Tables(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentalmart.operators.frames import small_table
 from rentalmart.operators.joins import Link
-from rentalmart.operators.key_sets import without_keys
+from rentalmart.operators.key_sets import having_any_key, without_keys
 from rentalmart.operators.packed_joins import packed_chain, packed_join
 from rentalmart.plans.mart import jobs, sql
 from tests.helpers import assert_matches_sql, bag, rows_shuffled, settings
@@ -54,6 +54,16 @@ def test_dropping_keys_keeps_null_and_unlisted_ones_whatever_the_limit(spark, ev
     assert kept == bag(events.join(unwanted, "key", "left_anti").select(*events.columns))
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_picking_by_several_keys_keeps_each_row_as_often_as_it_occurs_and_matches_no_null(spark, events, limit):
+    table, keys, numbers = events.union(events), KEYS[:3] + KEYS[::3], [None, 0, 1, 1, 4]
+    wanted = {"key": small_table(spark, zip(keys), "key long"), "event": small_table(spark, zip(numbers), "event long")}
+    with settings(spark, {LIMIT: limit}):
+        kept = bag(having_any_key(table, wanted))
+    assert kept == bag(table.where(F.col("key").isin(keys) | F.col("event").isin(numbers)))
+    assert having_any_key(table, {}).isEmpty()
+
+
 def test_dropping_more_keys_than_spark_broadcasts_shuffles_only_their_bitmaps(spark):
     table, unwanted = spark.range(50_000), spark.range(0, 50_000, 5)
     with settings(spark, {LIMIT: "10k"}):

@@ -130,6 +130,15 @@ def test_a_batch_too_large_to_broadcast_shuffles_neither_all_rentals_nor_all_fac
     assert_matches_sql(facts, write_tables(tmp_path / "whole", tables), FACTS_AFTER_CHANGES)
 
 
+def test_the_mart_reads_a_batch_once_to_check_it_and_once_to_apply_it(spark, tmp_path, location):
+    feed = Feed(tmp_path, datasets.shop(), "change_log")
+    jobs.stream_mart_changes(spark, feed.data_dir, location)
+    payments = [change(seq, "payment", "D", payment_id=seq) for seq in range(10, 20_010)]
+    feed.deliver([change(1, "rental", "D", rental_id=1), change(2, "inventory", "D"), change(3, None, "D"), *payments])
+    assert rows_read(spark, lambda: jobs.stream_mart_changes(spark, feed.data_dir, location)) < 2.5 * len(payments)
+    assert open_mart(spark, location).facts().where("rental_id = 1").isEmpty()
+
+
 def test_lookups_too_large_to_broadcast_as_rows_shuffle_neither_all_rentals_nor_all_facts(spark, tmp_path, location):
     data_dir, out = write_tables(tmp_path, datasets.wide_shop(members=1000, rentals=100_000)), str(tmp_path / "out")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "6k"}):
