@@ -20,7 +20,7 @@ from rentalmart.operators.frames import union_all
 from rentalmart.operators.key_ranges import having_keys, key_ranges
 from rentalmart.operators.key_sets import having_any_key, key_filter
 from rentalmart.operators.skew import lookup_table
-from rentalmart.plans.mart.dimensions import DIMENSIONS
+from rentalmart.plans.mart.dimensions import DIMENSIONS, date_members
 from rentalmart.plans.mart.facts import KeyLookups, keyed_facts
 from rentalmart.plans.mart.loading import append_facts, find_violations, new_members, stored_lookups, write_mart
 from rentalmart.plans.mart.star import FACT_TABLE, MART_SCHEMAS, Mart
@@ -47,16 +47,18 @@ def start_following(source: Tables, store: TableStore) -> WorkingMart:
         working.publish()
         return working
 
-    def load_if_missing() -> dict[str, int]:
+    def count_days_and_load() -> dict[str, int]:
+        draft.replace(_RENTALS_PER_DAY, _rentals_per_day(source["rental"]))
         if FACT_TABLE in draft:
             return {}
-        write_mart(source, draft)
+        # The counts name every day, which spares the date dimension its own scan of the rentals.
+        days = draft.read(_RENTALS_PER_DAY).withColumnRenamed("rented_on", "rental_date")
+        write_mart(source, draft, dim_date=date_members(source.replacing(rental=days)))
         return find_violations(source, Mart(draft), list(MART_SCHEMAS))
 
     violations, *_ = concurrently(
         store.spark,
-        load_if_missing,
-        partial(draft.replace, _RENTALS_PER_DAY, _rentals_per_day(source["rental"])),
+        count_days_and_load,
         *(partial(draft.replace, table, source[table], sort_by=key_of(table)) for table in _FOLLOWED),
     )
     working.commit(draft, violations)

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from rentalmart.operators.constraints import ConstrainedTable, count_violations
 from rentalmart.operators.frames import small_table
@@ -72,9 +73,9 @@ def refresh(tables: Tables, store: TableStore) -> Load:
     return publish_if_valid(tables, draft)
 
 
-def write_mart(tables: Tables, draft: Draft) -> None:
-    """Write the dimensions and then the facts to a draft."""
-    write_dimensions(tables, draft, DIMENSIONS)
+def write_mart(tables: Tables, draft: Draft, **members: DataFrame) -> None:
+    """Write the dimensions, from their `members` where those are given, and then the facts to a draft."""
+    write_dimensions(tables, draft, DIMENSIONS, **members)
     append_facts(draft, keyed_facts(tables, draft, stored_lookups(tables, draft)))
 
 
@@ -94,11 +95,11 @@ def write_dimension(draft: Draft, name: str, members: DataFrame) -> None:
         draft.withdraw(dependent)
 
 
-def write_dimensions(tables: Tables, draft: Draft, names: Iterable[str]) -> None:
-    """Write several dimensions side by side."""
+def write_dimensions(tables: Tables, draft: Draft, names: Iterable[str], **members: DataFrame) -> None:
+    """Write several dimensions side by side, from their `members` where those are given."""
 
     def write(name: str) -> None:
-        write_dimension(draft, name, DIMENSIONS[name].members(tables))
+        write_dimension(draft, name, members[name] if name in members else DIMENSIONS[name].members(tables))
 
     concurrently(draft.spark, *(partial(write, name) for name in names))
 
@@ -124,9 +125,10 @@ def append_facts(draft: Draft, facts: DataFrame) -> DataFrame:
     Keys start at 1 in a new fact table and are never given out twice.
     """
     issued = draft.properties[FACT_KEYS_ISSUED] if FACT_TABLE in draft else 0
-    numbered = number_rows(facts, "fact_key", start=issued + 1)
+    tally = Observation()
+    numbered = number_rows(facts, "fact_key", start=issued + 1).observe(tally, F.max("fact_key").alias("last_key"))
     written = draft.append(FACT_TABLE, numbered, partition_by="year", sort_by="rental_id")
-    draft.properties[FACT_KEYS_ISSUED] = issued + written.count()
+    draft.properties[FACT_KEYS_ISSUED] = tally.get["last_key"] or issued
     return written
 
 

@@ -12,7 +12,7 @@ from rentalmart.plans.catalog.search import register_lasting_search
 from rentalmart.plans.mart import jobs, sql
 from rentalmart.plans.mart.dimensions import DIMENSIONS
 from rentalmart.plans.mart.incremental import apply_changes, follow_changes, start_following
-from rentalmart.plans.mart.loading import publish_if_valid, refresh
+from rentalmart.plans.mart.loading import FACT_KEYS_ISSUED, append_facts, publish_if_valid, refresh
 from rentalmart.plans.mart.sql_names import register_names
 from rentalmart.plans.mart.star import ATTRIBUTES, FACT_TABLE, MART_SCHEMAS, open_mart
 from rentalmart.sources.schemas import SCHEMAS
@@ -170,6 +170,21 @@ def test_one_changed_rental_reads_a_small_part_of_what_a_refresh_does(spark, lar
     assert open_mart(spark, location).table(FACT_TABLE).where(F.col("fact_key") == fact.fact_key).first().fee == 500
 
 
+def test_a_first_load_reads_the_rentals_three_times_and_the_facts_once(spark, tmp_path, location):
+    tables = datasets.shop()
+    many = [dict(rental_id=n, rental_date=at("2006-01-01"), inventory_id=1, customer_id=1) for n in range(10, 20_010)]
+    tables["rental"] += [*many, many[0], {"rental_id": -1}, {"rental_id": -2, "rental_date": at("2004-02-29")}]
+    source, store = Tables(spark, data_dir := write_tables(tmp_path, tables)), TableStore(spark, location)
+    assert rows_read(spark, lambda: start_following(source, store)) < 4.5 * len(many)
+
+    mart = open_mart(spark, location)
+    assert_matches_sql(mart.table("dim_date"), data_dir, sql.DATE_DIMENSION)
+    draft, facts = store.begin(), mart.table(FACT_TABLE).drop("fact_key")
+    for none in (facts.limit(0), facts.where("fee < 0")):
+        append_facts(draft, none)
+    assert draft.properties[FACT_KEYS_ISSUED] == facts.count()
+
+
 def test_changed_rentals_customers_and_copies_take_one_scan_of_the_rentals(spark, tmp_path, location):
     tables = datasets.shop()
     undated = [{"rental_id": n, "inventory_id": -n, "customer_id": -n} for n in range(10, 50_010)]
