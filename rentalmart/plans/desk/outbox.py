Make the feed of capture_desk_changes without rereading the snapshot

Symptom: Writing the feed scanned the stored rentals, payments, addresses and customers again, although it only carries rows that the desk wrote.
Evidence: With 200,000 rentals, the event log shows that step reading 558k rows to emit 43,695, with the rentals joined twice and five passes to find key ranges.
Fix: Look the rows up in the ledgers' own files, once per table, and by key range only when adding to an existing feed. A stored payment that points to a new rental's id is thereby no longer emitted as an insert.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 742 -> 795 s, shuffle 3.04 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.72 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 296 -> 296 MB; at 6 GB of input CPU 2573 -> 1865 s, shuffle 25.96 -> 14.58 GB, spill 0.00 -> 0.00 GB, read 23.39 -> 16.17 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 884 -> 809 s, shuffle 2.99 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.02 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 296 -> 296 MB.

@@ -41,18 +41,25 @@ def emit_changes(desk: Ledger, signups: Ledger, store: TableStore) -> None:
     with short_lived_tables(store.spark):
         writes = materialize(unseen(writes, draft.read(DESK_FEED), "request_seq") if emitted else writes)
 
-        def changes(status: str, op: str, ledger: Ledger, table: str, key: str, step: int = 0) -> DataFrame:
-            requests = writes.where(F.col("status") == status).select("request_seq", key)
-            rows = requests.join(ledger.read(table).where(key_ranges(requests, key)), key)
-            return rows.withColumns({"source_table": F.lit(table), "op": F.lit(op), "step": F.lit(step)})
+        def changes(statuses: list[str], ledger: Ledger, table: str, key: str, step: int = 0) -> DataFrame:
+            is_return = (F.col("status") == RETURNED).alias("is_return")
+            requests = writes.where(F.col("status").isin(statuses)).select("request_seq", key, is_return)
+            rows = ledger.store.current().read_later_rows(table)
+            # A new feed takes all that the ledger has written, so it has no ranges to look for.
+            rows = requests.join(rows.where(key_ranges(requests, key)) if emitted else rows, key)
+            op = F.when(F.col("is_return"), UPDATE).otherwise(INSERT)
+            return rows.withColumns({"source_table": F.lit(table), "op": op, "step": F.lit(step)}).drop("is_return")
 
-        opened = changes(REGISTERED, INSERT, desk, "rental", "rental_id")
+        is_update = F.col("op") == UPDATE
+        as_left = {
+            "return_date": F.when(is_update, F.col("return_date")),
+            "last_update": F.when(is_update, F.col("last_update")).otherwise(F.col("rental_date")),
+        }
         feed = union_all([
-            opened.drop("return_date").withColumn("last_update", F.col("rental_date")),
-            changes(REGISTERED, INSERT, desk, "payment", "rental_id", step=1),
-            changes(RETURNED, UPDATE, desk, "rental", "rental_id"),
-            changes(CREATED, INSERT, signups, "address", "address_id"),
-            changes(CREATED, INSERT, signups, "rental_customer", "customer_id", step=1),
+            changes([REGISTERED, RETURNED], desk, "rental", "rental_id").withColumns(as_left),
+            changes([REGISTERED], desk, "payment", "rental_id", step=1),
+            changes([CREATED], signups, "address", "address_id"),
+            changes([CREATED], signups, "rental_customer", "customer_id", step=1),
         ])
         feed = materialize(feed.withColumn("ts", F.coalesce("last_update", "payment_date")))
         draft.append(DESK_FEED, number_rows(feed, "seq", ["request_seq", "step"], emitted + 1).to(FEED_SCHEMA))

@@ -113,6 +113,15 @@ class Version:
         changed = (pending.withColumn(seq_column, F.col("seq")) if seq_column else pending).where(~is_delete())
         return without_keys(rows, pending, *table.key).unionByName(changed.select(*rows.columns))
 
+    def read_later_rows(self, name: str) -> DataFrame:
+        """The current rows that were added or changed since a table was written whole, without reading its first files.
+
+        Unchanged rows are included once a compaction has rewritten their file.
+        """
+        table = self.tables[name]
+        later = {folder: generation for folder, generation in table.rows.items() if generation is not None}
+        return Version(self.store, {"tables": {name: asdict(table) | {"rows": later}}}).read(name)
+
     def changes(self, name: str) -> DataFrame:
         """The last change of each key that changed since the table was written whole, deletes included."""
         table = self.tables[name]

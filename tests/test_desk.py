@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from rentalmart import Tables, TableStore
 from rentalmart.plans.access.sql import AUDITED_REQUESTS
 from rentalmart.plans.catalog.sql import SEARCH_ANSWERS
-from rentalmart.plans.desk import counter, jobs, rentals, signups, sql
+from rentalmart.plans.desk import counter, jobs, outbox, rentals, signups, sql
 from rentalmart.plans.desk.ledger import Ledger
 from rentalmart.plans.mart.star import open_mart
 from rentalmart.sources.schemas import SCHEMAS
 from rentalmart.sources.store import Draft
 from tests import datasets
-from tests.helpers import ask_duckdb, assert_matches_sql, bag, rows, write_tables
+from tests.helpers import ask_duckdb, assert_matches_sql, bag, rows, rows_read, write_tables
 from tests.serial import Clerk
 
 
@@ -276,6 +276,26 @@ def test_the_feed_shows_each_row_as_a_clerk_left_it_and_emits_nothing_twice(spar
     assert set(feed.columns) == set().union(*changes)
 
 
+def test_the_feed_is_made_without_reading_the_snapshot(spark, tmp_path, location):
+    tables, now = datasets.shop(), datasets.at("2006-01-01")
+    undated = [{"rental_id": n} for n in range(10, 5000)]
+    tables["rental"] += [*undated, undated[1]]
+    # This stored payment points to the id that the next rental will get.
+    tables["payment"] = [{"payment_id": 1, "rental_id": 5000}, {"payment_id": 2}]
+    calls = [rent(1), {"kind": "return", "rent_seq": 1}, {"kind": "return", "rental_id": 10}, rent(None)]
+    tables["desk_request"] = [{"seq": seq, "ts": now, **call} for seq, call in enumerate(calls, 1)] * 2
+    jobs.capture_desk_changes(spark, write_tables(tmp_path, tables), location)
+
+    source, store = Tables(spark, str(tmp_path)), TableStore(spark, f"{location}/second_feed")
+    ledgers = [Ledger(source, TableStore(spark, f"{location}/{name}")) for name in ("desk", "signups")]
+    assert rows_read(spark, lambda: outbox.emit_changes(*ledgers, store)) < 100
+    feed = store.current().read(outbox.DESK_FEED).orderBy("seq")
+    assert rows(feed.select("source_table", "op", "rental_id", "payment_id", "return_date")) == [
+        ("rental", "I", 5000, None, None), ("payment", "I", 5000, 3, None),
+        ("rental", "U", 5000, None, now), ("rental", "U", 10, None, now),
+    ]
+
+
 @pytest.mark.parametrize("job", [jobs.serve_desk_requests, jobs.capture_desk_changes])
 def test_an_idle_counter(spark, nothing, job):
     assert job(spark, nothing).isEmpty()
